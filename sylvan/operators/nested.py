@@ -63,7 +63,16 @@ def attach_predictions(df: DataFrame, per_key: DataFrame, key: str = "batch_id",
     return joined.withColumn("arrayed_output", out).select(*df.columns, "arrayed_output")
 
 
-def score_vector_arrays(df: DataFrame, models: dict[int, tuple[TreeEnsemble, int]], arrays: str = "array_features", model_col: str = "model_id") -> DataFrame:
-    """Append ``arrayed_output``: element i is the prediction for element i of the array."""
+def score_vector_arrays(
+    df: DataFrame,
+    models: dict[int, tuple[TreeEnsemble, int]],
+    arrays: str = "array_features",
+    model_col: str = "model_id",
+    dense: bool = False,
+) -> DataFrame:
+    """Append ``arrayed_output``: element i is the prediction for element i of the array.
+
+    ``arrays`` holds vector structs, or dense ``array<double>`` vectors when ``dense``.
+    """
     predict = nested_scorer(models)
-    return df.withColumn("arrayed_output", predict(F.col(model_col), dense_arrays(F.col(arrays))))
+    return df.withColumn("arrayed_output", predict(F.col(model_col), F.col(arrays)))

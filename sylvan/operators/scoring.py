@@ -116,43 +116,92 @@ def score(
 
 
 def nested_scorer(models: dict[int, tuple[TreeEnsemble, int]]):
-    """An Arrow UDF ``(model_id, array<array<double>>) -> array<array<float>>``.
-
-    ``models`` maps a model id to its ensemble and feature count.  Element i of
-    the output is the prediction for element i of the input (probability of the
-    positive class, the class probabilities, or the regression value, as 32-bit
-    floats).  An empty array gives [], a NULL array NULL, a NULL element NULL.
-    The list offsets of the input are reused; nothing is regrouped or joined.
+    """An Arrow UDF ``(model_id, array of vectors) -> array<array<float>>``.
+
+    Vectors are Spark ML storage structs (``type``, ``size``, ``indices``,
+    ``values``; dense when type is 1, otherwise sparse with implied zeros) or
+    plain ``array<double>``; NaN is missing.  ``models`` maps a model id to its
+    ensemble and feature count.  Element i of the output is the prediction for
+    element i of the input (the positive-class probability, the class
+    probabilities, or the regression value, as 32-bit floats).  An empty array
+    gives [], a NULL array NULL, a NULL element NULL.  The input's list offsets
+    are reused; nothing is regrouped or joined.
     """
     specs = {int(mid): (make_evaluator(m.packed()), int(nf), m.objective) for mid, (m, nf) in models.items()}
     width = max([nf for _, nf, _ in specs.values()] + [1])
 
+    def link(objective, m):
+        if objective == "binary:logistic":
+            return 1.0 / (1.0 + np.exp(-m[:, :1]))
+        if objective.startswith("multi:"):
+            z = np.exp(m - m.max(axis=1, keepdims=True))
+            return z / z.sum(axis=1, keepdims=True)
+        return m[:, :1]
+
+    def lengths(arr):
+        return pc.fill_null(pc.list_value_length(arr), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+    def flat_values(arr):
+        return pc.list_flatten(arr).to_numpy(zero_copy_only=False).astype(np.float64)
+
+    def densify(inner, n_el):
+        """Matrix (elements x width), NaN-padded, of the element vectors."""
+        x = np.full((n_el, width), np.nan)
+        if n_el == 0:
+            return x
+        if pa.types.is_struct(inner.type):
+            kind = pc.fill_null(inner.field("type"), 1).to_numpy(zero_copy_only=False).astype(np.int64)
+            size = pc.fill_null(inner.field("size"), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            vals_arr, idx_arr = inner.field("values"), inner.field("indices")
+            v_len = lengths(vals_arr)
+            vals = flat_values(vals_arr)
+            v_el = np.repeat(np.arange(n_el), v_len)
+            v_pos = np.arange(len(vals)) - np.repeat(np.cumsum(v_len) - v_len, v_len)
+            sparse = kind[v_el] != 1
+            i_len = lengths(idx_arr)
+            idx = pc.list_flatten(idx_arr).to_numpy(zero_copy_only=False).astype(np.int64) if len(idx_arr) else np.zeros(0, np.int64)
+            i_el = np.repeat(np.arange(n_el), i_len)
+            i_pos = np.arange(len(idx)) - np.repeat(np.cumsum(i_len) - i_len, i_len)
+            # Sparse vectors: zeros up to their size, then stored values at their indices.
+            cols = np.arange(width)[None, :]
+            zero = (kind[:, None] != 1) & (cols < size[:, None])
+            x[zero] = 0.0
+            dense_keep = (~sparse) & (v_pos < width)
+            x[v_el[dense_keep], v_pos[dense_keep]] = vals[dense_keep]
+            pair_ok = i_pos < v_len[i_el]
+            target = idx[pair_ok]
+            src_el = i_el[pair_ok]
+            src_val = vals[(np.cumsum(v_len) - v_len)[src_el] + i_pos[pair_ok]]
+            ok = (kind[src_el] != 1) & (target >= 0) & (target < width)
+            x[src_el[ok], target[ok]] = src_val[ok]
+        else:
+            el_len = lengths(inner)
+            vals = flat_values(inner)
+            eid = np.repeat(np.arange(n_el), el_len)
+            pos = np.arange(len(vals)) - np.repeat(np.cumsum(el_len) - el_len, el_len)
+            keep = pos < width
+            x[eid[keep], pos[keep]] = vals[keep]
+        return x
+
     def predict(model_id: pa.Array, arrays: pa.Array) -> pa.Array:
         n = len(arrays)
         mids = model_id.to_numpy(zero_copy_only=False)
-        lens = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        lens = lengths(arrays)
         outer_null = arrays.is_null().to_numpy(zero_copy_only=False)
         parent = np.repeat(np.arange(n), lens)
         inner = pc.list_flatten(arrays)
         n_el = len(inner)
         el_null = inner.is_null().to_numpy(zero_copy_only=False) if n_el else np.zeros(0, dtype=bool)
-        el_len = pc.fill_null(pc.list_value_length(inner), 0).to_numpy(zero_copy_only=False).astype(np.int64) if n_el else np.zeros(0, dtype=np.int64)
-        vals = pc.list_flatten(inner).to_numpy(zero_copy_only=False).astype(np.float64) if n_el else np.zeros(0)
-        starts = np.cumsum(el_len) - el_len
-        eid = np.repeat(np.arange(n_el), el_len)
-        pos = np.arange(len(vals)) - np.repeat(starts, el_len)
-        x = np.full((n_el, width), np.nan)
-        keep = pos < width
-        x[eid[keep], pos[keep]] = vals[keep]
+        x = densify(inner, n_el)
         el_model = mids[parent] if n_el else np.zeros(0, dtype=np.int64)
         out_len = np.zeros(n_el, dtype=np.int64)
         result = np.zeros((n_el, 3), dtype=np.float64)
-        for mid in np.unique(el_model[~el_null]) if n_el else []:
+        for mid in (np.unique(el_model[~el_null]) if n_el else []):
             if int(mid) not in specs:
                 raise ValueError(f"no model with id {int(mid)}")
             evaluate, nf, objective = specs[int(mid)]
             idx = np.nonzero((el_model == mid) & ~el_null)[0]
-            probs = _link_local(objective, evaluate(x[idx, :nf]))
+            probs = link(objective, evaluate(x[idx, :nf]))
             if probs.shape[1] > result.shape[1]:
                 grown = np.zeros((n_el, probs.shape[1]))
                 grown[:, : result.shape[1]] = result
@@ -165,12 +214,4 @@ def nested_scorer(models: dict[int, tuple[TreeEnsemble, int]]):
         outer_offsets = pa.array(np.concatenate([[0], np.cumsum(lens)]).astype(np.int32))
         return pa.ListArray.from_arrays(outer_offsets, inner_out, mask=pa.array(outer_null))
 
-    def _link_local(objective, m):
-        if objective == "binary:logistic":
-            return 1.0 / (1.0 + np.exp(-m[:, :1]))
-        if objective.startswith("multi:"):
-            z = np.exp(m - m.max(axis=1, keepdims=True))
-            return z / z.sum(axis=1, keepdims=True)
-        return m[:, :1]
-
     return F.arrow_udf(predict, "array<array<float>>")
