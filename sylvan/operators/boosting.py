@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.functions.vectors import is_missing
-from sylvan.operators.histogram import GRAD_TYPE, WEIGHT_TYPE, SplitParams, histogram, search_splits
+from sylvan.operators.histogram import GRAD_TYPE, WEIGHT_TYPE, SplitParams, fixed_sql, histogram, search_splits
 from sylvan.operators.quantiles import approx_cuts, bin_expr, collect_cuts, exact_cuts
 from sylvan.operators.trees import Node, TreeEnsemble
 from sylvan.session import list_dir, path_exists, work_dir
@@ -86,6 +86,19 @@ class BoostParams:
         return self.num_class if self.objective.startswith("multi:") else 1
 
 
+def _sql_value(v) -> str:
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v)
+    return f"{float(v)!r}D"
+
+
+def _sql_array(values: list) -> str:
+    """An array literal; the generated code takes it by reference, not inlined."""
+    return "array(" + ", ".join(_sql_value(v) for v in values) + ")"
+
+
 def _leaf_weight(g: float, h: float, p: BoostParams) -> float:
     if p.alpha:
         g = np.sign(g) * max(abs(g) - p.alpha, 0.0)
@@ -123,20 +136,21 @@ class _Tree:
         self.leaves[node] = (value, cover)
         self.leafv[node] = value
 
-    def route(self, bins: Column) -> Column:
-        """Node position reached so far (a leaf, or a node not yet split)."""
-        feat, kbin, dl = F.lit(self.feat), F.lit(self.kbin), F.lit(self.dl)
-
-        def step(node, _):
-            f = F.element_at(feat, node + 1)
-            b = F.get(bins, f)
-            left = F.when(b < 0, F.element_at(dl, node + 1)).otherwise(b <= F.element_at(kbin, node + 1))
-            return F.when(f < 0, node).otherwise(F.when(left, node * 2 + 1).otherwise(node * 2 + 2))
-
-        return F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), F.lit(0), step)
+    def route_sql(self) -> str:
+        """SQL for the node position reached so far (a leaf, or a node not yet split)."""
+        feat = _sql_array(self.feat)
+        kbin = _sql_array(self.kbin)
+        dl = _sql_array(self.dl)
+        step = (
+            f"CASE WHEN element_at({feat}, n + 1) < 0 THEN n "
+            f"WHEN CASE WHEN get(bins, element_at({feat}, n + 1)) < 0 THEN element_at({dl}, n + 1) "
+            f"ELSE get(bins, element_at({feat}, n + 1)) <= element_at({kbin}, n + 1) END "
+            f"THEN 2 * n + 1 ELSE 2 * n + 2 END"
+        )
+        return f"aggregate(sequence(1, {self.depth}), 0, (n, i) -> {step})"
 
-    def value(self, bins: Column) -> Column:
-        return F.element_at(F.lit(self.leafv), self.route(bins) + 1)
+    def value_sql(self) -> str:
+        return f"element_at({_sql_array(self.leafv)}, ({self.route_sql()}) + 1)"
 
     def nodes(self) -> list[Node]:
         out = [Node(self.round, self.cls, n, f, thr, dl, None, gain, cover) for n, (f, _, thr, dl, gain, cover) in self.splits.items()]
@@ -144,22 +158,28 @@ class _Tree:
         return sorted(out, key=lambda x: x.node)
 
 
-def _grad_hess(p: BoostParams, margin: Column, y: Column) -> list[tuple[Column, Column]]:
+def _prob_sql(p: BoostParams) -> str | None:
+    """SQL for the per-row probabilities the gradients need, computed once per row."""
+    if p.objective == "binary:logistic":
+        return "array(1D / (1D + exp(-margin[0])))"
+    if p.objective.startswith("multi:"):
+        ms = [f"margin[{k}]" for k in range(p.num_class)]
+        top = f"greatest({', '.join(ms)})"
+        exps = ", ".join(f"exp({m} - {top})" for m in ms)
+        return f"transform(array({exps}), (e, i) -> e / aggregate(array({exps}), 0D, (a, b) -> a + b))"
+    return None
+
+
+def _grad_hess_sql(p: BoostParams) -> list[tuple[str, str]]:
+    """SQL for the gradient and hessian of each margin, from ``prob``, ``margin`` and ``y``."""
     if p.objective == "binary:logistic":
-        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin.getItem(0)))
-        return [(prob - y, F.greatest(prob * (F.lit(1.0) - prob), F.lit(1e-16)))]
+        return [("(prob[0] - y)", "greatest(prob[0] * (1D - prob[0]), 1e-16D)")]
     if p.objective == "reg:squarederror":
-        return [(margin.getItem(0) - y, F.lit(1.0))]
-    ms = [margin.getItem(k) for k in range(p.num_class)]
-    top = F.greatest(*ms)
-    exps = [F.exp(m - top) for m in ms]
-    total = exps[0]
-    for e in exps[1:]:
-        total = total + e
+        return [("(margin[0] - y)", "1D")]
     out = []
     for k in range(p.num_class):
-        pk = exps[k] / total
-        out.append((pk - F.when(y == F.lit(float(k)), F.lit(1.0)).otherwise(F.lit(0.0)), F.greatest(F.lit(2.0) * pk * (F.lit(1.0) - pk), F.lit(1e-16))))
+        pk = f"prob[{k}]"
+        out.append((f"({pk} - CASE WHEN y = {k}D THEN 1D ELSE 0D END)", f"greatest(2D * {pk} * (1D - {pk}), 1e-16D)"))
     return out
 
 
@@ -285,9 +305,8 @@ class Booster:
                     previous = None
                 for t in trees:
                     model.nodes.extend(t.nodes())
-                bins = F.col("bins")
-                new_margin = F.array(*[F.col("margin").getItem(c) + trees[c].value(bins) for c in range(p.margins)])
-                updated = table.withColumn("margin", new_margin)
+                new_margin = "array(" + ", ".join(f"margin[{c}] + {trees[c].value_sql()}" for c in range(p.margins)) + ")"
+                updated = table.selectExpr(*[c for c in table.columns if c != "margin"], f"{new_margin} AS margin")
                 if (rnd + 1) % max(1, p.lineage_interval) == 0:
                     updated = updated.checkpoint(eager=True)
                 else:
@@ -323,7 +342,7 @@ class Booster:
     def _grow_round(self, table: DataFrame, rnd: int, cuts: list[list[float]], sp: SplitParams, n_features: int) -> list[_Tree]:
         p = self.p
         trees = [_Tree(rnd, c, p.max_depth) for c in range(p.margins)]
-        gh = _grad_hess(p, F.col("margin"), F.col("y"))
+        gh = _grad_hess_sql(p)
         weighted = self._weighted
         tree_features = {}
         for c in range(p.margins):
@@ -331,8 +350,7 @@ class Booster:
             tree_features[c] = _sample_features(n_features, p.colsample_bytree, rng, list(range(n_features)))
         source = table
         if p.subsample < 1.0:
-            u = F.pmod(F.xxhash64(F.col("rk"), F.lit(rnd)), F.lit(4294967296))
-            source = source.where(u < F.lit(int(p.subsample * 4294967296)))
+            source = source.where(f"pmod(xxhash64(rk, {rnd}), 4294967296) < {int(p.subsample * 4294967296)}")
         pending: dict[int, dict[int, tuple[float, float]]] = {c: {0: (0.0, 0.0)} for c in range(p.margins)}
         for depth in range(p.max_depth):
             if not any(pending.values()):
@@ -341,32 +359,32 @@ class Booster:
             for c in range(p.margins):
                 rng = np.random.default_rng([p.seed, rnd, c, depth + 1])
                 level_features[c] = _sample_features(n_features, p.colsample_bylevel, rng, tree_features[c])
-            bins = F.col("bins")
             per_class = []
+            active = []
+            allowed = []
             for c in range(p.margins):
                 if not pending[c]:
                     continue
                 g, h = gh[c]
-                wd = F.col("w").cast(WEIGHT_TYPE)
-                gd = (g.cast(GRAD_TYPE) * wd).cast(GRAD_TYPE) if weighted else g.cast(GRAD_TYPE)
-                hd = (h.cast(GRAD_TYPE) * wd).cast(GRAD_TYPE) if weighted else h.cast(GRAD_TYPE)
-                per_class.append(F.struct(F.lit(c).alias("cls"), trees[c].route(bins).alias("nid"), gd.alias("g"), hd.alias("h")))
-            active = None
-            for c in range(p.margins):
-                if not pending[c]:
-                    continue
-                cond = (F.col("t.cls") == c) & F.array_contains(F.lit(sorted(pending[c])), F.col("t.nid"))
-                active = cond if active is None else (active | cond)
-            rows = source.select("bins", F.explode(F.array(*per_class)).alias("t")).where(active)
-            rows = rows.select("t.cls", "t.nid", "t.g", "t.h", F.posexplode("bins").alias("f", "bin"))
-            allowed = None
-            for c in range(p.margins):
+                if weighted:
+                    g = f"({fixed_sql(g)} * CAST(w AS {WEIGHT_TYPE}))"
+                    h = f"({fixed_sql(h)} * CAST(w AS {WEIGHT_TYPE}))"
+                else:
+                    g, h = fixed_sql(g), fixed_sql(h)
+                per_class.append(f"named_struct('cls', {c}, 'nid', {trees[c].route_sql()}, 'g', {g}, 'h', {h})")
+                active.append(f"(t.cls = {c} AND array_contains({_sql_array(sorted(pending[c]))}, t.nid))")
                 if len(level_features[c]) < n_features:
-                    cond = (F.col("cls") == c) & F.array_contains(F.lit(level_features[c]), F.col("f"))
+                    allowed.append(f"(cls = {c} AND array_contains({_sql_array(level_features[c])}, f))")
                 else:
-                    cond = F.col("cls") == c
-                allowed = cond if allowed is None else (allowed | cond)
-            rows = rows.where(allowed)
+                    allowed.append(f"cls = {c}")
+            prob = _prob_sql(p)
+            staged = source.selectExpr("bins", "y", "w", "margin", f"{prob} AS prob") if prob else source
+            rows = (
+                staged.selectExpr("bins", f"explode(array({', '.join(per_class)})) AS t")
+                .where(" OR ".join(active))
+                .selectExpr("t.cls", "t.nid", "t.g", "t.h", "posexplode(bins) AS (f, bin)")
+                .where(" OR ".join(allowed))
+            )
             # The histogram has at most classes x 2^depth x features x (max_bin + 1)
             # rows, whatever the row count, so it is collected and searched here.
             result = search_splits(histogram(rows).collect(), cuts, sp)

@@ -24,16 +24,27 @@ from decimal import Decimal, localcontext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Per-row gradient and hessian as decimals with 12 places: sums of decimals are
-# exact, so they do not depend on the order partial sums meet.  Spark keeps such
-# values in a long while they are below 10^6, and only then switches to big
-# decimals.  Weights are taken with 4 decimal places.
-GRAD_TYPE = "decimal(18,12)"
+# Per-row gradient and hessian in fixed point: round(x * 10^12) as decimal(18,0).
+# Sums of decimals are exact, so they do not depend on the order in which partial
+# sums meet; Spark keeps them in a long until they pass 10^18 and then switches to
+# big decimals, so they cannot overflow.  Weights are taken with 4 decimal places.
+FIXED_SCALE = 10**12
+GRAD_TYPE = "decimal(18,0)"
 WEIGHT_TYPE = "decimal(10,4)"
 
 
-def exact(x: Column) -> Column:
-    return x.cast(GRAD_TYPE)
+def fixed_sql(expr: str) -> str:
+    """SQL for a double expression in fixed point (units of 10^-12)."""
+    return f"CAST(floor(({expr}) * 1e12D + 0.5D) AS {GRAD_TYPE})"
+
+
+def fixed(x: Column) -> Column:
+    return F.floor(x * F.lit(1e12) + F.lit(0.5)).cast(GRAD_TYPE)
+
+
+def real(x: Column) -> Column:
+    """A fixed-point sum back in real units, as a double."""
+    return x.cast("double") / F.lit(float(FIXED_SCALE))
 
 
 @dataclass(frozen=True)
@@ -72,8 +83,8 @@ def find_splits(hist: DataFrame, cuts: DataFrame, params: SplitParams, broadcast
     totals) and, NULL when the node has no valid split, ``f, k, threshold,
     default_left, gain, GL, HL, GR, HR``.
     """
-    # Totals stay exact decimals until the gain, so they do not depend on the
-    # order in which partial sums are combined.
+    # Totals stay exact fixed-point decimals until the gain, so they do not depend
+    # on the order in which partial sums are combined.
     zero = F.lit(0).cast(GRAD_TYPE)
     per_feature = hist.groupBy("cls", "nid", "f").agg(
         F.sum("G").alias("Gt"),
@@ -105,12 +116,12 @@ def find_splits(hist: DataFrame, cuts: DataFrame, params: SplitParams, broadcast
         }
     ).withColumns(
         {
-            "GL": F.col("GLd").cast("double"),
-            "HL": F.col("HLd").cast("double"),
-            "GR": (F.col("Gt") - F.col("GLd")).cast("double"),
-            "HR": (F.col("Ht") - F.col("HLd")).cast("double"),
-            "Gt": F.col("Gt").cast("double"),
-            "Ht": F.col("Ht").cast("double"),
+            "GL": real(F.col("GLd")),
+            "HL": real(F.col("HLd")),
+            "GR": real(F.col("Gt") - F.col("GLd")),
+            "HR": real(F.col("Ht") - F.col("HLd")),
+            "Gt": real(F.col("Gt")),
+            "Ht": real(F.col("Ht")),
         }
     )
     gain = F.lit(0.5) * (
@@ -124,7 +135,7 @@ def find_splits(hist: DataFrame, cuts: DataFrame, params: SplitParams, broadcast
         "cls", "nid", "f", "k", "threshold", "default_left", "gain", "GL", "HL", "GR", "HR"
     )
     nodes = per_feature.groupBy("cls", "nid").agg(
-        F.max("Gt").cast("double").alias("G"), F.max("Ht").cast("double").alias("H"), F.max("nt").alias("n")
+        real(F.max("Gt")).alias("G"), real(F.max("Ht")).alias("H"), F.max("nt").alias("n")
     )
     return nodes.join(best, ["cls", "nid"], "left")
 
@@ -167,13 +178,18 @@ def search_splits(
 
     out = {}
     zero = Decimal(0)
+    scale = Decimal(FIXED_SCALE)
     with localcontext() as ctx:
         ctx.prec = 60
+
+        def real_value(d: Decimal) -> float:
+            return float(d / scale)
+
         for key, feats in nodes.items():
             f0 = min(feats)
             gt = sum((v[0] for v in feats[f0].values()), zero)
             ht = sum((v[1] for v in feats[f0].values()), zero)
-            gtf, htf = float(gt), float(ht)
+            gtf, htf = real_value(gt), real_value(ht)
             parent = score(gtf, htf)
             best, best_key = None, None
             for f in sorted(feats):
@@ -195,8 +211,8 @@ def search_splits(
                     for dl in (True, False):
                         gl_d = gln + gm if dl else gln
                         hl_d = hln + hm if dl else hln
-                        gl, hl = float(gl_d), float(hl_d)
-                        gr, hr = float(gt - gl_d), float(ht - hl_d)
+                        gl, hl = real_value(gl_d), real_value(hl_d)
+                        gr, hr = real_value(gt - gl_d), real_value(ht - hl_d)
                         if hl < mcw or hr < mcw:
                             continue
                         gain = 0.5 * (score(gl, hl) + score(gr, hr) - parent) - gamma

@@ -16,12 +16,17 @@ def _order_cols(order: list[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+# Tables up to this many rows take a plain window per group instead of ranges.
+SMALL_ROWS = 200_000
+
+
 def running_totals(
     df: DataFrame,
     group: str,
     order: list[Column | str],
     sums: dict[str, Column],
     partitions: int | None = None,
+    small_rows: int = SMALL_ROWS,
 ) -> DataFrame:
     """Add, per ``group``, the running total of each ``sums`` expression over ``order``.
 
@@ -33,9 +38,17 @@ def running_totals(
     spark = df.sparkSession
     from sylvan.session import work_dir
 
+    cols = _order_cols(order)
+    if partitions is None and small_rows > 0:
+        # The row count is checked first: only a table proven small goes through
+        # one window per group.
+        staged = df.checkpoint(eager=True) if df.isStreaming is False and _needs_checkpoint(df) else df
+        if staged.count() <= small_rows:
+            w = Window.partitionBy(group).orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return staged.withColumns({k: F.sum(v).over(w) for k, v in sums.items()})
+        df = staged
     work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = _order_cols(order)
     ranged = (
         df.withColumns({f"_w_{k}": v for k, v in sums.items()})
         .repartitionByRange(n, F.col(group), *cols)
@@ -60,6 +73,12 @@ def running_totals(
     return out.drop(*drop)
 
 
+def _needs_checkpoint(df: DataFrame) -> bool:
+    """Whether the plan aggregates or joins, so a second pass should not recompute it."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return "Aggregate" in plan or "Join" in plan
+
+
 def row_numbers(df: DataFrame, group: str, order: list[Column | str], name: str = "row_number") -> DataFrame:
     """1-based row number per ``group`` in ``order``, without a single-task window."""
     return running_totals(df, group, order, {name: F.lit(1).cast("bigint")})

@@ -12,7 +12,7 @@ from sylvan.operators.boosting import BoostParams, train
 from sylvan.operators.cleaning import drop_incomplete_rows, missing_value_profile
 from sylvan.operators.dictionary import fit_dictionaries
 from sylvan.operators.evaluation import auc_table, binary_auc, binned_auc
-from sylvan.operators.histogram import GRAD_TYPE, SplitParams, find_splits
+from sylvan.operators.histogram import GRAD_TYPE, SplitParams, find_splits, fixed, real
 from sylvan.operators.ordering import row_numbers
 from sylvan.operators.quantiles import approx_cuts, bin_expr, collect_cuts, exact_cuts
 from sylvan.operators.scoring import score
@@ -119,8 +119,8 @@ def first_round_histogram(spark: SparkSession, folder: str) -> DataFrame:
     names = F.element_at(F.array(*[F.lit(c) for c in PASSENGER_NUMERIC]), F.col("f") + 1)
     return rows.groupBy("f", "bin").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("g").cast(GRAD_TYPE)).cast("double").alias("sum_g"),
-        F.sum(F.col("h").cast(GRAD_TYPE)).cast("double").alias("sum_h"),
+        real(F.sum(fixed(F.col("g")))).alias("sum_g"),
+        real(F.sum(fixed(F.col("h")))).alias("sum_h"),
     ).select(names.alias("feature"), F.col("bin").cast("int"), "rows", "sum_g", "sum_h")
 
 
@@ -129,7 +129,7 @@ def root_splits(spark: SparkSession, folder: str, eta: float = 0.3) -> DataFrame
     rows, cuts = _first_round_rows(spark, folder)
     # Each feature is searched as its own node, so the winner is per feature.
     hist = rows.groupBy("f", "bin").agg(
-        F.sum(F.col("g").cast(GRAD_TYPE)).alias("G"), F.sum(F.col("h").cast(GRAD_TYPE)).alias("H"), F.count(F.lit(1)).alias("n")
+        F.sum(fixed(F.col("g"))).alias("G"), F.sum(fixed(F.col("h"))).alias("H"), F.count(F.lit(1)).alias("n")
     ).select(F.lit(0).alias("cls"), F.col("f").alias("nid"), "f", "bin", "G", "H", "n")
     cut_rows = [(i, k, float(c)) for i, name in enumerate(PASSENGER_NUMERIC) for k, c in enumerate(cuts[name])]
     cut_table = spark.createDataFrame(cut_rows, "f int, k int, threshold double")
@@ -268,12 +268,12 @@ def train_stump(spark: SparkSession, folder: str, eta: float = 0.3) -> DataFrame
     """
     rows = _labelled(spark, folder)
     feats = F.array(*[F.struct(F.lit(i).alias("f"), v.cast("float").alias("x")) for i, v in enumerate(values(PASSENGER_FEATURES))])
-    long = rows.select((F.lit(0.5) - F.col("survived")).cast(GRAD_TYPE).alias("g"), F.explode(feats).alias("e")).select("g", "e.f", "e.x")
+    long = rows.select(fixed(F.lit(0.5) - F.col("survived")).alias("g"), F.explode(feats).alias("e")).select("g", "e.f", "e.x")
     missing = F.col("x").isNull() | F.isnan("x")
-    by_value = long.where(~missing).groupBy("f", "x").agg(F.sum("g").alias("G"), (F.count(F.lit(1)) * F.lit(0.25)).cast(GRAD_TYPE).alias("H"), F.count(F.lit(1)).alias("n"))
+    by_value = long.where(~missing).groupBy("f", "x").agg(F.sum("g").alias("G"), F.sum(fixed(F.lit(0.25))).alias("H"), F.count(F.lit(1)).alias("n"))
     ranked = row_numbers(by_value, "f", ["x"], name="rank")
     hist_present = ranked.select(F.lit(0).alias("cls"), F.lit(0).alias("nid"), "f", F.col("rank").cast("int").alias("bin"), "G", "H", "n")
-    hist_missing = long.where(missing).groupBy("f").agg(F.sum("g").alias("G"), (F.count(F.lit(1)) * F.lit(0.25)).cast(GRAD_TYPE).alias("H"), F.count(F.lit(1)).alias("n")).select(
+    hist_missing = long.where(missing).groupBy("f").agg(F.sum("g").alias("G"), F.sum(fixed(F.lit(0.25))).alias("H"), F.count(F.lit(1)).alias("n")).select(
         F.lit(0).alias("cls"), F.lit(0).alias("nid"), "f", F.lit(-1).alias("bin"), "G", "H", "n"
     )
     cuts = ranked.select("f", (F.col("rank") - 1).cast("int").alias("k"), F.col("x").alias("threshold"))

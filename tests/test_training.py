@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sylvan.operators.boosting import BoostParams, train
-from sylvan.operators.histogram import GRAD_TYPE, SplitParams, find_splits, search_splits
+from sylvan.operators.histogram import SplitParams, find_splits, fixed, search_splits
 from sylvan.operators.scoring import score
 
 
@@ -112,7 +112,7 @@ def test_spark_and_driver_split_search_agree(spark):
             sums[(f, b)] = (G + g, H + h, n + 1)
     rows = [(0, 0, f, b, G, H, n) for (f, b), (G, H, n) in sums.items()]
     hist = spark.createDataFrame(rows, "cls int, nid int, f int, bin int, G double, H double, n long")
-    hist = hist.withColumns({"G": F.col("G").cast(GRAD_TYPE), "H": F.col("H").cast(GRAD_TYPE)})
+    hist = hist.withColumns({"G": fixed(F.col("G")), "H": fixed(F.col("H"))})
     cuts = [[float(k) for k in range(5)] for _ in range(3)]
     cut_table = spark.createDataFrame([(f, k, c) for f in range(3) for k, c in enumerate(cuts[f])], "f int, k int, threshold double")
     params = SplitParams(1.0, 0.0, 0.0, 1.0)
