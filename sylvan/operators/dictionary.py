@@ -37,7 +37,8 @@ def fit_dictionaries(df: DataFrame, columns: list[str]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
     )
     ranked = row_numbers(counts, "column", [F.col("count").desc(), F.col("value").asc()], name="rank")
-    return ranked.select("column", "value", "count", (F.col("rank") - 1).alias("index"))
+    # Checkpointed once: every later lookup, size count and join reads the fitted table.
+    return ranked.select("column", "value", "count", (F.col("rank") - 1).alias("index")).checkpoint(eager=True)
 
 
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:

@@ -82,3 +82,19 @@ def test_split_is_stable_and_disjoint(spark):
     assert sides.where("n > 1").count() == 0
     c = {r["id"]: r["split"] for r in assign_split(df, 7, key="id").collect()}
     assert c != a
+
+
+def test_salted_join_matches_broadcast(spark, monkeypatch):
+    import sylvan.operators.dictionary as dictionary
+
+    # A hot value holding most rows, rare values, NULLs and one value unseen at fit time.
+    rows = [("hot",)] * 300 + [(f"v{i % 37}",) for i in range(200)] + [(None,)] * 5
+    fit = spark.createDataFrame(rows, "t string")
+    apply_to = fit.unionByName(spark.createDataFrame([("new",)], "t string"))
+    d = fit_dictionaries(fit, ["t"])
+    expected = sorted((r["t"] or "", r["i"]) for r in apply_dictionaries(apply_to, d, ["t"], ["i"], "keep").collect())
+    monkeypatch.setattr(dictionary, "BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(dictionary, "HOT_SHARE", 4)
+    salted = apply_dictionaries(apply_to, d, ["t"], ["i"], "keep")
+    assert sorted((r["t"] or "", r["i"]) for r in salted.collect()) == expected
+    assert salted.count() == apply_to.count()
