@@ -215,3 +215,8 @@ def nested_scorer(models: dict[int, tuple[TreeEnsemble, int]]):
         return pa.ListArray.from_arrays(outer_offsets, inner_out, mask=pa.array(outer_null))
 
     return F.arrow_udf(predict, "array<array<float>>")
+
+
+def margins_of(df: DataFrame, model: TreeEnsemble, values: list[Column], out: str = "margin") -> DataFrame:
+    """``df`` with the model's first margin appended as a double column."""
+    return df.withColumn(out, F.get(margin_array(model, values), F.lit(0)))

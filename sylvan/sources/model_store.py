@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PIPELINE_CLASS = "org.apache.spark.ml.PipelineModel"
+# JSON pieces, for taking parameter values as written (numbers are not re-formatted).
+_STRING = r'"(?:[^"\\]|\\.)*"'
+_ARRAY = r'\[(?:[^\]"]|' + _STRING + r')*\]'
+_SCALAR = r'[^,}\]"\s]+'
+_VALUE = f"(?:{_STRING}|{_ARRAY}|{_SCALAR})"
+_PAIR = rf"({_STRING})\s*:\s*({_VALUE})"
+_PARAM_BODY = rf'"paramMap"\s*:\s*\{{\s*((?:{_STRING}\s*:\s*{_VALUE}\s*,?\s*)*)\}}'
 _PIPELINE_FILE = r"^(.*)/metadata/[^/]+$"
 _STAGE_FILE = r"^(.*)/stages/([0-9]+)_([^/]+)/metadata/[^/]+$"
 
@@ -71,12 +78,26 @@ def stage_catalog(store: DataFrame) -> DataFrame:
 
 
 def stage_params(store: DataFrame) -> DataFrame:
-    """One row per (stage file, parameter): the value as compact JSON text."""
-    files = parsed_files(store).where(F.col("path").contains("/stages/") & F.col("doc").isNotNull())
-    params = F.try_variant_get("doc", "$.paramMap", "map<string,variant>")
-    return files.select(
+    """One row per (stage file, parameter): the value's JSON text as written.
+
+    Only files whose line is valid JSON count.  Keys and values are taken from the
+    ``paramMap`` object's text, so numbers keep their written form.
+    """
+    files = (
+        store.dropDuplicates(["path"])
+        .where(F.col("path").contains("/stages/"))
+        .select("path", "line", F.try_parse_json("line").alias("doc"))
+        .where(F.col("doc").isNotNull())
+    )
+    body = F.regexp_extract("line", _PARAM_BODY, 1)
+    keys = F.regexp_extract_all(body, F.lit(_PAIR), 1)
+    vals = F.regexp_extract_all(body, F.lit(_PAIR), 2)
+    pairs = files.select(
         "path",
         F.variant_get("doc", "$.uid", "string").alias("uid"),
         F.variant_get("doc", "$.class", "string").alias("class"),
-        F.explode(params).alias("param", "v"),
-    ).select("path", "uid", "class", "param", F.to_json("v").alias("value"))
+        F.explode(F.arrays_zip(keys.alias("k"), vals.alias("v"))).alias("p"),
+    )
+    # A key is a JSON string: its text without quotes, with escapes resolved by the parser.
+    key = F.get_json_object(F.concat(F.lit("{\"k\":"), F.col("p.k"), F.lit("}")), "$.k")
+    return pairs.select("path", "uid", "class", key.alias("param"), F.col("p.v").alias("value"))
