@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.functions.vectors import is_missing
-from sylvan.operators.histogram import GRAD_TYPE, WEIGHT_TYPE, SplitParams, fixed_sql, histogram, search_splits
+from sylvan.operators.histogram import GRAD_TYPE, WEIGHT_TYPE, SplitParams, fixed_sql, histogram, node_histograms, search_splits, subtract
 from sylvan.operators.quantiles import approx_cuts, bin_expr, collect_cuts, exact_cuts
 from sylvan.operators.trees import Node, TreeEnsemble
 from sylvan.session import list_dir, path_exists, work_dir
@@ -67,6 +67,7 @@ class BoostParams:
     checkpoint_path: str | None = None
     checkpoint_interval: int = 0
     lineage_interval: int = 8
+    hist_subtraction: bool = True
     extra: dict = field(default_factory=dict)
 
     def validate(self) -> None:
@@ -352,6 +353,9 @@ class Booster:
         if p.subsample < 1.0:
             source = source.where(f"pmod(xxhash64(rk, {rnd}), 4294967296) < {int(p.subsample * 4294967296)}")
         pending: dict[int, dict[int, tuple[float, float]]] = {c: {0: (0.0, 0.0)} for c in range(p.margins)}
+        # Per pending node built by subtraction: (parent, sibling that is aggregated).
+        derived: dict[int, dict[int, tuple[int, int]]] = {c: {} for c in range(p.margins)}
+        previous: dict = {}
         for depth in range(p.max_depth):
             if not any(pending.values()):
                 break
@@ -359,11 +363,12 @@ class Booster:
             for c in range(p.margins):
                 rng = np.random.default_rng([p.seed, rnd, c, depth + 1])
                 level_features[c] = _sample_features(n_features, p.colsample_bylevel, rng, tree_features[c])
+            built = {c: sorted(n for n in pending[c] if n not in derived[c]) for c in range(p.margins)}
             per_class = []
             active = []
             allowed = []
             for c in range(p.margins):
-                if not pending[c]:
+                if not built[c]:
                     continue
                 g, h = gh[c]
                 if weighted:
@@ -372,9 +377,11 @@ class Booster:
                 else:
                     g, h = fixed_sql(g), fixed_sql(h)
                 per_class.append(f"named_struct('cls', {c}, 'nid', {trees[c].route_sql()}, 'g', {g}, 'h', {h})")
-                active.append(f"(t.cls = {c} AND array_contains({_sql_array(sorted(pending[c]))}, t.nid))")
-                if len(level_features[c]) < n_features:
-                    allowed.append(f"(cls = {c} AND array_contains({_sql_array(level_features[c])}, f))")
+                active.append(f"(t.cls = {c} AND array_contains({_sql_array(built[c])}, t.nid))")
+                # Features of the tree are aggregated; the level's sample is applied in the
+                # search, so a subtracted sibling has every feature it may need.
+                if len(tree_features[c]) < n_features:
+                    allowed.append(f"(cls = {c} AND array_contains({_sql_array(tree_features[c])}, f))")
                 else:
                     allowed.append(f"cls = {c}")
             prob = _prob_sql(p)
@@ -387,9 +394,16 @@ class Booster:
             )
             # The histogram has at most classes x 2^depth x features x (max_bin + 1)
             # rows, whatever the row count, so it is collected and searched here.
-            result = search_splits(histogram(rows).collect(), cuts, sp)
+            hists = node_histograms(histogram(rows).collect()) if any(built.values()) else {}
+            for c in range(p.margins):
+                for nid, (parent, sibling) in derived[c].items():
+                    if (c, parent) in previous:
+                        hists[(c, nid)] = subtract(previous[(c, parent)], hists.get((c, sibling), {}))
+            result = search_splits(hists, cuts, sp, {c: set(level_features[c]) for c in range(p.margins)})
+            previous = hists
             seen = {c: set() for c in range(p.margins)}
             nxt: dict[int, dict[int, tuple[float, float]]] = {c: {} for c in range(p.margins)}
+            derived = {c: {} for c in range(p.margins)}
             for (c, nid), (G, H, best) in result.items():
                 if nid not in pending[c]:
                     continue
@@ -402,6 +416,10 @@ class Booster:
                             nxt[c][kid] = (gk, hk)
                         else:
                             trees[c].leaf(kid, _leaf_weight(gk, hk, p), hk)
+                    if depth + 1 < p.max_depth and p.hist_subtraction:
+                        # Aggregate the child with fewer rows; derive the other from the parent.
+                        small, large = (2 * nid + 1, 2 * nid + 2) if best.NL <= best.NR else (2 * nid + 2, 2 * nid + 1)
+                        derived[c][large] = (nid, small)
                 else:
                     trees[c].leaf(nid, _leaf_weight(G, H, p), H)
             for c in range(p.margins):

@@ -151,24 +151,51 @@ class Split:
     HL: float
     GR: float
     HR: float
+    NL: int = 0
+    NR: int = 0
+
+
+NodeHist = dict[int, dict[int, tuple[Decimal, Decimal, int]]]
+
+
+def node_histograms(rows) -> dict[tuple[int, int], NodeHist]:
+    """Collected histogram rows as ``{(cls, nid): {f: {bin: (G, H, n)}}}``."""
+    nodes: dict[tuple[int, int], NodeHist] = {}
+    for r in rows:
+        key = (int(r["cls"]), int(r["nid"]))
+        nodes.setdefault(key, {}).setdefault(int(r["f"]), {})[int(r["bin"])] = (Decimal(r["G"]), Decimal(r["H"]), int(r["n"]))
+    return nodes
+
+
+def subtract(parent: NodeHist, child: NodeHist) -> NodeHist:
+    """The sibling's histogram: parent minus child, exactly; empty bins dropped."""
+    out: NodeHist = {}
+    for f, bins in parent.items():
+        mine = child.get(f, {})
+        kept = {}
+        for b, (g, h, n) in bins.items():
+            cg, ch, cn = mine.get(b, (Decimal(0), Decimal(0), 0))
+            if n - cn > 0:
+                kept[b] = (g - cg, h - ch, n - cn)
+        out[f] = kept
+    return out
 
 
 def search_splits(
     rows,
     thresholds: list[list[float]],
     params: SplitParams,
+    features: dict[int, set[int]] | None = None,
 ) -> dict[tuple[int, int], tuple[float, float, Split | None]]:
     """The split search of :func:`find_splits` over a collected histogram.
 
-    ``rows`` are histogram rows ``(cls, nid, f, bin, G, H, n)`` whose number is
-    bounded by classes x nodes x features x bins.  Running sums are exact
-    decimals; gains use the same double arithmetic as the Spark version.
-    Returns ``{(cls, nid): (G, H, best split or None)}``.
+    ``rows`` are histogram rows ``(cls, nid, f, bin, G, H, n)`` (or the output of
+    :func:`node_histograms`) whose number is bounded by classes x nodes x
+    features x bins.  Running sums are exact decimals; gains use the same double
+    arithmetic as the Spark version.  ``features`` limits, per class, the
+    features a split may use.  Returns ``{(cls, nid): (G, H, best or None)}``.
     """
-    nodes: dict[tuple[int, int], dict[int, dict[int, tuple[Decimal, Decimal]]]] = {}
-    for r in rows:
-        key = (int(r["cls"]), int(r["nid"]))
-        nodes.setdefault(key, {}).setdefault(int(r["f"]), {})[int(r["bin"])] = (Decimal(r["G"]), Decimal(r["H"]))
+    nodes = rows if isinstance(rows, dict) else node_histograms(rows)
     lam, alpha, gamma, mcw = params.reg_lambda, params.alpha, params.gamma, params.min_child_weight
 
     def score(g: float, h: float) -> float:
@@ -192,25 +219,31 @@ def search_splits(
             gtf, htf = real_value(gt), real_value(ht)
             parent = score(gtf, htf)
             best, best_key = None, None
+            nt = sum(v[2] for v in feats[f0].values())
+            allowed = features.get(key[0]) if features is not None else None
             for f in sorted(feats):
+                if allowed is not None and f not in allowed:
+                    continue
                 bins = feats[f]
-                gm, hm = bins.get(-1, (zero, zero))
+                gm, hm, nm = bins.get(-1, (zero, zero, 0))
                 present = sorted(b for b in bins if b >= 0)
                 cands = []
                 if present and present[0] > 0:
-                    cands.append((0, zero, zero))
-                gl_run, hl_run = zero, zero
+                    cands.append((0, zero, zero, 0))
+                gl_run, hl_run, nl_run = zero, zero, 0
                 for b in present:
                     gl_run += bins[b][0]
                     hl_run += bins[b][1]
-                    cands.append((b, gl_run, hl_run))
+                    nl_run += bins[b][2]
+                    cands.append((b, gl_run, hl_run, nl_run))
                 n_cuts = len(thresholds[f])
-                for k, gln, hln in cands:
+                for k, gln, hln, nln in cands:
                     if k >= n_cuts:
                         continue
                     for dl in (True, False):
                         gl_d = gln + gm if dl else gln
                         hl_d = hln + hm if dl else hln
+                        nl = nln + nm if dl else nln
                         gl, hl = real_value(gl_d), real_value(hl_d)
                         gr, hr = real_value(gt - gl_d), real_value(ht - hl_d)
                         if hl < mcw or hr < mcw:
@@ -221,6 +254,6 @@ def search_splits(
                         rank = (-gain, f, k, not dl)
                         if best_key is None or rank < best_key:
                             best_key = rank
-                            best = Split(f, k, thresholds[f][k], dl, gain, gl, hl, gr, hr)
+                            best = Split(f, k, thresholds[f][k], dl, gain, gl, hl, gr, hr, nl, nt - nl)
             out[key] = (gtf, htf, best)
     return out

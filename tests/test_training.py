@@ -123,3 +123,12 @@ def test_spark_and_driver_split_search_agree(spark):
     else:
         assert (s["f"], s["k"], s["default_left"]) == (d.f, d.k, d.default_left)
         assert s["gain"] == pytest.approx(d.gain, rel=1e-12)
+
+
+def test_histogram_subtraction_gives_the_same_model(spark):
+    df = _random_frame(spark, 500, 12)
+    feats = [F.col("a"), F.col("b"), F.col("c")]
+    for extra in ({}, {"colsample_bylevel": 0.67, "seed": 5}):
+        on = train(df, feats, F.col("k"), BoostParams(objective="multi:softprob", num_class=3, num_round=3, max_depth=4, **extra))
+        off = train(df, feats, F.col("k"), BoostParams(objective="multi:softprob", num_class=3, num_round=3, max_depth=4, hist_subtraction=False, **extra))
+        assert [n.as_tuple() for n in on.nodes] == [n.as_tuple() for n in off.nodes]
