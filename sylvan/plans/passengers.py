@@ -293,10 +293,25 @@ def train_stump(spark: SparkSession, folder: str, eta: float = 0.3) -> DataFrame
     return _nodes(model, spark)
 
 
-def holdout_auc(spark: SparkSession, folder: str, seed: int = 42, rounds: int = 100) -> DataFrame:
+def holdout_auc(spark: SparkSession, folder: str, seed: int = 42, rounds: int = 100, preview: int = 20) -> DataFrame:
     """The whole workflow: index, drop incomplete rows, assemble, split 80/20,
     train logistic boosting, score the held-out rows and report their AUC."""
     indexed, _ = indexed_passengers(spark, folder)
+    return _holdout(indexed, seed, rounds, preview)
+
+
+def holdout_auc_from_csv(spark: SparkSession, path: str, seed: int = 42, rounds: int = 100, preview: int = 20) -> DataFrame:
+    """The same workflow starting from headerless passenger CSV files (types inferred)."""
+    from sylvan.operators.dictionary import apply_dictionaries, dictionary_sizes
+    from sylvan.sources.csv_files import read_headerless
+
+    raw = read_headerless(spark, path, PASSENGER_COLUMNS)
+    dictionary = fit_dictionaries(raw, PASSENGER_CATEGORIES)
+    indexed = apply_dictionaries(raw, dictionary, PASSENGER_CATEGORIES, sizes=dictionary_sizes(dictionary))
+    return _holdout(indexed, seed, rounds, preview)
+
+
+def _holdout(indexed: DataFrame, seed: int, rounds: int, preview: int) -> DataFrame:
     complete = drop_incomplete_rows(indexed, PASSENGER_COLUMNS)
     parts = assign_split(complete, seed=seed, key="id").withColumn("features", feature_array(PASSENGER_FEATURES))
     parts = parts.checkpoint(eager=True)
@@ -304,6 +319,9 @@ def holdout_auc(spark: SparkSession, folder: str, seed: int = 42, rounds: int =
     test_rows = parts.where(F.col("split") == "test")
     model = train(train_rows, values(PASSENGER_FEATURES), F.col("survived"), BoostParams(num_round=rounds))
     scored = score(test_rows, model, values(PASSENGER_FEATURES)).withColumn("raw", element(F.col("rawPrediction"), 0))
+    if preview:
+        # A bounded look at the scored held-out rows, as the workflow reports them.
+        scored.select("id", "survived", "raw", "probability", "prediction").show(preview, truncate=False)
     auc = binary_auc(scored, element(F.col("probability"), 1), F.col("survived"))
     sizes = {r["split"]: int(r["n"]) for r in parts.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     return auc.select(

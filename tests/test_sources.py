@@ -50,3 +50,18 @@ def test_store_catalog_and_params(spark):
     assert cat == {0: ("idx_1", "org.apache.spark.ml.feature.StringIndexerModel", "feature"), 1: ("asm_1", None, None), 2: ("clf_1", None, None)}
     params = {(r["param"], r["value"]) for r in stage_params(store).collect()}
     assert params == {("inputCol", '"class"'), ("outputCol", '"classIndex"')}
+
+
+def test_headerless_csv_files_infer_and_escape(spark, scratch):
+    import os
+
+    from sylvan.sources.csv_files import read_headerless
+
+    # Made-up CSV rows for the test, with a quoted name holding a comma and a doubled quote.
+    path = os.path.join(scratch, "p.csv")
+    with open(path, "w") as fh:
+        fh.write('1,0,3,"Doe, Mr. ""Jay""",male,22.5\n2,1,1,"Roe, Mrs. Ann",female,\n')
+    df = read_headerless(spark, path, ["id", "survived", "pClass", "name", "sex", "age"])
+    rows = df.orderBy("id").collect()
+    assert rows[0]["name"] == 'Doe, Mr. "Jay"' and rows[1]["age"] is None
+    assert dict(df.dtypes)["age"] == "double" and dict(df.dtypes)["id"] == "int"
