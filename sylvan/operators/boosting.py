@@ -26,6 +26,7 @@ Scale design:
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -184,6 +185,30 @@ def _grad_hess_sql(p: BoostParams) -> list[tuple[str, str]]:
     return out
 
 
+@contextmanager
+def _histogram_settings(spark, bound_rows: int):
+    """Settings for one histogram query, restored afterwards.
+
+    The histogram's size is bounded by the model parameters, so its reduce side
+    gets a partition count sized from that bound, and runtime re-planning (which
+    only adds latency to such a small, join-free aggregation) is off.  The map
+    side still reads every partition of the training table.
+    """
+    keys = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    current = int(old["spark.sql.shuffle.partitions"] or 200)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, min(current, bound_rows // 50_000 + 1))))
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _sample_features(n: int, frac: float, rng: np.random.Generator, pool: list[int]) -> list[int]:
     if frac >= 1.0:
         return list(pool)
@@ -394,7 +419,9 @@ class Booster:
             )
             # The histogram has at most classes x 2^depth x features x (max_bin + 1)
             # rows, whatever the row count, so it is collected and searched here.
-            hists = node_histograms(histogram(rows).collect()) if any(built.values()) else {}
+            bound = sum(len(built[c]) for c in built) * n_features * (p.max_bin + 2)
+            with _histogram_settings(table.sparkSession, bound):
+                hists = node_histograms(histogram(rows).collect()) if any(built.values()) else {}
             for c in range(p.margins):
                 for nid, (parent, sibling) in derived[c].items():
                     if (c, parent) in previous:
