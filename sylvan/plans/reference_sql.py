@@ -212,3 +212,57 @@ SELECT id, -margin AS raw FROM margins
 FARE_PREDICTION_SQL = _margins(1003) + """
 SELECT id, margin AS prediction FROM margins
 """
+
+_DENSE_ELEMENTS = """
+elements AS (
+  SELECT batch_id, model_id, (i - 1)::INTEGER AS pos,
+         CASE WHEN v IS NULL THEN NULL
+              WHEN v.type = 1 THEN v."values"
+              ELSE list_transform(range(v.size), lambda j: coalesce(v."values"[list_position(v.indices, j::INTEGER)], 0.0))
+         END AS vector
+  FROM (SELECT batch_id, model_id, unnest(array_features) AS v, generate_subscripts(array_features, 1) AS i
+        FROM vector_batches)
+)"""
+
+# flattened_vectors: one row per array element with its position and dense vector.
+FLATTENED_VECTORS_SQL = "WITH" + _DENSE_ELEMENTS + """
+SELECT batch_id, model_id, pos, vector FROM elements
+"""
+
+# float32_vectors: non-NULL vectors narrowed to 32-bit floats.
+FLOAT32_VECTORS_SQL = "WITH" + _DENSE_ELEMENTS + """
+SELECT batch_id, pos, list_transform(vector, lambda x: x::FLOAT) AS "values" FROM elements WHERE vector IS NOT NULL
+"""
+
+# store_catalog: stages of every pipeline, matched by (folder, index, uid).
+STORE_CATALOG_SQL = """
+WITH files AS (SELECT DISTINCT ON (path) path, line FROM saved_stages),
+pipes AS (
+  SELECT regexp_extract(path, '^(.*)/metadata/[^/]+$', 1) AS pipeline_path,
+         json_extract_string(line, '$.uid') AS pipeline_uid,
+         make_timestamp(json_extract(line, '$.timestamp')::BIGINT * 1000) AS saved_at,
+         from_json(json_extract(line, '$.paramMap.stageUids'), '["VARCHAR"]') AS uids
+  FROM files
+  WHERE regexp_matches(path, '^(.*)/metadata/[^/]+$') AND json_valid(line)
+    AND json_extract_string(line, '$.class') = 'org.apache.spark.ml.PipelineModel'
+),
+listed AS (
+  SELECT pipeline_path, pipeline_uid, saved_at, (i - 1)::INTEGER AS stage_index, u AS stage_uid
+  FROM (SELECT *, unnest(uids) AS u, generate_subscripts(uids, 1) AS i FROM pipes)
+),
+stages AS (
+  SELECT regexp_extract(path, '^(.*)/stages/([0-9]+)_([^/]+)/metadata/[^/]+$', 1) AS pipeline_path,
+         regexp_extract(path, '^(.*)/stages/([0-9]+)_([^/]+)/metadata/[^/]+$', 2)::INTEGER AS stage_index,
+         regexp_extract(path, '^(.*)/stages/([0-9]+)_([^/]+)/metadata/[^/]+$', 3) AS stage_uid,
+         max(CASE WHEN json_valid(line) THEN json_extract_string(line, '$.class') END) AS stage_class
+  FROM files
+  WHERE regexp_matches(path, '^(.*)/stages/([0-9]+)_([^/]+)/metadata/[^/]+$')
+  GROUP BY ALL
+)
+SELECT l.pipeline_path, l.pipeline_uid, l.saved_at, l.stage_index, l.stage_uid, s.stage_class,
+       CASE WHEN s.stage_class IS NULL THEN NULL
+            WHEN s.stage_class LIKE '%ClassificationModel' THEN 'classifier'
+            WHEN s.stage_class LIKE '%RegressionModel' THEN 'regressor'
+            ELSE 'feature' END AS kind
+FROM listed l LEFT JOIN stages s USING (pipeline_path, stage_index, stage_uid)
+"""
