@@ -266,3 +266,14 @@ SELECT l.pipeline_path, l.pipeline_uid, l.saved_at, l.stage_index, l.stage_uid,
             ELSE 'feature' END AS kind
 FROM listed l LEFT JOIN stages s USING (pipeline_path, stage_index, stage_uid)
 """
+
+# store_params: one row per stage file and parameter key, value as JSON text.
+STORE_PARAMS_SQL = """
+WITH files AS (
+  SELECT DISTINCT ON (path) path, line FROM saved_stages
+  WHERE path LIKE '%/stages/%' AND json_valid(line)
+)
+SELECT f.path, json_extract_string(f.line, '$.uid') AS uid, json_extract_string(f.line, '$.class') AS class,
+       e.key AS param, e.value::VARCHAR AS value
+FROM files f, json_each(json_extract(f.line, '$.paramMap')) e
+"""
