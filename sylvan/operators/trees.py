@@ -147,9 +147,10 @@ def tree_value_expr(tree: dict[int, Node], x32: list[Column], node: int = 0) ->
     if n.feature is None:
         return F.lit(float(n.leaf or 0.0))
     x = x32[n.feature] if n.feature < len(x32) else F.lit(None).cast("float")
-    go_left = F.when(x.isNull() | F.isnan(x), F.lit(bool(n.default_left))).otherwise(
-        x < F.lit(float(np.float32(n.threshold))).cast("float")
-    )
+    # A split without a threshold sends no present value left ("x < NULL" is not
+    # true); a NULL default branch is not left either.
+    below = F.lit(False) if n.threshold is None else x < F.lit(float(np.float32(n.threshold))).cast("float")
+    go_left = F.when(x.isNull() | F.isnan(x), F.lit(bool(n.default_left))).otherwise(below)
     return F.when(go_left, tree_value_expr(tree, x32, 2 * node + 1)).otherwise(tree_value_expr(tree, x32, 2 * node + 2))
 
 

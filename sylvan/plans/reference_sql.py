@@ -277,3 +277,94 @@ SELECT f.path, json_extract_string(f.line, '$.uid') AS uid, json_extract_string(
        e.key AS param, e.value::VARCHAR AS value
 FROM files f, json_each(json_extract(f.line, '$.paramMap')) e
 """
+
+_FLOWER_ROWS = """
+flower_rows AS (
+  SELECT row_number() OVER () AS rid, sepal_length, sepal_width, petal_length, petal_width, class,
+         [coalesce(sepal_length, 'NaN'::DOUBLE), coalesce(sepal_width, 'NaN'::DOUBLE),
+          coalesce(petal_length, 'NaN'::DOUBLE), coalesce(petal_width, 'NaN'::DOUBLE)] AS x
+  FROM flowers
+)"""
+
+
+def _class_margins(model_id: int, rows: str) -> str:
+    """Per row of ``rows`` (rid, x) the list of class margins of a saved model."""
+    return f""",
+trees AS (SELECT * FROM tree_nodes WHERE model_id = {model_id}),
+walk AS (
+  SELECT r.rid, t.round, t.cls, 0 AS node
+  FROM {rows} r, (SELECT DISTINCT round, cls FROM trees) t
+  UNION ALL
+  SELECT w.rid, w.round, w.cls,
+         CASE WHEN r.x[n.feature + 1] IS NULL OR isnan(r.x[n.feature + 1])
+                THEN CASE WHEN n.default_left THEN 2 * w.node + 1 ELSE 2 * w.node + 2 END
+              WHEN r.x[n.feature + 1]::FLOAT < n.threshold THEN 2 * w.node + 1
+              ELSE 2 * w.node + 2 END
+  FROM walk w
+  JOIN trees n ON n.round = w.round AND n.cls = w.cls AND n.node = w.node AND n.feature IS NOT NULL
+  JOIN {rows} r ON r.rid = w.rid
+),
+class_sums AS (
+  SELECT r.rid, k.cls,
+         (SELECT base_score FROM models WHERE model_id = {model_id}) + coalesce(sum(n.leaf), 0) AS margin
+  FROM {rows} r
+  CROSS JOIN (SELECT range AS cls FROM range((SELECT CASE WHEN objective LIKE 'multi:%' THEN num_class ELSE 1 END FROM models WHERE model_id = {model_id}))) k
+  LEFT JOIN walk w ON w.rid = r.rid AND w.cls = k.cls
+  LEFT JOIN trees n ON n.round = w.round AND n.cls = w.cls AND n.node = w.node AND n.feature IS NULL
+  GROUP BY r.rid, k.cls
+),
+margins AS (SELECT rid, list(margin ORDER BY cls) AS m FROM class_sums GROUP BY rid),
+softmax AS (
+  SELECT rid, m, list_transform(m, lambda v: exp(v - list_max(m)) / list_sum(list_transform(m, lambda u: exp(u - list_max(m))))) AS p
+  FROM margins
+)"""
+
+
+# score_flowers: margins, softmax probabilities and argmax class of the three-class model.
+FLOWER_SCORES_SQL = "WITH RECURSIVE" + _FLOWER_ROWS + _class_margins(1002, "flower_rows") + """
+SELECT f.sepal_length, f.sepal_width, f.petal_length, f.petal_width, s.m AS rawPrediction, s.p AS probability,
+       (list_position(s.p, list_max(s.p)) - 1)::DOUBLE AS prediction
+FROM flower_rows f JOIN softmax s USING (rid)
+"""
+
+# score_flowers_with_thresholds: the class with the largest probability / threshold.
+FLOWER_THRESHOLD_SCORES_SQL = "WITH RECURSIVE" + _FLOWER_ROWS + _class_margins(1005, "flower_rows") + """,
+ratios AS (
+  SELECT rid, m, p, [p[1] / 0.5, p[2] / 0.3, p[3] / 0.2] AS r FROM softmax
+)
+SELECT f.sepal_length, f.sepal_width, f.petal_length, f.petal_width, s.m AS rawPrediction, s.p AS probability,
+       (list_position(s.r, list_max(s.r)) - 1)::DOUBLE AS prediction
+FROM flower_rows f JOIN ratios s USING (rid)
+"""
+
+# class_indexes: flower classes ranked by count, then name.
+FLOWER_CLASS_INDEX_SQL = """
+WITH classes AS (
+  SELECT class, (row_number() OVER (ORDER BY count(*) DESC, class) - 1)::DOUBLE AS classIndex
+  FROM flowers GROUP BY class
+)
+SELECT sepal_length, sepal_width, petal_length, petal_width, classIndex FROM flowers JOIN classes USING (class)
+"""
+
+# wrapped_vectors: features as doubles (NULL as NaN) and the one-element array holding them.
+WRAPPED_VECTORS_SQL = "WITH" + _FLOWER_ROWS + """
+SELECT sepal_length, sepal_width, petal_length, petal_width, class, x AS features, [x] AS array_features FROM flower_rows
+"""
+
+_PASSENGER_ROWS = """,
+scored_rows AS (SELECT row_number() OVER () AS rid, id, """ + _FEATURES + """ AS x FROM indexed)"""
+
+# score_passengers: rawPrediction [-m, m], probability [1-p, p], prediction p > 0.5.
+BINARY_SCORES_SQL = "WITH RECURSIVE" + _DICTIONARIES + _PASSENGER_ROWS + _class_margins(1001, "scored_rows") + """
+SELECT r.id, [-m.m[1], m.m[1]] AS rawPrediction,
+       [1 - 1 / (1 + exp(-m.m[1])), 1 / (1 + exp(-m.m[1]))] AS probability,
+       CASE WHEN 1 / (1 + exp(-m.m[1])) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+FROM scored_rows r JOIN margins m USING (rid)
+"""
+
+# score_with_thresholds: class 1 exactly when p / 0.3 > (1 - p) / 0.7.
+THRESHOLD_SCORES_SQL = "WITH RECURSIVE" + _DICTIONARIES + _PASSENGER_ROWS + _class_margins(1004, "scored_rows") + """
+SELECT r.id, [1 - 1 / (1 + exp(-m.m[1])), 1 / (1 + exp(-m.m[1]))] AS probability,
+       CASE WHEN (1 / (1 + exp(-m.m[1]))) / 0.3 > (1 - 1 / (1 + exp(-m.m[1]))) / 0.7 THEN 1.0 ELSE 0.0 END AS prediction
+FROM scored_rows r JOIN margins m USING (rid)
+"""

@@ -50,3 +50,19 @@ def test_nested_scoring_keeps_rows_and_order(spark):
         (r["batch_id"], str(r["arrayed_output"])) for r in score_vector_arrays(df, models).collect()
     )
     assert keyed.count() == 5 and m.num_splits == 2
+
+
+def test_split_without_threshold_or_default_goes_right(spark):
+    from sylvan.operators.scoring import score
+
+    # A deliberately incomplete model: one split lacks its threshold, another its default branch.
+    nodes = [
+        Node(0, 0, 0, 0, None, False, None, 1.0, 2.0), Node(0, 0, 1, None, None, None, -1.0, None, 1.0), Node(0, 0, 2, None, None, None, 1.0, None, 1.0),
+        Node(1, 0, 0, 1, 0.5, None, None, 1.0, 2.0), Node(1, 0, 1, None, None, None, -0.5, None, 1.0), Node(1, 0, 2, None, None, None, 0.5, None, 1.0),
+    ]
+    m = TreeEnsemble("binary:logistic", 2, 0.0, nodes)
+    df = spark.createDataFrame([(0.0, None), (5.0, 0.1)], "a double, b double")
+    feats = [F.col("a"), F.col("b")]
+    for method in ("expression", "arrow"):
+        raw = [r["rawPrediction"][1] for r in score(df, m, feats, method=method).orderBy("a").collect()]
+        assert raw == [1.5, 0.5]
