@@ -39,14 +39,11 @@ def running_totals(
     from sylvan.session import work_dir
 
     cols = _order_cols(order)
-    if partitions is None and small_rows > 0:
+    if partitions is None and small_rows > 0 and df.count() <= small_rows:
         # The row count is checked first: only a table proven small goes through
         # one window per group.
-        staged = df.checkpoint(eager=True) if df.isStreaming is False and _needs_checkpoint(df) else df
-        if staged.count() <= small_rows:
-            w = Window.partitionBy(group).orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            return staged.withColumns({k: F.sum(v).over(w) for k, v in sums.items()})
-        df = staged
+        w = Window.partitionBy(group).orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({k: F.sum(v).over(w) for k, v in sums.items()})
     work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -73,12 +70,6 @@ def running_totals(
     return out.drop(*drop)
 
 
-def _needs_checkpoint(df: DataFrame) -> bool:
-    """Whether the plan aggregates or joins, so a second pass should not recompute it."""
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    return "Aggregate" in plan or "Join" in plan
-
-
 def row_numbers(df: DataFrame, group: str, order: list[Column | str], name: str = "row_number") -> DataFrame:
     """1-based row number per ``group`` in ``order``, without a single-task window."""
     return running_totals(df, group, order, {name: F.lit(1).cast("bigint")})
