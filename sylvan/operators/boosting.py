@@ -34,8 +34,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sylvan.functions.vectors import is_missing
-from sylvan.operators.histogram import GRAD_TYPE, WEIGHT_TYPE, SplitParams, fixed_sql, histogram, node_histograms, search_splits, subtract
+from sylvan.operators.histogram import WEIGHT_TYPE, SplitParams, fixed_sql, histogram, node_histograms, search_splits, subtract
 from sylvan.operators.quantiles import approx_cuts, bin_expr, collect_cuts, exact_cuts
 from sylvan.operators.trees import Node, TreeEnsemble
 from sylvan.session import list_dir, path_exists, work_dir
@@ -480,4 +479,4 @@ def params_json(p: BoostParams) -> str:
     return json.dumps(asdict(p), sort_keys=True)
 
 
-__all__ = ["BoostParams", "Booster", "train", "array_features", "is_missing"]
+__all__ = ["BoostParams", "Booster", "train", "array_features"]

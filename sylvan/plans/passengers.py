@@ -12,7 +12,7 @@ from sylvan.operators.boosting import BoostParams, train
 from sylvan.operators.cleaning import drop_incomplete_rows, missing_value_profile
 from sylvan.operators.dictionary import fit_dictionaries
 from sylvan.operators.evaluation import auc_table, binary_auc, binned_auc
-from sylvan.operators.histogram import GRAD_TYPE, SplitParams, find_splits, fixed, real
+from sylvan.operators.histogram import SplitParams, find_splits, fixed, real
 from sylvan.operators.ordering import row_numbers
 from sylvan.operators.quantiles import approx_cuts, bin_expr, collect_cuts, exact_cuts
 from sylvan.operators.scoring import score

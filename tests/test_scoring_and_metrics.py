@@ -1,3 +1,5 @@
+import math
+
 from pyspark.sql import functions as F
 
 from sylvan.operators.evaluation import binary_auc, binned_auc
@@ -39,7 +41,10 @@ def test_nested_scoring_keeps_rows_and_order(spark):
     models = {7: (_model(), 2)}
     direct = {r["batch_id"]: r["arrayed_output"] for r in score_vector_arrays(df, models).collect()}
     m = _model()
-    p = lambda x0, x1: 1 / (1 + __import__("math").exp(-((-0.4 if x0 < 1.5 else 0.6) + (0.1 if x1 < 0.5 else -0.2))))
+    def p(x0, x1):
+        margin = (-0.4 if x0 < 1.5 else 0.6) + (0.1 if x1 < 0.5 else -0.2)
+        return 1 / (1 + math.exp(-margin))
+
     assert direct[2] == [] and direct[3] is None
     assert direct[1][2] is None
     assert abs(direct[1][0][0] - p(1.0, 0.0)) < 1e-6 and abs(direct[1][1][0] - p(2.0, 0.0)) < 1e-6
