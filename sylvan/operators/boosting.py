@@ -258,10 +258,13 @@ class Booster:
         )
         if p.subsample < 1.0:
             table = table.withColumn("rk", F.xxhash64("bins", "y", "w", F.lit(p.seed)))
-        if p.num_workers:
-            table = table.repartition(int(p.num_workers))
-        elif base.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-            table = table.repartition(spark.sparkContext.defaultParallelism)
+        # Training runs on at least num_workers partitions and at least the session's
+        # default parallelism; a table already split finer keeps its partitioning.
+        # Sums are exact, so the partition count never changes the model.
+        have = base.rdd.getNumPartitions()
+        want = max(int(p.num_workers or 0), spark.sparkContext.defaultParallelism)
+        if have < want:
+            table = table.repartition(want)
         self._weighted = weight is not None or p.scale_pos_weight != 1.0
         return table, cuts, base_score
 

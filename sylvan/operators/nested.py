@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.functions.vectors import dense_arrays, to_float32
-from sylvan.operators.scoring import nested_scorer
+from sylvan.operators.scoring import nested_scorer, spread
 from sylvan.operators.trees import TreeEnsemble
 
 
@@ -38,6 +38,7 @@ def scorer_for(models: dict[int, tuple[TreeEnsemble, int]]):
 def score_flat(flat: DataFrame, models: dict[int, tuple[TreeEnsemble, int]]) -> DataFrame:
     """Score each flattened vector with its row's model: ``prediction array<float>``."""
     predict = nested_scorer(models)
+    flat = flat if flat.isStreaming else spread(flat)
     return flat.withColumn("prediction", F.get(predict(F.col("model_id"), F.array(F.col("vector"))), F.lit(0)))
 
 
@@ -75,4 +76,5 @@ def score_vector_arrays(
     ``arrays`` holds vector structs, or dense ``array<double>`` vectors when ``dense``.
     """
     predict = nested_scorer(models)
-    return df.withColumn("arrayed_output", predict(F.col(model_col), F.col(arrays)))
+    source = df if df.isStreaming else spread(df)
+    return source.withColumn("arrayed_output", predict(F.col(model_col), F.col(arrays)))

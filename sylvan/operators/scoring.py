@@ -35,10 +35,21 @@ def _arrow_margins(model: TreeEnsemble, n_values: int):
     return F.arrow_udf(margins, "array<double>")
 
 
+def use_expressions(model: TreeEnsemble, method: str = "auto") -> bool:
+    return method == "expression" or (method == "auto" and model.num_splits <= EXPRESSION_SPLITS)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rows of a table with fewer partitions than the session's parallelism, spread
+    round-robin so Python-side scoring uses every core; larger tables are left as
+    they are."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def margin_array(model: TreeEnsemble, values: list[Column], method: str = "auto") -> Column:
     """``array<double>`` of margins from double feature columns (NaN or NULL missing)."""
-    use_expr = method == "expression" or (method == "auto" and model.num_splits <= EXPRESSION_SPLITS)
-    if use_expr:
+    if use_expressions(model, method):
         return F.array(*model.margin_columns(values))
     clean = [F.coalesce(v.cast("double"), F.lit(float("nan"))) for v in values]
     return _arrow_margins(model, len(values))(*clean)
@@ -107,7 +118,8 @@ def score(
     if thresholds is not None and len(thresholds) != max(model.num_class, 2 if model.objective == "binary:logistic" else model.num_class):
         raise ValueError("thresholds must have one entry per class")
     tmp = "_margin"
-    scored = df.withColumn(tmp, margin_array(model, values, method))
+    source = df if use_expressions(model, method) or df.isStreaming else spread(df)
+    scored = source.withColumn(tmp, margin_array(model, values, method))
     cols = prediction_columns(F.col(tmp), model.objective, model.num_class, raw_col, prob_col, pred_col, thresholds, output_margin)
     return scored.withColumns(cols).drop(tmp)
 
