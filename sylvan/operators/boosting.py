@@ -166,8 +166,11 @@ def _prob_sql(p: BoostParams) -> str | None:
     if p.objective.startswith("multi:"):
         ms = [f"margin[{k}]" for k in range(p.num_class)]
         top = f"greatest({', '.join(ms)})"
-        exps = ", ".join(f"exp({m} - {top})" for m in ms)
-        return f"transform(array({exps}), (e, i) -> e / aggregate(array({exps}), 0D, (a, b) -> a + b))"
+        exps = [f"exp({m} - {top})" for m in ms]
+        total = " + ".join(exps)
+        # Plain expressions, so one generated projection computes them and shares
+        # the repeated terms.
+        return "array(" + ", ".join(f"{e} / ({total})" for e in exps) + ")"
     return None
 
 
