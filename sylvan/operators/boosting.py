@@ -34,7 +34,19 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sylvan.operators.histogram import WEIGHT_TYPE, SplitParams, fixed_sql, histogram, node_histograms, search_splits, subtract
+from sylvan.operators.histogram import (
+    FIXED_SCALE,
+    LONG_SCALE,
+    WEIGHT_TYPE,
+    SplitParams,
+    fixed_sql,
+    histogram,
+    histogram_fast,
+    long_fixed_sql,
+    node_histograms,
+    search_splits,
+    subtract,
+)
 from sylvan.operators.quantiles import approx_cuts, bin_expr, collect_cuts, exact_cuts
 from sylvan.operators.trees import Node, TreeEnsemble
 from sylvan.session import list_dir, path_exists, work_dir
@@ -187,6 +199,16 @@ def _grad_hess_sql(p: BoostParams) -> list[tuple[str, str]]:
     return out
 
 
+def _long_weighted_sql(expr: str) -> str:
+    """A gradient or hessian in long fixed point, times an integral row weight."""
+    return f"({long_fixed_sql(expr)} * CAST(w AS BIGINT))"
+
+
+def _weighted_fixed_sql(expr: str) -> str:
+    """A gradient or hessian in decimal fixed point, times the row weight (exact)."""
+    return f"({fixed_sql(expr)} * CAST(w AS {WEIGHT_TYPE}))"
+
+
 @contextmanager
 def _histogram_settings(spark, bound_rows: int):
     """Settings for one histogram query, restored afterwards.
@@ -269,6 +291,8 @@ class Booster:
         if have < want:
             table = table.repartition(want)
         self._weighted = weight is not None or p.scale_pos_weight != 1.0
+        # Integral weights keep the long fast path (an exact product).
+        self._integral_weights = weight is None and float(p.scale_pos_weight).is_integer()
         return table, cuts, base_score
 
     # ----- checkpoints ----------------------------------------------------
@@ -394,39 +418,47 @@ class Booster:
                 rng = np.random.default_rng([p.seed, rnd, c, depth + 1])
                 level_features[c] = _sample_features(n_features, p.colsample_bylevel, rng, tree_features[c])
             built = {c: sorted(n for n in pending[c] if n not in derived[c]) for c in range(p.margins)}
-            per_class = []
-            active = []
-            allowed = []
-            for c in range(p.margins):
-                if not built[c]:
-                    continue
-                g, h = gh[c]
-                if weighted:
-                    g = f"({fixed_sql(g)} * CAST(w AS {WEIGHT_TYPE}))"
-                    h = f"({fixed_sql(h)} * CAST(w AS {WEIGHT_TYPE}))"
-                else:
-                    g, h = fixed_sql(g), fixed_sql(h)
-                per_class.append(f"named_struct('cls', {c}, 'nid', {trees[c].route_sql()}, 'g', {g}, 'h', {h})")
-                active.append(f"(t.cls = {c} AND array_contains({_sql_array(built[c])}, t.nid))")
-                # Features of the tree are aggregated; the level's sample is applied in the
-                # search, so a subtracted sibling has every feature it may need.
-                if len(tree_features[c]) < n_features:
-                    allowed.append(f"(cls = {c} AND array_contains({_sql_array(tree_features[c])}, f))")
-                else:
-                    allowed.append(f"cls = {c}")
-            prob = _prob_sql(p)
-            staged = source.selectExpr("bins", "y", "w", "margin", f"{prob} AS prob") if prob else source
-            rows = (
-                staged.selectExpr("bins", f"explode(array({', '.join(per_class)})) AS t")
-                .where(" OR ".join(active))
-                .selectExpr("t.cls", "t.nid", "t.g", "t.h", "posexplode(bins) AS (f, bin)")
-                .where(" OR ".join(allowed))
-            )
+
+            def level_rows(encode):
+                per_class, active, allowed = [], [], []
+                for c in range(p.margins):
+                    if not built[c]:
+                        continue
+                    g, h = (encode(x) for x in gh[c])
+                    per_class.append(f"named_struct('cls', {c}, 'nid', {trees[c].route_sql()}, 'g', {g}, 'h', {h})")
+                    active.append(f"(t.cls = {c} AND array_contains({_sql_array(built[c])}, t.nid))")
+                    # Features of the tree are aggregated; the level's sample is applied in
+                    # the search, so a subtracted sibling has every feature it may need.
+                    if len(tree_features[c]) < n_features:
+                        allowed.append(f"(cls = {c} AND array_contains({_sql_array(tree_features[c])}, f))")
+                    else:
+                        allowed.append(f"cls = {c}")
+                prob = _prob_sql(p)
+                staged = source.selectExpr("bins", "y", "w", "margin", f"{prob} AS prob") if prob else source
+                return (
+                    staged.selectExpr("bins", f"explode(array({', '.join(per_class)})) AS t")
+                    .where(" OR ".join(active))
+                    .selectExpr("t.cls", "t.nid", "t.g", "t.h", "posexplode(bins) AS (f, bin)")
+                    .where(" OR ".join(allowed))
+                )
+
             # The histogram has at most classes x 2^depth x features x (max_bin + 1)
             # rows, whatever the row count, so it is collected and searched here.
             bound = sum(len(built[c]) for c in built) * n_features * (p.max_bin + 2)
-            with _histogram_settings(table.sparkSession, bound):
-                hists = node_histograms(histogram(rows).collect()) if any(built.values()) else {}
+            hists = {}
+            if any(built.values()):
+                with _histogram_settings(table.sparkSession, bound):
+                    collected = None
+                    if not weighted or self._integral_weights:
+                        encode = _long_weighted_sql if weighted else long_fixed_sql
+                        collected = histogram_fast(level_rows(encode)).collect()
+                        if any(r["G"] is None or r["H"] is None for r in collected):
+                            collected = None
+                        else:
+                            hists = node_histograms(collected, LONG_SCALE)
+                    if collected is None:
+                        rows = histogram(level_rows(_weighted_fixed_sql if weighted else fixed_sql)).collect()
+                        hists = node_histograms(rows, FIXED_SCALE)
             for c in range(p.margins):
                 for nid, (parent, sibling) in derived[c].items():
                     if (c, parent) in previous:

@@ -24,22 +24,38 @@ from decimal import Decimal, localcontext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Per-row gradient and hessian in fixed point: round(x * 10^12) as decimal(18,0).
-# Sums of decimals are exact, so they do not depend on the order in which partial
-# sums meet; Spark keeps them in a long until they pass 10^18 and then switches to
-# big decimals, so they cannot overflow.  Weights are taken with 4 decimal places.
-FIXED_SCALE = 10**12
+# Per-row gradient and hessian in fixed point: round(x * 2^32) as an integer.
+# Sums of integers are exact, so they do not depend on the order in which partial
+# sums meet.  The fast path sums them as longs with try_sum (NULL on overflow); the
+# exact fallback sums the same integers as decimal(18,0), which Spark keeps in a
+# long until it passes 10^18 and then widens, so it cannot overflow.  Both paths
+# give the same sums, so the path taken never changes a model.  Weights are taken
+# with 4 decimal places.
+FIXED_SCALE = 2**32
+LONG_SCALE = FIXED_SCALE
 GRAD_TYPE = "decimal(18,0)"
 WEIGHT_TYPE = "decimal(10,4)"
 
 
 def fixed_sql(expr: str) -> str:
-    """SQL for a double expression in fixed point (units of 10^-12)."""
-    return f"CAST(floor(({expr}) * 1e12D + 0.5D) AS {GRAD_TYPE})"
+    """SQL for a double expression in decimal fixed point (units of 2^-32)."""
+    return f"CAST(floor(({expr}) * {float(FIXED_SCALE)!r}D + 0.5D) AS {GRAD_TYPE})"
+
+
+def long_fixed_sql(expr: str) -> str:
+    """The same fixed-point value as a long, for the fast path."""
+    return f"CAST(floor(({expr}) * {float(FIXED_SCALE)!r}D + 0.5D) AS BIGINT)"
+
+
+def histogram_fast(rows: DataFrame) -> DataFrame:
+    """Like :func:`histogram` for long fixed-point ``g`` and ``h``; NULL sums mean overflow."""
+    return rows.groupBy("cls", "nid", "f", "bin").agg(
+        F.try_sum("g").alias("G"), F.try_sum("h").alias("H"), F.count(F.lit(1)).alias("n")
+    )
 
 
 def fixed(x: Column) -> Column:
-    return F.floor(x * F.lit(1e12) + F.lit(0.5)).cast(GRAD_TYPE)
+    return F.floor(x * F.lit(float(FIXED_SCALE)) + F.lit(0.5)).cast(GRAD_TYPE)
 
 
 def real(x: Column) -> Column:
@@ -158,12 +174,17 @@ class Split:
 NodeHist = dict[int, dict[int, tuple[Decimal, Decimal, int]]]
 
 
-def node_histograms(rows) -> dict[tuple[int, int], NodeHist]:
-    """Collected histogram rows as ``{(cls, nid): {f: {bin: (G, H, n)}}}``."""
+def node_histograms(rows, scale: int = FIXED_SCALE) -> dict[tuple[int, int], NodeHist]:
+    """Collected fixed-point histogram rows as exact real values,
+    ``{(cls, nid): {f: {bin: (G, H, n)}}}``; a power-of-two unit divides exactly."""
     nodes: dict[tuple[int, int], NodeHist] = {}
-    for r in rows:
-        key = (int(r["cls"]), int(r["nid"]))
-        nodes.setdefault(key, {}).setdefault(int(r["f"]), {})[int(r["bin"])] = (Decimal(r["G"]), Decimal(r["H"]), int(r["n"]))
+    unit = Decimal(scale)
+    with localcontext() as ctx:
+        ctx.prec = 80
+        for r in rows:
+            key = (int(r["cls"]), int(r["nid"]))
+            value = (Decimal(r["G"]) / unit, Decimal(r["H"]) / unit, int(r["n"]))
+            nodes.setdefault(key, {}).setdefault(int(r["f"]), {})[int(r["bin"])] = value
     return nodes
 
 
@@ -205,12 +226,11 @@ def search_splits(
 
     out = {}
     zero = Decimal(0)
-    scale = Decimal(FIXED_SCALE)
     with localcontext() as ctx:
-        ctx.prec = 60
+        ctx.prec = 80
 
         def real_value(d: Decimal) -> float:
-            return float(d / scale)
+            return float(d)
 
         for key, feats in nodes.items():
             f0 = min(feats)

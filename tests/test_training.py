@@ -1,10 +1,12 @@
+import math
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from sylvan.operators.boosting import BoostParams, train
-from sylvan.operators.histogram import SplitParams, find_splits, fixed, search_splits
+from sylvan.operators.histogram import SplitParams, find_splits, search_splits
 from sylvan.operators.scoring import score
 
 
@@ -105,14 +107,16 @@ def test_spark_and_driver_split_search_agree(spark):
     rng = random.Random(11)
     # Every row falls in one bin of every feature, so node totals agree across features.
     base = [(rng.uniform(-1, 1), rng.uniform(0.1, 0.3), [rng.choice([-1, 0, 1, 2, 3, 4, 5]) for _ in range(3)]) for _ in range(200)]
+    # Rows are put in fixed point first and summed as integers, as training does.
+    unit = 2**32
     sums = {}
     for g, h, bins in base:
+        gi, hi = math.floor(g * unit + 0.5), math.floor(h * unit + 0.5)
         for f, b in enumerate(bins):
-            G, H, n = sums.get((f, b), (0.0, 0.0, 0))
-            sums[(f, b)] = (G + g, H + h, n + 1)
-    rows = [(0, 0, f, b, G, H, n) for (f, b), (G, H, n) in sums.items()]
-    hist = spark.createDataFrame(rows, "cls int, nid int, f int, bin int, G double, H double, n long")
-    hist = hist.withColumns({"G": fixed(F.col("G")), "H": fixed(F.col("H"))})
+            G, H, n = sums.get((f, b), (0, 0, 0))
+            sums[(f, b)] = (G + gi, H + hi, n + 1)
+    rows = [(0, 0, f, b, Decimal(G), Decimal(H), n) for (f, b), (G, H, n) in sums.items()]
+    hist = spark.createDataFrame(rows, "cls int, nid int, f int, bin int, G decimal(28,0), H decimal(28,0), n long")
     cuts = [[float(k) for k in range(5)] for _ in range(3)]
     cut_table = spark.createDataFrame([(f, k, c) for f in range(3) for k, c in enumerate(cuts[f])], "f int, k int, threshold double")
     params = SplitParams(1.0, 0.0, 0.0, 1.0)
@@ -132,3 +136,19 @@ def test_histogram_subtraction_gives_the_same_model(spark):
         on = train(df, feats, F.col("k"), BoostParams(objective="multi:softprob", num_class=3, num_round=3, max_depth=4, **extra))
         off = train(df, feats, F.col("k"), BoostParams(objective="multi:softprob", num_class=3, num_round=3, max_depth=4, hist_subtraction=False, **extra))
         assert [n.as_tuple() for n in on.nodes] == [n.as_tuple() for n in off.nodes]
+
+
+def test_long_and_decimal_sums_give_the_same_model(spark, monkeypatch):
+    import sylvan.operators.boosting as boosting
+
+    df = _random_frame(spark, 400, 14)
+    feats = [F.col("a"), F.col("b"), F.col("c")]
+    fast = train(df, feats, F.col("k"), BoostParams(objective="multi:softprob", num_class=3, num_round=3, max_depth=3))
+
+    def overflowing(rows):
+        # Every sum reported as an overflow, so each level takes the decimal path.
+        return boosting.histogram(rows).select("cls", "nid", "f", "bin", F.lit(None).cast("bigint").alias("G"), F.lit(None).cast("bigint").alias("H"), "n")
+
+    monkeypatch.setattr(boosting, "histogram_fast", overflowing)
+    exact = train(df, feats, F.col("k"), BoostParams(objective="multi:softprob", num_class=3, num_round=3, max_depth=3))
+    assert [n.as_tuple() for n in fast.nodes] == [n.as_tuple() for n in exact.nodes]
