@@ -149,8 +149,15 @@ class _Tree:
         self.leaves[node] = (value, cover)
         self.leafv[node] = value
 
-    def route_sql(self) -> str:
-        """SQL for the node position reached so far (a leaf, or a node not yet split)."""
+    def route_sql(self, steps: int | None = None) -> str:
+        """SQL for the node position reached so far (a leaf, or a node not yet split).
+
+        ``steps`` bounds the walk: at tree level d a row is at most d steps from
+        the root, so d iterations suffice (and none at the root).
+        """
+        steps = self.depth if steps is None else steps
+        if steps == 0:
+            return "0"
         feat = _sql_array(self.feat)
         kbin = _sql_array(self.kbin)
         dl = _sql_array(self.dl)
@@ -160,7 +167,7 @@ class _Tree:
             f"ELSE get(bins, element_at({feat}, n + 1)) <= element_at({kbin}, n + 1) END "
             f"THEN 2 * n + 1 ELSE 2 * n + 2 END"
         )
-        return f"aggregate(sequence(1, {self.depth}), 0, (n, i) -> {step})"
+        return f"aggregate(sequence(1, {steps}), 0, (n, i) -> {step})"
 
     def value_sql(self) -> str:
         return f"element_at({_sql_array(self.leafv)}, ({self.route_sql()}) + 1)"
@@ -425,7 +432,7 @@ class Booster:
                     if not built[c]:
                         continue
                     g, h = (encode(x) for x in gh[c])
-                    per_class.append(f"named_struct('cls', {c}, 'nid', {trees[c].route_sql()}, 'g', {g}, 'h', {h})")
+                    per_class.append(f"named_struct('cls', {c}, 'nid', {trees[c].route_sql(depth)}, 'g', {g}, 'h', {h})")
                     active.append(f"(t.cls = {c} AND array_contains({_sql_array(built[c])}, t.nid))")
                     # Features of the tree are aggregated; the level's sample is applied in
                     # the search, so a subtracted sibling has every feature it may need.
