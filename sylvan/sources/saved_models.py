@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from sylvan.operators.trees import MAX_MODEL_NODES, NODE_COLUMNS, TreeEnsemble
 
+# Largest number of model descriptions loaded at once.
+MAX_MODELS = 100_000
+
 
 @dataclass
 class SavedModel:
@@ -45,6 +48,9 @@ def load_saved_models(models: DataFrame, tree_nodes: DataFrame, ids: list[int] |
     n = tree_nodes.count()
     if n > MAX_MODEL_NODES:
         raise ValueError(f"{n} tree nodes exceed the {MAX_MODEL_NODES} the driver may hold")
+    m = models.count()
+    if m > MAX_MODELS:
+        raise ValueError(f"{m} models exceed the {MAX_MODELS} the driver may hold; pass model ids")
     by_model: dict[int, list] = {}
     for r in tree_nodes.select("model_id", *NODE_COLUMNS).collect():
         by_model.setdefault(int(r["model_id"]), []).append(r)

@@ -122,13 +122,6 @@ class CategoryIndexerModel(Model, _IndexerParams, _DataReadWrite):
             raise ValueError(f"input table lacks columns {missing}")
         return apply_dictionaries(dataset, self.dictionary, cols, self.getOrDefault(self.outputCols), self.getOrDefault(self.handleInvalid))
 
-    def labels(self) -> dict[str, list[str]]:
-        """Values per column in index order (collects the dictionary: for inspection only)."""
-        out: dict[str, list[str]] = {}
-        for r in self.dictionary.orderBy("column", "index").collect():
-            out.setdefault(r["column"], []).append(r["value"])
-        return out
-
     def sizes(self) -> dict[str, int]:
         return dictionary_sizes(self.dictionary)
 
