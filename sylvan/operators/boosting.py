@@ -26,6 +26,7 @@ Scale design:
 from __future__ import annotations
 
 import json
+import uuid
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -303,24 +304,27 @@ class Booster:
         return table, cuts, base_score
 
     # ----- checkpoints ----------------------------------------------------
-    def _latest_checkpoint(self, spark):
+    def _latest_checkpoint(self, spark) -> tuple[int, str] | None:
+        """The complete checkpoint with the most rounds: (rounds, folder name)."""
         path = self.p.checkpoint_path
         if not path or not path_exists(spark, path):
             return None
         done = []
         for name in list_dir(spark, path):
             if name.startswith("rounds-") and path_exists(spark, f"{path}/{name}/meta/_SUCCESS"):
-                done.append(int(name.split("-")[1]))
+                done.append((int(name.split("-")[1]), name))
         return max(done) if done else None
 
     def _write_checkpoint(self, spark, model: TreeEnsemble, rounds: int) -> None:
-        folder = f"{self.p.checkpoint_path}/rounds-{rounds:06d}"
-        model.to_dataframe(spark).coalesce(1).write.mode("overwrite").parquet(f"{folder}/nodes")
+        # A new folder per write, so nothing is ever replaced; the meta file, written
+        # last, marks the checkpoint complete.
+        folder = f"{self.p.checkpoint_path}/rounds-{rounds:06d}-{uuid.uuid4().hex[:12]}"
+        model.to_dataframe(spark).coalesce(1).write.parquet(f"{folder}/nodes")
         meta = json.dumps({"objective": model.objective, "num_class": model.num_class, "base_score": model.base_score, "rounds": rounds})
-        spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{folder}/meta")
+        spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(f"{folder}/meta")
 
-    def _read_checkpoint(self, spark, rounds: int) -> TreeEnsemble:
-        folder = f"{self.p.checkpoint_path}/rounds-{rounds:06d}"
+    def _read_checkpoint(self, spark, name: str) -> TreeEnsemble:
+        folder = f"{self.p.checkpoint_path}/{name}"
         meta = json.loads(spark.read.text(f"{folder}/meta").first()["value"])
         nodes = spark.read.parquet(f"{folder}/nodes")
         return TreeEnsemble.from_node_table(nodes, meta["objective"], meta["num_class"], meta["base_score"])
@@ -348,9 +352,10 @@ class Booster:
         if p.checkpoint_path:
             latest = self._latest_checkpoint(spark)
             if latest is not None:
-                model = self._read_checkpoint(spark, latest)
+                done_rounds, name = latest
+                model = self._read_checkpoint(spark, name)
                 model.nodes = [n for n in model.nodes if n.round < p.num_round]
-                start = min(latest, p.num_round)
+                start = min(done_rounds, p.num_round)
                 if start >= p.num_round:
                     return model
                 table = self._rebuild_margins(table, model, cuts)

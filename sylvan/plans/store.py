@@ -125,5 +125,5 @@ def migrate_store(spark: SparkSession, folder: str, table: str = "flowers", targ
         "missing_columns", (F.col("known_stages") & (F.size("missing_columns") == 0)).alias("compatible"),
     )
     path = target or fresh_folder(spark, "migrated-store")
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return spark.read.parquet(path)
