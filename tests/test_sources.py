@@ -65,3 +65,37 @@ def test_headerless_csv_files_infer_and_escape(spark, scratch):
     rows = df.orderBy("id").collect()
     assert rows[0]["name"] == 'Doe, Mr. "Jay"' and rows[1]["age"] is None
     assert dict(df.dtypes)["age"] == "double" and dict(df.dtypes)["id"] == "int"
+
+
+def test_store_migration_checks_columns_in_order(spark, scratch):
+    import os
+
+    from sylvan.plans.store import migrate_store
+
+    # Made-up metadata lines for the test: one pipeline fits the table, one needs a missing column.
+    def pipe(p, uids):
+        quoted = ",".join(f'"{u}"' for u in uids)
+        return (f"{p}/metadata/part-00000", '{"class":"org.apache.spark.ml.PipelineModel","timestamp":5,"uid":"pipe","paramMap":{"stageUids":[' + quoted + "]}}")
+
+    idx = '{"class":"org.apache.spark.ml.feature.StringIndexerModel","timestamp":1,"uid":"idx","paramMap":{"inputCol":"class","outputCol":"classIndex","handleInvalid":"error"}}'
+    asm_ok = '{"class":"org.apache.spark.ml.feature.VectorAssembler","timestamp":1,"uid":"asm","paramMap":{"inputCols":["a","classIndex"],"outputCol":"features"}}'
+    asm_bad = '{"class":"org.apache.spark.ml.feature.VectorAssembler","timestamp":1,"uid":"asm","paramMap":{"inputCols":["a","zzz"],"outputCol":"features"}}'
+    clf = '{"class":"x.BoostedTreeClassificationModel","timestamp":1,"uid":"clf","paramMap":{"eta":0.1,"featuresCol":"features"}}'
+    rows = [
+        pipe("s/p1", ["idx", "asm", "clf"]), ("s/p1/stages/0_idx/metadata/part-00000", idx),
+        ("s/p1/stages/1_asm/metadata/part-00000", asm_ok), ("s/p1/stages/2_clf/metadata/part-00000", clf),
+        pipe("s/p2", ["idx", "asm", "clf"]), ("s/p2/stages/0_idx/metadata/part-00000", idx),
+        ("s/p2/stages/1_asm/metadata/part-00000", asm_bad), ("s/p2/stages/2_clf/metadata/part-00000", clf[:40]),
+    ]
+    folder = os.path.join(scratch, "tables")
+    spark.createDataFrame(rows, "path string, line string").write.parquet(os.path.join(folder, "saved_stages.parquet"))
+    spark.createDataFrame([(1.0, "x")], "a double, class string").write.parquet(os.path.join(folder, "flowers.parquet"))
+    out = migrate_store(spark, folder, target=os.path.join(scratch, "migrated"))
+    by_pipe = {}
+    for r in out.collect():
+        by_pipe.setdefault(r["pipeline_path"], []).append(r)
+    assert all(r["compatible"] for r in by_pipe["s/p1"])
+    assert not any(r["compatible"] for r in by_pipe["s/p2"])
+    assert sorted(by_pipe["s/p2"][0]["missing_columns"]) == ["zzz"]
+    current = {r["stage_index"]: r["current_class"] for r in by_pipe["s/p1"]}
+    assert current == {0: "sylvan.stages.CategoryIndexerModel", 1: "sylvan.stages.ArrayAssembler", 2: "sylvan.stages.BoostedTreeClassificationModel"}
