@@ -10,14 +10,17 @@ Scale design:
 * Features are binned once against at most ``max_bin - 1`` cut points per
   feature (exact quantiles by default), so the training table is
   ``(bins array<int>, label, weight, margin array<double>)``, cached and
-  periodically checkpointed to cut its lineage.
-* A tree level is one Spark job: rows are routed to their current node by a
-  generated expression, exploded to ``(cls, node, feature, bin)`` and summed with
-  map-side partial aggregation, so only histogram rows cross the network.  The
-  split search runs in the same job (windows over the histogram), and only one
-  winning split per node is collected.  All of it is bounded by
-  classes x 2^depth x features x bins, never by the row count.
-* Gradient sums are exact decimals: the model does not depend on partitioning.
+  checkpointed every few rounds to cut its lineage.
+* A tree level is one Spark job: rows are routed to their current node by one
+  fixed-shape expression over literal arrays (the same generated code at every
+  level), exploded to ``(cls, node, feature, bin)`` and summed with map-side
+  partial aggregation, so only histogram rows cross the network.  Below the
+  root only the child with fewer rows of each split is aggregated; its sibling
+  is the parent's histogram minus it.  The histogram is bounded by
+  classes x 2^depth x features x bins, never by the row count, so it is
+  collected and searched on the driver.
+* Gradient sums are exact fixed-point integers (a long fast path with an exact
+  decimal fallback in the same unit): the model does not depend on partitioning.
 * With ``checkpoint_path`` the finished rounds are written every
   ``checkpoint_interval`` rounds; a restarted run resumes from the latest one
   and rebuilds the margins of the finished rounds by scoring.

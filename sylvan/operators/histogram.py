@@ -2,9 +2,9 @@
 
 A histogram row is ``(cls, nid, f, bin, G, H, n)``: the sums of gradient and
 hessian of the rows of tree ``cls`` at node ``nid`` whose feature ``f`` falls in
-``bin`` (-1 for a missing value).  Sums are exact decimals, so the histogram,
-and every split chosen from it, is the same whatever the partitioning or the
-order in which partial sums meet.
+``bin`` (-1 for a missing value).  Sums are exact fixed-point integers, so the
+histogram, and every split chosen from it, is the same whatever the partitioning
+or the order in which partial sums meet.
 
 The split search follows the second-order gain of gradient boosting: with
 ``T(G) = sign(G) max(|G| - alpha, 0)``, a candidate's gain is
