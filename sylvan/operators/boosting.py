@@ -314,22 +314,28 @@ class Booster:
             return None
         done = []
         for name in list_dir(spark, path):
-            if name.startswith("rounds-") and path_exists(spark, f"{path}/{name}/meta/_SUCCESS"):
+            if name.startswith("rounds-") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
                 done.append((int(name.split("-")[1]), name))
         return max(done) if done else None
 
     def _write_checkpoint(self, spark, model: TreeEnsemble, rounds: int) -> None:
-        # A new folder per write, so nothing is ever replaced; the meta file, written
-        # last, marks the checkpoint complete.
+        # One write per checkpoint, into a new folder, so nothing is ever replaced;
+        # the writer's success marker shows the checkpoint is complete.  The model's
+        # objective, class count and base margin ride along as columns.
         folder = f"{self.p.checkpoint_path}/rounds-{rounds:06d}-{uuid.uuid4().hex[:12]}"
-        model.to_dataframe(spark).coalesce(1).write.parquet(f"{folder}/nodes")
-        meta = json.dumps({"objective": model.objective, "num_class": model.num_class, "base_score": model.base_score, "rounds": rounds})
-        spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(f"{folder}/meta")
+        nodes = model.to_dataframe(spark).withColumns(
+            {
+                "objective": F.lit(model.objective),
+                "num_class": F.lit(model.num_class),
+                "base_score": F.lit(float(model.base_score)),
+                "rounds": F.lit(rounds),
+            }
+        )
+        nodes.coalesce(1).write.parquet(folder)
 
     def _read_checkpoint(self, spark, name: str) -> TreeEnsemble:
-        folder = f"{self.p.checkpoint_path}/{name}"
-        meta = json.loads(spark.read.text(f"{folder}/meta").first()["value"])
-        nodes = spark.read.parquet(f"{folder}/nodes")
+        nodes = spark.read.parquet(f"{self.p.checkpoint_path}/{name}")
+        meta = nodes.select("objective", "num_class", "base_score").first()
         return TreeEnsemble.from_node_table(nodes, meta["objective"], meta["num_class"], meta["base_score"])
 
     # ----- training -------------------------------------------------------
