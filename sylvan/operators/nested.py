@@ -31,10 +31,6 @@ def narrow_to_float32(flat: DataFrame, key: str = "batch_id") -> DataFrame:
     return flat.where(F.col("vector").isNotNull()).select(key, "pos", to_float32(F.col("vector")).alias("values"))
 
 
-def scorer_for(models: dict[int, tuple[TreeEnsemble, int]]):
-    return nested_scorer(models)
-
-
 def score_flat(flat: DataFrame, models: dict[int, tuple[TreeEnsemble, int]]) -> DataFrame:
     """Score each flattened vector with its row's model: ``prediction array<float>``."""
     predict = nested_scorer(models)

@@ -16,9 +16,6 @@ REGRESSION_MODEL = 1003
 THRESHOLD_BINARY_MODEL = 1004
 THRESHOLD_MULTICLASS_MODEL = 1005
 
-# The class dictionary of the flowers table ranks classes by count, then name.
-FLOWER_CLASS_INDEX = "classIndex"
-
 
 def indexed_passengers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Passengers with sexIndex, ticketIndex, cabinIndex, embarkedIndex appended.

@@ -13,8 +13,6 @@ All of them save with ``write().overwrite().save(path)`` and load with
 
 from __future__ import annotations
 
-import json
-
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.functions import vector_to_array
@@ -338,7 +336,3 @@ def stage_kind(class_name: str | None) -> str | None:
     if class_name.endswith("RegressionModel"):
         return "regressor"
     return "feature"
-
-
-def params_of(stage) -> str:
-    return json.dumps({p.name: v for p, v in stage.extractParamMap().items()}, default=str, sort_keys=True)
