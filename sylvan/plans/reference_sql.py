@@ -368,3 +368,52 @@ SELECT r.id, [1 - 1 / (1 + exp(-m.m[1])), 1 / (1 + exp(-m.m[1]))] AS probability
        CASE WHEN (1 / (1 + exp(-m.m[1]))) / 0.3 > (1 - 1 / (1 + exp(-m.m[1]))) / 0.7 THEN 1.0 ELSE 0.0 END AS prediction
 FROM scored_rows r JOIN margins m USING (rid)
 """
+
+# root_splits: each numeric feature's best regularised root split from the first-round
+# histogram (lambda 1, min_child_weight 1, eta 0.3); ties to the lowest cut, then missing-left.
+ROOT_SPLITS_SQL = "WITH" + _BINS + """,
+hist AS (
+  SELECT b.feature, coalesce(b.bin, -1) AS bin, sum(0.5 - r.survived) AS g, sum(0.25::DOUBLE) AS h
+  FROM binned b JOIN rows_numbered r ON r.rid = b.rid
+  WHERE r.survived IS NOT NULL
+  GROUP BY ALL
+),
+totals AS (
+  SELECT feature, sum(g) AS gt, sum(h) AS ht,
+         coalesce(sum(g) FILTER (WHERE bin < 0), 0) AS gm, coalesce(sum(h) FILTER (WHERE bin < 0), 0) AS hm,
+         min(bin) FILTER (WHERE bin >= 0) AS first_bin
+  FROM hist GROUP BY feature
+),
+running AS (
+  SELECT feature, bin AS k,
+         sum(g) OVER (PARTITION BY feature ORDER BY bin) AS gln,
+         sum(h) OVER (PARTITION BY feature ORDER BY bin) AS hln
+  FROM hist WHERE bin >= 0
+),
+candidates AS (
+  SELECT * FROM running
+  UNION ALL SELECT feature, 0, 0.0, 0.0 FROM totals WHERE first_bin > 0
+),
+sides AS (
+  SELECT c.feature, c.k, cuts.cut, d.dl, t.gt, t.ht,
+         c.gln + CASE WHEN d.dl THEN t.gm ELSE 0 END AS gl,
+         c.hln + CASE WHEN d.dl THEN t.hm ELSE 0 END AS hl
+  FROM candidates c
+  JOIN cuts ON cuts.feature = c.feature AND cuts.cut_index = c.k
+  JOIN totals t ON t.feature = c.feature
+  CROSS JOIN (VALUES (true), (false)) d(dl)
+),
+scored AS (
+  SELECT *, gt - gl AS gr, ht - hl AS hr,
+         0.5 * (gl * gl / (hl + 1) + (gt - gl) * (gt - gl) / ((ht - hl) + 1) - gt * gt / (ht + 1)) AS gain
+  FROM sides
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY feature ORDER BY gain DESC, k, dl DESC) AS r
+  FROM scored WHERE hl >= 1 AND hr >= 1 AND gain > 0
+)
+SELECT f.feature, b.cut AS threshold, b.dl AS default_left, b.gain,
+       -0.3 * b.gl / (b.hl + 1) AS left_weight, -0.3 * b.gr / (b.hr + 1) AS right_weight
+FROM (SELECT DISTINCT feature FROM hist) f
+LEFT JOIN (SELECT * FROM best WHERE r = 1) b USING (feature)
+"""
