@@ -417,3 +417,46 @@ SELECT f.feature, b.cut AS threshold, b.dl AS default_left, b.gain,
 FROM (SELECT DISTINCT feature FROM hist) f
 LEFT JOIN (SELECT * FROM best WHERE r = 1) b USING (feature)
 """
+
+# train_stump: one depth-one logistic tree from margin 0 (g = 0.5 - survived, h = 0.25),
+# every distinct value of a feature a candidate threshold (x < t goes left).
+STUMP_SQL = "WITH" + _DICTIONARIES + """,
+labelled AS (
+  SELECT 0.5 - survived AS g, 0.25::DOUBLE AS h, """ + _FEATURES + """ AS x FROM indexed WHERE survived IS NOT NULL
+),
+long_values AS (
+  SELECT g, h, (i - 1) AS f, CASE WHEN isnan(v) THEN NULL ELSE v::FLOAT END AS v
+  FROM (SELECT g, h, unnest(x) AS v, generate_subscripts(x, 1) AS i FROM labelled)
+),
+totals AS (
+  SELECT f, sum(g) AS gt, sum(h) AS ht,
+         coalesce(sum(g) FILTER (WHERE v IS NULL), 0) AS gm, coalesce(sum(h) FILTER (WHERE v IS NULL), 0) AS hm
+  FROM long_values GROUP BY f
+),
+by_value AS (SELECT f, v, sum(g) AS g, sum(h) AS h FROM long_values WHERE v IS NOT NULL GROUP BY f, v),
+below AS (
+  SELECT f, v AS t,
+         coalesce(sum(g) OVER (PARTITION BY f ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS gln,
+         coalesce(sum(h) OVER (PARTITION BY f ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS hln
+  FROM by_value
+),
+sides AS (
+  SELECT b.f, b.t, d.dl, t.gt, t.ht,
+         b.gln + CASE WHEN d.dl THEN t.gm ELSE 0 END AS gl,
+         b.hln + CASE WHEN d.dl THEN t.hm ELSE 0 END AS hl
+  FROM below b JOIN totals t USING (f) CROSS JOIN (VALUES (true), (false)) d(dl)
+),
+scored AS (
+  SELECT *, 0.5 * (gl * gl / (hl + 1) + (gt - gl) * (gt - gl) / ((ht - hl) + 1) - gt * gt / (ht + 1)) AS gain
+  FROM sides WHERE hl >= 1 AND (ht - hl) >= 1
+),
+best AS (
+  SELECT * FROM scored WHERE gain > 0 ORDER BY gain DESC, f, t, dl DESC LIMIT 1
+),
+root AS (SELECT gt, ht FROM totals WHERE f = 0)
+SELECT 0 AS round, 0 AS cls, 0 AS node, f::INTEGER AS feature, t AS threshold, dl AS default_left,
+       NULL::DOUBLE AS leaf, gain, ht AS cover FROM best
+UNION ALL SELECT 0, 0, 1, NULL, NULL, NULL, -0.3 * gl / (hl + 1), NULL, hl FROM best
+UNION ALL SELECT 0, 0, 2, NULL, NULL, NULL, -0.3 * (gt - gl) / ((ht - hl) + 1), NULL, ht - hl FROM best
+UNION ALL SELECT 0, 0, 0, NULL, NULL, NULL, -0.3 * gt / (ht + 1), NULL, ht FROM root WHERE NOT EXISTS (SELECT 1 FROM best)
+"""
