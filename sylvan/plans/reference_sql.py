@@ -460,3 +460,59 @@ UNION ALL SELECT 0, 0, 1, NULL, NULL, NULL, -0.3 * gl / (hl + 1), NULL, hl FROM
 UNION ALL SELECT 0, 0, 2, NULL, NULL, NULL, -0.3 * (gt - gl) / ((ht - hl) + 1), NULL, ht - hl FROM best
 UNION ALL SELECT 0, 0, 0, NULL, NULL, NULL, -0.3 * gt / (ht + 1), NULL, ht FROM root WHERE NOT EXISTS (SELECT 1 FROM best)
 """
+
+_FIELDS = r"""
+  list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|"(?:[^"]|"")*$|[^,"][^,]*|)', 1),
+    lambda f: CASE WHEN f = '' THEN NULL
+                   WHEN starts_with(f, '"') THEN replace(CASE WHEN length(f) >= 2 AND ends_with(f, '"') THEN f[2:-2] ELSE f[2:] END, '""', '"')
+                   ELSE f END)"""
+_DECIMAL = r"'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+_INTEGER = r"'[+-]?[0-9]+'"
+_WELL_FORMED = r"""'(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?)(?:,(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?))*'"""
+
+
+def _as_double(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, {_DECIMAL}) THEN {x}::DOUBLE END"
+
+
+def _as_bigint(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, {_INTEGER}) THEN TRY_CAST({x} AS BIGINT) END"
+
+
+# flower_files: headerless flower lines under the declared nullable schema.
+FLOWER_CSV_SQL = f"""
+WITH fields AS (
+  SELECT file, line_no, {_FIELDS} AS fs
+  FROM csv_lines WHERE file LIKE 'landing/flowers/%' AND line <> ''
+)
+SELECT file, line_no, {_as_double('fs[1]')} AS sepal_length, {_as_double('fs[2]')} AS sepal_width,
+       {_as_double('fs[3]')} AS petal_length, {_as_double('fs[4]')} AS petal_width, fs[5] AS class
+FROM fields
+"""
+
+_PASSENGER_TYPED = [
+    ("id", "bigint"), ("survived", "double"), ("pClass", "bigint"), ("name", "string"), ("sex", "string"),
+    ("age", "double"), ("sibSp", "bigint"), ("parCh", "bigint"), ("ticket", "string"), ("fare", "double"),
+    ("cabin", "string"), ("embarked", "string"),
+]
+
+
+def _typed(i: int, kind: str) -> str:
+    x = f"fs[{i + 1}]"
+    return _as_bigint(x) if kind == "bigint" else _as_double(x) if kind == "double" else x
+
+
+# good_passenger_rows: well-formed 12-field passenger lines whose values parse, typed.
+GOOD_PASSENGER_ROWS_SQL = f"""
+WITH fields AS (
+  SELECT file, line_no, line, regexp_full_match(line, {_WELL_FORMED}) AS ok, {_FIELDS} AS fs
+  FROM csv_lines WHERE file LIKE 'landing/passengers/%' AND line <> ''
+),
+good AS (
+  SELECT * FROM fields
+  WHERE ok AND coalesce(fs[1], '') <> 'id' AND len(fs) = 12
+    AND {' AND '.join(f"(fs[{i + 1}] IS NULL OR ({_typed(i, k)}) IS NOT NULL)" for i, (_, k) in enumerate(_PASSENGER_TYPED) if k != 'string')}
+)
+SELECT file, line_no, {', '.join(f"{_typed(i, k)} AS {name}" for i, (name, k) in enumerate(_PASSENGER_TYPED))}
+FROM good
+"""
