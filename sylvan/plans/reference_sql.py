@@ -516,3 +516,61 @@ good AS (
 SELECT file, line_no, {', '.join(f"{_typed(i, k)} AS {name}" for i, (name, k) in enumerate(_PASSENGER_TYPED))}
 FROM good
 """
+
+_PASSENGER_NAMES = [name for name, _ in _PASSENGER_TYPED]
+
+# inferred_passenger_schema: per position, bigint / double / string and the non-empty count,
+# over well-formed 12-field passenger lines that are not headers.
+INFERRED_SCHEMA_SQL = f"""
+WITH fields AS (
+  SELECT regexp_full_match(line, {_WELL_FORMED}) AS ok, {_FIELDS} AS fs
+  FROM csv_lines WHERE file LIKE 'landing/passengers/%' AND line <> ''
+),
+usable AS (SELECT fs FROM fields WHERE ok AND coalesce(fs[1], '') <> 'id' AND len(fs) = 12),
+cells AS (SELECT (i - 1)::INTEGER AS position, v FROM (SELECT unnest(fs) AS v, generate_subscripts(fs, 1) AS i FROM usable)),
+stats AS (
+  SELECT position, count(v) AS filled,
+         count(v) FILTER (WHERE ({_as_bigint('v')}) IS NULL) AS not_int,
+         count(v) FILTER (WHERE ({_as_double('v')}) IS NULL) AS not_dec
+  FROM cells GROUP BY position
+),
+names AS (SELECT (i - 1)::INTEGER AS position, n AS name FROM (SELECT unnest({_PASSENGER_NAMES!r}) AS n, generate_subscripts({_PASSENGER_NAMES!r}, 1) AS i))
+SELECT n.position, n.name,
+       CASE WHEN coalesce(s.filled, 0) = 0 THEN 'string' WHEN s.not_int = 0 THEN 'bigint' WHEN s.not_dec = 0 THEN 'double' ELSE 'string' END AS type,
+       coalesce(s.filled, 0)::BIGINT AS filled
+FROM names n LEFT JOIN stats s USING (position)
+"""
+
+_LANDING_INDEXED = "WITH" + _DICTIONARIES + """,
+landing AS (""" + GOOD_PASSENGER_ROWS_SQL.replace("\n", "\n  ") + """),
+landing_indexed AS (
+  SELECT l.*,
+    coalesce(ds."index", (SELECT n FROM dict_sizes WHERE "column" = 'sex'))::DOUBLE AS sexIndex,
+    coalesce(dt."index", (SELECT n FROM dict_sizes WHERE "column" = 'ticket'))::DOUBLE AS ticketIndex,
+    coalesce(dc."index", (SELECT n FROM dict_sizes WHERE "column" = 'cabin'))::DOUBLE AS cabinIndex,
+    coalesce(de."index", (SELECT n FROM dict_sizes WHERE "column" = 'embarked'))::DOUBLE AS embarkedIndex,
+    ds."index" IS NULL AND l.sex IS NOT NULL AS sex_unseen, dt."index" IS NULL AND l.ticket IS NOT NULL AS ticket_unseen,
+    dc."index" IS NULL AND l.cabin IS NOT NULL AS cabin_unseen, de."index" IS NULL AND l.embarked IS NOT NULL AS embarked_unseen
+  FROM landing l
+  LEFT JOIN dict ds ON ds."column" = 'sex' AND ds.value = l.sex
+  LEFT JOIN dict dt ON dt."column" = 'ticket' AND dt.value = l.ticket
+  LEFT JOIN dict dc ON dc."column" = 'cabin' AND dc.value = l.cabin
+  LEFT JOIN dict de ON de."column" = 'embarked' AND de.value = l.embarked
+)"""
+
+# landing_features: passenger dictionaries applied to the good landing rows.
+LANDING_FEATURES_SQL = _LANDING_INDEXED + """
+SELECT file, line_no, id, """ + _FEATURES + """ AS features FROM landing_indexed
+"""
+
+# unseen_categories: per string column, landing rows, NULLs and values the dictionary lacks.
+UNSEEN_CATEGORIES_SQL = _LANDING_INDEXED + """
+SELECT "column", count(*) AS rows, count(*) FILTER (WHERE is_null) AS nulls,
+       count(*) FILTER (WHERE unseen) AS unseen, (count(*) FILTER (WHERE unseen))::DOUBLE / count(*) AS unseen_share
+FROM (
+  SELECT 'sex' AS "column", sex IS NULL AS is_null, sex_unseen AS unseen FROM landing_indexed
+  UNION ALL SELECT 'ticket', ticket IS NULL, ticket_unseen FROM landing_indexed
+  UNION ALL SELECT 'cabin', cabin IS NULL, cabin_unseen FROM landing_indexed
+  UNION ALL SELECT 'embarked', embarked IS NULL, embarked_unseen FROM landing_indexed
+) GROUP BY "column"
+"""
