@@ -574,3 +574,51 @@ FROM (
   UNION ALL SELECT 'embarked', embarked IS NULL, embarked_unseen FROM landing_indexed
 ) GROUP BY "column"
 """
+
+# regrouped_predictions: per distinct batch with a non-empty array, each vector scored by its
+# row's model (positive-class probability or class probabilities, as 32-bit floats), in order.
+BATCH_PREDICTIONS_SQL = """
+WITH RECURSIVE batches AS (SELECT DISTINCT ON (batch_id) * FROM vector_batches),
+elements AS (
+  SELECT batch_id, model_id, (i - 1)::INTEGER AS pos,
+         CASE WHEN v IS NULL THEN NULL
+              WHEN v.type = 1 THEN v."values"
+              ELSE list_transform(range(v.size), lambda j: coalesce(v."values"[list_position(v.indices, j::INTEGER)], 0.0))
+         END AS x
+  FROM (SELECT batch_id, model_id, unnest(array_features) AS v, generate_subscripts(array_features, 1) AS i FROM batches)
+),
+el AS (SELECT row_number() OVER () AS rid, * FROM elements WHERE x IS NOT NULL),
+walk AS (
+  SELECT e.rid, t.model_id, t.round, t.cls, 0 AS node
+  FROM el e JOIN (SELECT DISTINCT model_id, round, cls FROM tree_nodes) t ON t.model_id = e.model_id
+  UNION ALL
+  SELECT w.rid, w.model_id, w.round, w.cls,
+         CASE WHEN e.x[n.feature + 1] IS NULL OR isnan(e.x[n.feature + 1])
+                THEN CASE WHEN n.default_left THEN 2 * w.node + 1 ELSE 2 * w.node + 2 END
+              WHEN n.threshold IS NOT NULL AND e.x[n.feature + 1]::FLOAT < n.threshold THEN 2 * w.node + 1
+              ELSE 2 * w.node + 2 END
+  FROM walk w
+  JOIN tree_nodes n ON n.model_id = w.model_id AND n.round = w.round AND n.cls = w.cls AND n.node = w.node AND n.feature IS NOT NULL
+  JOIN el e ON e.rid = w.rid
+),
+class_sums AS (
+  SELECT e.rid, k.cls, any_value(m.base_score) + coalesce(sum(n.leaf), 0) AS margin
+  FROM el e
+  JOIN models m ON m.model_id = e.model_id
+  JOIN (SELECT range AS cls FROM range(16)) k ON k.cls < CASE WHEN m.objective LIKE 'multi:%' THEN m.num_class ELSE 1 END
+  LEFT JOIN walk w ON w.rid = e.rid AND w.cls = k.cls
+  LEFT JOIN tree_nodes n ON n.model_id = w.model_id AND n.round = w.round AND n.cls = w.cls AND n.node = w.node AND n.feature IS NULL
+  GROUP BY e.rid, k.cls
+),
+margins AS (SELECT rid, list(margin ORDER BY cls) AS m FROM class_sums GROUP BY rid),
+predictions AS (
+  SELECT e.batch_id, e.pos,
+         CASE WHEN o.objective = 'binary:logistic' THEN [(1 / (1 + exp(-g.m[1])))::FLOAT]
+              WHEN o.objective LIKE 'multi:%' THEN list_transform(g.m, lambda v: (exp(v - list_max(g.m)) / list_sum(list_transform(g.m, lambda u: exp(u - list_max(g.m)))))::FLOAT)
+              ELSE [g.m[1]::FLOAT] END AS p
+  FROM el e JOIN margins g USING (rid) JOIN models o ON o.model_id = e.model_id
+)
+SELECT x.batch_id, list(p.p ORDER BY x.pos) AS arrayed_output
+FROM elements x LEFT JOIN predictions p ON p.batch_id = x.batch_id AND p.pos = x.pos
+GROUP BY x.batch_id
+"""
