@@ -622,3 +622,11 @@ SELECT x.batch_id, list(p.p ORDER BY x.pos) AS arrayed_output
 FROM elements x LEFT JOIN predictions p ON p.batch_id = x.batch_id AND p.pos = x.pos
 GROUP BY x.batch_id
 """
+
+# scored_preview: the first 20 passengers by id with raw margin, probability and prediction.
+SCORED_PREVIEW_SQL = "WITH RECURSIVE" + _DICTIONARIES + _PASSENGER_ROWS + _class_margins(1001, "scored_rows") + """
+SELECT r.id, -m.m[1] AS raw, [1 - 1 / (1 + exp(-m.m[1])), 1 / (1 + exp(-m.m[1]))] AS probability,
+       CASE WHEN 1 / (1 + exp(-m.m[1])) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+FROM scored_rows r JOIN margins m USING (rid)
+ORDER BY r.id LIMIT 20
+"""
