@@ -99,3 +99,27 @@ def test_store_migration_checks_columns_in_order(spark, scratch):
     assert sorted(by_pipe["s/p2"][0]["missing_columns"]) == ["zzz"]
     current = {r["stage_index"]: r["current_class"] for r in by_pipe["s/p1"]}
     assert current == {0: "sylvan.stages.CategoryIndexerModel", 1: "sylvan.stages.ArrayAssembler", 2: "sylvan.stages.BoostedTreeClassificationModel"}
+
+
+def test_holdout_workflow_from_headerless_csv(spark, scratch):
+    import os
+    import random
+
+    from sylvan.plans.passengers import holdout_auc_from_csv
+
+    # Made-up passenger rows for the test; survival follows sex and class.
+    rng = random.Random(3)
+    lines = []
+    for i in range(400):
+        sex = rng.choice(["male", "female"])
+        pclass = rng.choice([1, 2, 3])
+        survived = 1 if (sex == "female") != (rng.random() < 0.15) else 0
+        age = "" if i % 11 == 0 else f"{rng.randint(1, 70)}"
+        lines.append(f'{i},{survived},{pclass},"Doe, Mr. N{i}",{sex},{age},0,0,T{i % 7},{rng.uniform(5, 90):.2f},C{i % 5},S')
+    path = os.path.join(scratch, "p.csv")
+    with open(path, "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    out = holdout_auc_from_csv(spark, path, rounds=3, preview=0).first()
+    complete = sum(1 for i in range(400) if i % 11 != 0)
+    assert out["n_train"] + out["n_test"] == complete
+    assert out["auc"] is not None and out["auc"] > 0.7
