@@ -577,7 +577,7 @@ FROM (
 
 # regrouped_predictions: per distinct batch with a non-empty array, each vector scored by its
 # row's model (positive-class probability or class probabilities, as 32-bit floats), in order.
-BATCH_PREDICTIONS_SQL = """
+_BATCH_PREDICTIONS = """
 WITH RECURSIVE batches AS (SELECT DISTINCT ON (batch_id) * FROM vector_batches),
 elements AS (
   SELECT batch_id, model_id, (i - 1)::INTEGER AS pos,
@@ -618,9 +618,25 @@ predictions AS (
               ELSE [g.m[1]::FLOAT] END AS p
   FROM el e JOIN margins g USING (rid) JOIN models o ON o.model_id = e.model_id
 )
-SELECT x.batch_id, list(p.p ORDER BY x.pos) AS arrayed_output
-FROM elements x LEFT JOIN predictions p ON p.batch_id = x.batch_id AND p.pos = x.pos
-GROUP BY x.batch_id
+,
+regrouped AS (
+  SELECT x.batch_id, list(p.p ORDER BY x.pos) AS arrayed_output
+  FROM elements x LEFT JOIN predictions p ON p.batch_id = x.batch_id AND p.pos = x.pos
+  GROUP BY x.batch_id
+)"""
+
+BATCH_PREDICTIONS_SQL = _BATCH_PREDICTIONS + """
+SELECT batch_id, arrayed_output FROM regrouped
+"""
+
+# attached_predictions / scored_arrays: every batch row (repeats kept) with its predictions;
+# an empty array gives [], a NULL array NULL.
+ATTACHED_PREDICTIONS_SQL = _BATCH_PREDICTIONS + """
+SELECT v.batch_id, v.entity_id, v.model_id, v.created_at, v.received_at, v.array_features,
+       CASE WHEN v.array_features IS NULL THEN NULL
+            WHEN len(v.array_features) = 0 THEN []::FLOAT[][]
+            ELSE r.arrayed_output END AS arrayed_output
+FROM vector_batches v LEFT JOIN regrouped r USING (batch_id)
 """
 
 # scored_preview: the first 20 passengers by id with raw margin, probability and prediction.
