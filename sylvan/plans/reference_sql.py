@@ -646,3 +646,22 @@ SELECT r.id, -m.m[1] AS raw, [1 - 1 / (1 + exp(-m.m[1])), 1 / (1 + exp(-m.m[1]))
 FROM scored_rows r JOIN margins m USING (rid)
 ORDER BY r.id LIMIT 20
 """
+
+_CLASS_INDEX = """,
+classes AS (
+  SELECT class, (row_number() OVER (ORDER BY count(*) DESC, class) - 1)::DOUBLE AS classIndex
+  FROM flowers GROUP BY class
+)"""
+
+# save_reload_feature_pipeline: flower rows with classIndex and the assembled features.
+FEATURE_PIPELINE_SQL = "WITH" + _FLOWER_ROWS + _CLASS_INDEX + """
+SELECT f.sepal_length, f.sepal_width, f.petal_length, f.petal_width, f.class, c.classIndex, f.x AS features
+FROM flower_rows f JOIN classes c USING (class)
+"""
+
+# recompose_and_score: classIndex, features and the three-class model's outputs.
+RECOMPOSED_SCORES_SQL = "WITH RECURSIVE" + _FLOWER_ROWS + _CLASS_INDEX + _class_margins(1002, "flower_rows") + """
+SELECT c.classIndex, f.x AS features, s.m AS rawPrediction, s.p AS probability,
+       (list_position(s.p, list_max(s.p)) - 1)::DOUBLE AS prediction
+FROM flower_rows f JOIN classes c USING (class) JOIN softmax s USING (rid)
+"""
