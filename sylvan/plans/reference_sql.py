@@ -665,3 +665,12 @@ SELECT c.classIndex, f.x AS features, s.m AS rawPrediction, s.p AS probability,
        (list_position(s.p, list_max(s.p)) - 1)::DOUBLE AS prediction
 FROM flower_rows f JOIN classes c USING (class) JOIN softmax s USING (rid)
 """
+
+# score_batches_streaming: one row per distinct batch with its prediction array.
+STREAMED_BATCH_SCORES_SQL = _BATCH_PREDICTIONS + """
+SELECT b.batch_id, b.entity_id, b.model_id, b.created_at,
+       CASE WHEN b.array_features IS NULL THEN NULL
+            WHEN len(b.array_features) = 0 THEN []::FLOAT[][]
+            ELSE r.arrayed_output END AS arrayed_output
+FROM batches b LEFT JOIN regrouped r USING (batch_id)
+"""
