@@ -12,7 +12,8 @@ import hashlib
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -143,65 +144,87 @@ def read_spec(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def _with_column(df: DataFrame, name: str, kind: T.DataType, make, source: str) -> DataFrame:
-    """Append the column that ``make`` turns each batch's ``source`` column into."""
+@dataclass
+class Step:
+    """A new column: ``make`` turns a batch's ``source`` column into it."""
+
+    name: str
+    kind: T.DataType
+    source: str
+    make: Callable[[pa.Array], pa.Array]
+
+
+def add_columns(df: DataFrame, steps: list[Step], drop: tuple[str, ...] = ()) -> DataFrame:
+    """Append the columns of ``steps`` in one pass; a step may use columns of earlier ones.
+
+    Texts run through all steps in blocks of bounded size.  Columns in ``drop`` never leave
+    the pass.  A column that is already called like a step's is replaced.
+    """
+    new = {s.name: T.StructField(s.name, s.kind) for s in steps}
+    fields = {f.name: f for f in df.schema} | new
+    kept = [n for n in fields if n not in drop]
+    is_text = isinstance(df.schema[steps[0].source].dataType, T.StringType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = {n: batch.column(n) for n in batch.schema.names if n != name} | {name: make(batch.column(source))}
-            yield pa.RecordBatch.from_arrays(list(made.values()), list(made))
+        for batch in blocks(batches, steps[0].source) if is_text else batches:
+            columns = dict(zip(batch.schema.names, batch.columns))
+            for step in steps:
+                columns[step.name] = step.make(columns[step.source])
+            yield pa.RecordBatch.from_arrays([columns[n] for n in kept], kept)
 
-    return df.mapInArrow(run, T.StructType([f for f in df.schema if f.name != name] + [T.StructField(name, kind)]))
+    return df.mapInArrow(run, T.StructType([fields[n] for n in kept]))
 
 
-def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Append the token ids of each text as ``array<int>``.
+def list_ends(lists: pa.Array) -> list[int]:
+    """Where each list ends in the flat values; NULL lists are empty."""
+    return np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
 
-    ``tokenizer`` is the path of the vocabulary's JSON file.  A NULL or empty text has no
-    tokens.  Special tokens that a text spells out get their own id.  A column that is
-    already called ``ids`` is replaced; all others are kept.
-    """
-    spec = df.sparkSession.sparkContext.broadcast(read_spec(df.sparkSession, tokenizer))
+
+def encoding(spark: SparkSession, tokenizer: str, text: str = "text", ids: str = "token_ids") -> Step:
+    """The step from texts to token ids (``array<int>``)."""
+    spec = spark.sparkContext.broadcast(read_spec(spark, tokenizer))
 
     def make(texts: pa.Array) -> pa.Array:
-        _, cached = _vocabulary(spec.value)
-        values, lengths = [], []
-        for block in blocks([pa.RecordBatch.from_arrays([texts], ["t"])], "t"):
-            flat, counts = cached.lists(block.column("t").cast(pa.large_binary()).to_pylist())
-            values.append(flat.astype(np.int32))
-            lengths.append(counts)
-        ends = np.concatenate(([0], np.cumsum(np.concatenate(lengths)))) if lengths else np.zeros(1)
-        flat = np.concatenate(values) if values else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
+        flat, counts = _vocabulary(spec.value)[1].lists(texts.cast(pa.large_binary()).to_pylist())
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat.astype(np.int32)))
 
-    return _with_column(df, ids, T.ArrayType(T.IntegerType()), make, text)
+    return Step(ids, T.ArrayType(T.IntegerType()), text, make)
 
 
-def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
-    """Append the text of each id list: the tokens' names with one space between them.
-
-    NULL lists give an empty text.  A column already called ``text`` is replaced.
-    """
-    spec = df.sparkSession.sparkContext.broadcast(read_spec(df.sparkSession, tokenizer))
+def decoding(spark: SparkSession, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> Step:
+    """The step from token ids to text: the tokens' names with one space between them."""
+    spec = spark.sparkContext.broadcast(read_spec(spark, tokenizer))
 
     def make(lists: pa.Array) -> pa.Array:
         names = _vocabulary(spec.value)[0].names
-        flat = lists.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        return pa.array(
-            [" ".join([names[i] for i in flat[a:b].tolist()]) for a, b in zip([0, *ends], ends)], pa.string()
-        )
+        flat, ends = lists.flatten().to_pylist(), list_ends(lists)
+        return pa.array([" ".join([names[i] for i in flat[a:b]]) for a, b in zip([0, *ends], ends)], pa.string())
+
+    return Step(text, T.StringType(), ids, make)
+
+
+def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+    """Append the token ids of each text as ``array<int>``.
 
-    return _with_column(df, text, T.StringType(), make, ids)
+    ``tokenizer`` is the path of the vocabulary's JSON file.  A NULL or empty text has no
+    tokens.  Special tokens that a text spells out get their own id.  All rows and columns
+    are kept; one that is already called ``ids`` is replaced.
+    """
+    return add_columns(df, [encoding(df.sparkSession, tokenizer, text, ids)])
+
+
+def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
+    """Append the text of each id list; a NULL or empty list gives an empty text."""
+    return add_columns(df, [decoding(df.sparkSession, tokenizer, ids, text)])
 
 
 def sha256_of_ids(lists: pa.Array) -> pa.Array:
     """Hex digest of each id list, written as little-endian unsigned 32-bit integers."""
-    flat = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    flat, ends = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4"), list_ends(lists)
     return pa.array([hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip([0, *ends], ends)], pa.string())
 
 
-def with_id_digest(df: DataFrame, ids: str = "token_ids", name: str = "ids_sha256") -> DataFrame:
-    """Append the SHA-256 of each id list, to compare encodings without moving the ids."""
-    return _with_column(df, name, T.StringType(), sha256_of_ids, ids)
+def sha256_of_text(texts: pa.Array) -> pa.Array:
+    """Hex digest of each text in UTF-8."""
+    return pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts.to_pylist()], pa.string())

@@ -10,8 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sylvan.llm import bpe, mixing, sharding
+from sylvan.llm import bpe, mixing, sequences, sharding
+from sylvan.session import fresh_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,13 +27,14 @@ def word_vocabulary() -> str:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    ids = bpe.with_id_digest(bpe.encode(docs, word_vocabulary()).drop("text"))
-    return bpe.decode(ids, word_vocabulary()).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    steps = [
+        bpe.encoding(spark, word_vocabulary()),
+        bpe.decoding(spark, word_vocabulary()),
+        bpe.Step("n_tokens", T.LongType(), "token_ids", lambda ids: ids.value_lengths().cast("int64")),
+        bpe.Step("ids_sha256", T.StringType(), "token_ids", bpe.sha256_of_ids),
+        bpe.Step("decoded_sha256", T.StringType(), "decoded", bpe.sha256_of_text),
+    ]
+    return bpe.add_columns(docs, steps, drop=("text", "token_ids", "decoded"))
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +51,12 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.repeat_to_targets(sized, [1, 2, 3]).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's ids to sequence files and return what the files hold of each."""
+    encode = sequences.library_encoder(spark, word_vocabulary())
+    files = sequences.write_sequences(
+        table(spark, folder, "documents"), fresh_folder(spark, "token-files"), encode, end_id=1
+    )
+    return sequences.read_documents(files)

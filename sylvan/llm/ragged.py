@@ -20,7 +20,7 @@ class SpanCache(dict):
     The cache starts afresh once it holds ``limit`` words, which bounds its memory.
     """
 
-    def __init__(self, work_out: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
+    def __init__(self, work_out: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 200_000):
         super().__init__()
         self.work_out, self.limit = work_out, limit
         self.fresh: list[bytes] = []
