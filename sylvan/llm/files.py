@@ -25,7 +25,7 @@ def create(folder: str, stem: str, suffix: str) -> tuple[str, pa.NativeFile]:
     name = f"{stem}-{uuid.uuid4().hex}{suffix}"
     store, inner = _open_store(folder)
     store.create_dir(inner, recursive=True)
-    return posixpath.join(folder, name), store.open_output_stream(posixpath.join(inner, name))
+    return posixpath.join(folder, name), store.open_output_stream(posixpath.join(inner, name), compression=None)
 
 
 def open_file(path: str) -> pa.NativeFile:

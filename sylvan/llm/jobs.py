@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sylvan.llm import bpe, mixing, sequences, sharding
+from sylvan.llm import bpe, mixing, sequences, sharding, warc
 from sylvan.session import fresh_folder
 
 
@@ -60,3 +60,15 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
         table(spark, folder, "documents"), fresh_folder(spark, "token-files"), encode, end_id=1
     )
     return sequences.read_documents(files)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives and return what the archives hold of each."""
+    pages = table(spark, folder, "pages")
+    files = warc.write_archives(pages, fresh_folder(spark, "archives"), date="2026-01-01T00:00:00Z")
+    records = warc.read_archives(files, payloads=False)
+    number = lambda c: F.try_element_at(F.split(c, ":"), F.lit(3)).try_cast("bigint")
+    return records.where("record_type <> 'gap'").select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to").alias("refers_to"),
+    )
