@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sylvan.llm import bpe, mixing, sequences, sharding, warc
+from sylvan.llm import bpe, mixing, sequences, sharding, topk, warc
 from sylvan.session import fresh_folder
 
 
@@ -72,3 +72,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others."""
+    return topk.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
