@@ -12,7 +12,7 @@ import hashlib
 import json
 import os
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -144,6 +144,23 @@ def read_spec(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
+_MARK_AFTER_LETTER = regex.compile(rb"(?<=[a-z])([.,])(?=\s)")
+
+
+def plain_words(texts: pa.Array, special: Iterable[str]) -> list[bytes]:
+    """UTF-8 texts changed so that fewer distinct words remain, with the same tokens.
+
+    For vocabularies that lower-case: ASCII letters are lowered and a full stop or comma at
+    the end of a word stands apart.  Texts that may spell a special token stay as they are.
+    """
+    names = [s.encode().lower() for s in special]
+    out = []
+    for text in texts.cast(pa.large_binary()).to_pylist():
+        low = (text or b"").lower()
+        out.append(text if any(n in low for n in names) else _MARK_AFTER_LETTER.sub(rb" \1", low))
+    return out
+
+
 @dataclass
 class Step:
     """A new column: ``make`` turns a batch's ``source`` column into it."""
@@ -185,7 +202,8 @@ def encoding(spark: SparkSession, tokenizer: str, text: str = "text", ids: str =
     spec = spark.sparkContext.broadcast(read_spec(spark, tokenizer))
 
     def make(texts: pa.Array) -> pa.Array:
-        flat, counts = _vocabulary(spec.value)[1].lists(texts.cast(pa.large_binary()).to_pylist())
+        bpe, known = _vocabulary(spec.value)
+        flat, counts = known.lists(plain_words(texts, bpe.special))
         ends = np.concatenate(([0], np.cumsum(counts)))
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat.astype(np.int32)))
 

@@ -20,7 +20,7 @@ class SpanCache(dict):
     The cache starts afresh once it holds ``limit`` words, which bounds its memory.
     """
 
-    def __init__(self, work_out: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 200_000):
+    def __init__(self, work_out: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
         super().__init__()
         self.work_out, self.limit = work_out, limit
         self.fresh: list[bytes] = []
@@ -39,11 +39,12 @@ class SpanCache(dict):
         """The lists of all words of each text, joined: (flat values, values per text)."""
         if len(self) > self.limit:
             self.forget()
-        index: list[int] = []
+        split: list[bytes] = []
         ends = [0]
         for text in texts:
-            index += map(self.__getitem__, (text or b"").split())
-            ends.append(len(index))
+            split += (text or b"").split()
+            ends.append(len(split))
+        words = np.fromiter(map(self.__getitem__, split), np.int64, len(split))
         if self.fresh or self.values is None:
             values, lengths = self.work_out(self.fresh)
             self.fresh = []
@@ -53,7 +54,6 @@ class SpanCache(dict):
                 self.values = np.concatenate((self.values, values))
                 self.lengths = np.concatenate((self.lengths, lengths))
             self.starts = np.cumsum(self.lengths) - self.lengths
-        words = np.array(index, np.int64)
         lengths = self.lengths[words]
         sums = np.concatenate(([0], np.cumsum(lengths)))
         return self.values[positions(self.starts[words], lengths)], np.diff(sums[ends])

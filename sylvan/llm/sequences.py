@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from sylvan.llm.bpe import plain_words, read_spec
 from sylvan.llm.files import create, open_file
 from sylvan.llm.ragged import SpanCache
 from sylvan.llm.words import blocks
@@ -25,36 +27,38 @@ FILE_TABLE = "part int, tokens_file string, index_file string, documents bigint,
 BATCH_SEQUENCES = 256
 
 
+@cache
+def _library(spec: str) -> tuple[SpanCache, list[str]]:
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_str(spec)
+    library.no_truncation()
+    library.no_padding()
+
+    def work_out(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # One call for many words: white space between them never becomes a token, and a
+        # token's position tells whose it is.
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        joined = b" ".join(words).decode()
+        found = library.encode(joined, add_special_tokens=False)
+        gaps = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), np.uint32) == 32)
+        owner = np.searchsorted(gaps, [a for a, _ in found.offsets])
+        return np.array(found.ids, np.int64), np.bincount(owner, minlength=len(words))
+
+    return SpanCache(work_out), [t.content for t in library.get_added_tokens_decoder().values()]
+
+
 def library_encoder(spark: SparkSession, tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """Encode texts with the tokenizers library, for vocabularies that drop white space.
+    """Encode texts with the tokenizers library, for vocabularies that lower-case and drop white space.
 
-    Each distinct word of a worker goes through the library once.
+    A worker passes each distinct word to the library once and remembers its ids.
     """
-    from sylvan.llm.bpe import read_spec
-
     spec = spark.sparkContext.broadcast(read_spec(spark, tokenizer))
-    made: list[SpanCache] = []
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not made:
-            from tokenizers import Tokenizer
-
-            library = Tokenizer.from_str(spec.value)
-            library.no_truncation()
-            library.no_padding()
-
-            def work_out(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-                # One call for many words: white space between them never becomes a token,
-                # and a token's position tells whose it is.
-                if not words:
-                    return np.zeros(0, np.int64), np.zeros(0, np.int64)
-                found = library.encode(" ".join(w.decode() for w in words), add_special_tokens=False)
-                ends = np.cumsum([len(w.decode()) + 1 for w in words])
-                owner = np.searchsorted(ends, [a for a, _ in found.offsets], side="right")
-                return np.array(found.ids, np.int64), np.bincount(owner, minlength=len(words))
-
-            made.append(SpanCache(work_out))
-        return made[0].lists(texts.cast(pa.large_binary()).to_pylist())
+        known, special = _library(spec.value)
+        return known.lists(plain_words(texts, special))
 
     return encode
 
