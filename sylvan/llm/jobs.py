@@ -7,15 +7,20 @@ Vocabularies are read from the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sylvan.llm import bpe, mixing, sequences, sharding, topk, warc
+from sylvan.llm import bpe, fingerprints, mixing, quality, repeats, sequences, sharding, similar, topk, warc
 from sylvan.session import fresh_folder
 
 
+WHITE_SPACE = re.compile("[ \\t\\n\\v\\f\\r]+")
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -77,3 +82,32 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     return topk.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def neighbour_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, compared with the next document."""
+    return fingerprints.compare_with_edits(table(spark, folder, "documents"))
+
+
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of the documents labelled as good and not toxic."""
+    return table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under the trusted text, its threshold and the decision."""
+    docs = table(spark, folder, "documents").select("doc_id", "lang", "text")
+    scored = quality.classify(docs, trusted_documents(spark, folder))
+    return scored.select("doc_id", "lang", "perplexity", "most", "keep")
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once windows of 20 words that start earlier are cut."""
+    rest = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), 20)
+    joined = lambda texts: bpe.sha256_of_text(pa.array([" ".join(WHITE_SPACE.split((t or "").strip(" \t\n\v\f\r"))) for t in texts.to_pylist()], pa.string()))
+    return bpe.add_columns(rest, [bpe.Step("kept_sha256", T.StringType(), "text", joined)], drop=("text",))
+
+
+def similar_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies and the number of documents it is linked with."""
+    return similar.similar_documents(table(spark, folder, "documents"))
