@@ -32,6 +32,8 @@ import json
 import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from decimal import Decimal
+from functools import partial
 
 import numpy as np
 from pyspark import StorageLevel
@@ -41,6 +43,7 @@ from pyspark.sql import functions as F
 from sylvan.operators.histogram import (
     FIXED_SCALE,
     LONG_SCALE,
+    WEIGHT_SCALE,
     WEIGHT_TYPE,
     SplitParams,
     fixed_sql,
@@ -215,9 +218,14 @@ def _long_weighted_sql(expr: str) -> str:
     return f"({long_fixed_sql(expr)} * CAST(w AS BIGINT))"
 
 
-def _weighted_fixed_sql(expr: str) -> str:
+def _fixed_weight_sql(largest: float) -> str:
+    """The row weight as an integer, in units of 2^-40 of ``largest`` (a power of two)."""
+    return f"CAST(floor(w / {largest!r}D * {float(WEIGHT_SCALE)!r}D + 0.5D) AS {WEIGHT_TYPE})"
+
+
+def _weighted_fixed_sql(expr: str, largest: float) -> str:
     """A gradient or hessian in decimal fixed point, times the row weight (exact)."""
-    return f"({fixed_sql(expr)} * CAST(w AS {WEIGHT_TYPE}))"
+    return f"({fixed_sql(expr)} * {_fixed_weight_sql(largest)})"
 
 
 @contextmanager
@@ -259,7 +267,9 @@ class Booster:
         self.p = params
 
     # ----- preparation ----------------------------------------------------
-    def _prepare(self, df: DataFrame, features: list[Column], label: Column, weight: Column | None):
+    def _prepare(
+        self, df: DataFrame, features: list[Column], label: Column, weight: Column | None, row_key: Column | None = None
+    ):
         p = self.p
         spark = df.sparkSession
         y = label.cast("double")
@@ -272,12 +282,17 @@ class Booster:
         if p.scale_pos_weight != 1.0:
             w = w * F.when(y == 1.0, F.lit(float(p.scale_pos_weight))).otherwise(F.lit(1.0))
         x32 = {str(i): f.cast("float").cast("double") for i, f in enumerate(features)}
-        named = base.select(*[x32[k].alias(f"x{k}") for k in x32], y.alias("y"), w.alias("w"))
+        key = F.xxhash64(*([row_key] if row_key is not None else [*x32.values(), y, w]), F.lit(p.seed))
+        named = base.select(*[x32[k].alias(f"x{k}") for k in x32], y.alias("y"), w.alias("w"), key.alias("rk"))
+        self._weighted = weight is not None or p.scale_pos_weight != 1.0
+        # The power of two at or above the largest weight.
+        largest = named.agg(F.max("w")).first()[0] if self._weighted else None
+        self._largest_weight = 2.0 ** np.ceil(np.log2(largest)) if largest and largest > 0 else 1.0
         names = {k: F.col(f"x{k}") for k in x32}
         if p.tree_method == "approx":
             cut_df = approx_cuts(named, names, p.max_bin, p.sketch_eps)
         else:
-            cut_df = exact_cuts(named, names, p.max_bin, weight=F.col("w") if (weight is not None or p.scale_pos_weight != 1.0) else None)
+            cut_df = exact_cuts(named, names, p.max_bin, weight=F.expr(_fixed_weight_sql(float(self._largest_weight))) if self._weighted else None)
         cuts_by_name = collect_cuts(cut_df, list(x32))
         cuts = [[float(np.float32(c)) for c in cuts_by_name[str(i)]] for i in range(len(features))]
         bins = F.array(*[F.coalesce(bin_expr(F.col(f"x{i}").cast("float"), c, as_float=True), F.lit(-1)) for i, c in enumerate(cuts)])
@@ -289,11 +304,9 @@ class Booster:
         else:
             base_score = 0.0
         table = named.select(
-            bins.alias("bins"), "y", "w",
+            bins.alias("bins"), "y", "w", *(["rk"] if p.subsample < 1.0 else []),
             F.array(*[F.lit(base_score) for _ in range(p.margins)]).alias("margin"),
         )
-        if p.subsample < 1.0:
-            table = table.withColumn("rk", F.xxhash64("bins", "y", "w", F.lit(p.seed)))
         # Training runs on at least num_workers partitions and at least the session's
         # default parallelism; a table already split finer keeps its partitioning.
         # Sums are exact, so the partition count never changes the model.
@@ -301,7 +314,6 @@ class Booster:
         want = max(int(p.num_workers or 0), spark.sparkContext.defaultParallelism)
         if have < want:
             table = table.repartition(want)
-        self._weighted = weight is not None or p.scale_pos_weight != 1.0
         # Integral weights keep the long fast path (an exact product).
         self._integral_weights = weight is None and float(p.scale_pos_weight).is_integer()
         return table, cuts, base_score
@@ -346,6 +358,7 @@ class Booster:
         label: Column,
         weight: Column | None = None,
         max_rounds_now: int | None = None,
+        row_key: Column | None = None,
     ) -> TreeEnsemble:
         """Train on ``features`` (double columns, NULL or NaN missing) and ``label``.
 
@@ -355,7 +368,7 @@ class Booster:
         p = self.p
         spark = df.sparkSession
         work_dir(spark)
-        table, cuts, base_score = self._prepare(df, features, label, weight)
+        table, cuts, base_score = self._prepare(df, features, label, weight, row_key)
         model = TreeEnsemble(p.objective, p.num_class if p.objective.startswith("multi:") else (2 if p.objective == "binary:logistic" else 1), base_score)
         start = 0
         if p.checkpoint_path:
@@ -478,8 +491,10 @@ class Booster:
                         else:
                             hists = node_histograms(collected, LONG_SCALE)
                     if collected is None:
-                        rows = histogram(level_rows(_weighted_fixed_sql if weighted else fixed_sql)).collect()
-                        hists = node_histograms(rows, FIXED_SCALE)
+                        largest = float(self._largest_weight)
+                        encode = partial(_weighted_fixed_sql, largest=largest) if weighted else fixed_sql
+                        unit = Decimal(FIXED_SCALE) * WEIGHT_SCALE / Decimal(largest) if weighted else FIXED_SCALE
+                        hists = node_histograms(histogram(level_rows(encode)).collect(), unit)
             for c in range(p.margins):
                 for nid, (parent, sibling) in derived[c].items():
                     if (c, parent) in previous:
@@ -525,8 +540,13 @@ def train(
     params: BoostParams,
     weight: Column | None = None,
     max_rounds_now: int | None = None,
+    row_key: Column | None = None,
 ) -> TreeEnsemble:
-    return Booster(params).fit(df, features, label, weight, max_rounds_now)
+    """Train on the labelled rows of ``df``.
+
+    Row sampling draws by ``row_key``; without one, rows with equal values are drawn alike.
+    """
+    return Booster(params).fit(df, features, label, weight, max_rounds_now, row_key)
 
 
 def array_features(col: str, n: int) -> list[Column]:

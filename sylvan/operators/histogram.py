@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 # sums meet.  The fast path sums them as longs with try_sum (NULL on overflow); the
 # exact fallback sums the same integers as decimal(18,0), which Spark keeps in a
 # long until it passes 10^18 and then widens, so it cannot overflow.  Both paths
-# give the same sums, so the path taken never changes a model.  Weights are taken
-# with 4 decimal places.
+# give the same sums, so the path taken never changes a model.  Row weights are taken
+# relative to the largest one, in units of 2^-40 of it, so their scale does not matter.
 FIXED_SCALE = 2**32
 LONG_SCALE = FIXED_SCALE
 GRAD_TYPE = "decimal(18,0)"
-WEIGHT_TYPE = "decimal(10,4)"
+WEIGHT_SCALE = 2**40
+WEIGHT_TYPE = "decimal(14,0)"
 
 
 def fixed_sql(expr: str) -> str:
@@ -174,7 +175,7 @@ class Split:
 NodeHist = dict[int, dict[int, tuple[Decimal, Decimal, int]]]
 
 
-def node_histograms(rows, scale: int = FIXED_SCALE) -> dict[tuple[int, int], NodeHist]:
+def node_histograms(rows, scale: int | Decimal = FIXED_SCALE) -> dict[tuple[int, int], NodeHist]:
     """Collected fixed-point histogram rows as exact real values,
     ``{(cls, nid): {f: {bin: (G, H, n)}}}``; a power-of-two unit divides exactly."""
     nodes: dict[tuple[int, int], NodeHist] = {}

@@ -44,8 +44,8 @@ def exact_cuts(
     totals = counts.groupBy("feature").agg(F.sum("cnt").alias("n"))
     # A value covers ranks (cum - cnt, cum]; it is a cut if some target rank
     # ceil(j*N/max_bin), 1 <= j < max_bin, falls in that range.
-    lo = F.floor(F.lit(max_bin) * (F.col("cum") - F.col("cnt")) / F.col("n")) + 1
-    hi = F.floor(F.lit(max_bin) * F.col("cum") / F.col("n"))
+    lo = F.floor(F.lit(max_bin) * (F.col("cum") - F.col("cnt")).cast("double") / F.col("n").cast("double")) + 1
+    hi = F.floor(F.lit(max_bin) * F.col("cum").cast("double") / F.col("n").cast("double"))
     cuts = (
         ranked.join(F.broadcast(totals), "feature")
         .where(F.greatest(lo, F.lit(1)) <= F.least(hi, F.lit(max_bin - 1)))

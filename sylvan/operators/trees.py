@@ -44,6 +44,8 @@ NODE_SCHEMA = StructType(
 )
 NODE_COLUMNS = [f.name for f in NODE_SCHEMA.fields]
 
+# Rows that the NumPy scorer takes at a time.
+SCORE_ROWS = 4096
 # Models up to this many split nodes are scored with generated expressions.
 EXPRESSION_SPLITS = 120
 # Largest node table a model may hold on the driver.
@@ -206,6 +208,9 @@ def make_evaluator(packed: PackedTrees):
     classes, depth, base, margins = packed.cls, packed.depth, packed.base, packed.margins
 
     def evaluate(x):
+        # Blocks of rows bound the memory: each needs a few matrices of rows x trees.
+        if len(x) > SCORE_ROWS:
+            return np.concatenate([evaluate(x[i : i + SCORE_ROWS]) for i in range(0, len(x), SCORE_ROWS)])
         n = x.shape[0]
         out = np.full((n, margins), base, dtype=np.float64)
         if n == 0:

@@ -229,14 +229,21 @@ def train_survival_missing(spark: SparkSession, folder: str, rounds: int = 100)
     return _nodes(model, spark)
 
 
-def train_survival_sampled(
+def train_survival_sampled(spark: SparkSession, folder: str) -> DataFrame:
+    """The survival model with 80% of rows and columns per draw and double weight on survivors."""
+    return train_survival_with_sampling(
+        spark, folder, subsample=0.8, colsample_bytree=0.8, colsample_bylevel=0.8, scale_pos_weight=2.0
+    )
+
+
+def train_survival_with_sampling(
     spark: SparkSession,
     folder: str,
     rounds: int = 100,
-    subsample: float = 0.8,
-    colsample_bytree: float = 0.8,
-    colsample_bylevel: float = 0.8,
-    scale_pos_weight: float = 2.0,
+    subsample: float = 1.0,
+    colsample_bytree: float = 1.0,
+    colsample_bylevel: float = 1.0,
+    scale_pos_weight: float = 1.0,
     seed: int = 7,
 ) -> DataFrame:
     """Logistic boosting with row and column sampling and a weight on positive rows."""
@@ -244,7 +251,7 @@ def train_survival_sampled(
         num_round=rounds, subsample=subsample, colsample_bytree=colsample_bytree,
         colsample_bylevel=colsample_bylevel, scale_pos_weight=scale_pos_weight, seed=seed,
     )
-    model = train(_labelled(spark, folder), values(PASSENGER_FEATURES), F.col("survived"), params)
+    model = train(_labelled(spark, folder), values(PASSENGER_FEATURES), F.col("survived"), params, row_key=F.col("id"))
     return _nodes(model, spark)
 
 
