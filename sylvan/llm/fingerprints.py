@@ -51,6 +51,7 @@ def next_level(symbols: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.n
     heads = np.searchsorted(kept, heads)
     label = labels(compact, heads)
     start = (label > np.roll(label, 1)) & (label > np.roll(label, -1))
+    start[heads - 1] = False  # The last symbol of a text never looks at the next text.
     start[heads] = True
     first = np.flatnonzero(start)
     place = np.arange(len(compact)) - np.repeat(first, np.diff(first, append=len(compact)))
@@ -105,7 +106,7 @@ def with_next_row(df: DataFrame, key: str) -> DataFrame:
     place = F.coalesce(F.col(key).cast("double"), F.lit(-1.7e308)).alias("place")
     keys = df.select(place)
     cuts = sorted(set(keys.agg(F.percentile_approx("place", [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()[0] or []))
-    bucket = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="place", outputCol="part")
+    bucket = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="place", outputCol="part")
     # One row per part, so the number collected is the partition count.
     first = sorted((r["part"], r["least"]) for r in bucket.transform(keys).groupBy("part").agg(F.min("place").alias("least")).collect())
     before = [(least, first[i - 1][0]) for i, (_, least) in enumerate(first)]

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sylvan.llm.words import WordBatch, blocks, double, hash_words, inside, mix, window_hashes
-from sylvan.session import work_dir
 
 
 def anchors(words: WordBatch, half: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,7 +119,7 @@ def candidate_windows(df: DataFrame, key: str, text: str, half: int) -> DataFram
             )
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, text, "places").mapInArrow(
+    return df.mapInArrow(
         run, f"run bigint, doc {kind}, start bigint, hashes array<bigint>, later boolean"
     )
 
@@ -175,14 +174,15 @@ def remove_repeats(df: DataFrame, window: int = 20, key: str = "doc_id", text: s
     """
     if window % 2 or window < 2:
         raise ValueError("window must be an even number of words")
-    work_dir(df.sparkSession)
     half = window // 2
-    keyed = df.select(key, text).where(F.col(key).isNotNull())
-    places = repeated_anchors(keyed, key, text, half).withColumnRenamed("doc", key).checkpoint()
+    plain = df.drop("n_words", "n_removed", "places", "_cuts")
+    # Both joins below read the same rows by the same key, so Spark shuffles the texts once.
+    keyed = plain.where(F.col(key).isNotNull())
+    places = repeated_anchors(keyed, key, text, half).withColumnRenamed("doc", key)
     stretches = repeated_stretches(candidate_windows(keyed.join(places, key), key, text, half), half)
     cuts = stretches.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("_cuts"))
-    cuts = cuts.withColumnRenamed("doc", "_doc").checkpoint()
-    rows = df.drop("n_words", "n_removed").join(cuts, F.col(key) == F.col("_doc"), "left").drop("_doc")
+    rows = keyed.join(cuts.withColumnRenamed("doc", key), key, "left").select(*plain.columns, "_cuts")
+    rows = rows.unionByName(plain.where(F.col(key).isNull()), allowMissingColumns=True)
     fields = [f for f in rows.schema if f.name != "_cuts"]
     names = [f.name for f in fields]
 

@@ -28,6 +28,7 @@ ARCHIVE_BYTES = 256 << 20
 WINDOW = 1 << 20
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
+VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_TABLE = T.StructType([T.StructField("file", T.StringType()), T.StructField("records", T.LongType())])
 RECORD_TABLE = T.StructType(
@@ -138,7 +139,7 @@ class Archive:
     def parse(self, data: bytes) -> tuple[dict[str, str], int, int] | None:
         """Fields, start of the block and end of the record, if ``data`` starts with a whole head."""
         end = data.find(b"\r\n\r\n")
-        if not data.startswith(VERSION) or end < 0:
+        if not VERSION_LINE.match(data) or end < 0:
             return None
         lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
         fields = {k.strip().lower(): v.strip() for k, found, v in (x.partition(":") for x in lines) if found}
