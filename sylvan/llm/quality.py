@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,12 +112,11 @@ def train(texts: DataFrame, text: str = "text") -> np.ndarray:
         lower = chance if order > 1 else np.repeat(chance, 1 << BITS)
         chance = (rest.reshape(-1, len(lower) >> BITS, 1) * lower.reshape(1, -1, 1 << BITS)).ravel()
         chance[gram] += found.column("own").to_numpy()
-    return np.log(chance).astype(np.float32)
+    return np.log(chance).astype(np.float16)
 
 
-def with_perplexity(df: DataFrame, model: np.ndarray, text: str = "text", name: str = "perplexity") -> DataFrame:
-    """Append each text's perplexity per letter; NULL for texts without words."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
+def with_perplexity(df: DataFrame, shared: Broadcast, text: str = "text", name: str = "perplexity") -> DataFrame:
+    """Append each text's perplexity per letter under a broadcast model; NULL for texts without words."""
     fields = [f for f in df.schema if f.name != name]
 
     def work_out(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -145,10 +145,11 @@ def classify(df: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
     other documents are kept.  Columns that already have one of these names are replaced.
     """
     known = trusted.select(F.col(key).alias("_key")).distinct()
-    model = train(df.join(known, F.col(key) == F.col("_key")), text)
+    trusted_texts = df.select(key, text).join(known, F.col(key) == F.col("_key"))
+    model = df.sparkSession.sparkContext.broadcast(train(trusted_texts, text))
     scored = with_perplexity(df.drop("most", "keep"), model, text)
     sample = with_perplexity(df.select(key, language, text), model, text).select(key, language, "perplexity")
-    sample = sample.join(known, F.col(key) == F.col("_key"))
+    sample = sample.join(known, F.col(key) == F.col("_key")).checkpoint()
     most = F.percentile_approx("perplexity", QUANTILE, 10_000) * SLACK
     limits = sample.groupBy(F.col(language).alias("_language")).agg(most.alias("_most")).checkpoint()
     overall = sample.agg(most).first()[0]
