@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sylvan.llm.words import WordBatch, blocks, double, hash_words, inside, mix, window_hashes
+from sylvan.llm.words import BLOCK_BYTES, WordBatch, blocks, double, hash_words, inside, mix, window_hashes
 
 
 def anchors(words: WordBatch, half: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,7 +64,7 @@ def repeated_anchors(df: DataFrame, key: str, text: str, half: int) -> DataFrame
             doc = words.text_of_word()[at]
             later, known = first_of_equals(keys)
             # Runs that this block is sure about travel under a key of their own.
-            own = mix(keys + at.astype(np.uint64) + np.uint64(id(block) & 0xFFFFFFFF))
+            own = mix(keys + at.astype(np.uint64))
             place = at - words.starts[doc]
             yield pa.RecordBatch.from_arrays(
                 [_signed(np.where(later, own, keys)), block.column(key).take(pa.array(doc)), pa.array(place * 2 + known)],
@@ -80,12 +81,13 @@ def candidate_windows(df: DataFrame, key: str, text: str, half: int) -> DataFram
     """Windows at the anchors in ``places``, doubled to full length.
 
     One row per anchor and stretch of windows: ``run`` (the anchor's hash), ``doc``, ``start``
-    of the first window, the windows' ``hashes``, and ``later`` if the block holds an equal row
-    before this one.
+    of the first window, the number of ``windows`` and their ``hashes``.  Stretches that the
+    block holds before already are known to be repeated: those next to each other share one
+    row, without hashes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, 4 * BLOCK_BYTES):
             block = block.sort_by(key)  # "Before" means a smaller key.
             words = hash_words(block.column(text))
             starts, place, runs = anchors(words, half)
@@ -104,23 +106,30 @@ def candidate_windows(df: DataFrame, key: str, text: str, half: int) -> DataFram
             step = np.arange(len(starts)) - np.repeat(heads, np.diff(ends))
             whole = mix(np.add.reduceat(mix(full + step.astype(np.uint64)), heads))
             later, _ = first_of_equals(whole)
+            doc = words.text_of_word()[starts[heads]]
+            joined = np.zeros(len(heads), bool)
+            joined[1:] = later[1:] & later[:-1] & (np.diff(doc) == 0) & (starts[heads[1:]] == starts[heads[1:] - 1] + 1)
+            size = np.add.reduceat(np.diff(ends), np.flatnonzero(~joined))
+            heads, later, doc = heads[~joined], later[~joined], doc[~joined]
+            full = full[np.repeat(~later, size)]
+            offsets = np.concatenate(([0], np.cumsum(np.where(later, 0, size))))
             anchor = runs[place[heads]]
             own = mix(anchor + starts[heads].astype(np.uint64))
-            doc = words.text_of_word()[starts[heads]]
             yield pa.RecordBatch.from_arrays(
                 [
                     _signed(np.where(later, own, anchor)),
                     block.column(key).take(pa.array(doc)),
                     pa.array(starts[heads] - words.starts[doc]),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), _signed(full)),
-                    pa.array(later),
+                    pa.array(size.astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), _signed(full)),
                 ],
-                ["run", "doc", "start", "hashes", "later"],
+                ["run", "doc", "start", "windows", "hashes"],
             )
 
     kind = df.schema[key].dataType.simpleString()
-    return df.mapInArrow(
-        run, f"run bigint, doc {kind}, start bigint, hashes array<bigint>, later boolean"
+    # A task that runs again must cut the same blocks, so the rows' order is fixed.
+    return df.sortWithinPartitions(key).mapInArrow(
+        run, f"run bigint, doc {kind}, start bigint, windows int, hashes array<bigint>"
     )
 
 
@@ -132,6 +141,11 @@ def repeated_stretches(windows: DataFrame, half: int) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
+            known = batch.filter(pc.equal(pc.list_value_length(batch.column("hashes")), 0))
+            if known.num_rows:
+                begin = known.column("start")
+                end = pc.add(begin, pc.add(known.column("windows").cast(pa.int64()), 2 * half - 1))
+                yield pa.RecordBatch.from_arrays([known.column("doc"), begin, end], ["doc", "begin", "end"])
             lists, keys = batch.column("hashes"), batch.column("run").to_numpy()
             size = lists.value_lengths().to_numpy()
             hashes = lists.flatten().to_numpy()
@@ -140,7 +154,6 @@ def repeated_stretches(windows: DataFrame, half: int) -> DataFrame:
             same = (np.diff(hashes[order]) == 0) & (np.diff(keys[row][order]) == 0)
             gone = np.zeros(len(row), bool)
             gone[order[1:][same]] = True
-            gone |= np.repeat(batch.column("later").to_numpy(zero_copy_only=False), size)
             # The rows of one run may go on in the next batch: remember its windows.
             if last is not None:
                 gone |= (keys[row] == last) & np.isin(hashes, seen)
