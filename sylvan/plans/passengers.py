@@ -341,9 +341,8 @@ def _holdout(indexed: DataFrame, seed: int, rounds: int, preview: int) -> DataFr
 def scored_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
     """The first ``rows`` passengers by id with their raw margin and prediction: a
     bounded look at scored rows (the limit is the point of this job)."""
-    scored = _scored(spark, folder, BINARY_MODEL)
-    return (
-        scored.select("id", element(F.col("rawPrediction"), 0).alias("raw"), "probability", "prediction")
-        .orderBy("id")
-        .limit(rows)
-    )
+    indexed, _ = indexed_passengers(spark, folder)
+    m = saved_model(spark, folder, BINARY_MODEL)
+    # Only the rows shown are scored.
+    scored = score(indexed.orderBy("id").limit(rows), m.ensemble, values(m.feature_names))
+    return scored.select("id", element(F.col("rawPrediction"), 0).alias("raw"), "probability", "prediction").orderBy("id")

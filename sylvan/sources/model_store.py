@@ -14,13 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PIPELINE_CLASS = "org.apache.spark.ml.PipelineModel"
-# JSON pieces, for taking parameter values as written (numbers are not re-formatted).
-_STRING = r'"(?:[^"\\]|\\.)*"'
-_ARRAY = r'\[(?:[^\]"]|' + _STRING + r')*\]'
-_SCALAR = r'[^,}\]"\s]+'
-_VALUE = f"(?:{_STRING}|{_ARRAY}|{_SCALAR})"
-_PAIR = rf"({_STRING})\s*:\s*({_VALUE})"
-_PARAM_BODY = rf'"paramMap"\s*:\s*\{{\s*((?:{_STRING}\s*:\s*{_VALUE}\s*,?\s*)*)\}}'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The parser would write 1.50 as 1.5, so numbers pass through it as strings that begin with this private character.
+_NUMBER_MARK = "\ue000"
+_NUMBER = rf'\G((?:[^"0-9\-]++|{_STRING})*+)([0-9.eE+\-]++)'
+_MARKED_NUMBER = rf'"?{_NUMBER_MARK}([0-9.eE+\-]++)"?'
 _PIPELINE_FILE = r"^(.*)/metadata/[^/]+$"
 _STAGE_FILE = r"^(.*)/stages/([0-9]+)_([^/]+)/metadata/[^/]+$"
 
@@ -78,10 +76,10 @@ def stage_catalog(store: DataFrame) -> DataFrame:
 
 
 def stage_params(store: DataFrame) -> DataFrame:
-    """One row per (stage file, parameter): the value's JSON text as written.
+    """One row per (stage file, parameter): the value as compact JSON text.
 
-    Only files whose line is valid JSON count.  Keys and values are taken from the
-    ``paramMap`` object's text, so numbers keep their written form.
+    Only files whose line is valid JSON count.  The JSON parser splits ``paramMap`` into its
+    entries, however deep they nest, and leaves numbers as they are written.
     """
     files = (
         store.dropDuplicates(["path"])
@@ -89,15 +87,17 @@ def stage_params(store: DataFrame) -> DataFrame:
         .select("path", "line", F.try_parse_json("line").alias("doc"))
         .where(F.col("doc").isNotNull())
     )
-    body = F.regexp_extract("line", _PARAM_BODY, 1)
-    keys = F.regexp_extract_all(body, F.lit(_PAIR), 1)
-    vals = F.regexp_extract_all(body, F.lit(_PAIR), 2)
-    pairs = files.select(
+    marked = F.regexp_replace("line", _NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    body = F.from_json(marked, "paramMap string")["paramMap"]
+    entries = files.select(
         "path",
         F.variant_get("doc", "$.uid", "string").alias("uid"),
         F.variant_get("doc", "$.class", "string").alias("class"),
-        F.explode(F.arrays_zip(keys.alias("k"), vals.alias("v"))).alias("p"),
+        F.from_json(body, "map<string,variant>").alias("parsed"),
+        F.explode(F.from_json(body, "map<string,string>")).alias("param", "text"),
     )
-    # A key is a JSON string: its text without quotes, with escapes resolved by the parser.
-    key = F.get_json_object(F.concat(F.lit("{\"k\":"), F.col("p.k"), F.lit("}")), "$.k")
-    return pairs.select("path", "uid", "class", key.alias("param"), F.col("p.v").alias("value"))
+    parsed = F.col("parsed")[F.col("param")]
+    plain_string = (F.schema_of_variant(parsed) == "STRING") & ~F.startswith("text", F.lit(_NUMBER_MARK))
+    unmarked = F.regexp_replace("text", _MARKED_NUMBER, "$1")
+    value = F.when(plain_string, F.to_json(parsed)).otherwise(F.coalesce(unmarked, F.lit("null")))
+    return entries.select("path", "uid", "class", "param", value.alias("value"))

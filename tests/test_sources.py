@@ -52,6 +52,21 @@ def test_store_catalog_and_params(spark):
     assert params == {("inputCol", '"class"'), ("outputCol", '"classIndex"')}
 
 
+def test_stage_parameters_nest_and_grow(spark):
+    # Made-up metadata of one stage: lists in lists, spaces, many columns, numbers in several notations.
+    columns = ", ".join(f'"column {i}"' for i in range(10_000))
+    line = (
+        '{"class": "A", "uid": "u", "paramMap": {"splits": [[0.0, 1.50], [ "a ] b" ]], "inputCols": [%s], '
+        '"eta": 1e-3, "name": "x, \\"y\\" {z}", "Name": null, "flag": true}}' % columns
+    )
+    store = spark.createDataFrame([("p/stages/0_u/metadata/part-0", line)] * 2, "path string, line string")
+    params = {r["param"]: r["value"] for r in stage_params(store).collect()}
+    assert params.pop("inputCols") == "[" + columns.replace(", ", ",") + "]"
+    assert params == {
+        "splits": '[[0.0,1.50],["a ] b"]]', "eta": "1e-3", "name": '"x, \\"y\\" {z}"', "Name": "null", "flag": "true",
+    }
+
+
 def test_headerless_csv_files_infer_and_escape(spark, scratch):
     import os
 
