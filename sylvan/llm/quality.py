@@ -1,9 +1,11 @@
 """A quality classifier: perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of the letters in words.  Its counts
-come from every trusted text and are joined in Spark, sharded by context.  Letters fall into
-64 classes and contexts hold three of them, so the finished table has 64**4 entries at most,
-whatever the size of the corpus: that is the proven bound for sending it to all workers.
+The model is an interpolated modified Kneser-Ney model of the letters in words, six letters
+long.  One pass counts the grams of all documents, and of the trusted ones among them; both
+tables grow with the corpus and stay in Spark, where joins on the grams' heads and tails turn
+counts into probabilities.  A second pass adds up each document's letters: workers hold the
+few grams that make up a fixed share of all text, and a join finds the rest.
+
 A document is rejected if its perplexity exceeds a quantile of the trusted documents in its
 language.
 """
@@ -15,17 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sylvan.llm.ragged import SpanCache, positions
 from sylvan.llm.words import blocks
 from sylvan.session import work_dir
 
-ORDER = 4
+ORDER = 6
 BITS = 6
+# Grams with this share of all letters are sent to every worker: 2**20 of them at most.
+FREQUENT = 2.0**-20
+# A task hands on its counts whenever it holds this many different words.
+WORDS_HELD = 500_000
 # Trusted documents' quantile that a document may reach, and the slack on top of it.
 QUANTILE, SLACK = 0.995, 1.05
 
@@ -46,7 +50,7 @@ CLASSES = letter_classes()
 
 
 def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The four-letter grams that end at each letter of each word and at its end; grams per word."""
+    """The six-letter grams that end at each letter of each word and at its end; grams per word."""
     edge = b" " * (ORDER - 1)
     letters = CLASSES[np.frombuffer(edge + b"".join([w + b" " + edge for w in words]), np.uint8)]
     packed = np.zeros(len(letters), np.int64)
@@ -57,84 +61,144 @@ def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return packed[positions(starts, size)], size
 
 
-def gram_counts(texts: DataFrame, text: str) -> DataFrame:
-    """How often each gram occurs in all texts: ``gram``, ``n``."""
+def _summed(good: Counter, others: Counter) -> pa.RecordBatch:
+    words = list(good | others)
+    packed, size = grams(words)
+    keys, at = np.unique(packed, return_inverse=True)
+    sums = [
+        np.bincount(at, np.repeat(np.array([found[w] for w in words], np.int64), size), len(keys)).astype(np.int64)
+        for found in (good, others)
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sums[0]), pa.array(sums[0] + sums[1])], ["gram", "n", "seen"])
+
+
+def gram_counts(texts: DataFrame, text: str, trusted: str) -> DataFrame:
+    """Every gram's occurrences in the texts marked as trusted (``n``) and in all (``seen``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter(), Counter()
         for block in blocks(batches, text):
-            found = Counter()
-            for value in block.column(text).cast(pa.large_binary()).to_pylist():
-                found.update((value or b"").split())
-            packed, size = grams(list(found))
-            keys, at = np.unique(packed, return_inverse=True)
-            n = np.bincount(at, np.repeat(np.fromiter(found.values(), np.int64, len(found)), size), len(keys))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["gram", "n"])
+            values = block.column(text).cast(pa.large_binary()).to_pylist()
+            for value, good in zip(values, block.column(trusted).to_pylist()):
+                found[not good].update((value or b"").split())
+            if len(found[0]) + len(found[1]) > WORDS_HELD:
+                yield _summed(*found)
+                found = Counter(), Counter()
+        if found[0] or found[1]:
+            yield _summed(*found)
 
-    return texts.select(text).mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    rows = texts.select(text, trusted).mapInArrow(run, "gram bigint, n bigint, seen bigint")
+    return rows.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """What modified Kneser-Ney smoothing takes off counts of one, two, and three or more."""
-    n = counts.agg(*[F.count_if(F.col("c") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
+def _discounts(n: list[int]) -> list[float]:
+    """What modified Kneser-Ney smoothing takes off counts of one, two, and three or more.
+
+    ``n`` says how many grams have a count of one, two, three and four.
+    """
     if not all(n):
         return [0.5, 1.0, 1.5]
     y = n[0] / (n[0] + 2 * n[1])
     return [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i) for i in (1, 2, 3)]
 
 
-def train(texts: DataFrame, text: str = "text") -> np.ndarray:
-    """Log-probability of every gram's last letter after the others, as one flat table.
+def gram_chances(counts: DataFrame) -> DataFrame:
+    """``gram``, ``seen`` and ``chance``: the log-probability of a gram's last letter after the others.
 
-    Without any text all letters are equally likely.
+    ``counts`` is what ``gram_counts`` returns.  Grams that no trusted text has get the chance
+    of their longest known tail.  Without any trusted text all letters are equally likely.
     """
-    work_dir(texts.sparkSession)
-    tables = {ORDER: gram_counts(texts, text).withColumn("c", F.col("n")).checkpoint()}
+    work_dir(counts.sparkSession)
+    levels = {ORDER: counts.withColumn("c", F.col("n")).checkpoint()}
     for order in range(ORDER - 1, 0, -1):
         # A shorter gram counts the different letters before it; at a word's start there is
         # none, so its occurrences count.
-        suffix = F.col("gram").bitwiseAND((1 << BITS * order) - 1)
-        starts = F.shiftright("gram", BITS * (order - 1)) == 0
-        counted = tables[order + 1].groupBy(suffix.alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
-        tables[order] = counted.withColumn("c", F.when(starts, F.col("n")).otherwise(F.col("kinds"))).drop("kinds").checkpoint()
-    chance = np.full(1, 1 / (1 << BITS))
+        tail = F.col("gram").bitwiseAND((1 << BITS * order) - 1)
+        starts = (F.shiftright("gram", BITS * (order - 1)) == 0) & F.lit(order > 1)
+        shorter = levels[order + 1].groupBy(tail.alias("gram")).agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("kinds"))
+        levels[order] = shorter.withColumn("c", F.when(starts, F.col("n")).otherwise(F.col("kinds"))).drop("kinds").checkpoint()
+    chances = None
     for order in range(1, ORDER + 1):
-        counts = tables[order].withColumn("context", F.shiftright("gram", BITS))
-        off = F.get(F.array(*map(F.lit, _discounts(counts))), F.least(F.col("c"), F.lit(3)).cast("int") - 1)
-        contexts = counts.groupBy("context").agg(F.sum("c").alias("total"), F.sum(off).alias("freed"))
-        rows = counts.join(contexts, "context").select(
-            "gram", ((F.col("c") - off) / F.col("total")).alias("own"), (F.col("freed") / F.col("total")).alias("rest")
+        rare = levels[order].agg(*[F.count_if(F.col("c") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
+        taken = F.get(F.array(F.lit(0.0), *map(F.lit, _discounts(list(rare)))), F.least(F.col("c"), F.lit(3)).cast("int"))
+        after = Window.partitionBy(F.shiftright("gram", BITS))  # One gram for each next letter: 64 rows at most.
+        level = levels[order].withColumns(
+            {"own": F.col("c") - taken, "total": F.sum("c").over(after), "freed": F.sum(taken).over(after)}
         )
-        # At most 64**order rows.
-        found = rows.toArrow()
-        gram = found.column("gram").to_numpy()
-        rest = np.ones(1 << BITS * (order - 1))
-        rest[gram >> BITS] = found.column("rest").to_numpy()
-        lower = chance if order > 1 else np.repeat(chance, 1 << BITS)
-        chance = (rest.reshape(-1, len(lower) >> BITS, 1) * lower.reshape(1, -1, 1 << BITS)).ravel()
-        chance[gram] += found.column("own").to_numpy()
-    return np.log(chance).astype(np.float16)
-
-
-def with_perplexity(df: DataFrame, shared: Broadcast, text: str = "text", name: str = "perplexity") -> DataFrame:
-    """Append each text's perplexity per letter under a broadcast model; NULL for texts without words."""
-    fields = [f for f in df.schema if f.name != name]
+        if chances is None:
+            level = level.withColumn("lower", F.lit(1 / (1 << BITS)))
+        else:
+            tail = F.col("gram").bitwiseAND((1 << BITS * (order - 1)) - 1)
+            level = level.withColumn("tail", tail).join(chances, "tail")
+        mixed = F.when(F.col("total") > 0, (F.col("own") + F.col("freed") * F.col("lower")) / F.col("total"))
+        chance = F.coalesce(mixed, "lower")
+        if order < ORDER:
+            chances = level.select(F.col("gram").alias("tail"), chance.alias("lower"))
+    return level.select("gram", "seen", F.log(chance).alias("chance"))
+
+
+def perplexities(df: DataFrame, chances: DataFrame, key: str, text: str, mark: str) -> DataFrame:
+    """Perplexity per letter of each text: ``key``, ``mark``, ``perplexity``; no row for texts without words.
+
+    ``mark`` is a column of 64-bit hashes that tells rows with the same key apart.
+    """
+    chances = chances.checkpoint()
+    letters = chances.agg(F.sum("seen")).first()[0] or 0
+    frequent = chances.where(F.col("seen") >= letters * FREQUENT).select("gram", "chance").orderBy("gram").toArrow()
+    shared = df.sparkSession.sparkContext.broadcast([frequent.column(i).to_numpy() for i in (0, 1)])
 
     def work_out(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """For each word a row (-1, sum of known chances, letters), then a row for each rare gram."""
         packed, size = grams(words)
-        sums = np.add.reduceat(shared.value[packed].astype(float), np.cumsum(size) - size) if len(words) else np.zeros(0)
-        return np.column_stack((sums, size)).ravel(), np.full(len(words), 2)
+        known, chance = shared.value
+        at = np.minimum(np.searchsorted(known, packed), max(len(known) - 1, 0))
+        held = known[at] == packed if len(known) else np.zeros(len(packed), bool)
+        word = np.repeat(np.arange(len(words)), size)
+        rows = np.zeros((len(words) + int((~held).sum()), 3))
+        rare = np.bincount(word[~held], minlength=len(words))
+        heads = np.cumsum(rare + 1) - rare - 1
+        rest = np.ones(len(rows), bool)
+        rest[heads] = False
+        rows[rest, 0] = packed[~held]
+        rows[heads, 0] = -1
+        if held.any():
+            rows[heads, 1] = np.bincount(word[held], chance[at[held]], len(words))
+        rows[heads, 2] = size
+        return rows, rare + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = SpanCache(work_out)
+        cache = SpanCache(work_out)
         for block in blocks(batches, text):
-            values, sizes = known.lists(block.column(text).cast(pa.large_binary()).to_pylist())
-            sums = np.concatenate((np.zeros((1, 2)), np.cumsum(values.reshape(-1, 2), axis=0)))
-            ends = np.concatenate(([0], np.cumsum(sizes // 2)))
-            total, letters = np.diff(sums[ends], axis=0).T
-            made = pa.array(np.exp(-total / np.maximum(letters, 1)), mask=letters == 0)
-            yield pa.RecordBatch.from_arrays([*(block.column(f.name) for f in fields), made], [*(f.name for f in fields), name])
-
-    return df.mapInArrow(run, T.StructType([*fields, T.StructField(name, T.DoubleType())]))
+            rows, sizes = cache.lists(block.column(text).cast(pa.large_binary()).to_pylist())
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            sums = [np.bincount(owner, rows[:, i], len(sizes)) for i in (1, 2)]
+            full = np.flatnonzero(sums[1])
+            rare = rows[:, 0] >= 0
+            pairs, times = np.unique((owner[rare] << BITS * ORDER) + rows[rare, 0].astype(np.int64), return_counts=True)
+            # A document's own row has a gram below zero, which no table holds.
+            own = -1 - (block.column(mark).to_numpy()[full] >> 1 & (1 << 62) - 1)
+            at = pa.array(np.concatenate((full, pairs >> BITS * ORDER)))
+            none = np.zeros(len(pairs))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    block.column(key).take(at),
+                    block.column(mark).take(at),
+                    pa.array(np.concatenate((own, pairs & (1 << BITS * ORDER) - 1))),
+                    pa.array(np.concatenate((np.zeros(len(full), np.int64), times))),
+                    pa.array(np.concatenate((sums[0][full], none))),
+                    pa.array(np.concatenate((sums[1][full], none)).astype(np.int64)),
+                ],
+                [key, mark, "gram", "times", "known", "letters"],
+            )
+
+    kind = df.schema[key].dataType.simpleString()
+    parts = df.select(key, mark, text).mapInArrow(
+        run, f"`{key}` {kind}, `{mark}` bigint, gram bigint, times bigint, known double, letters bigint"
+    )
+    rare = chances.where(F.col("seen") < letters * FREQUENT).select("gram", "chance")
+    total = F.sum(F.col("known") + F.col("times") * F.coalesce("chance", F.lit(0.0)))
+    summed = parts.join(rare, "gram", "left").groupBy(key, mark).agg((-total / F.sum("letters")).alias("loss"))
+    return summed.select(key, mark, F.exp("loss").alias("perplexity"))
 
 
 def classify(df: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
@@ -143,20 +207,26 @@ def classify(df: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
     ``trusted`` lists the keys of trusted documents.  Languages without any take the threshold
     over all trusted documents.  Texts without words are not kept.  If nothing is trusted, all
     other documents are kept.  Columns that already have one of these names are replaced.
+    Rows may share a key, or have none.
     """
-    known = trusted.select(F.col(key).alias("_key")).distinct()
-    trusted_texts = df.select(key, text).join(known, F.col(key) == F.col("_key"))
-    model = df.sparkSession.sparkContext.broadcast(train(trusted_texts, text))
-    scored = with_perplexity(df.drop("most", "keep"), model, text)
-    sample = with_perplexity(df.select(key, language, text), model, text).select(key, language, "perplexity")
-    sample = sample.join(known, F.col(key) == F.col("_key")).checkpoint()
+    known = trusted.select(F.col(key).alias("_known")).distinct()
+    marked = df.drop("perplexity", "most", "keep").withColumn("_mark", F.xxhash64(text))
+    texts = marked.select(F.col(key).alias("_key"), "_mark", F.col(language).alias("_language"), F.col(text).alias("_text"))
+    flagged = texts.join(known, F.col("_key") == F.col("_known"), "left").withColumn("_good", F.col("_known").isNotNull())
+    chances = gram_chances(gram_counts(flagged, "_text", "_good"))
+    scores = perplexities(texts, chances, "_key", "_text", "_mark").checkpoint()
+    same = F.col("_key").eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_hash"))
+    named = scores.select(F.col("_key").alias("_id"), F.col("_mark").alias("_hash"), "perplexity")
+    sample = flagged.where("_good").select("_key", "_mark", "_language").join(named, same)
     most = F.percentile_approx("perplexity", QUANTILE, 10_000) * SLACK
-    limits = sample.groupBy(F.col(language).alias("_language")).agg(most.alias("_most")).checkpoint()
+    limits = sample.groupBy("_language").agg(most.alias("_most")).checkpoint()
     overall = sample.agg(most).first()[0]
+    same = F.col(key).eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_hash"))
     keep = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True))
     return (
-        scored.join(limits, F.col(language).eqNullSafe(F.col("_language")), "left")
+        marked.join(named, same, "left")
+        .join(limits, F.col(language).eqNullSafe(F.col("_language")), "left")
         .withColumn("most", F.coalesce("_most", F.lit(overall).cast("double")))
         .withColumn("keep", keep)
-        .drop("_language", "_most")
+        .select(*[c for c in marked.columns if c != "_mark"], "perplexity", "most", "keep")
     )

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -227,9 +228,51 @@ def test_classifier_on_held_out_documents(spark):
     assert not any(keep[i][0] for i in range(300, 352))
 
 
-def test_model_gives_probabilities(spark):
-    model = quality.train(spark.createDataFrame([("the cat. the hat",), (None,)], "text string"))
-    assert np.exp(model.reshape(-1, 64).astype(float)).sum(1) == pytest.approx(1.0, abs=1e-3)
+def _chance(texts: list[str], history: str, letter: str) -> float:
+    """Interpolated Kneser-Ney by its definition, with the discounts used for tiny corpora."""
+    full = Counter()
+    for word in " ".join(texts).split():
+        padded = " " * 5 + word + " "
+        full.update(padded[i - 5 : i + 1] for i in range(5, len(padded)))
+    counts = {6: full}
+    for order in range(5, 0, -1):
+        counts[order] = Counter()
+        for gram, n in counts[order + 1].items():
+            occurs = sum(m for g, m in full.items() if g.endswith(gram[1:]))
+            counts[order][gram[1:]] = occurs if order > 1 and gram[1] == " " else counts[order][gram[1:]] + 1
+    p = 1 / 64
+    for order in range(1, 7):
+        rare = [sum(c == i for c in counts[order].values()) for i in (1, 2, 3, 4)]
+        assert not all(rare)
+        off = lambda c: (0.5, 1.0, 1.5)[min(c, 3) - 1]
+        after = {g: c for g, c in counts[order].items() if g[:-1] == history[len(history) - order + 1 :]}
+        if after:
+            c = after.get((history + letter)[-order:], 0)
+            p = (c - (off(c) if c else 0) + sum(map(off, after.values())) * p) / sum(after.values())
+    return p
+
+
+def test_perplexity_follows_the_definition(spark):
+    texts = ["the cat. the hat", "that thin cat", None, "", "hat zebra the"]
+    df = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id int, text string, lang string")
+    found = _by_key(quality.classify(df, df.where("doc_id < 2")), "perplexity")
+    for i in (0, 1, 4):
+        padded = [" " * 5 + w + " " for w in texts[i].split()]
+        logs = [np.log(_chance(texts[:2], w[k - 5 : k], w[k])) for w in padded for k in range(5, len(w))]
+        assert found[i][0] == pytest.approx(np.exp(-np.mean(logs)))
+    assert found[2][0] is None and found[3][0] is None
+
+
+def test_rare_grams_are_looked_up_by_a_join(spark, monkeypatch):
+    rows = [(i, f"some text number {i % 7} of the {'abcdefg'[i % 7]}x kind", "en") for i in range(40)]
+    df = spark.createDataFrame([*rows, rows[0], (None, "text of none", "en")], "doc_id int, text string, lang string")
+    order = lambda: sorted(quality.classify(df, df.where("doc_id < 9")).collect(), key=str)
+    before = order()
+    monkeypatch.setattr(quality, "FREQUENT", 0.02)
+    after = order()
+    assert len(before) == len(after) == 42
+    assert [r.keep for r in before] == [r.keep for r in after]
+    assert [r.perplexity for r in after] == pytest.approx([r.perplexity for r in before])
 
 
 def test_words_do_not_run_over_the_end_of_a_text():
