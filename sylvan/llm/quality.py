@@ -3,11 +3,12 @@
 The model is an interpolated modified Kneser-Ney model of the letters in words, six letters
 long.  One pass counts the grams of all documents, and of the trusted ones among them; both
 tables grow with the corpus and stay in Spark, where joins on the grams' heads and tails turn
-counts into probabilities.  A second pass adds up each document's letters: workers hold the
-few grams that make up a fixed share of all text, and a join finds the rest.
+counts into probabilities.  A second pass adds up each document's letters: workers hold a
+bounded number of the most frequent grams, and a join finds the rest.
 
 A document is rejected if its perplexity exceeds a quantile of the trusted documents in its
-language.
+language.  Text that a model has learned looks better to it than equally good new text, so the
+quantile is taken over trusted documents that were kept out of the training.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ from sylvan.session import work_dir
 
 ORDER = 6
 BITS = 6
-# Grams with this share of all letters are sent to every worker: 2**20 of them at most.
-FREQUENT = 2.0**-20
+# At most this many grams, the most frequent, are sent to every worker.
+FREQUENT = 1 << 20
 # A task hands on its counts whenever it holds this many different words.
 WORDS_HELD = 500_000
 # Trusted documents' quantile that a document may reach, and the slack on top of it.
-QUANTILE, SLACK = 0.995, 1.05
+QUANTILE, SLACK = 0.995, 1.25
 
 
 def letter_classes() -> np.ndarray:
@@ -137,14 +138,25 @@ def gram_chances(counts: DataFrame) -> DataFrame:
     return level.select("gram", "seen", F.log(chance).alias("chance"))
 
 
+def frequent_from(sized: DataFrame) -> int:
+    """The fewest binary digits (``_size``) a count may have if at most ``FREQUENT`` grams shall qualify."""
+    least, held = 65, 0
+    for size, n in sorted(sized.groupBy("_size").count().collect(), reverse=True):  # 64 rows at most.
+        held += n
+        if held > FREQUENT:
+            break
+        least = size
+    return least
+
+
 def perplexities(df: DataFrame, chances: DataFrame, key: str, text: str, mark: str) -> DataFrame:
     """Perplexity per letter of each text: ``key``, ``mark``, ``perplexity``; no row for texts without words.
 
     ``mark`` is a column of 64-bit hashes that tells rows with the same key apart.
     """
-    chances = chances.checkpoint()
-    letters = chances.agg(F.sum("seen")).first()[0] or 0
-    frequent = chances.where(F.col("seen") >= letters * FREQUENT).select("gram", "chance").orderBy("gram").toArrow()
+    chances = chances.withColumn("_size", F.length(F.bin("seen"))).checkpoint()
+    least = frequent_from(chances)
+    frequent = chances.where(F.col("_size") >= least).select("gram", "chance").toArrow().sort_by("gram")
     shared = df.sparkSession.sparkContext.broadcast([frequent.column(i).to_numpy() for i in (0, 1)])
 
     def work_out(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -195,29 +207,40 @@ def perplexities(df: DataFrame, chances: DataFrame, key: str, text: str, mark: s
     parts = df.select(key, mark, text).mapInArrow(
         run, f"`{key}` {kind}, `{mark}` bigint, gram bigint, times bigint, known double, letters bigint"
     )
-    rare = chances.where(F.col("seen") < letters * FREQUENT).select("gram", "chance")
+    rare = chances.where(F.col("_size") < least).select("gram", "chance")
     total = F.sum(F.col("known") + F.col("times") * F.coalesce("chance", F.lit(0.0)))
     summed = parts.join(rare, "gram", "left").groupBy(key, mark).agg((-total / F.sum("letters")).alias("loss"))
     return summed.select(key, mark, F.exp("loss").alias("perplexity"))
 
 
-def classify(df: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
+def classify(
+    df: DataFrame,
+    trusted: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    language: str = "lang",
+    held_out: float = 0.25,
+) -> DataFrame:
     """Append ``perplexity``, ``most`` (the language's threshold) and ``keep``.
 
-    ``trusted`` lists the keys of trusted documents.  Languages without any take the threshold
-    over all trusted documents.  Texts without words are not kept.  If nothing is trusted, all
-    other documents are kept.  Columns that already have one of these names are replaced.
+    ``trusted`` lists the keys of trusted documents.  The share ``held_out`` of them, chosen by
+    key, sets the thresholds and the rest trains the model; at 0 all of them do both.  Languages
+    without any take the threshold over all languages.  Texts without words are not kept.  If no trusted document is
+    left to set a threshold, all other documents are kept.  Columns that already have one of these names are replaced.
     Rows may share a key, or have none.
     """
     known = trusted.select(F.col(key).alias("_known")).distinct()
     marked = df.drop("perplexity", "most", "keep").withColumn("_mark", F.xxhash64(text))
     texts = marked.select(F.col(key).alias("_key"), "_mark", F.col(language).alias("_language"), F.col(text).alias("_text"))
-    flagged = texts.join(known, F.col("_key") == F.col("_known"), "left").withColumn("_good", F.col("_known").isNotNull())
-    chances = gram_chances(gram_counts(flagged, "_text", "_good"))
+    flagged = texts.join(known, F.col("_key") == F.col("_known"), "left")
+    aside = F.pmod(F.xxhash64("_known"), F.lit(1000)) < int(held_out * 1000)
+    flagged = flagged.withColumn("_learned", F.col("_known").isNotNull() & ~aside)
+    chances = gram_chances(gram_counts(flagged, "_text", "_learned"))
     scores = perplexities(texts, chances, "_key", "_text", "_mark").checkpoint()
     same = F.col("_key").eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_hash"))
     named = scores.select(F.col("_key").alias("_id"), F.col("_mark").alias("_hash"), "perplexity")
-    sample = flagged.where("_good").select("_key", "_mark", "_language").join(named, same)
+    judges = texts.join(known.where(aside if held_out else F.lit(True)), F.col("_key") == F.col("_known"))
+    sample = judges.select("_key", "_mark", "_language").join(named, same)
     most = F.percentile_approx("perplexity", QUANTILE, 10_000) * SLACK
     limits = sample.groupBy("_language").agg(most.alias("_most")).checkpoint()
     overall = sample.agg(most).first()[0]

@@ -255,7 +255,7 @@ def _chance(texts: list[str], history: str, letter: str) -> float:
 def test_perplexity_follows_the_definition(spark):
     texts = ["the cat. the hat", "that thin cat", None, "", "hat zebra the"]
     df = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id int, text string, lang string")
-    found = _by_key(quality.classify(df, df.where("doc_id < 2")), "perplexity")
+    found = _by_key(quality.classify(df, df.where("doc_id < 2"), held_out=0), "perplexity")
     for i in (0, 1, 4):
         padded = [" " * 5 + w + " " for w in texts[i].split()]
         logs = [np.log(_chance(texts[:2], w[k - 5 : k], w[k])) for w in padded for k in range(5, len(w))]
@@ -268,7 +268,7 @@ def test_rare_grams_are_looked_up_by_a_join(spark, monkeypatch):
     df = spark.createDataFrame([*rows, rows[0], (None, "text of none", "en")], "doc_id int, text string, lang string")
     order = lambda: sorted(quality.classify(df, df.where("doc_id < 9")).collect(), key=str)
     before = order()
-    monkeypatch.setattr(quality, "FREQUENT", 0.02)
+    monkeypatch.setattr(quality, "FREQUENT", 12)
     after = order()
     assert len(before) == len(after) == 42
     assert [r.keep for r in before] == [r.keep for r in after]
