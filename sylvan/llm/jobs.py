@@ -95,10 +95,10 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's perplexity under the trusted text, its threshold and the decision."""
+    """Every document's perplexity under the trusted text, its repetition, their thresholds and the decision."""
     docs = table(spark, folder, "documents").select("doc_id", "lang", "text")
     scored = quality.classify(docs, trusted_documents(spark, folder))
-    return scored.select("doc_id", "lang", "perplexity", "most", "keep")
+    return scored.select("doc_id", "lang", *quality.ADDED)
 
 
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

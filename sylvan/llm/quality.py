@@ -1,4 +1,4 @@
-"""A quality classifier: perplexity under a language model of trusted text.
+"""A quality classifier: perplexity under a language model of trusted text, and repetition.
 
 The model is an interpolated modified Kneser-Ney model of the letters in words, six letters
 long.  One pass counts the grams of all documents, and of the trusted ones among them; both
@@ -6,8 +6,11 @@ tables grow with the corpus and stay in Spark, where joins on the grams' heads a
 counts into probabilities.  A second pass adds up each document's letters: workers hold a
 bounded number of the most frequent grams, and a join finds the rest.
 
-A document is rejected if its perplexity exceeds a quantile of the trusted documents in its
-language.  Text that a model has learned looks better to it than equally good new text, so the
+The model judges each word by itself, so it finds nothing wrong with an ordinary word or phrase
+that is repeated over and over.  The number of words for each new one shows that.
+
+A document is rejected if its perplexity or its repetition exceeds a quantile of the trusted
+documents in its language.  Text that a model has learned looks better to it than equally good new text, so the
 quantile is taken over trusted documents that were kept out of the training.
 """
 
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylvan.llm.ragged import SpanCache, positions
-from sylvan.llm.words import blocks
+from sylvan.llm.words import blocks, hash_words, mix
 from sylvan.session import work_dir
 
 ORDER = 6
@@ -31,6 +34,8 @@ BITS = 6
 FREQUENT = 1 << 20
 # A task hands on its counts whenever it holds this many different words.
 WORDS_HELD = 500_000
+# A word counts as repeated if it is among this many words before it, so long texts may come back to their words.
+NEAR = 50
 # Trusted documents' quantile that a document may reach, and the slack on top of it.
 QUANTILE, SLACK = 0.995, 1.25
 
@@ -149,9 +154,21 @@ def frequent_from(sized: DataFrame) -> int:
     return least
 
 
+def repetition(texts: pa.Array) -> np.ndarray:
+    """Each text's words for each new one, which is not among the ``NEAR`` words before it: 1 without repeats."""
+    words = hash_words(texts)
+    owner = words.text_of_word()
+    keys = mix(words.hashes + mix(owner.astype(np.uint64)))
+    order = np.argsort(keys, kind="stable")
+    again = order[1:][(np.diff(keys[order]) == 0) & (np.diff(order) <= NEAR)]
+    size = np.diff(words.starts)
+    return size / np.maximum(size - np.bincount(owner[again], minlength=len(size)), 1)
+
+
 def perplexities(df: DataFrame, chances: DataFrame, key: str, text: str, mark: str) -> DataFrame:
-    """Perplexity per letter of each text: ``key``, ``mark``, ``perplexity``; no row for texts without words.
+    """Each text's perplexity per letter, and its repetition: ``key``, ``mark``, ``perplexity``, ``repetition``.
 
+    Texts without words have no row.
     ``mark`` is a column of 64-bit hashes that tells rows with the same key apart.
     """
     chances = chances.withColumn("_size", F.length(F.bin("seen"))).checkpoint()
@@ -199,18 +216,24 @@ def perplexities(df: DataFrame, chances: DataFrame, key: str, text: str, mark: s
                     pa.array(np.concatenate((np.zeros(len(full), np.int64), times))),
                     pa.array(np.concatenate((sums[0][full], none))),
                     pa.array(np.concatenate((sums[1][full], none)).astype(np.int64)),
+                    pa.array(np.concatenate((repetition(block.column(text))[full], none))),
                 ],
-                [key, mark, "gram", "times", "known", "letters"],
+                [key, mark, "gram", "times", "known", "letters", "repeated"],
             )
 
     kind = df.schema[key].dataType.simpleString()
     parts = df.select(key, mark, text).mapInArrow(
-        run, f"`{key}` {kind}, `{mark}` bigint, gram bigint, times bigint, known double, letters bigint"
+        run, f"`{key}` {kind}, `{mark}` bigint, gram bigint, times bigint, known double, letters bigint, repeated double"
     )
     rare = chances.where(F.col("_size") < least).select("gram", "chance")
     total = F.sum(F.col("known") + F.col("times") * F.coalesce("chance", F.lit(0.0)))
-    summed = parts.join(rare, "gram", "left").groupBy(key, mark).agg((-total / F.sum("letters")).alias("loss"))
-    return summed.select(key, mark, F.exp("loss").alias("perplexity"))
+    summed = parts.join(rare, "gram", "left").groupBy(key, mark).agg(
+        (-total / F.sum("letters")).alias("loss"), F.max("repeated").alias("repetition")
+    )
+    return summed.select(key, mark, F.exp("loss").alias("perplexity"), "repetition")
+
+
+ADDED = ["perplexity", "most", "repetition", "most_repetition", "keep"]
 
 
 def classify(
@@ -221,7 +244,7 @@ def classify(
     language: str = "lang",
     held_out: float = 0.25,
 ) -> DataFrame:
-    """Append ``perplexity``, ``most`` (the language's threshold) and ``keep``.
+    """Append ``perplexity``, ``most`` (the language's threshold), ``repetition``, ``most_repetition`` and ``keep``.
 
     ``trusted`` lists the keys of trusted documents.  The share ``held_out`` of them, chosen by
     key, sets the thresholds and the rest trains the model; at 0 all of them do both.  Languages
@@ -230,7 +253,7 @@ def classify(
     Rows may share a key, or have none.
     """
     known = trusted.select(F.col(key).alias("_known")).distinct()
-    marked = df.drop("perplexity", "most", "keep").withColumn("_mark", F.xxhash64(text))
+    marked = df.drop(*ADDED).withColumn("_mark", F.xxhash64(text))
     texts = marked.select(F.col(key).alias("_key"), "_mark", F.col(language).alias("_language"), F.col(text).alias("_text"))
     flagged = texts.join(known, F.col("_key") == F.col("_known"), "left")
     aside = F.pmod(F.xxhash64("_known"), F.lit(1000)) < int(held_out * 1000)
@@ -238,18 +261,20 @@ def classify(
     chances = gram_chances(gram_counts(flagged, "_text", "_learned"))
     scores = perplexities(texts, chances, "_key", "_text", "_mark").checkpoint()
     same = F.col("_key").eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_hash"))
-    named = scores.select(F.col("_key").alias("_id"), F.col("_mark").alias("_hash"), "perplexity")
+    named = scores.select(F.col("_key").alias("_id"), F.col("_mark").alias("_hash"), "perplexity", "repetition")
     judges = texts.join(known.where(aside if held_out else F.lit(True)), F.col("_key") == F.col("_known"))
     sample = judges.select("_key", "_mark", "_language").join(named, same)
-    most = F.percentile_approx("perplexity", QUANTILE, 10_000) * SLACK
-    limits = sample.groupBy("_language").agg(most.alias("_most")).checkpoint()
-    overall = sample.agg(most).first()[0]
+    most = [F.percentile_approx(c, QUANTILE, 10_000) * SLACK for c in ("perplexity", "repetition")]
+    limits = sample.groupBy("_language").agg(most[0].alias("_most"), most[1].alias("_most_repetition")).checkpoint()
+    overall = sample.agg(*most).first()
     same = F.col(key).eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_hash"))
-    keep = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True))
+    within = (F.col("perplexity") <= F.col("most")) & (F.col("repetition") <= F.col("most_repetition"))
+    keep = F.col("perplexity").isNotNull() & F.coalesce(within, F.lit(True))
     return (
         marked.join(named, same, "left")
         .join(limits, F.col(language).eqNullSafe(F.col("_language")), "left")
-        .withColumn("most", F.coalesce("_most", F.lit(overall).cast("double")))
+        .withColumn("most", F.coalesce("_most", F.lit(overall[0]).cast("double")))
+        .withColumn("most_repetition", F.coalesce("_most_repetition", F.lit(overall[1]).cast("double")))
         .withColumn("keep", keep)
-        .select(*[c for c in marked.columns if c != "_mark"], "perplexity", "most", "keep")
+        .select(*[c for c in marked.columns if c != "_mark"], *ADDED)
     )

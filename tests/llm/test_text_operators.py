@@ -228,6 +228,19 @@ def test_classifier_on_held_out_documents(spark):
     assert not any(keep[i][0] for i in range(300, 352))
 
 
+def test_classifier_rejects_ordinary_words_repeated(spark):
+    rng = random.Random(4)
+    parts = ["ta", "ren", "lo", "mi", "est", "or", "un", "ka", "sel", "di"]
+    word = lambda: "".join(rng.choice(parts) for _ in range(rng.randrange(2, 5)))
+    good = [" ".join(word() for _ in range(rng.randrange(20, 200))) for _ in range(300)]
+    poor = [" ".join(good[i].split()[: 1 + i % 5] * 40) for i in range(150, 200)]
+    rows = [(i, t, "xx") for i, t in enumerate(good + poor)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    keep = _by_key(quality.classify(df, df.where("doc_id < 150")), "keep")
+    assert np.mean([keep[i][0] for i in range(150, 300)]) > 0.97
+    assert not any(keep[i][0] for i in range(300, 350))
+
+
 def _chance(texts: list[str], history: str, letter: str) -> float:
     """Interpolated Kneser-Ney by its definition, with the discounts used for tiny corpora."""
     full = Counter()
