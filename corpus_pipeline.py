@@ -21,9 +21,10 @@ def reject_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    chosen = similar.similar_documents(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each class of near copies, and all without an id."""
+    named = docs.where("doc_id IS NOT NULL")
+    chosen = similar.similar_documents(named).where("doc_id = class_id").select("doc_id")
+    return named.join(chosen, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

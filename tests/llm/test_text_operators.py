@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sylvan.llm import bpe, fingerprints, mixing, quality, repeats, sequences, sharding, similar, topk, warc
 from sylvan.llm.components import components
 from sylvan.llm.words import hash_words
@@ -169,6 +170,12 @@ def test_similar_documents_equal_brute_force(docs):
     assert _by_key(similar.similar_documents(docs), "class_id", "links") == {i: (root[i], links[i]) for i in sets}
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "other words")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [rows[0], rows[2], rows[3]]
+
+
 def test_large_groups_meet_in_chunks(docs, monkeypatch):
     want = _by_key(similar.similar_documents(docs), "class_id", "links")
     monkeypatch.setattr(similar, "CHUNK", 4)
