@@ -32,3 +32,9 @@ def open_file(path: str) -> pa.NativeFile:
     """Open a file for random access; files on a local or mounted disk are memory-mapped."""
     store, inner = _open_store(path)
     return pa.memory_map(inner) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(inner)
+
+
+def remove(path: str) -> None:
+    """Delete a file that this task made with ``create``."""
+    store, inner = _open_store(path)
+    store.delete_file(inner)

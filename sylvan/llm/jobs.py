@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sylvan.llm import bpe, fingerprints, mixing, quality, repeats, sequences, sharding, similar, topk, warc
+from sylvan.llm import benchmarks, bpe, fingerprints, mixing, quality, repeats, sequences, sharding, similar, topk, warc, whitening
 from sylvan.session import fresh_folder
 
 
@@ -111,3 +111,27 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies and the number of documents it is linked with."""
     return similar.similar_documents(table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in the benchmark too, and in which items."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = F.col("overlap")
+    return benchmarks.overlap(docs, table(spark, folder, "benchmark")).select(
+        "doc_id", found["n_words"].alias("n_words"), found["n_hit"].alias("n_hit"),
+        F.size(found["items"]).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(found["items"], ","), 256).alias("items_sha256"),
+        (found["n_hit"] > 0).alias("contaminated"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Every vector's first 32 whitened components, with each component's share of the variance."""
+    table_rows = table(spark, folder, "embeddings")
+    rows, model = whitening.whiten(table_rows, components)
+    error = whitening.identity_error(whitening.common_length(table_rows, "embedding"), "embedding", model)
+    shares = F.array(*[F.lit(share).cast("double") for share in model.explained]).cast("array<double>")
+    return rows.select("vec_id", F.expr("try_cast(deviation AS bigint)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(error).cast("double").alias("identity_error"),
+    )
