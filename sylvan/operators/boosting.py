@@ -1,4 +1,4 @@
-"""Gradient boosting of decision trees as a loop of Spark aggregations.
+"""Gradient boosting of decision trees as a loop of Spark jobs.
 
 Training follows the second-order boosting algorithm: each round computes the
 gradient and hessian of every row from its current margin, grows one tree per
@@ -7,62 +7,52 @@ value to every row's margin.
 
 Scale design:
 
-* Features are binned once against at most ``max_bin - 1`` cut points per
-  feature (exact quantiles by default), so the training table is
-  ``(bins array<int>, label, weight, margin array<double>)``, cached and
-  checkpointed every few rounds to cut its lineage.
-* A tree level is one Spark job: rows are routed to their current node by one
-  fixed-shape expression over literal arrays (the same generated code at every
-  level), exploded to ``(cls, node, feature, bin)`` and summed with map-side
-  partial aggregation, so only histogram rows cross the network.  Below the
-  root only the child with fewer rows of each split is aggregated; its sibling
-  is the parent's histogram minus it.  The histogram is bounded by
-  classes x 2^depth x features x bins, never by the row count, so it is
-  collected and searched on the driver.
-* Gradient sums are exact fixed-point integers (a long fast path with an exact
-  decimal fallback in the same unit): the model does not depend on partitioning.
-* With ``checkpoint_path`` the finished rounds are written every
-  ``checkpoint_interval`` rounds; a restarted run resumes from the latest one
-  and rebuilds the margins of the finished rounds by scoring.
+* The input is read once and kept in a checkpoint.  Features are binned against at
+  most ``max_bin - 1`` cut points each (exact quantiles by default), so the training table
+  has two bytes per feature, the label, the weight and the margins.
+* A tree level is one Spark job.  Every task adds up its rows in dense arrays (see
+  ``tree_growing``), so what leaves it is bounded by trees x nodes x features x bins and not
+  by the row count.  Small sums are merged on the driver; beyond ``MERGE_BYTES`` they are
+  merged and searched in tasks, one per tree and node, and only the splits come back.
+* Several models that share their rows can be trained in the same jobs, for example the folds
+  and settings of a cross-validation (see ``model_selection``).
+* Gradient sums are exact integers: the model does not depend on partitioning.
+* With ``checkpoint_path`` the finished rounds are written every ``checkpoint_interval``
+  rounds, with the cut points and parameters; a restarted run resumes from the latest one and
+  rebuilds the margins of the finished rounds by scoring.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from contextlib import contextmanager
-from dataclasses import dataclass, field
-from decimal import Decimal
-from functools import partial
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvan.operators.histogram import (
-    FIXED_SCALE,
-    LONG_SCALE,
-    WEIGHT_SCALE,
-    WEIGHT_TYPE,
-    SplitParams,
-    fixed_sql,
-    histogram,
-    histogram_fast,
-    long_fixed_sql,
-    node_histograms,
-    search_splits,
-    subtract,
-)
-from sylvan.operators.quantiles import approx_cuts, bin_expr, collect_cuts, exact_cuts
+from sylvan.operators import tree_growing
+from sylvan.operators.histogram import WEIGHT_SCALE, WEIGHT_TYPE, SplitParams
+from sylvan.operators.quantiles import approx_cuts, collect_cuts, exact_cuts
+from sylvan.operators.scoring import margin_array
+from sylvan.operators.tree_growing import Growing, Shape
 from sylvan.operators.trees import Node, TreeEnsemble
 from sylvan.session import list_dir, path_exists, work_dir
 
 OBJECTIVES = ("binary:logistic", "multi:softprob", "multi:softmax", "reg:squarederror")
+# Partial histograms up to this size are merged on the driver.
+MERGE_BYTES = 128 << 20
+# Parameters that may differ when a run is resumed.
+RUN_PARAMS = ("num_round", "num_workers", "checkpoint_path", "checkpoint_interval", "lineage_interval", "extra")
 
 
 @dataclass
 class BoostParams:
+    """Training parameters.  Feature values equal to ``missing``, NULL and NaN count as missing."""
+
     objective: str = "binary:logistic"
     num_class: int = 2
     num_round: int = 100
@@ -81,12 +71,12 @@ class BoostParams:
     colsample_bylevel: float = 1.0
     scale_pos_weight: float = 1.0
     seed: int = 0
+    missing: float = float("nan")
     base_score: float | None = None
     num_workers: int | None = None
     checkpoint_path: str | None = None
     checkpoint_interval: int = 0
     lineage_interval: int = 8
-    hist_subtraction: bool = True
     extra: dict = field(default_factory=dict)
 
     def validate(self) -> None:
@@ -98,6 +88,8 @@ class BoostParams:
                 raise ValueError(f"{name} must be in (0, 1]")
         if self.max_depth < 1:
             raise ValueError("max_depth must be at least 1")
+        if not 2 <= self.max_bin < tree_growing.MISSING:
+            raise ValueError(f"max_bin must be from 2 to {tree_growing.MISSING - 1}")
         if self.objective.startswith("multi:") and self.num_class < 2:
             raise ValueError("softmax objectives need num_class >= 2")
 
@@ -105,18 +97,20 @@ class BoostParams:
     def margins(self) -> int:
         return self.num_class if self.objective.startswith("multi:") else 1
 
+    @property
+    def classes(self) -> int:
+        """The class count a trained model reports: 1 for regression."""
+        return 1 if self.objective == "reg:squarederror" else max(self.margins, 2)
 
-def _sql_value(v) -> str:
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
-        return str(v)
-    return f"{float(v)!r}D"
+    def of_the_model(self) -> dict:
+        """The parameters that a trained model depends on, as text."""
+        return {k: repr(v) for k, v in asdict(self).items() if k not in RUN_PARAMS}
 
 
-def _sql_array(values: list) -> str:
-    """An array literal; the generated code takes it by reference, not inlined."""
-    return "array(" + ", ".join(_sql_value(v) for v in values) + ")"
+def without_marker(value: Column, missing: float) -> Column:
+    """A double feature in which NULL and the missing marker become NaN."""
+    value = F.coalesce(value.cast("double"), F.lit(float("nan")))
+    return value if np.isnan(missing) else F.when(value == F.lit(float(missing)), F.lit(float("nan"))).otherwise(value)
 
 
 def _leaf_weight(g: float, h: float, p: BoostParams) -> float:
@@ -129,134 +123,272 @@ def _leaf_weight(g: float, h: float, p: BoostParams) -> float:
     return float(p.eta * w)
 
 
-class _Tree:
-    """A tree being grown, kept as fixed-size arrays indexed by node position.
+def _sample_features(frac: float, rng: np.random.Generator, pool: list[int]) -> list[int]:
+    if frac >= 1.0:
+        return list(pool)
+    keep = max(1, int(np.floor(frac * len(pool))))
+    return sorted(int(i) for i in rng.choice(pool, size=keep, replace=False))
 
-    Routing uses those arrays as literals inside one fixed-shape expression, so
-    the generated code is the same for every level and round (only the literal
-    arrays differ, and code generation passes them by reference): the stage is
-    compiled once per training run, not once per level.
-    """
 
-    def __init__(self, rnd: int, cls: int, depth: int):
-        self.round, self.cls, self.depth = rnd, cls, depth
-        width = 2 ** (depth + 1) - 1
-        self.feat = [-1] * width
-        self.kbin = [0] * width
-        self.dl = [False] * width
-        self.leafv = [0.0] * width
-        self.splits: dict[int, tuple[int, int, float, bool, float, float]] = {}
-        self.leaves: dict[int, tuple[float, float]] = {}
-
-    def split(self, node: int, f: int, k: int, thr: float, dl: bool, gain: float, cover: float) -> None:
-        self.splits[node] = (f, k, thr, dl, gain, cover)
-        self.feat[node], self.kbin[node], self.dl[node] = f, k, dl
-
-    def leaf(self, node: int, value: float, cover: float) -> None:
-        self.leaves[node] = (value, cover)
-        self.leafv[node] = value
-
-    def route_sql(self, steps: int | None = None) -> str:
-        """SQL for the node position reached so far (a leaf, or a node not yet split).
-
-        ``steps`` bounds the walk: at tree level d a row is at most d steps from
-        the root, so d iterations suffice (and none at the root).
-        """
-        steps = self.depth if steps is None else steps
-        if steps == 0:
-            return "0"
-        feat = _sql_array(self.feat)
-        kbin = _sql_array(self.kbin)
-        dl = _sql_array(self.dl)
-        step = (
-            f"CASE WHEN element_at({feat}, n + 1) < 0 THEN n "
-            f"WHEN CASE WHEN get(bins, element_at({feat}, n + 1)) < 0 THEN element_at({dl}, n + 1) "
-            f"ELSE get(bins, element_at({feat}, n + 1)) <= element_at({kbin}, n + 1) END "
-            f"THEN 2 * n + 1 ELSE 2 * n + 2 END"
-        )
-        return f"aggregate(sequence(1, {steps}), 0, (n, i) -> {step})"
+class Trainer:
+    """Grows several models on the same rows, round by round.
 
-    def value_sql(self) -> str:
-        return f"element_at({_sql_array(self.leafv)}, ({self.route_sql()}) + 1)"
+    ``runs`` are the models' parameters, which share ``SHARED``.  With ``fold``, an integer column, model i
+    does not learn from the rows whose fold is ``held_out[i]``, but keeps their margins too.
+    ``start`` is an earlier model that every run continues.  ``carried`` names extra columns of the training table as
+    (first value, value after each round); they may use ``fold`` and ``margin``.
+    """
 
-    def nodes(self) -> list[Node]:
-        out = [Node(self.round, self.cls, n, f, thr, dl, None, gain, cover) for n, (f, _, thr, dl, gain, cover) in self.splits.items()]
-        out += [Node(self.round, self.cls, n, None, None, None, v, None, cover) for n, (v, cover) in self.leaves.items()]
-        return sorted(out, key=lambda x: x.node)
+    SHARED = ("objective", "num_class", "max_bin", "tree_method", "sketch_eps", "scale_pos_weight", "seed", "base_score")
 
+    def __init__(
+        self,
+        df: DataFrame,
+        features: list[Column],
+        label: Column,
+        runs: list[BoostParams],
+        weight: Column | None = None,
+        row_key: Column | None = None,
+        fold: Column | None = None,
+        held_out: list[int | None] | None = None,
+        start: TreeEnsemble | None = None,
+        cuts: list[list[float]] | None = None,
+        carried: dict[str, tuple[Column, Column]] | None = None,
+    ):
+        for p in runs:
+            p.validate()
+            if any(getattr(p, name) != getattr(runs[0], name) for name in self.SHARED):
+                raise ValueError(f"models trained together must share {self.SHARED}")
+        self.runs, self.p, self.n_features = runs, runs[0], len(features)
+        self.held_out = held_out or [None] * len(runs)
+        self.carried = carried or {}
+        self.spark = df.sparkSession
+        work_dir(self.spark)
+        markers = list(dict.fromkeys(repr(p.missing) for p in runs))
+        self.view = [markers.index(repr(p.missing)) for p in runs]
+        rows = self._read(df, features, label, weight, row_key, fold, start, [float(m) for m in markers])
+        self.base_score = self._scales(rows, weight is not None)
+        if start is not None:
+            self.base_score = start.base_score
+        self.cuts = cuts or self._find_cuts(rows)
+        self.bins = max(map(len, self.cuts), default=0) + 2
+        self.table = self._binned(rows, start is not None).persist(StorageLevel.MEMORY_AND_DISK)
+        self._previous: DataFrame | None = None
+        self.round = start.rounds if start is not None else 0
+        self.models = [
+            TreeEnsemble(self.p.objective, self.p.classes, self.base_score, list(start.nodes) if start else []) for _ in runs
+        ]
 
-def _prob_sql(p: BoostParams) -> str | None:
-    """SQL for the per-row probabilities the gradients need, computed once per row."""
-    if p.objective == "binary:logistic":
-        return "array(1D / (1D + exp(-margin[0])))"
-    if p.objective.startswith("multi:"):
-        ms = [f"margin[{k}]" for k in range(p.num_class)]
-        top = f"greatest({', '.join(ms)})"
-        exps = [f"exp({m} - {top})" for m in ms]
-        total = " + ".join(exps)
-        # Plain expressions, so one generated projection computes them and shares
-        # the repeated terms.
-        return "array(" + ", ".join(f"{e} / ({total})" for e in exps) + ")"
-    return None
+    # ----- preparation ----------------------------------------------------
+    def _read(self, df, features, label, weight, row_key, fold, start, markers) -> DataFrame:
+        """The labelled rows with 32-bit features, once per missing marker; the input is read only here."""
+        p = self.p
+        y = label.cast("double")
+        rows = df.where(y.isNotNull() & ~F.isnan(y))
+        if p.objective.startswith("multi:"):
+            y = F.when((y >= 0) & (y < p.num_class) & (F.floor(y) == y), y).otherwise(
+                F.raise_error(F.concat(F.lit("label out of range for num_class: "), y.cast("string")))
+            )
+        w = weight.cast("double") if weight is not None else F.lit(1.0)
+        if p.scale_pos_weight != 1.0:
+            w = w * F.when(y == 1.0, F.lit(float(p.scale_pos_weight))).otherwise(F.lit(1.0))
+        columns = [
+            without_marker(f, marker).cast("float").alias(f"x{v * len(features) + i}")
+            for v, marker in enumerate(markers) for i, f in enumerate(features)
+        ]
+        columns += [y.alias("y"), w.alias("w")]
+        if any(r.subsample < 1.0 for r in self.runs):
+            key = [row_key] if row_key is not None else [*(f.cast("float").cast("double") for f in features), y, w]
+            columns.append(F.xxhash64(*key, F.lit(p.seed)).alias("rk"))
+        if fold is not None:
+            columns.append(fold.cast("int").alias("fold"))
+        if start is not None:
+            margin = margin_array(start, [without_marker(f, markers[0]) for f in features])
+            columns.append(F.flatten(F.array_repeat(margin, len(self.runs))).alias("margin"))
+        return rows.select(*columns).checkpoint()
+
+    def _scales(self, rows: DataFrame, weighted: bool) -> float:
+        """Set the units of exact sums from the largest label and weight; returns the base margin."""
+        p = self.p
+        found = rows.agg(
+            F.max("w").alias("w"), F.bool_and(F.col("w") == F.floor("w")).alias("whole"), F.max(F.abs("y")).alias("y"),
+            (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("mean"),
+        ).first()
+        largest = 2.0 ** math.ceil(math.log2(found["w"])) if found["w"] and found["w"] > 0 else 1.0
+        self.largest_weight = largest
+        self.weighted = weighted or p.scale_pos_weight != 1.0
+        self.weight_unit = 1.0 if found["whole"] in (True, None) and largest <= 2**20 else 2.0**20 / largest
+        self.unit = 2.0**32
+        if p.objective == "reg:squarederror" and found["y"]:
+            # Without weights there is room for 20 more bits.
+            self.unit /= 2.0 ** max(0, math.ceil(math.log2(found["y"])) - (0 if self.weighted else 20))
+        if p.base_score is not None:
+            return float(p.base_score)
+        return float(found["mean"] or 0.0) if p.objective == "reg:squarederror" else 0.0
 
+    def _find_cuts(self, rows: DataFrame) -> list[list[float]]:
+        p = self.p
+        names = [c for c in rows.columns if c.startswith("x")]
+        values = {c: F.col(c).cast("double") for c in names}
+        # The row weight as an integer, in units of 2^-40 of the largest one.
+        whole = f"CAST(floor(w / {self.largest_weight!r}D * {float(WEIGHT_SCALE)!r}D + 0.5D) AS {WEIGHT_TYPE})"
+        weight = F.expr(whole) if self.weighted else None
+        if p.tree_method == "approx":
+            found = approx_cuts(rows, values, p.max_bin, p.sketch_eps, weight)
+        else:
+            found = exact_cuts(rows, values, p.max_bin, weight)
+        cuts = collect_cuts(found, names)
+        return [[float(np.float32(c)) for c in cuts[n]] for n in names]
+
+    def _binned(self, rows: DataFrame, started: bool) -> DataFrame:
+        """The training table: binned features, label, weight and margins."""
+        cuts = [np.array(c, np.float32) for c in self.cuts]
+        others = [c for c in rows.columns if not c.startswith("x")]
+
+        def encode(batches):
+            import pyarrow as pa
+
+            for batch in batches:
+                values = [tree_growing.encode(batch.column(f"x{i}").to_numpy(), c) for i, c in enumerate(cuts)]
+                codes = np.stack(values, axis=1) if cuts else np.zeros((batch.num_rows, 0), "<u2")
+                packed = pa.array([row.tobytes() for row in codes], pa.binary())
+                yield pa.RecordBatch.from_arrays([packed, *(batch.column(c) for c in others)], ["codes", *others])
+
+        kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in others)
+        table = rows.mapInArrow(encode, f"codes binary, {kinds}")
+        if not started:
+            table = table.withColumn("margin", F.array_repeat(F.lit(self.base_score), len(self.runs) * self.p.margins))
+        table = table.withColumns({name: first for name, (first, _) in self.carried.items()})
+        # The rows are in a checkpoint by now, so their partitions are known without running anything.
+        self.partitions = rows.rdd.getNumPartitions()
+        want = max(int(self.p.num_workers or 0), self.spark.sparkContext.defaultParallelism)
+        if self.partitions < want:
+            table, self.partitions = table.repartition(want), want
+        return table
 
-def _grad_hess_sql(p: BoostParams) -> list[tuple[str, str]]:
-    """SQL for the gradient and hessian of each margin, from ``prob``, ``margin`` and ``y``."""
-    if p.objective == "binary:logistic":
-        return [("(prob[0] - y)", "greatest(prob[0] * (1D - prob[0]), 1e-16D)")]
-    if p.objective == "reg:squarederror":
-        return [("(margin[0] - y)", "1D")]
-    out = []
-    for k in range(p.num_class):
-        pk = f"prob[{k}]"
-        out.append((f"({pk} - CASE WHEN y = {k}D THEN 1D ELSE 0D END)", f"greatest(2D * {pk} * (1D - {pk}), 1e-16D)"))
-    return out
+    # ----- training -------------------------------------------------------
+    def grow_round(self) -> None:
+        """Add one tree per class to every model that still has rounds to go."""
+        rnd, classes = self.round, self.p.margins
+        trees, pools, totals = [], [], []
+        for i, p in enumerate(self.runs):
+            for c in range(classes if rnd < p.num_round else 0):
+                below = int(p.subsample * 2**32) if p.subsample < 1.0 else None
+                trees.append(Growing(Shape(), i, c, self.view[i] * self.n_features, self.held_out[i], below))
+                pools.append(_sample_features(p.colsample_bytree, np.random.default_rng([p.seed, rnd, c, 0]), list(range(self.n_features))))
+                totals.append({0: (0.0, 0.0)})
+        source = self.table
+        if "rk" in source.columns:
+            source = source.withColumn("draw", F.expr(f"pmod(xxhash64(rk, {rnd}), 4294967296)"))
+        for depth in range(max(p.max_depth for p in self.runs)):
+            if not any(t.open for t in trees):
+                break
+            allowed = {}
+            for i, t in enumerate(trees):
+                p = self.runs[t.model]
+                rng = np.random.default_rng([p.seed, rnd, t.cls, depth + 1])
+                allowed[i] = np.isin(np.arange(self.n_features), _sample_features(p.colsample_bylevel, rng, pools[i]))
+            found = self._splits(source, trees, allowed)
+            if self._previous is not None:
+                # The first job of a round has put the new table in the cache.
+                self._previous.unpersist()
+                self._previous = None
+            for i, t in enumerate(trees):
+                t.open = []
+            for s in found:
+                tree, node = trees[s["tree"]], s["node"]
+                totals[s["tree"]][node] = (s["G"], s["H"])
+                if s["f"] is None:
+                    continue
+                p = self.runs[tree.model]
+                tree.shape.split(node, s["f"], s["k"], s["default_left"])
+                threshold = self.cuts[tree.first_feature + s["f"]][s["k"]]
+                self.models[tree.model].nodes.append(
+                    Node(rnd, tree.cls, node, s["f"], threshold, s["default_left"], None, s["gain"], s["H"])
+                )
+                del totals[s["tree"]][node]
+                totals[s["tree"]] |= {2 * node + 1: (s["GL"], s["HL"]), 2 * node + 2: (s["GR"], s["HR"])}
+                if depth + 1 < p.max_depth:
+                    tree.open += [2 * node + 1, 2 * node + 2]
+        for tree, left in zip(trees, totals):
+            for node, (g, h) in left.items():
+                value = _leaf_weight(g, h, self.runs[tree.model])
+                tree.shape.leaf[node] = value
+                self.models[tree.model].nodes.append(Node(rnd, tree.cls, node, None, None, None, value, None, h))
+            tree.open = []
+        for model in self.models:
+            model.nodes.sort(key=lambda n: (n.round, n.cls, n.node))
+        self.round += 1
+        self._add_leaves(trees)
+
+    def _splits(self, source: DataFrame, trees: list[Growing], allowed: dict[int, np.ndarray]) -> list[dict]:
+        p, features, bins, unit, weight_unit = self.p, self.n_features, self.bins, self.unit, self.weight_unit
+        sums = source.mapInArrow(
+            lambda rows: tree_growing.histograms(rows, trees, p.objective, p.margins, features, bins, unit, weight_unit),
+            tree_growing.HISTOGRAM,
+        )
+        count = {i: np.array([len(c) for c in self.cuts[t.first_feature : t.first_feature + features]]) for i, t in enumerate(trees)}
+        settings = {i: self._split_params(self.runs[t.model]) for i, t in enumerate(trees)}
+        search = lambda parts: tree_growing.best_splits(parts, count, allowed, settings, features, bins, unit * weight_unit)
+        # A cell takes 44 bytes in a partial histogram.
+        bound = 44 * self.partitions * features * bins * sum(len(t.open) for t in trees)
+        if bound <= MERGE_BYTES:
+            return search(sums.toArrow()).to_pylist()
+        return sums.groupBy("tree", "node").applyInArrow(search, tree_growing.SPLITS).toArrow().to_pylist()
+
+    @staticmethod
+    def _split_params(p: BoostParams) -> SplitParams:
+        return SplitParams(p.reg_lambda, p.alpha, p.gamma, p.min_child_weight)
+
+    def _add_leaves(self, trees: list[Growing]) -> None:
+        classes, features = self.p.margins, self.n_features
+        updated = self.table.mapInArrow(lambda rows: tree_growing.advance(rows, trees, classes, features), self.table.schema)
+        if self.carried:
+            updated = updated.withColumns({name: after for name, (_, after) in self.carried.items()})
+        if self.round % max(1, self.p.lineage_interval) == 0:
+            updated = updated.checkpoint()
+        else:
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+        if self._previous is not None:
+            self._previous.unpersist()
+        self._previous, self.table = self.table, updated
 
+    def close(self) -> None:
+        """Free the cached tables."""
+        for table in (self._previous, self.table):
+            if table is not None:
+                table.unpersist()
 
-def _long_weighted_sql(expr: str) -> str:
-    """A gradient or hessian in long fixed point, times an integral row weight."""
-    return f"({long_fixed_sql(expr)} * CAST(w AS BIGINT))"
 
+# ----- checkpoints ----------------------------------------------------------
 
-def _fixed_weight_sql(largest: float) -> str:
-    """The row weight as an integer, in units of 2^-40 of ``largest`` (a power of two)."""
-    return f"CAST(floor(w / {largest!r}D * {float(WEIGHT_SCALE)!r}D + 0.5D) AS {WEIGHT_TYPE})"
 
+def _latest_checkpoint(spark: SparkSession, path: str) -> tuple[TreeEnsemble, dict] | None:
+    """The model of the complete checkpoint with the most rounds, and its settings."""
+    names = [n for n in list_dir(spark, path) if n.startswith("rounds-") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    if not names:
+        return None
+    nodes = spark.read.parquet(f"{path}/{max(names)}")
+    meta = nodes.select("objective", "num_class", "base_score", "settings").first()
+    return TreeEnsemble.from_node_table(nodes, meta["objective"], meta["num_class"], meta["base_score"]), json.loads(meta["settings"])
 
-def _weighted_fixed_sql(expr: str, largest: float) -> str:
-    """A gradient or hessian in decimal fixed point, times the row weight (exact)."""
-    return f"({fixed_sql(expr)} * {_fixed_weight_sql(largest)})"
 
+def _write_checkpoint(spark: SparkSession, model: TreeEnsemble, params: BoostParams, cuts: list[list[float]]) -> None:
+    # One write per checkpoint, into a new folder, so nothing is ever replaced; the
+    # writer's success marker shows the checkpoint is complete.
+    folder = f"{params.checkpoint_path}/rounds-{model.rounds:06d}-{uuid.uuid4().hex[:12]}"
+    settings = {"parameters": params.of_the_model(), "cuts": cuts}
+    model.to_dataframe(spark).withColumns(
+        {
+            "objective": F.lit(model.objective),
+            "num_class": F.lit(model.num_class),
+            "base_score": F.lit(float(model.base_score)),
+            "settings": F.lit(json.dumps(settings)),
+        }
+    ).coalesce(1).write.parquet(folder)
 
-@contextmanager
-def _histogram_settings(spark, bound_rows: int):
-    """Settings for one histogram query, restored afterwards.
 
-    The histogram's size is bounded by the model parameters, so its reduce side
-    gets a partition count sized from that bound, and runtime re-planning (which
-    only adds latency to such a small, join-free aggregation) is off.  The map
-    side still reads every partition of the training table.
-    """
-    keys = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
-    old = {k: spark.conf.get(k, None) for k in keys}
-    current = int(old["spark.sql.shuffle.partitions"] or 200)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, min(current, bound_rows // 50_000 + 1))))
-    try:
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
-def _sample_features(n: int, frac: float, rng: np.random.Generator, pool: list[int]) -> list[int]:
-    if frac >= 1.0:
-        return list(pool)
-    keep = max(1, int(np.floor(frac * len(pool))))
-    return sorted(int(i) for i in rng.choice(pool, size=keep, replace=False))
+# ----- one model ------------------------------------------------------------
 
 
 class Booster:
@@ -266,91 +398,6 @@ class Booster:
         params.validate()
         self.p = params
 
-    # ----- preparation ----------------------------------------------------
-    def _prepare(
-        self, df: DataFrame, features: list[Column], label: Column, weight: Column | None, row_key: Column | None = None
-    ):
-        p = self.p
-        spark = df.sparkSession
-        y = label.cast("double")
-        base = df.where(y.isNotNull() & ~F.isnan(y))
-        if p.objective.startswith("multi:"):
-            y = F.when((y >= 0) & (y < p.num_class) & (F.floor(y) == y), y).otherwise(
-                F.raise_error(F.concat(F.lit("label out of range for num_class: "), y.cast("string")))
-            )
-        w = weight.cast("double") if weight is not None else F.lit(1.0)
-        if p.scale_pos_weight != 1.0:
-            w = w * F.when(y == 1.0, F.lit(float(p.scale_pos_weight))).otherwise(F.lit(1.0))
-        x32 = {str(i): f.cast("float").cast("double") for i, f in enumerate(features)}
-        key = F.xxhash64(*([row_key] if row_key is not None else [*x32.values(), y, w]), F.lit(p.seed))
-        named = base.select(*[x32[k].alias(f"x{k}") for k in x32], y.alias("y"), w.alias("w"), key.alias("rk"))
-        self._weighted = weight is not None or p.scale_pos_weight != 1.0
-        # The power of two at or above the largest weight.
-        largest = named.agg(F.max("w")).first()[0] if self._weighted else None
-        self._largest_weight = 2.0 ** np.ceil(np.log2(largest)) if largest and largest > 0 else 1.0
-        names = {k: F.col(f"x{k}") for k in x32}
-        if p.tree_method == "approx":
-            cut_df = approx_cuts(named, names, p.max_bin, p.sketch_eps)
-        else:
-            cut_df = exact_cuts(named, names, p.max_bin, weight=F.expr(_fixed_weight_sql(float(self._largest_weight))) if self._weighted else None)
-        cuts_by_name = collect_cuts(cut_df, list(x32))
-        cuts = [[float(np.float32(c)) for c in cuts_by_name[str(i)]] for i in range(len(features))]
-        bins = F.array(*[F.coalesce(bin_expr(F.col(f"x{i}").cast("float"), c, as_float=True), F.lit(-1)) for i, c in enumerate(cuts)])
-        if p.base_score is not None:
-            base_score = float(p.base_score)
-        elif p.objective == "reg:squarederror":
-            agg = named.agg((F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("m")).first()
-            base_score = float(agg["m"]) if agg["m"] is not None else 0.0
-        else:
-            base_score = 0.0
-        table = named.select(
-            bins.alias("bins"), "y", "w", *(["rk"] if p.subsample < 1.0 else []),
-            F.array(*[F.lit(base_score) for _ in range(p.margins)]).alias("margin"),
-        )
-        # Training runs on at least num_workers partitions and at least the session's
-        # default parallelism; a table already split finer keeps its partitioning.
-        # Sums are exact, so the partition count never changes the model.
-        have = base.rdd.getNumPartitions()
-        want = max(int(p.num_workers or 0), spark.sparkContext.defaultParallelism)
-        if have < want:
-            table = table.repartition(want)
-        # Integral weights keep the long fast path (an exact product).
-        self._integral_weights = weight is None and float(p.scale_pos_weight).is_integer()
-        return table, cuts, base_score
-
-    # ----- checkpoints ----------------------------------------------------
-    def _latest_checkpoint(self, spark) -> tuple[int, str] | None:
-        """The complete checkpoint with the most rounds: (rounds, folder name)."""
-        path = self.p.checkpoint_path
-        if not path or not path_exists(spark, path):
-            return None
-        done = []
-        for name in list_dir(spark, path):
-            if name.startswith("rounds-") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
-                done.append((int(name.split("-")[1]), name))
-        return max(done) if done else None
-
-    def _write_checkpoint(self, spark, model: TreeEnsemble, rounds: int) -> None:
-        # One write per checkpoint, into a new folder, so nothing is ever replaced;
-        # the writer's success marker shows the checkpoint is complete.  The model's
-        # objective, class count and base margin ride along as columns.
-        folder = f"{self.p.checkpoint_path}/rounds-{rounds:06d}-{uuid.uuid4().hex[:12]}"
-        nodes = model.to_dataframe(spark).withColumns(
-            {
-                "objective": F.lit(model.objective),
-                "num_class": F.lit(model.num_class),
-                "base_score": F.lit(float(model.base_score)),
-                "rounds": F.lit(rounds),
-            }
-        )
-        nodes.coalesce(1).write.parquet(folder)
-
-    def _read_checkpoint(self, spark, name: str) -> TreeEnsemble:
-        nodes = spark.read.parquet(f"{self.p.checkpoint_path}/{name}")
-        meta = nodes.select("objective", "num_class", "base_score").first()
-        return TreeEnsemble.from_node_table(nodes, meta["objective"], meta["num_class"], meta["base_score"])
-
-    # ----- training -------------------------------------------------------
     def fit(
         self,
         df: DataFrame,
@@ -359,179 +406,39 @@ class Booster:
         weight: Column | None = None,
         max_rounds_now: int | None = None,
         row_key: Column | None = None,
+        start: TreeEnsemble | None = None,
     ) -> TreeEnsemble:
         """Train on ``features`` (double columns, NULL or NaN missing) and ``label``.
 
-        ``max_rounds_now`` stops after that many new rounds (the partial model is
-        returned, and checkpointed if a checkpoint folder is set).
+        ``max_rounds_now`` stops after that many new rounds (the partial model is returned, and
+        checkpointed if a checkpoint folder is set).  ``start`` is an earlier model to continue; its
+        rounds count towards ``num_round``.  A run that finds a checkpoint resumes with the cut points
+        stored there, and fails if the parameters differ.
         """
-        p = self.p
-        spark = df.sparkSession
-        work_dir(spark)
-        table, cuts, base_score = self._prepare(df, features, label, weight, row_key)
-        model = TreeEnsemble(p.objective, p.num_class if p.objective.startswith("multi:") else (2 if p.objective == "binary:logistic" else 1), base_score)
-        start = 0
-        if p.checkpoint_path:
-            latest = self._latest_checkpoint(spark)
-            if latest is not None:
-                done_rounds, name = latest
-                model = self._read_checkpoint(spark, name)
-                model.nodes = [n for n in model.nodes if n.round < p.num_round]
-                start = min(done_rounds, p.num_round)
-                if start >= p.num_round:
-                    return model
-                table = self._rebuild_margins(table, model, cuts)
-        table = table.persist(StorageLevel.MEMORY_AND_DISK)
-        split_params = SplitParams(p.reg_lambda, p.alpha, p.gamma, p.min_child_weight)
-        n_features = len(cuts)
-        trained_now = 0
-        previous = None
+        p, spark, cuts = self.p, df.sparkSession, None
+        latest = _latest_checkpoint(spark, p.checkpoint_path) if p.checkpoint_path else None
+        if latest is not None:
+            start, settings = latest
+            now, cuts = p.of_the_model(), settings["cuts"]
+            changed = sorted(k for k in now if now[k] != settings["parameters"].get(k))
+            if changed:
+                raise ValueError(f"the checkpoint was written with other values of {changed}")
+            start.nodes = [n for n in start.nodes if n.round < p.num_round]
+            if start.rounds >= p.num_round:
+                return start
+        trainer = Trainer(df, features, label, [p], weight, row_key, start=start, cuts=cuts)
+        model, first = trainer.models[0], trainer.round
+        last = p.num_round if max_rounds_now is None else min(p.num_round, first + max_rounds_now)
         try:
-            for rnd in range(start, p.num_round):
-                trees = self._grow_round(table, rnd, cuts, split_params, n_features)
-                if previous is not None:
-                    previous.unpersist()
-                    previous = None
-                for t in trees:
-                    model.nodes.extend(t.nodes())
-                new_margin = "array(" + ", ".join(f"margin[{c}] + {trees[c].value_sql()}" for c in range(p.margins)) + ")"
-                updated = table.selectExpr(*[c for c in table.columns if c != "margin"], f"{new_margin} AS margin")
-                if (rnd + 1) % max(1, p.lineage_interval) == 0:
-                    updated = updated.checkpoint(eager=True)
-                else:
-                    updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-                previous, table = table, updated
-                trained_now += 1
-                done = rnd + 1
+            while trainer.round < last:
+                trainer.grow_round()
+                done = trainer.round
                 if p.checkpoint_path and p.checkpoint_interval and (done % p.checkpoint_interval == 0 or done == p.num_round):
-                    self._write_checkpoint(spark, model, done)
-                if max_rounds_now is not None and trained_now >= max_rounds_now:
-                    break
+                    _write_checkpoint(spark, model, p, trainer.cuts)
         finally:
-            if previous is not None:
-                previous.unpersist()
-            table.unpersist()
+            trainer.close()
         return model
 
-    def _rebuild_margins(self, table: DataFrame, model: TreeEnsemble, cuts: list[list[float]]) -> DataFrame:
-        """Margins of the finished rounds, by scoring the bins with the loaded trees."""
-        from sylvan.operators.scoring import margins_frame
-
-        in_bins = TreeEnsemble(model.objective, model.num_class, model.base_score, [])
-        for n in model.nodes:
-            if n.feature is None:
-                in_bins.nodes.append(n)
-                continue
-            k = cuts[n.feature].index(float(np.float32(n.threshold)))
-            in_bins.nodes.append(Node(n.round, n.cls, n.node, n.feature, k + 0.5, n.default_left, None, n.gain, n.cover))
-        values = [F.when(F.col("bins").getItem(i) < 0, F.lit(float("nan"))).otherwise(F.col("bins").getItem(i).cast("double")) for i in range(len(cuts))]
-        scored = margins_frame(table.drop("margin"), in_bins, values, out="margin")
-        return scored
-
-    def _grow_round(self, table: DataFrame, rnd: int, cuts: list[list[float]], sp: SplitParams, n_features: int) -> list[_Tree]:
-        p = self.p
-        trees = [_Tree(rnd, c, p.max_depth) for c in range(p.margins)]
-        gh = _grad_hess_sql(p)
-        weighted = self._weighted
-        tree_features = {}
-        for c in range(p.margins):
-            rng = np.random.default_rng([p.seed, rnd, c, 0])
-            tree_features[c] = _sample_features(n_features, p.colsample_bytree, rng, list(range(n_features)))
-        source = table
-        if p.subsample < 1.0:
-            source = source.where(f"pmod(xxhash64(rk, {rnd}), 4294967296) < {int(p.subsample * 4294967296)}")
-        pending: dict[int, dict[int, tuple[float, float]]] = {c: {0: (0.0, 0.0)} for c in range(p.margins)}
-        # Per pending node built by subtraction: (parent, sibling that is aggregated).
-        derived: dict[int, dict[int, tuple[int, int]]] = {c: {} for c in range(p.margins)}
-        previous: dict = {}
-        for depth in range(p.max_depth):
-            if not any(pending.values()):
-                break
-            level_features = {}
-            for c in range(p.margins):
-                rng = np.random.default_rng([p.seed, rnd, c, depth + 1])
-                level_features[c] = _sample_features(n_features, p.colsample_bylevel, rng, tree_features[c])
-            built = {c: sorted(n for n in pending[c] if n not in derived[c]) for c in range(p.margins)}
-
-            def level_rows(encode):
-                per_class, active, allowed = [], [], []
-                for c in range(p.margins):
-                    if not built[c]:
-                        continue
-                    g, h = (encode(x) for x in gh[c])
-                    per_class.append(f"named_struct('cls', {c}, 'nid', {trees[c].route_sql(depth)}, 'g', {g}, 'h', {h})")
-                    active.append(f"(t.cls = {c} AND array_contains({_sql_array(built[c])}, t.nid))")
-                    # Features of the tree are aggregated; the level's sample is applied in
-                    # the search, so a subtracted sibling has every feature it may need.
-                    if len(tree_features[c]) < n_features:
-                        allowed.append(f"(cls = {c} AND array_contains({_sql_array(tree_features[c])}, f))")
-                    else:
-                        allowed.append(f"cls = {c}")
-                prob = _prob_sql(p)
-                staged = source.selectExpr("bins", "y", "w", "margin", f"{prob} AS prob") if prob else source
-                return (
-                    staged.selectExpr("bins", f"explode(array({', '.join(per_class)})) AS t")
-                    .where(" OR ".join(active))
-                    .selectExpr("t.cls", "t.nid", "t.g", "t.h", "posexplode(bins) AS (f, bin)")
-                    .where(" OR ".join(allowed))
-                )
-
-            # The histogram has at most classes x 2^depth x features x (max_bin + 1)
-            # rows, whatever the row count, so it is collected and searched here.
-            bound = sum(len(built[c]) for c in built) * n_features * (p.max_bin + 2)
-            hists = {}
-            if any(built.values()):
-                with _histogram_settings(table.sparkSession, bound):
-                    collected = None
-                    if not weighted or self._integral_weights:
-                        encode = _long_weighted_sql if weighted else long_fixed_sql
-                        collected = histogram_fast(level_rows(encode)).collect()
-                        if any(r["G"] is None or r["H"] is None for r in collected):
-                            collected = None
-                        else:
-                            hists = node_histograms(collected, LONG_SCALE)
-                    if collected is None:
-                        largest = float(self._largest_weight)
-                        encode = partial(_weighted_fixed_sql, largest=largest) if weighted else fixed_sql
-                        unit = Decimal(FIXED_SCALE) * WEIGHT_SCALE / Decimal(largest) if weighted else FIXED_SCALE
-                        hists = node_histograms(histogram(level_rows(encode)).collect(), unit)
-            for c in range(p.margins):
-                for nid, (parent, sibling) in derived[c].items():
-                    if (c, parent) in previous:
-                        hists[(c, nid)] = subtract(previous[(c, parent)], hists.get((c, sibling), {}))
-            result = search_splits(hists, cuts, sp, {c: set(level_features[c]) for c in range(p.margins)})
-            previous = hists
-            seen = {c: set() for c in range(p.margins)}
-            nxt: dict[int, dict[int, tuple[float, float]]] = {c: {} for c in range(p.margins)}
-            derived = {c: {} for c in range(p.margins)}
-            for (c, nid), (G, H, best) in result.items():
-                if nid not in pending[c]:
-                    continue
-                seen[c].add(nid)
-                if best is not None:
-                    trees[c].split(nid, best.f, best.k, best.threshold, best.default_left, best.gain, H)
-                    kids = {2 * nid + 1: (best.GL, best.HL), 2 * nid + 2: (best.GR, best.HR)}
-                    for kid, (gk, hk) in kids.items():
-                        if depth + 1 < p.max_depth:
-                            nxt[c][kid] = (gk, hk)
-                        else:
-                            trees[c].leaf(kid, _leaf_weight(gk, hk, p), hk)
-                    if depth + 1 < p.max_depth and p.hist_subtraction:
-                        # Aggregate the child with fewer rows; derive the other from the parent.
-                        small, large = (2 * nid + 1, 2 * nid + 2) if best.NL <= best.NR else (2 * nid + 2, 2 * nid + 1)
-                        derived[c][large] = (nid, small)
-                else:
-                    trees[c].leaf(nid, _leaf_weight(G, H, p), H)
-            for c in range(p.margins):
-                for nid, (gk, hk) in pending[c].items():
-                    if nid not in seen[c]:
-                        trees[c].leaf(nid, _leaf_weight(gk, hk, p), hk)
-            pending = nxt
-        for c in range(p.margins):
-            for nid, (gk, hk) in pending[c].items():
-                trees[c].leaf(nid, _leaf_weight(gk, hk, p), hk)
-        return trees
-
 
 def train(
     df: DataFrame,
@@ -541,12 +448,13 @@ def train(
     weight: Column | None = None,
     max_rounds_now: int | None = None,
     row_key: Column | None = None,
+    start: TreeEnsemble | None = None,
 ) -> TreeEnsemble:
     """Train on the labelled rows of ``df``.
 
     Row sampling draws by ``row_key``; without one, rows with equal values are drawn alike.
     """
-    return Booster(params).fit(df, features, label, weight, max_rounds_now, row_key)
+    return Booster(params).fit(df, features, label, weight, max_rounds_now, row_key, start)
 
 
 def array_features(col: str, n: int) -> list[Column]:
@@ -554,4 +462,4 @@ def array_features(col: str, n: int) -> list[Column]:
     return [F.coalesce(F.get(F.col(col), F.lit(i)).cast("double"), F.lit(float("nan"))) for i in range(n)]
 
 
-__all__ = ["BoostParams", "Booster", "train", "array_features"]
+__all__ = ["BoostParams", "Booster", "Trainer", "train", "array_features"]

@@ -5,7 +5,9 @@ sorted ascending, the values at ranks ceil(j*N/max_bin) for j = 1..max_bin-1,
 duplicates removed.  They are found from value counts and running totals in a
 global order (see ``ordering``), so no task ever sees all values of a feature.
 
-Approximate cuts use Spark's quantile sketch with a relative error bound.
+Approximate cuts use Spark's quantile sketch with a relative error bound.  With
+weights, every task condenses its values to a weighted summary, and the cuts are
+exact quantiles of all summaries together.
 
 A value's bin is the number of cuts at or below it, so ``bin <= k`` is the same
 as ``value < cut_k``; a missing value has no bin.
@@ -14,7 +16,10 @@ as ``value < cut_k``; a missing value has no bin.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +44,11 @@ def exact_cuts(
     weight: Column | None = None,
 ) -> DataFrame:
     """``(feature, cut_index, cut)`` exact quantile cuts, ascending and distinct."""
-    counts = _long_values(df, features, weight).groupBy("feature", "value").agg(F.sum("w").alias("cnt"))
+    return _cuts_of_counts(_long_values(df, features, weight).groupBy("feature", "value").agg(F.sum("w").alias("cnt")), max_bin)
+
+
+def _cuts_of_counts(counts: DataFrame, max_bin: int) -> DataFrame:
+    """Exact cuts from each feature's distinct values and their counts or weights ``cnt``."""
     ranked = running_totals(counts, "feature", ["value"], {"cum": F.col("cnt")})
     totals = counts.groupBy("feature").agg(F.sum("cnt").alias("n"))
     # A value covers ranks (cum - cnt, cum]; it is a cut if some target rank
@@ -56,11 +65,15 @@ def exact_cuts(
     return cuts.select("feature", (F.row_number().over(order) - 1).cast("int").alias("cut_index"), "cut")
 
 
-def approx_cuts(df: DataFrame, features: dict[str, Column], max_bin: int = 16, eps: float = 0.03) -> DataFrame:
-    """``(feature, cut_index, cut)`` from Spark's quantile sketch, within ``eps * N`` in rank.
+def approx_cuts(df: DataFrame, features: dict[str, Column], max_bin: int = 16, eps: float = 0.03, weight: Column | None = None) -> DataFrame:
+    """``(feature, cut_index, cut)`` within ``eps * N`` in rank, or ``eps`` of the whole weight.
 
-    Every cut is a value of the feature; duplicates are removed.
+    Every cut is a value of the feature; duplicates are removed.  Rows with a NULL, NaN or
+    non-positive weight do not count.
     """
+    if weight is not None:
+        summary = weighted_summary(_long_values(df, features, weight.cast("double")), eps)
+        return _cuts_of_counts(summary.groupBy("feature", "value").agg(F.sum("w").alias("cnt")), max_bin)
     accuracy = max(10_000, int(math.ceil(4.0 / eps)))
     probs = [j / max_bin for j in range(1, max_bin)]
     long = _long_values(df, features, None)
@@ -70,6 +83,51 @@ def approx_cuts(df: DataFrame, features: dict[str, Column], max_bin: int = 16, e
     return cuts.select("feature", (F.row_number().over(order) - 1).cast("int").alias("cut_index"), "cut")
 
 
+# Values that a task sorts and condenses at a time.
+SUMMARY_ROWS = 1 << 18
+
+
+def weighted_summary(values: DataFrame, eps: float) -> DataFrame:
+    """Condense ``(feature, value, w)`` rows: sums of weight over runs of neighbouring values.
+
+    A run of several values weighs at most ``eps / 2`` of those it was cut from, and its weight moves to
+    its last value.  Summaries of any parts of the rows add up to one of them all, with the same bound.
+    """
+
+    def condense(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        names = rows["feature"].combine_chunks().dictionary_encode()
+        code, value, w = names.indices.to_numpy(), rows["value"].to_numpy(), rows["w"].to_numpy()
+        order = np.lexsort((value, code))
+        code, value, w = code[order], value[order], w[order]
+        running = np.cumsum(w)
+        total = np.bincount(code, w)
+        before = np.concatenate(([0.0], np.cumsum(total)[:-1]))
+        # Runs end where the running weight passes a multiple of the step, and with each feature.
+        step = (running - before[code]) // (total[code] * eps / 2)
+        last = np.concatenate(((step[1:] != step[:-1]) | (code[1:] != code[:-1]), [True]))
+        # A value that passes a step alone does not take up the run before it.
+        last[:-1] |= last[1:]
+        ends = np.flatnonzero(last)
+        sums = np.add.reduceat(w, np.concatenate(([0], ends[:-1] + 1)))
+        return pa.RecordBatch.from_arrays(
+            [names.dictionary.take(pa.array(code[ends])), pa.array(value[ends]), pa.array(sums)], ["feature", "value", "w"]
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= SUMMARY_ROWS:
+                yield condense(held)
+                held, n = [], 0
+        if n:
+            yield condense(held)
+
+    return values.where("w > 0 AND NOT isnan(w)").mapInArrow(run, "feature string, value double, w double")
+
+
 def collect_cuts(cuts: DataFrame, names: list[str]) -> dict[str, list[float]]:
     """Cuts per feature on the driver; at most ``max_bin - 1`` per feature."""
     out: dict[str, list[float]] = {n: [] for n in names}

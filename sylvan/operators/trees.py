@@ -115,6 +115,11 @@ class TreeEnsemble:
             out.setdefault((n.round, n.cls), {})[n.node] = n
         return [(r, c, out[(r, c)]) for (r, c) in sorted(out)]
 
+    @property
+    def rounds(self) -> int:
+        """Number of boosting rounds, counted from 0 without gaps."""
+        return max((n.round for n in self.nodes), default=-1) + 1
+
     @property
     def num_splits(self) -> int:
         return sum(1 for n in self.nodes if n.feature is not None)

@@ -30,6 +30,12 @@ def indexed_passengers(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     return indexed, dictionary
 
 
+def labelled_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """The indexed passengers whose survival is known."""
+    indexed, _ = indexed_passengers(spark, folder)
+    return indexed.where(F.col("survived").isNotNull())
+
+
 def values(names: list[str]) -> list[Column]:
     """Double feature columns in the given order, NULL as NaN (missing)."""
     return [missing_as_nan(F.col(n)) for n in names]

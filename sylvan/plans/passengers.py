@@ -23,6 +23,7 @@ from sylvan.plans.common import (
     REGRESSION_MODEL,
     THRESHOLD_BINARY_MODEL,
     indexed_passengers,
+    labelled_passengers,
     saved_model,
     values,
 )
@@ -212,20 +213,15 @@ def _nodes(model: TreeEnsemble, spark: SparkSession) -> DataFrame:
     return model.to_dataframe(spark).select(*NODE_COLUMNS)
 
 
-def _labelled(spark, folder) -> DataFrame:
-    indexed, _ = indexed_passengers(spark, folder)
-    return indexed.where(F.col("survived").isNotNull())
-
-
 def train_survival(spark: SparkSession, folder: str, rounds: int = 100) -> DataFrame:
     """Logistic boosting on the nine passenger features (eta 0.3, depth 6)."""
-    model = train(_labelled(spark, folder), values(PASSENGER_FEATURES), F.col("survived"), BoostParams(num_round=rounds))
+    model = train(labelled_passengers(spark, folder), values(PASSENGER_FEATURES), F.col("survived"), BoostParams(num_round=rounds))
     return _nodes(model, spark)
 
 
 def train_survival_missing(spark: SparkSession, folder: str, rounds: int = 100) -> DataFrame:
     """Logistic boosting in which NULL and NaN features are missing and learn a default branch."""
-    model = train(_labelled(spark, folder), values(PASSENGER_FEATURES), F.col("survived"), BoostParams(num_round=rounds))
+    model = train(labelled_passengers(spark, folder), values(PASSENGER_FEATURES), F.col("survived"), BoostParams(num_round=rounds))
     return _nodes(model, spark)
 
 
@@ -251,7 +247,7 @@ def train_survival_with_sampling(
         num_round=rounds, subsample=subsample, colsample_bytree=colsample_bytree,
         colsample_bylevel=colsample_bylevel, scale_pos_weight=scale_pos_weight, seed=seed,
     )
-    model = train(_labelled(spark, folder), values(PASSENGER_FEATURES), F.col("survived"), params, row_key=F.col("id"))
+    model = train(labelled_passengers(spark, folder), values(PASSENGER_FEATURES), F.col("survived"), params, row_key=F.col("id"))
     return _nodes(model, spark)
 
 
@@ -273,7 +269,7 @@ def train_stump(spark: SparkSession, folder: str, eta: float = 0.3) -> DataFrame
     left).  Value counts are ranked in parallel (``ordering``), and the split
     search runs in Spark, since the candidate table grows with the data.
     """
-    rows = _labelled(spark, folder)
+    rows = labelled_passengers(spark, folder)
     feats = F.array(*[F.struct(F.lit(i).alias("f"), v.cast("float").alias("x")) for i, v in enumerate(values(PASSENGER_FEATURES))])
     long = rows.select(fixed(F.lit(0.5) - F.col("survived")).alias("g"), F.explode(feats).alias("e")).select("g", "e.f", "e.x")
     missing = F.col("x").isNull() | F.isnan("x")

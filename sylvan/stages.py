@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import (
     DefaultParamsReadable,
@@ -29,9 +29,10 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sylvan.operators.assembler import feature_array
-from sylvan.operators.boosting import BoostParams, Booster
+from sylvan.operators.boosting import BoostParams, Booster, without_marker
 from sylvan.operators.dictionary import apply_dictionaries, dictionary_sizes, fit_dictionaries
 from sylvan.operators.scoring import score
 from sylvan.operators.trees import NODE_COLUMNS, TreeEnsemble
@@ -177,16 +178,19 @@ _LEARNER_PARAMS = {
     "colsample_bylevel": (TypeConverters.toFloat, 1.0),
     "scale_pos_weight": (TypeConverters.toFloat, 1.0),
     "seed": (TypeConverters.toInt, 0),
+    "missing": (TypeConverters.toFloat, float("nan")),
     "num_workers": (TypeConverters.toInt, 0),
     "checkpoint_path": (TypeConverters.toString, ""),
     "checkpoint_interval": (TypeConverters.toInt, 0),
     "featuresCol": (TypeConverters.toString, "features"),
     "labelCol": (TypeConverters.toString, "label"),
     "weightCol": (TypeConverters.toString, ""),
+    "rowKeyCol": (TypeConverters.toString, ""),
     "predictionCol": (TypeConverters.toString, "prediction"),
     "rawPredictionCol": (TypeConverters.toString, "rawPrediction"),
     "probabilityCol": (TypeConverters.toString, "probability"),
     "outputMargin": (TypeConverters.toBoolean, False),
+    "vectorOutput": (TypeConverters.toBoolean, False),
     "thresholds": (TypeConverters.toListFloat, None),
 }
 
@@ -232,7 +236,7 @@ class _BoostedTrees(Estimator, _LearnerParams, DefaultParamsReadable, DefaultPar
             min_child_weight=g("min_child_weight"), max_delta_step=g("max_delta_step"), max_bin=g("max_bin"),
             tree_method=g("tree_method"), sketch_eps=g("sketch_eps"), subsample=g("subsample"),
             colsample_bytree=g("colsample_bytree"), colsample_bylevel=g("colsample_bylevel"),
-            scale_pos_weight=g("scale_pos_weight"), seed=g("seed"), num_workers=g("num_workers") or None,
+            scale_pos_weight=g("scale_pos_weight"), seed=g("seed"), missing=g("missing"), num_workers=g("num_workers") or None,
             checkpoint_path=g("checkpoint_path") or None, checkpoint_interval=g("checkpoint_interval"),
         )
 
@@ -240,7 +244,8 @@ class _BoostedTrees(Estimator, _LearnerParams, DefaultParamsReadable, DefaultPar
         g = self.getOrDefault
         values, n = _features(dataset, g("featuresCol"))
         weight = F.col(g("weightCol")) if g("weightCol") else None
-        ensemble = Booster(self._boost_params()).fit(dataset, values, F.col(g("labelCol")), weight)
+        key = F.col(g("rowKeyCol")) if g("rowKeyCol") else None
+        ensemble = Booster(self._boost_params()).fit(dataset, values, F.col(g("labelCol")), weight, row_key=key)
         model = self._model_class()
         model.ensemble, model.num_features = ensemble, n
         for name in _LEARNER_PARAMS:
@@ -262,13 +267,17 @@ class _BoostedTreesModel(Model, _LearnerParams, _DataReadWrite):
         col = g("featuresCol")
         if col not in dataset.columns:
             raise ValueError(f"input table lacks the features column {col}")
-        values, _ = _features(dataset, col, self.num_features)
+        values = [without_marker(v, g("missing")) for v in _features(dataset, col, self.num_features)[0]]
         thresholds = g("thresholds") if self.isDefined(self.thresholds) and self.isSet(self.thresholds) else None
-        return score(
+        scored = score(
             dataset, self.ensemble, values,
             raw_col=g("rawPredictionCol") or None, prob_col=g("probabilityCol") or None,
             pred_col=g("predictionCol") or None, thresholds=thresholds, output_margin=g("outputMargin"),
         )
+        # Spark's own evaluators take vectors, not arrays.
+        names = [n for n in (g("rawPredictionCol"), g("probabilityCol")) if n in scored.columns] if g("vectorOutput") else []
+        arrays = [n for n in names if isinstance(scored.schema[n].dataType, ArrayType)]
+        return scored.withColumns({n: array_to_vector(n) for n in arrays})
 
     def _extra_metadata(self) -> dict:
         e = self.ensemble
