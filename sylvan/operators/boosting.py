@@ -218,10 +218,11 @@ class Trainer:
         self.largest_weight = largest
         self.weighted = weighted or p.scale_pos_weight != 1.0
         self.weight_unit = 1.0 if found["whole"] in (True, None) and largest <= 2**20 else 2.0**20 / largest
-        self.unit = 2.0**32
+        gradient = 2.0**32
         if p.objective == "reg:squarederror" and found["y"]:
             # Without weights there is room for 20 more bits.
-            self.unit /= 2.0 ** max(0, math.ceil(math.log2(found["y"])) - (0 if self.weighted else 20))
+            gradient /= 2.0 ** max(0, math.ceil(math.log2(found["y"])) - (0 if self.weighted else 20))
+        self.units = (gradient, 2.0**32)
         if p.base_score is not None:
             return float(p.base_score)
         return float(found["mean"] or 0.0) if p.objective == "reg:squarederror" else 0.0
@@ -322,14 +323,15 @@ class Trainer:
         self._add_leaves(trees)
 
     def _splits(self, source: DataFrame, trees: list[Growing], allowed: dict[int, np.ndarray]) -> list[dict]:
-        p, features, bins, unit, weight_unit = self.p, self.n_features, self.bins, self.unit, self.weight_unit
+        p, features, bins, units, weight_unit = self.p, self.n_features, self.bins, self.units, self.weight_unit
         sums = source.mapInArrow(
-            lambda rows: tree_growing.histograms(rows, trees, p.objective, p.margins, features, bins, unit, weight_unit),
+            lambda rows: tree_growing.histograms(rows, trees, p.objective, p.margins, features, bins, units, weight_unit),
             tree_growing.HISTOGRAM,
         )
         count = {i: np.array([len(c) for c in self.cuts[t.first_feature : t.first_feature + features]]) for i, t in enumerate(trees)}
         settings = {i: self._split_params(self.runs[t.model]) for i, t in enumerate(trees)}
-        search = lambda parts: tree_growing.best_splits(parts, count, allowed, settings, features, bins, unit * weight_unit)
+        whole = tuple(unit * weight_unit for unit in units)
+        search = lambda parts: tree_growing.best_splits(parts, count, allowed, settings, features, bins, whole)
         # A cell takes 44 bytes in a partial histogram.
         bound = 44 * self.partitions * features * bins * sum(len(t.open) for t in trees)
         if bound <= MERGE_BYTES:

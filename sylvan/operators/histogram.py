@@ -19,42 +19,22 @@ lowest k, then missing-left.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from decimal import Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Per-row gradient and hessian in fixed point: round(x * 2^32) as an integer.
-# Sums of integers are exact, so they do not depend on the order in which partial
-# sums meet.  The fast path sums them as longs with try_sum (NULL on overflow); the
-# exact fallback sums the same integers as decimal(18,0), which Spark keeps in a
-# long until it passes 10^18 and then widens, so it cannot overflow.  Both paths
-# give the same sums, so the path taken never changes a model.  Row weights are taken
-# relative to the largest one, in units of 2^-40 of it, so their scale does not matter.
+from sylvan.operators.ordering import running_totals
+
+# Per-row gradient and hessian in fixed point: round(x * 2^32) as a whole number.
+# Sums of whole numbers are exact, so they do not depend on the order in which partial
+# sums meet.  decimal(18,0) stays in a long until it passes 10^18 and then widens.  Row
+# weights are taken relative to the largest one, in units of 2^-40 of it.
 FIXED_SCALE = 2**32
-LONG_SCALE = FIXED_SCALE
 GRAD_TYPE = "decimal(18,0)"
 WEIGHT_SCALE = 2**40
 WEIGHT_TYPE = "decimal(14,0)"
 
 
-def fixed_sql(expr: str) -> str:
-    """SQL for a double expression in decimal fixed point (units of 2^-32)."""
-    return f"CAST(floor(({expr}) * {float(FIXED_SCALE)!r}D + 0.5D) AS {GRAD_TYPE})"
-
-
-def long_fixed_sql(expr: str) -> str:
-    """The same fixed-point value as a long, for the fast path."""
-    return f"CAST(floor(({expr}) * {float(FIXED_SCALE)!r}D + 0.5D) AS BIGINT)"
-
-
-def histogram_fast(rows: DataFrame) -> DataFrame:
-    """Like :func:`histogram` for long fixed-point ``g`` and ``h``; NULL sums mean overflow."""
-    return rows.groupBy("cls", "nid", "f", "bin").agg(
-        F.try_sum("g").alias("G"), F.try_sum("h").alias("H"), F.count(F.lit(1)).alias("n")
-    )
-
-
 def fixed(x: Column) -> Column:
     return F.floor(x * F.lit(float(FIXED_SCALE)) + F.lit(0.5)).cast(GRAD_TYPE)
 
@@ -72,16 +52,6 @@ class SplitParams:
     min_child_weight: float = 1.0
 
 
-def histogram(rows: DataFrame) -> DataFrame:
-    """Sum ``g``, ``h`` and count per ``(cls, nid, f, bin)`` of long-format rows.
-
-    Map-side partial aggregation means only histogram rows are shuffled.
-    """
-    return rows.groupBy("cls", "nid", "f", "bin").agg(
-        F.sum("g").alias("G"), F.sum("h").alias("H"), F.count(F.lit(1)).alias("n")
-    )
-
-
 def _shrink(g: Column, alpha: float) -> Column:
     if alpha == 0.0:
         return g
@@ -93,6 +63,45 @@ def _score(g: Column, h: Column, p: SplitParams) -> Column:
     return t * t / (h + F.lit(p.reg_lambda))
 
 
+def best_exact_split(values: DataFrame, params: SplitParams) -> DataFrame:
+    """The best root split if every distinct value of a feature is a candidate threshold.
+
+    ``values`` has one row per feature ``f`` and distinct value ``x`` (NULL: missing) with the fixed-point sums ``G``
+    and ``H``.  Returns one row: the node's totals ``G, H`` and the split (``f, threshold, default_left, gain, GL, HL,
+    GR, HR``, all NULL if none is valid).  Running sums are made over ranges of values and the winners
+    of all tasks compared, so no task sees a whole feature.
+    """
+    zero = F.lit(0).cast(GRAD_TYPE)
+    lost = F.col("x").isNull()
+    # One row per feature.
+    totals = values.groupBy("f").agg(
+        F.sum("G").alias("Gt"), F.sum("H").alias("Ht"),
+        F.coalesce(F.sum(F.when(lost, F.col("G"))), zero).alias("Gm"), F.coalesce(F.sum(F.when(lost, F.col("H"))), zero).alias("Hm"),
+    )
+    running = running_totals(values.where(~lost), "f", ["x"], {"Gr": F.col("G"), "Hr": F.col("H")})
+    sides = running.join(F.broadcast(totals), "f").withColumn("default_left", F.explode(F.array(F.lit(True), F.lit(False))))
+    left = {c: F.col(f"{c}r") - F.col(c) + F.when(F.col("default_left"), F.col(f"{c}m")).otherwise(zero) for c in "GH"}
+    cand = sides.select(
+        "f", F.col("x").alias("threshold"), "default_left", real(left["G"]).alias("GL"), real(left["H"]).alias("HL"),
+        real(F.col("Gt") - left["G"]).alias("GR"), real(F.col("Ht") - left["H"]).alias("HR"), real(F.col("Gt")).alias("Gt"), real(F.col("Ht")).alias("Ht"),
+    )
+    cand = cand.withColumn("gain", _gain(params)).where(
+        (F.col("HL") >= params.min_child_weight) & (F.col("HR") >= params.min_child_weight) & (F.col("gain") > 0)
+    )
+    # The largest gain; then the lowest feature, the lowest threshold and missing values on the left.
+    rank = F.struct("gain", -F.col("f"), -F.col("threshold"), "default_left")
+    names = ["f", "threshold", "default_left", "gain", "GL", "HL", "GR", "HR"]
+    best = cand.agg(F.max_by(F.struct(*names), rank).alias("best"))
+    node = totals.agg(real(F.max_by("Gt", "f")).alias("G"), real(F.max_by("Ht", "f")).alias("H"))
+    return node.crossJoin(F.broadcast(best)).select("G", "H", "best.*")
+
+
+def _gain(params: SplitParams) -> Column:
+    """Gain of splitting (Gt, Ht) into (GL, HL) and (GR, HR)."""
+    parts = [_score(F.col(f"G{side}"), F.col(f"H{side}"), params) for side in "LRt"]
+    return F.lit(0.5) * (parts[0] + parts[1] - parts[2]) - F.lit(params.gamma)
+
+
 def find_splits(hist: DataFrame, cuts: DataFrame, params: SplitParams, broadcast_cuts: bool = True) -> DataFrame:
     """Best split per ``(cls, nid)`` with the node's totals.
 
@@ -141,10 +150,7 @@ def find_splits(hist: DataFrame, cuts: DataFrame, params: SplitParams, broadcast
             "Ht": real(F.col("Ht")),
         }
     )
-    gain = F.lit(0.5) * (
-        _score(F.col("GL"), F.col("HL"), params) + _score(F.col("GR"), F.col("HR"), params) - _score(F.col("Gt"), F.col("Ht"), params)
-    ) - F.lit(params.gamma)
-    cand = cand.withColumn("gain", gain).where(
+    cand = cand.withColumn("gain", _gain(params)).where(
         (F.col("HL") >= params.min_child_weight) & (F.col("HR") >= params.min_child_weight) & (F.col("gain") > 0)
     )
     order = Window.partitionBy("cls", "nid").orderBy(F.col("gain").desc(), "f", "k", F.col("default_left").desc())
@@ -155,126 +161,3 @@ def find_splits(hist: DataFrame, cuts: DataFrame, params: SplitParams, broadcast
         real(F.max("Gt")).alias("G"), real(F.max("Ht")).alias("H"), F.max("nt").alias("n")
     )
     return nodes.join(best, ["cls", "nid"], "left")
-
-
-@dataclass
-class Split:
-    f: int
-    k: int
-    threshold: float
-    default_left: bool
-    gain: float
-    GL: float
-    HL: float
-    GR: float
-    HR: float
-    NL: int = 0
-    NR: int = 0
-
-
-NodeHist = dict[int, dict[int, tuple[Decimal, Decimal, int]]]
-
-
-def node_histograms(rows, scale: int | Decimal = FIXED_SCALE) -> dict[tuple[int, int], NodeHist]:
-    """Collected fixed-point histogram rows as exact real values,
-    ``{(cls, nid): {f: {bin: (G, H, n)}}}``; a power-of-two unit divides exactly."""
-    nodes: dict[tuple[int, int], NodeHist] = {}
-    unit = Decimal(scale)
-    with localcontext() as ctx:
-        ctx.prec = 80
-        for r in rows:
-            key = (int(r["cls"]), int(r["nid"]))
-            value = (Decimal(r["G"]) / unit, Decimal(r["H"]) / unit, int(r["n"]))
-            nodes.setdefault(key, {}).setdefault(int(r["f"]), {})[int(r["bin"])] = value
-    return nodes
-
-
-def subtract(parent: NodeHist, child: NodeHist) -> NodeHist:
-    """The sibling's histogram: parent minus child, exactly; empty bins dropped."""
-    out: NodeHist = {}
-    for f, bins in parent.items():
-        mine = child.get(f, {})
-        kept = {}
-        for b, (g, h, n) in bins.items():
-            cg, ch, cn = mine.get(b, (Decimal(0), Decimal(0), 0))
-            if n - cn > 0:
-                kept[b] = (g - cg, h - ch, n - cn)
-        out[f] = kept
-    return out
-
-
-def search_splits(
-    rows,
-    thresholds: list[list[float]],
-    params: SplitParams,
-    features: dict[int, set[int]] | None = None,
-) -> dict[tuple[int, int], tuple[float, float, Split | None]]:
-    """The split search of :func:`find_splits` over a collected histogram.
-
-    ``rows`` are histogram rows ``(cls, nid, f, bin, G, H, n)`` (or the output of
-    :func:`node_histograms`) whose number is bounded by classes x nodes x
-    features x bins.  Running sums are exact decimals; gains use the same double
-    arithmetic as the Spark version.  ``features`` limits, per class, the
-    features a split may use.  Returns ``{(cls, nid): (G, H, best or None)}``.
-    """
-    nodes = rows if isinstance(rows, dict) else node_histograms(rows)
-    lam, alpha, gamma, mcw = params.reg_lambda, params.alpha, params.gamma, params.min_child_weight
-
-    def score(g: float, h: float) -> float:
-        if alpha:
-            g = (1.0 if g > 0 else -1.0 if g < 0 else 0.0) * max(abs(g) - alpha, 0.0)
-        return g * g / (h + lam)
-
-    out = {}
-    zero = Decimal(0)
-    with localcontext() as ctx:
-        ctx.prec = 80
-
-        def real_value(d: Decimal) -> float:
-            return float(d)
-
-        for key, feats in nodes.items():
-            f0 = min(feats)
-            gt = sum((v[0] for v in feats[f0].values()), zero)
-            ht = sum((v[1] for v in feats[f0].values()), zero)
-            gtf, htf = real_value(gt), real_value(ht)
-            parent = score(gtf, htf)
-            best, best_key = None, None
-            nt = sum(v[2] for v in feats[f0].values())
-            allowed = features.get(key[0]) if features is not None else None
-            for f in sorted(feats):
-                if allowed is not None and f not in allowed:
-                    continue
-                bins = feats[f]
-                gm, hm, nm = bins.get(-1, (zero, zero, 0))
-                present = sorted(b for b in bins if b >= 0)
-                cands = []
-                if present and present[0] > 0:
-                    cands.append((0, zero, zero, 0))
-                gl_run, hl_run, nl_run = zero, zero, 0
-                for b in present:
-                    gl_run += bins[b][0]
-                    hl_run += bins[b][1]
-                    nl_run += bins[b][2]
-                    cands.append((b, gl_run, hl_run, nl_run))
-                n_cuts = len(thresholds[f])
-                for k, gln, hln, nln in cands:
-                    if k >= n_cuts:
-                        continue
-                    for dl in (True, False):
-                        gl_d = gln + gm if dl else gln
-                        hl_d = hln + hm if dl else hln
-                        nl = nln + nm if dl else nln
-                        gl, hl = real_value(gl_d), real_value(hl_d)
-                        gr, hr = real_value(gt - gl_d), real_value(ht - hl_d)
-                        if hl < mcw or hr < mcw:
-                            continue
-                        gain = 0.5 * (score(gl, hl) + score(gr, hr) - parent) - gamma
-                        if not gain > 0:
-                            continue
-                        rank = (-gain, f, k, not dl)
-                        if best_key is None or rank < best_key:
-                            best_key = rank
-                            best = Split(f, k, thresholds[f][k], dl, gain, gl, hl, gr, hr, nl, nt - nl)
-            out[key] = (gtf, htf, best)
-    return out

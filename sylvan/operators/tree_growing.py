@@ -145,9 +145,12 @@ class Batch:
 
 def histograms(
     batches: Iterator[pa.RecordBatch], trees: list[Growing], objective: str, classes: int, features: int, bins: int,
-    unit: float, weight_unit: float,
+    units: tuple[float, float], weight_unit: float,
 ) -> Iterator[pa.RecordBatch]:
-    """The task's sums of gradients, hessians and rows for every open node; empty cells are left out."""
+    """The task's sums of gradients, hessians and rows for every open node; empty cells are left out.
+
+    ``units`` are those of gradients and of hessians.
+    """
     per_node = features * bins
     sums = {i: np.zeros((5, len(t.open) * per_node), np.int64) for i, t in enumerate(trees) if t.open}
     block = max(1, CELLS // features)
@@ -176,7 +179,7 @@ def histograms(
                 cells = ((at[used, None] * features + np.arange(features)) * bins + column).ravel()
                 own = sums[i]
                 for row, x in enumerate(derived):
-                    whole = whole_units(x[used, tree.cls], part.w[used], unit, weight_unit)
+                    whole = whole_units(x[used, tree.cls], part.w[used], units[row], weight_unit)
                     high, low = add_exactly(cells, np.repeat(whole, features), own.shape[1])
                     low += own[2 * row + 1]
                     own[2 * row] += high + (low >> HALF)
@@ -199,7 +202,7 @@ def histograms(
 
 def best_splits(
     parts: pa.Table, cuts: dict[int, np.ndarray], allowed: dict[int, np.ndarray], params: dict[int, SplitParams],
-    features: int, bins: int, unit: float,
+    features: int, bins: int, units: tuple[float, float],
 ) -> pa.Table:
     """Add up partial histograms and find each node's best split.
 
@@ -210,14 +213,14 @@ def best_splits(
     for tree, node, cells, sums in zip(*(parts[c].to_pylist() for c in ("tree", "node", "cells", "sums"))):
         total = nodes.setdefault((tree, node), np.zeros((5, features * bins), np.int64))
         total[:, np.frombuffer(cells, "<i4")] += np.frombuffer(sums, "<i8").reshape(5, -1)
-    out = [(*key, *_search(total.reshape(5, features, bins), cuts[key[0]], allowed[key[0]], params[key[0]], unit)) for key, total in nodes.items()]
+    out = [(*key, *_search(total.reshape(5, features, bins), cuts[key[0]], allowed[key[0]], params[key[0]], units)) for key, total in nodes.items()]
     names = [column.split()[0] for column in SPLITS.split(", ")]
     kinds = {"int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_()}
     columns = list(zip(*out)) if out else [()] * len(names)
     return pa.table({n: pa.array(c, kinds[s.split()[1]]) for n, s, c in zip(names, SPLITS.split(", "), columns)})
 
 
-def _search(total: np.ndarray, cuts: np.ndarray, allowed: np.ndarray, p: SplitParams, unit: float) -> tuple:
+def _search(total: np.ndarray, cuts: np.ndarray, allowed: np.ndarray, p: SplitParams, units: tuple[float, float]) -> tuple:
     def score(g, h):
         if p.alpha:
             g = np.sign(g) * np.maximum(np.abs(g) - p.alpha, 0.0)
@@ -225,12 +228,12 @@ def _search(total: np.ndarray, cuts: np.ndarray, allowed: np.ndarray, p: SplitPa
 
     # Sums over all bins of any one feature are those of the node.
     whole = total[:4, 0].sum(axis=1)
-    G, H = (float(real(whole[i], whole[i + 1], unit)) for i in (0, 2))
+    G, H = (float(real(whole[i], whole[i + 1], units[i // 2])) for i in (0, 2))
     # Left sums by feature, cut and whether missing values go left.
     left = np.cumsum(total[:4, :, 1:], axis=2)[:, :, :-1, None]
     left = np.concatenate((left + total[:4, :, :1, None], left), axis=3)
     right = whole[:, None, None, None] - left
-    GL, HL, GR, HR = (real(side[i], side[i + 1], unit) for side in (left, right) for i in (0, 2))
+    GL, HL, GR, HR = (real(side[i], side[i + 1], units[i // 2]) for side in (left, right) for i in (0, 2))
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = 0.5 * (score(GL, HL) + score(GR, HR) - score(np.float64(G), np.float64(H))) - p.gamma
     valid = (HL >= p.min_child_weight) & (HR >= p.min_child_weight) & (gain > 0)

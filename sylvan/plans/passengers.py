@@ -12,12 +12,11 @@ from sylvan.operators.boosting import BoostParams, train
 from sylvan.operators.cleaning import drop_incomplete_rows, missing_value_profile
 from sylvan.operators.dictionary import fit_dictionaries
 from sylvan.operators.evaluation import auc_table, binary_auc, binned_auc
-from sylvan.operators.histogram import SplitParams, find_splits, fixed, real
-from sylvan.operators.ordering import row_numbers
+from sylvan.operators.histogram import SplitParams, best_exact_split, find_splits, fixed, real
 from sylvan.operators.quantiles import approx_cuts, bin_expr, collect_cuts, exact_cuts
 from sylvan.operators.scoring import score
 from sylvan.operators.splitting import assign_split
-from sylvan.operators.trees import NODE_COLUMNS, TreeEnsemble
+from sylvan.operators.trees import NODE_COLUMNS, Node, TreeEnsemble
 from sylvan.plans.common import (
     BINARY_MODEL,
     REGRESSION_MODEL,
@@ -265,26 +264,16 @@ def train_fare(spark: SparkSession, folder: str, rounds: int = 50) -> DataFrame:
 def train_stump(spark: SparkSession, folder: str, eta: float = 0.3) -> DataFrame:
     """One depth-one logistic tree from margin 0 with exact candidate thresholds.
 
-    Every distinct value of a feature is a candidate threshold (``x < t`` goes
-    left).  Value counts are ranked in parallel (``ordering``), and the split
-    search runs in Spark, since the candidate table grows with the data.
+    Every distinct value of a feature is a candidate threshold (``x < t`` goes left).
     """
     rows = labelled_passengers(spark, folder)
-    feats = F.array(*[F.struct(F.lit(i).alias("f"), v.cast("float").alias("x")) for i, v in enumerate(values(PASSENGER_FEATURES))])
-    long = rows.select(fixed(F.lit(0.5) - F.col("survived")).alias("g"), F.explode(feats).alias("e")).select("g", "e.f", "e.x")
-    missing = F.col("x").isNull() | F.isnan("x")
-    by_value = long.where(~missing).groupBy("f", "x").agg(F.sum("g").alias("G"), F.sum(fixed(F.lit(0.25))).alias("H"), F.count(F.lit(1)).alias("n"))
-    ranked = row_numbers(by_value, "f", ["x"], name="rank")
-    hist_present = ranked.select(F.lit(0).alias("cls"), F.lit(0).alias("nid"), "f", F.col("rank").cast("int").alias("bin"), "G", "H", "n")
-    hist_missing = long.where(missing).groupBy("f").agg(F.sum("g").alias("G"), F.sum(fixed(F.lit(0.25))).alias("H"), F.count(F.lit(1)).alias("n")).select(
-        F.lit(0).alias("cls"), F.lit(0).alias("nid"), "f", F.lit(-1).alias("bin"), "G", "H", "n"
+    feats = F.array(*[F.struct(F.lit(i).alias("f"), F.nanvl(v.cast("float"), F.lit(None).cast("float")).alias("x")) for i, v in enumerate(values(PASSENGER_FEATURES))])
+    by_value = rows.select(fixed(F.lit(0.5) - F.col("survived")).alias("g"), F.inline(feats)).groupBy("f", "x").agg(
+        F.sum("g").alias("G"), F.sum(fixed(F.lit(0.25))).alias("H")
     )
-    cuts = ranked.select("f", (F.col("rank") - 1).cast("int").alias("k"), F.col("x").alias("threshold"))
-    best = find_splits(hist_present.unionByName(hist_missing), cuts, SplitParams(1.0, 0.0, 0.0, 1.0), broadcast_cuts=False).first()
+    best = best_exact_split(by_value, SplitParams(1.0, 0.0, 0.0, 1.0)).first()
     G, H = float(best["G"]), float(best["H"])
     model = TreeEnsemble("binary:logistic", 2, 0.0)
-    from sylvan.operators.trees import Node
-
     if best["f"] is None:
         model.nodes = [Node(0, 0, 0, None, None, None, -eta * G / (H + 1.0), None, H)]
     else:

@@ -674,3 +674,110 @@ SELECT b.batch_id, b.entity_id, b.model_id, b.created_at,
             ELSE r.arrayed_output END AS arrayed_output
 FROM batches b LEFT JOIN regrouped r USING (batch_id)
 """
+
+# gain_by_feature: splits, total and mean gain of every feature that a model knows.
+GAIN_BY_FEATURE_SQL = """
+SELECT m.model_id, m.feature, m.feature_name, count(n.node) AS splits,
+       coalesce(sum(n.gain) FILTER (NOT isnan(n.gain)), 0) AS total_gain, avg(n.gain) FILTER (NOT isnan(n.gain)) AS mean_gain
+FROM (SELECT model_id, unnest(feature_names) AS feature_name, (generate_subscripts(feature_names, 1) - 1)::INTEGER AS feature FROM models) m
+LEFT JOIN tree_nodes n ON n.model_id = m.model_id AND n.feature = m.feature
+GROUP BY ALL
+"""
+
+# scores_by_entity: batches, scored vectors and mean probabilities per entity.
+SCORES_BY_ENTITY_SQL = _BATCH_PREDICTIONS + """
+SELECT b.entity_id, count(DISTINCT b.batch_id) AS batches, count(p.p) AS vectors,
+       count(p.p) FILTER (m.objective LIKE 'binary:%') AS binary_vectors,
+       avg(p.p[1]::DOUBLE) FILTER (m.objective LIKE 'binary:%') AS mean_probability,
+       count(p.p) FILTER (m.objective LIKE 'multi:%') AS multiclass_vectors,
+       avg(list_max(p.p)::DOUBLE) FILTER (m.objective LIKE 'multi:%') AS mean_top_probability
+FROM batches b JOIN models m USING (model_id) LEFT JOIN predictions p USING (batch_id)
+GROUP BY b.entity_id
+"""
+
+# current_scores_streaming: the newest batch with a score, per entity and model.
+CURRENT_SCORES_SQL = _BATCH_PREDICTIONS + """
+SELECT b.entity_id, b.model_id, b.batch_id, b.created_at, r.arrayed_output
+FROM batches b JOIN regrouped r USING (batch_id)
+WHERE batch_id IN (SELECT batch_id FROM predictions)
+QUALIFY row_number() OVER (PARTITION BY b.entity_id, b.model_id ORDER BY b.created_at DESC, b.batch_id DESC) = 1
+"""
+
+# feature_drift: shares of missing values, and the largest gap between both distribution functions.
+FEATURE_DRIFT_SQL = "WITH" + _DICTIONARIES + "," + _FLOWER_ROWS + """,
+passenger_rows AS (SELECT """ + _FEATURES + """ AS x FROM indexed),
+sent_vectors AS (
+  SELECT model_id, date_trunc('month', created_at)::DATE AS month,
+         CASE WHEN v.type = 1 THEN v."values"
+              ELSE list_transform(range(v.size), lambda j: coalesce(v."values"[list_position(v.indices, j::INTEGER)], 0.0))
+         END AS x
+  FROM (SELECT model_id, created_at, unnest(array_features) AS v FROM (SELECT DISTINCT ON (batch_id) * FROM vector_batches))
+  WHERE v IS NOT NULL
+),
+months AS (SELECT model_id, month, count(*) AS vectors FROM sent_vectors GROUP BY ALL),
+named AS (
+  SELECT model_id, label_col = 'classIndex' AS flowers, unnest(feature_names) AS feature_name,
+         (generate_subscripts(feature_names, 1) - 1)::INTEGER AS feature
+  FROM models
+),
+learnt AS (
+  SELECT n.model_id, n.feature, r.x[n.feature + 1] AS x FROM named n JOIN flower_rows r ON n.flowers
+  UNION ALL SELECT n.model_id, n.feature, r.x[n.feature + 1] FROM named n JOIN passenger_rows r ON NOT n.flowers
+),
+both_sides AS (
+  SELECT s.model_id, s.month, n.feature, s.x[n.feature + 1] AS x, 1 AS s, 0 AS t FROM sent_vectors s JOIN named n USING (model_id)
+  UNION ALL SELECT l.model_id, m.month, l.feature, l.x, 0, 1 FROM learnt l JOIN months m USING (model_id)
+),
+counts AS (
+  SELECT model_id, month, feature, CASE WHEN isnan(x) THEN NULL ELSE x END AS x, sum(s) AS s, sum(t) AS t FROM both_sides GROUP BY ALL
+),
+running AS (
+  SELECT model_id, month, feature, sum(s) OVER up / nullif(sum(s) OVER whole, 0) - sum(t) OVER up / nullif(sum(t) OVER whole, 0) AS gap
+  FROM counts WHERE x IS NOT NULL
+  WINDOW whole AS (PARTITION BY model_id, month, feature), up AS (PARTITION BY model_id, month, feature ORDER BY x)
+),
+gaps AS (SELECT model_id, month, feature, max(abs(gap)) AS distance FROM running GROUP BY ALL),
+shares AS (
+  SELECT model_id, month, feature, coalesce(sum(s) FILTER (x IS NULL), 0) / nullif(sum(s), 0) AS missing_share,
+         coalesce(sum(t) FILTER (x IS NULL), 0) / nullif(sum(t), 0) AS training_missing_share
+  FROM counts GROUP BY ALL
+)
+SELECT model_id, month, feature, n.feature_name, m.vectors, s.missing_share, s.training_missing_share, g.distance
+FROM months m JOIN named n USING (model_id) LEFT JOIN shares s USING (model_id, month, feature) LEFT JOIN gaps g USING (model_id, month, feature)
+"""
+
+# pipeline_check: broken stages and required columns of every saved pipeline.
+PIPELINE_CHECK_SQL = """
+WITH files AS (
+  SELECT path, CASE WHEN json_valid(line) THEN line END AS line,
+         CASE WHEN path LIKE '%/stages/%' THEN split_part(path, '/stages/', 1) ELSE split_part(path, '/metadata/', 1) END AS pipeline_path
+  FROM (SELECT DISTINCT ON (path) path, line FROM saved_stages)
+),
+pipes AS (
+  SELECT pipeline_path, max(CASE WHEN path NOT LIKE '%/stages/%' THEN from_json(json_extract(line, '$.paramMap.stageUids'), '["VARCHAR"]') END) AS uids
+  FROM files GROUP BY ALL
+),
+listed AS (SELECT pipeline_path, unnest(uids) AS uid, (generate_subscripts(uids, 1) - 1)::INTEGER AS i FROM pipes),
+stages AS (
+  SELECT l.pipeline_path, l.i, f.line,
+         list_concat([json_extract_string(f.line, '$.paramMap.inputCol'), json_extract_string(f.line, '$.paramMap.featuresCol')],
+                     coalesce(from_json(json_extract(f.line, '$.paramMap.inputCols'), '["VARCHAR"]'), [])) AS reads,
+         [json_extract_string(f.line, '$.paramMap.' || k) FOR k IN ['outputCol', 'predictionCol', 'rawPredictionCol']] AS writes
+  FROM listed l LEFT JOIN files f ON f.pipeline_path = l.pipeline_path AND f.line IS NOT NULL
+       AND starts_with(f.path, l.pipeline_path || '/stages/' || l.i || '_' || l.uid || '/metadata/')
+),
+broken AS (
+  SELECT pipeline_path, coalesce(list(i ORDER BY i) FILTER (line IS NULL), []) AS broken_stages FROM stages GROUP BY ALL
+),
+needed AS (
+  SELECT r.pipeline_path, list(DISTINCT r.name ORDER BY r.name) AS required_columns
+  FROM (SELECT pipeline_path, i, unnest(reads) AS name FROM stages) r
+  WHERE r.name IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM stages w WHERE w.pipeline_path = r.pipeline_path AND w.i < r.i AND list_contains(w.writes, r.name))
+  GROUP BY ALL
+)
+SELECT p.pipeline_path, len(p.uids)::INTEGER AS stages, CASE WHEN p.uids IS NOT NULL THEN coalesce(b.broken_stages, []) END AS broken_stages,
+       p.uids IS NOT NULL AND len(coalesce(b.broken_stages, [])) = 0 AS complete,
+       CASE WHEN complete THEN coalesce(n.required_columns, []) END AS required_columns
+FROM pipes p LEFT JOIN broken b USING (pipeline_path) LEFT JOIN needed n USING (pipeline_path)
+"""

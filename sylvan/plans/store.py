@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvan.session import fresh_folder
-from sylvan.sources.model_store import parsed_files, stage_catalog, stage_params
+from sylvan.sources.model_store import PIPELINE_CLASS, parsed_files, stage_catalog, stage_params
 from sylvan.sources.tables import read_table
 
 # Current stage classes that replace the stored ones when a store is migrated.
@@ -48,6 +48,44 @@ def store_params(spark: SparkSession, folder: str) -> DataFrame:
     return stage_params(read_table(spark, folder, "saved_stages"))
 
 
+def pipeline_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per saved pipeline: its number of stages, the broken ones, and the table columns it needs.
+
+    A stage is broken if its file is missing or is no JSON.  A column is needed if a stage reads it and no
+    earlier one writes it.
+    """
+    files = parsed_files(read_table(spark, folder, "saved_stages"))
+    place = r"^(.*?)/(?:stages/([0-9]+)_([^/]+)/)?metadata/[^/]+$"
+    part = lambda i: F.regexp_extract("path", place, i)
+    read = lambda key, kind="string": F.try_variant_get("doc", f"$.paramMap.{key}", kind)
+    names = lambda *keys: F.array_compact(F.array(*[read(k) for k in keys]))
+    is_stage = F.col("path").contains("/stages/")
+    uids = F.when(~is_stage & (F.variant_get("doc", "$.class", "string") == PIPELINE_CLASS), read("stageUids", "array<string>"))
+    inputs = F.concat(names("inputCol", "featuresCol"), F.coalesce(read("inputCols", "array<string>"), F.array().cast("array<string>")))
+    stage = F.struct(
+        part(2).try_cast("int").alias("at"), part(3).alias("uid"), inputs.alias("reads"),
+        names("outputCol", "predictionCol", "rawPredictionCol").alias("writes"),
+    )
+    # A pipeline has a handful of stages, so its list is small.
+    pipelines = files.groupBy(F.when(is_stage, F.split_part("path", F.lit("/stages/"), F.lit(1))).otherwise(F.split_part("path", F.lit("/metadata/"), F.lit(1))).alias("pipeline_path")).agg(
+        F.max(uids).alias("uids"), F.collect_list(F.when(is_stage & F.col("doc").isNotNull(), stage)).alias("found")
+    )
+    numbered = F.transform("uids", lambda uid, i: F.struct(i.alias("at"), F.get(F.filter("found", lambda s: (s["at"] == i) & (s["uid"] == uid)), F.lit(0)).alias("stage")))
+    listed = pipelines.withColumn("listed", numbered)
+    broken = F.transform(F.filter("listed", lambda s: s["stage"].isNull()), lambda s: s["at"])
+    start = F.struct(*[F.array().cast("array<string>").alias(n) for n in ("made", "needed")])
+    needed = F.aggregate("listed", start, lambda have, s: F.struct(
+        F.array_union(have["made"], s["stage"]["writes"]).alias("made"),
+        F.array_union(have["needed"], F.array_except(s["stage"]["reads"], have["made"])).alias("needed"),
+    ))["needed"]
+    checked = listed.withColumn("broken_stages", broken)
+    complete = F.coalesce(F.size("broken_stages") == 0, F.lit(False)) & F.col("uids").isNotNull()
+    return checked.select(
+        "pipeline_path", F.when(F.col("uids").isNotNull(), F.size("uids")).alias("stages"), "broken_stages",
+        complete.alias("complete"), F.when(complete, F.array_sort(needed)).alias("required_columns"),
+    )
+
+
 def migrate_store(spark: SparkSession, folder: str, table: str = "flowers", target: str | None = None) -> DataFrame:
     """Rebuild every stored pipeline's stages in the current format, without retraining.
 

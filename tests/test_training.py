@@ -1,12 +1,17 @@
 import math
 import random
+from dataclasses import replace
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sylvan.operators.boosting import BoostParams, train
-from sylvan.operators.histogram import SplitParams, find_splits, search_splits
+from sylvan.operators import boosting
+from sylvan.operators.histogram import SplitParams, find_splits
+from sylvan.operators.tree_growing import add_exactly, best_splits
 from sylvan.operators.scoring import score
 
 
@@ -103,7 +108,7 @@ def test_expression_and_arrow_scorers_agree(spark):
     assert [r["rawPrediction"] for r in a] == [r["rawPrediction"] for r in b]
 
 
-def test_spark_and_driver_split_search_agree(spark):
+def test_both_split_searches_agree(spark):
     rng = random.Random(11)
     # Every row falls in one bin of every feature, so node totals agree across features.
     base = [(rng.uniform(-1, 1), rng.uniform(0.1, 0.3), [rng.choice([-1, 0, 1, 2, 3, 4, 5]) for _ in range(3)]) for _ in range(200)]
@@ -117,38 +122,62 @@ def test_spark_and_driver_split_search_agree(spark):
             sums[(f, b)] = (G + gi, H + hi, n + 1)
     rows = [(0, 0, f, b, Decimal(G), Decimal(H), n) for (f, b), (G, H, n) in sums.items()]
     hist = spark.createDataFrame(rows, "cls int, nid int, f int, bin int, G decimal(28,0), H decimal(28,0), n long")
-    cuts = [[float(k) for k in range(5)] for _ in range(3)]
-    cut_table = spark.createDataFrame([(f, k, c) for f in range(3) for k, c in enumerate(cuts[f])], "f int, k int, threshold double")
+    cut_table = spark.createDataFrame([(f, k, float(k)) for f in range(3) for k in range(5)], "f int, k int, threshold double")
     params = SplitParams(1.0, 0.0, 0.0, 1.0)
     s = find_splits(hist, cut_table, params).first()
-    d = search_splits(hist.collect(), cuts, params)[(0, 0)][2]
-    if d is None:
-        assert s["f"] is None
-    else:
-        assert (s["f"], s["k"], s["default_left"]) == (d.f, d.k, d.default_left)
-        assert s["gain"] == pytest.approx(d.gain, rel=1e-12)
+    # The same sums as one dense partial histogram: high and low halves, and missing values in bin 0.
+    cells = np.array([f * 7 + b + 1 for f, b in sums], "<i4")
+    halves = np.array([(G >> 32, G % unit, H >> 32, H % unit, n) for G, H, n in sums.values()], "<i8").T
+    parts = pa.table({"tree": [0], "node": [0], "cells": [cells.tobytes()], "sums": [halves.tobytes()]})
+    d = best_splits(parts, {0: np.full(3, 5)}, {0: np.ones(3, bool)}, {0: params}, 3, 7, (float(unit), float(unit))).to_pylist()[0]
+    assert (s["f"], s["k"], s["default_left"]) == (d["f"], d["k"], d["default_left"]) and d["f"] is not None
+    assert s["gain"] == pytest.approx(d["gain"], rel=1e-12)
 
 
-def test_histogram_subtraction_gives_the_same_model(spark):
+def test_histograms_merged_in_tasks_give_the_same_model(spark, monkeypatch):
     df = _random_frame(spark, 500, 12)
     feats = [F.col("a"), F.col("b"), F.col("c")]
-    for extra in ({}, {"colsample_bylevel": 0.67, "seed": 5}):
-        on = train(df, feats, F.col("k"), BoostParams(objective="multi:softprob", num_class=3, num_round=3, max_depth=4, **extra))
-        off = train(df, feats, F.col("k"), BoostParams(objective="multi:softprob", num_class=3, num_round=3, max_depth=4, hist_subtraction=False, **extra))
-        assert [n.as_tuple() for n in on.nodes] == [n.as_tuple() for n in off.nodes]
-
-
-def test_long_and_decimal_sums_give_the_same_model(spark, monkeypatch):
-    import sylvan.operators.boosting as boosting
-
-    df = _random_frame(spark, 400, 14)
+    params = BoostParams(objective="multi:softprob", num_class=3, num_round=3, max_depth=4, colsample_bylevel=0.67, seed=5)
+    on_driver = train(df, feats, F.col("k"), params)
+    monkeypatch.setattr(boosting, "MERGE_BYTES", 0)
+    assert train(df, feats, F.col("k"), params).nodes == on_driver.nodes
+
+
+@pytest.mark.parametrize("scale", [1e10, 1e15])
+def test_labels_of_any_size_train_alike(spark, scale):
+    df = _random_frame(spark, 300, 13).withColumn("t", (F.col("a") - 3 * F.col("c")) * F.lit(scale))
+    params = BoostParams(objective="reg:squarederror", num_class=1, num_round=3, max_depth=3)
+    one, many = (train(df.repartition(n), [F.col("a"), F.col("c")], F.col("t"), replace(params, base_score=0.0)) for n in (1, 6))
+    assert one.nodes == many.nodes
+    small = train(df, [F.col("a"), F.col("c")], F.col("t") / F.lit(scale), replace(params, base_score=0.0))
+    assert [(n.node, n.feature, n.threshold) for n in one.nodes] == [(n.node, n.feature, n.threshold) for n in small.nodes]
+    assert [n.leaf / scale for n in one.nodes if n.leaf] == pytest.approx([n.leaf for n in small.nodes if n.leaf], rel=1e-6)
+
+
+def test_exact_sums_beyond_the_precision_of_doubles():
+    rng = np.random.default_rng(0)
+    values = np.floor(rng.uniform(-1, 1, 5000) * 2.0**53)
+    cells = rng.integers(0, 3, 5000)
+    high, low = add_exactly(cells, values, 3)
+    for c in range(3):
+        assert int(high[c]) * 2**32 + int(low[c]) == sum(int(v) for v in values[cells == c])
+
+
+def test_missing_marker_equals_null(spark):
+    df = _random_frame(spark, 400, 15)
+    marked = df.withColumn("b", F.coalesce(F.nanvl("b", F.lit(None)), F.lit(-7.0)))
     feats = [F.col("a"), F.col("b"), F.col("c")]
-    fast = train(df, feats, F.col("k"), BoostParams(objective="multi:softprob", num_class=3, num_round=3, max_depth=3))
+    want = train(df, feats, F.col("y"), BoostParams(num_round=3, max_depth=3))
+    assert train(marked, feats, F.col("y"), BoostParams(num_round=3, max_depth=3, missing=-7.0)).nodes == want.nodes
 
-    def overflowing(rows):
-        # Every sum reported as an overflow, so each level takes the decimal path.
-        return boosting.histogram(rows).select("cls", "nid", "f", "bin", F.lit(None).cast("bigint").alias("G"), F.lit(None).cast("bigint").alias("H"), "n")
 
-    monkeypatch.setattr(boosting, "histogram_fast", overflowing)
-    exact = train(df, feats, F.col("k"), BoostParams(objective="multi:softprob", num_class=3, num_round=3, max_depth=3))
-    assert [n.as_tuple() for n in fast.nodes] == [n.as_tuple() for n in exact.nodes]
+def test_resume_with_approximate_cuts_and_other_parameters(spark, scratch):
+    df = _random_frame(spark, 300, 16)
+    feats = [F.col("a"), F.col("b"), F.col("c")]
+    params = BoostParams(num_round=4, max_depth=2, tree_method="approx", checkpoint_path=f"{scratch}/ck", checkpoint_interval=1)
+    part = train(df, feats, F.col("y"), params, max_rounds_now=2)
+    # More rows have arrived since: the finished rounds and the cut points stay.
+    resumed = train(df.union(df.where("a > 5")), feats, F.col("y"), params)
+    assert resumed.rounds == 4 and resumed.nodes[: len(part.nodes)] == part.nodes
+    with pytest.raises(ValueError, match="eta"):
+        train(df, feats, F.col("y"), replace(params, eta=0.5, num_round=6))
