@@ -83,7 +83,7 @@ def repeat_to_targets(
     work_dir(df.sparkSession)
     narrow = df.select(F.col(key).alias("key"), F.col(source).alias("source"), F.col(size).alias("size")).checkpoint()
     targets = source_targets(narrow, "source", "size", weights, most)
-    targets = targets.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
+    targets = targets.withColumn("_rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     targets = targets.withColumnRenamed("source", "_source").checkpoint()
     small = targets.count() <= BROADCAST_SOURCES
 
@@ -91,7 +91,7 @@ def repeat_to_targets(
         return rows.join(F.broadcast(rates) if small else rates, F.col(name).eqNullSafe(F.col("_source")))
 
     off = [
-        F.abs(F.sum(F.col("size") * _copies(F.col("rate"), F.col("key"), F.lit(s))) - F.first("target")) for s in range(SEEDS)
+        F.abs(F.sum(F.col("size") * _copies(F.col("_rate"), F.col("key"), F.lit(s))) - F.first("target")) for s in range(SEEDS)
     ]
     seeds = (
         with_targets(narrow, "source", targets)
@@ -100,8 +100,8 @@ def repeat_to_targets(
         .select("_drawn", (F.array_position("off", F.array_min("off")) - 1).cast("int").alias("_seed"))
     )
     rates = targets.join(seeds, F.col("_source").eqNullSafe(F.col("_drawn"))).drop("_drawn").checkpoint()
-    rows = with_targets(df.drop("source_size", "target", "copies", "rate"), source, rates)
-    return rows.withColumn("copies", _copies(F.col("rate"), F.col(key), F.col("_seed"))).drop("_source", "_seed", "rate")
+    rows = with_targets(df.drop("source_size", "target", "copies"), source, rates)
+    return rows.withColumn("copies", _copies(F.col("_rate"), F.col(key), F.col("_seed"))).drop("_source", "_seed", "_rate")
 
 
 def emit_copies(df: DataFrame, copies: str = "copies") -> DataFrame:

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylvan.llm.ragged import SpanCache, positions
@@ -32,6 +32,8 @@ ORDER = 6
 BITS = 6
 # At most this many grams, the most frequent, are sent to every worker.
 FREQUENT = 1 << 20
+# Slots of the filter that tells keys which are certainly not trusted; it takes 8 MB, whatever their number.
+SLOTS = 1 << 26
 # A task hands on its counts whenever it holds this many different words.
 WORDS_HELD = 500_000
 # A word counts as repeated if it is among this many words before it, so long texts may come back to their words.
@@ -233,6 +235,23 @@ def perplexities(df: DataFrame, chances: DataFrame, key: str, text: str, mark: s
     return summed.select(key, mark, F.exp("loss").alias("perplexity"), "repetition")
 
 
+def maybe_among(column: Column, keys: DataFrame) -> Column:
+    """Whether a value may be among ``keys``, a table of one column: false only if it certainly is not."""
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS))
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(slot(keys.columns[0]) + 1)).alias("bits")
+    flags = np.zeros(SLOTS // 8, np.uint8)
+    for row in keys.groupBy(F.bitmap_bucket_number(slot(keys.columns[0]) + 1).alias("at")).agg(bits).collect():
+        part = np.frombuffer(row["bits"], np.uint8)
+        flags[(row["at"] - 1) * len(part) : row["at"] * len(part)] = part
+    shared = keys.sparkSession.sparkContext.broadcast(flags)
+
+    def look_up(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy()
+        return pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return F.arrow_udf(look_up, "boolean")(slot(column))
+
+
 ADDED = ["perplexity", "most", "repetition", "most_repetition", "keep"]
 
 
@@ -255,9 +274,14 @@ def classify(
     known = trusted.select(F.col(key).alias("_known")).distinct()
     marked = df.drop(*ADDED).withColumn("_mark", F.xxhash64(text))
     texts = marked.select(F.col(key).alias("_key"), "_mark", F.col(language).alias("_language"), F.col(text).alias("_text"))
-    flagged = texts.join(known, F.col("_key") == F.col("_known"), "left")
     aside = F.pmod(F.xxhash64("_known"), F.lit(1000)) < int(held_out * 1000)
-    flagged = flagged.withColumn("_learned", F.col("_known").isNotNull() & ~aside)
+    learned = known.where(~aside).checkpoint()
+    # Only texts that may be trusted are shuffled to meet the keys; the plan is the same at every size.
+    sifted = texts.select("_key", "_text", maybe_among(F.col("_key"), learned).alias("_maybe"))
+    met = sifted.where("_maybe").join(learned.hint("merge"), F.col("_key") == F.col("_known"), "left")
+    flagged = met.select("_text", F.col("_known").isNotNull().alias("_learned")).union(
+        sifted.where("NOT _maybe").select("_text", F.lit(False))
+    )
     chances = gram_chances(gram_counts(flagged, "_text", "_learned"))
     scores = perplexities(texts, chances, "_key", "_text", "_mark").checkpoint()
     same = F.col("_key").eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_hash"))

@@ -54,7 +54,7 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 
 def repeated_anchors(df: DataFrame, key: str, text: str, half: int) -> DataFrame:
-    """Places (``doc``, ``places``) of the anchors whose run occurs more than once anywhere."""
+    """Places (``doc``, ``_places``) of the anchors whose run occurs more than once anywhere."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
@@ -74,11 +74,11 @@ def repeated_anchors(df: DataFrame, key: str, text: str, half: int) -> DataFrame
     kind = df.schema[key].dataType.simpleString()
     seen = df.select(key, text).mapInArrow(run, f"run bigint, doc {kind}, place bigint")
     twice = seen.withColumn("n", F.count("*").over(Window.partitionBy("run"))).where("n > 1 OR place % 2 = 1")
-    return twice.groupBy("doc").agg(F.collect_list(F.shiftright("place", 1)).alias("places"))
+    return twice.groupBy("doc").agg(F.collect_list(F.shiftright("place", 1)).alias("_places"))
 
 
 def candidate_windows(df: DataFrame, key: str, text: str, half: int) -> DataFrame:
-    """Windows at the anchors in ``places``, doubled to full length.
+    """Windows at the anchors in ``_places``, doubled to full length.
 
     One row per anchor and stretch of windows: ``run`` (the anchor's hash), ``doc``, ``start``
     of the first window, the number of ``windows`` and their ``hashes``.  Stretches that the
@@ -91,7 +91,7 @@ def candidate_windows(df: DataFrame, key: str, text: str, half: int) -> DataFram
             block = block.sort_by(key)  # "Before" means a smaller key.
             words = hash_words(block.column(text))
             starts, place, runs = anchors(words, half)
-            lists = block.column("places")
+            lists = block.column("_places")
             owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
             alive = np.zeros(len(runs), bool)
             alive[words.starts[owner] + lists.flatten().to_numpy()] = True
@@ -188,7 +188,7 @@ def remove_repeats(df: DataFrame, window: int = 20, key: str = "doc_id", text: s
     if window % 2 or window < 2:
         raise ValueError("window must be an even number of words")
     half = window // 2
-    plain = df.drop("n_words", "n_removed", "places", "_cuts")
+    plain = df.drop("n_words", "n_removed", "_places", "_cuts")
     # Both joins below read the same rows by the same key, so Spark shuffles the texts once.
     keyed = plain.where(F.col(key).isNotNull())
     places = repeated_anchors(keyed, key, text, half).withColumnRenamed("doc", key)

@@ -74,12 +74,17 @@ def signatures(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def sketches(df: DataFrame, key: str, text: str) -> DataFrame:
-    """``id``, ``same`` (equal for equal word sequences), ``bands`` and ``signature`` of texts with words."""
+    """``id``, ``same`` (equal for equal word sequences), ``bands`` and ``signature`` of texts; all but ``id``
+    are NULL for texts without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
             words = hash_words(block.column(text))
-            filled = np.flatnonzero(np.diff(words.starts))
+            size = np.diff(words.starts)
+            filled, none = np.flatnonzero(size), np.flatnonzero(size == 0)
+            if len(none):
+                nulls = [pa.nulls(len(none), kind) for kind in (pa.binary(), pa.list_(pa.int64()), pa.binary())]
+                yield pa.RecordBatch.from_arrays([block.column(key).take(pa.array(none)), *nulls], ["id", "same", "bands", "signature"])
             if not len(filled):
                 continue
             values, starts = shingles(words)
@@ -114,6 +119,7 @@ def in_chunks(members: DataFrame) -> DataFrame:
 
 def likely(group: pd.DataFrame) -> pd.DataFrame:
     """Links that connect all candidates which pass the incremental comparison."""
+    group = group.drop_duplicates("id")  # A repeated row is compared once.
     rows = np.stack([np.frombuffer(s, np.uint16) for s in group["signature"]])
     a, b = np.triu_indices(len(rows), 1)
     own = group["own"].to_numpy()
@@ -132,6 +138,7 @@ def likely(group: pd.DataFrame) -> pd.DataFrame:
 
 def verified(group: pd.DataFrame) -> pd.DataFrame:
     """Per document: a document it is linked with (or itself) and the copies it links to, exactly."""
+    group = group.drop_duplicates("id")
     sets = [np.asarray(s) for s in group["shingles"]]
     size = np.array([len(s) for s in sets])
     _, item, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -157,17 +164,19 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     Documents are linked at a Jaccard similarity of 0.8 or more of their five-word runs.
     ``class_id`` is the smallest key that a document is connected with through links, and
     ``links`` the number of documents linked with it.  Documents without words are not linked:
-    they have their own key as class.  Keys should be unique and not NULL.
+    they have their own key as class.  Every row of ``df`` gives one row.  Repeated rows count as documents of
+    their own.  Different texts should not share a key.  Rows without a key are only compared with equal texts.
     """
     work_dir(df.sparkSession)
     kind = df.schema[key].dataType.simpleString()
     every = sketches(df, key, text).checkpoint()
-    groups = every.groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    single = every.join(groups.select("id", "copies"), "id")
+    filled = every.where("same IS NOT NULL")
+    groups = filled.groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    single = filled.join(groups.select("same", "id", "copies"), ["same", "id"])
     # Buckets with the same members are compared once.
     banded = single.select("id", F.posexplode("bands").alias("band", "value"))
     buckets = banded.groupBy("band", "value").agg(
-        F.count("*").alias("size"), F.sum(F.xxhash64("id") / 1024).cast("bigint").alias("sum"), F.min("id").alias("least")
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("sum"), F.min("id").alias("least")
     )
     chosen = buckets.where("size > 1").groupBy("size", "sum", "least").agg(F.min(F.struct("band", "value")).alias("at"))
     chosen = chosen.select("size", "at.band", "at.value").checkpoint()
@@ -198,9 +207,6 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     grouped = grouped.select(
         "same", F.coalesce("root", "id").alias("class_id"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links")
     )
-    placed = every.select("id", "same").join(grouped, "same").drop("same")
-    return (
-        df.select(key)
-        .join(placed, F.col(key) == F.col("id"), "left")
-        .select(key, F.coalesce("class_id", key).alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    return every.select("id", "same").join(grouped, "same", "left").select(
+        F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
     )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Vectors that one task compares: candidates by queries.
 CANDIDATES, QUERIES = 8192, 16384
 BLOCK = 256
+# Scores below this are exact, and fit into a place together with the row's number.
+MOST = 2.0**48
 
 
 def search(queries: np.ndarray, vectors: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +62,19 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` best other vectors: ``query_id``, ``rank`` (from 1), ``key`` and ``score``.
 
-    Components are scaled and floored to integers; scores are exact while they stay under 2**40.
+    Components are scaled and floored to integers.  Scores are exact; vectors so long that one could
+    pass 2**48 raise an error.
     Rows without a key, and vectors that are NULL or hold NULL or non-finite components, take no
     part.  Vectors of different lengths are not compared.
     """
     # The queries' flag is worked out before the columns are renamed.
     rows = df.select(F.col(key).alias("id"), scaled(F.col(vector), scale).alias("v"), is_query.alias("asks"))
     rows = rows.where("id IS NOT NULL AND v IS NOT NULL").withColumn("n", F.size("v"))
-    count = rows.agg(F.count("*").alias("all"), F.count_if("asks").alias("asked")).first()
+    # No inner product exceeds the largest squared length.
+    length = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
+    count = rows.agg(F.count("*").alias("all"), F.count_if("asks").alias("asked"), F.max(length).alias("most")).first()
+    if (count["most"] or 0.0) >= MOST:
+        raise ValueError(f"scaled vectors with a squared length of {count['most']:g} are too long for exact scores")
     groups, chunks = count["all"] // CANDIDATES + 1, count["asked"] // QUERIES + 1
     # Every block of queries meets every block of candidates in one task.
     part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")

@@ -47,6 +47,12 @@ RECORD_TABLE = T.StructType(
 )
 
 
+def same_digest(stated: str, payload: bytes) -> bool:
+    """Whether a SHA-1 in base 32 or hexadecimal, in letters of either case, is that of the payload."""
+    raw = hashlib.sha1(payload)
+    return stated.lower() in (raw.hexdigest(), base64.b32encode(raw.digest()).decode().lower())
+
+
 def digest(payload: bytes) -> str:
     """Upper-case base-32 SHA-1, as archives write it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -120,6 +126,12 @@ def write_archives(
     return pages.sparkSession.createDataFrame(rows.mapInArrow(write, FILE_TABLE).collect(), FILE_TABLE)
 
 
+def payload_of(fields: dict[str, str], block: bytes) -> bytes:
+    """What follows the HTTP head, or the whole block of other protocols, such as a DNS answer."""
+    kind = fields.get("content-type", "application/http").lower()
+    return block.partition(b"\r\n\r\n")[2] if kind.startswith("application/http") else block
+
+
 @dataclass
 class Record:
     fields: dict[str, str]
@@ -147,8 +159,11 @@ class Archive:
             return None
         return fields, end + 4, end + 4 + int(fields["content-length"]) + 4
 
-    def record_at(self, offset: int) -> Record | None:
-        """The record that starts at ``offset``, or None if it fails any check."""
+    def records_at(self, offset: int) -> tuple[list[Record], int] | None:
+        """The record that starts at ``offset``, or all those of the gzip member there, and the bytes they take up.
+
+        None if one of them fails any check.
+        """
         data = self.bytes_at(offset, WINDOW)
         if data.startswith(MEMBER):
             plain, at, size = [], offset, 0
@@ -164,27 +179,31 @@ class Archive:
                 return None
             size = at - len(unpack.unused_data) - offset
             data = b"".join(plain)
-            head = self.parse(data)
-            if not head or head[2] != len(data):
-                return None
         else:
             head = self.parse(data)
             if not head or offset + head[2] > self.size:
                 return None
             size = head[2]
             data = self.bytes_at(offset, size)
-        fields, start, end = head
-        block = data[start : end - 4]
-        if data[end - 4 : end] != b"\r\n\r\n" or not self.digest_holds(fields, block):
-            return None
-        return Record(fields, block, size)
+        found = []
+        while data:
+            head = self.parse(data)
+            if not head or head[2] > len(data):
+                return None
+            fields, start, end = head
+            block = data[start : end - 4]
+            if data[end - 4 : end] != b"\r\n\r\n" or not self.digest_holds(fields, block):
+                return None
+            found.append(Record(fields, block, size))
+            data = data[end:]
+        return (found, size) if found else None
 
     @staticmethod
     def digest_holds(fields: dict[str, str], block: bytes) -> bool:
         name, _, value = fields.get("warc-payload-digest", "").partition(":")
-        if name != "sha1" or fields["warc-type"] != "response":
+        if name.lower() not in ("sha1", "sha-1") or fields["warc-type"] not in ("response", "resource"):
             return True
-        return digest(block.partition(b"\r\n\r\n")[2]) == value
+        return same_digest(value, payload_of(fields, block))
 
     def next_start(self, offset: int) -> int:
         """The next place from ``offset`` on where a member or a version line begins, or the end."""
@@ -200,12 +219,13 @@ class Archive:
         """(offset, length, record) in file order; the record is None for a gap of damaged bytes."""
         at = gap = 0
         while at < self.size:
-            found = self.record_at(at)
+            found = self.records_at(at)
             if found:
                 if gap < at:
                     yield gap, at - gap, None
-                yield at, found.size, found
-                at = gap = at + found.size
+                for record in found[0]:
+                    yield at, found[1], record
+                at = gap = at + found[1]
             else:
                 at = self.next_start(at + 1)
         if gap < self.size:
@@ -215,7 +235,7 @@ class Archive:
 def _row(path: str, offset: int, length: int, found: Record | None, payloads: bool) -> dict:
     if found is None:
         return {"file": path, "offset": offset, "length": length, "record_type": "gap"}
-    head, _, payload = found.block.partition(b"\r\n\r\n")
+    head, payload = found.block.partition(b"\r\n\r\n")[0], payload_of(found.fields, found.block)
     stated = re.search(rb"(?im)^content-length:\s*(\d+)", head)
     kind = found.fields["warc-type"]
     return {
