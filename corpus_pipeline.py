@@ -3,6 +3,8 @@
 Each stage gets the documents that the one before it kept and returns documents with the same
 columns; the last one adds their token ids.  Between stages the documents are written as Parquet
 in the session's shared work folder, so a lost executor costs one stage at most.
+
+Documents may repeat, share a ``doc_id`` or have none, and may have further columns of any name, which stay as they are.
 """
 
 from __future__ import annotations
@@ -14,29 +16,52 @@ from sylvan.llm import bpe, jobs, mixing, quality, repeats, similar
 from sylvan.session import fresh_folder
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents as ``text``, ``document`` (a struct of the other columns) and ``row``, a number of their own.
+
+    The number comes from a row's place in its file, so it is the same whenever the row is read.  Documents that do not
+    come from files are written first.
+    """
+    if not docs.inputFiles():
+        path = fresh_folder(spark, "documents")
+        docs.write.parquet(path)
+        docs = spark.read.parquet(path)
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return docs.select(place.alias("row"), "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of ``text`` and ``document`` with the columns of ``docs`` again."""
+    return rows.select("text", "document.*").select(*docs.columns)
+
+
 def reject_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that read like the trusted text of their language."""
-    trusted = jobs.trusted_documents(spark, sf_dir)
-    return quality.classify(docs, trusted).where("keep").select(*docs.columns)
+    named = docs.select("doc_id", "lang", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+    return restored(quality.classify(named, jobs.trusted_documents(spark, sf_dir)).where("keep"), docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies, and all without an id."""
-    named = docs.where("doc_id IS NOT NULL")
-    chosen = similar.similar_documents(named).where("doc_id = class_id").select("doc_id")
-    return named.join(chosen, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    rows = numbered(spark, docs)
+    named = F.col("document.doc_id").isNotNull()
+    classes = similar.similar_documents(rows.where(named), "row").join(rows.select("row", "document.doc_id"), "row")
+    chosen = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    return restored(rows.where(named).join(chosen, "row", "left_semi").unionByName(rows.where(~named)), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words or more that stand in an earlier document or further up."""
-    rest = repeats.remove_repeats(docs, 20)
-    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Cut passages of 20 words or more that stand in another document or further up; one place keeps them."""
+    rest = restored(repeats.remove_repeats(numbered(spark, docs), 20, "row"), docs)
+    if "n_chars" not in docs.columns:
+        return rest
+    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes near its share of the words."""
-    sized = docs.withColumn("_words", mixing.word_count(F.col("text")))
-    return mixing.emit_copies(mixing.repeat_to_targets(sized, [1, 2, 3], size="_words")).select(*docs.columns)
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("document"))
+    return mixing.emit_copies(mixing.repeat_to_targets(sized, [1, 2, 3])).select("document.*")
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
