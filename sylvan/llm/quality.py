@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,12 +81,37 @@ def _summed(good: Counter, others: Counter) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sums[0]), pa.array(sums[0] + sums[1])], ["gram", "n", "seen"])
 
 
-def gram_counts(texts: DataFrame, text: str, trusted: str) -> DataFrame:
-    """Every gram's occurrences in the texts marked as trusted (``n``) and in all (``seen``)."""
+def slot_of(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SLOTS))
+
+
+def key_flags(keys: DataFrame) -> np.ndarray:
+    """One bit per slot: set if one of ``keys``, a table of one column, has that slot."""
+    slot = slot_of(F.col(keys.columns[0])) + 1
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    flags = np.zeros(SLOTS // 8, np.uint8)
+    for row in keys.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(bits).collect():
+        part = np.frombuffer(row["bits"], np.uint8)
+        flags[(row["at"] - 1) * len(part) : row["at"] * len(part)] = part
+    return flags
+
+
+def flagged(flags: np.ndarray, slots: pa.Array) -> np.ndarray:
+    at = slots.to_numpy()
+    return (flags[at >> 3] >> (at & 7) & 1).astype(bool)
+
+
+def task_counts(texts: DataFrame, text: str, trusted: str, slot: str | None = None, flags: Broadcast | None = None) -> DataFrame:
+    """Each task's grams with their occurrences in the texts marked as trusted (``n``) and in all (``seen``).
+
+    With ``flags``, texts whose ``slot`` is flagged are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter(), Counter()
         for block in blocks(batches, text):
+            if slot:
+                block = block.filter(pa.array(~flagged(flags.value, block.column(slot))))
             values = block.column(text).cast(pa.large_binary()).to_pylist()
             for value, good in zip(values, block.column(trusted).to_pylist()):
                 found[not good].update((value or b"").split())
@@ -95,7 +121,21 @@ def gram_counts(texts: DataFrame, text: str, trusted: str) -> DataFrame:
         if found[0] or found[1]:
             yield _summed(*found)
 
-    rows = texts.select(text, trusted).mapInArrow(run, "gram bigint, n bigint, seen bigint")
+    columns = [text, trusted, slot] if slot else [text, trusted]
+    return texts.select(*columns).mapInArrow(run, "gram bigint, n bigint, seen bigint")
+
+
+def gram_counts(texts: DataFrame, key: str, text: str, learned: DataFrame) -> DataFrame:
+    """Every gram's occurrences in the texts whose key is in ``learned`` (``n``) and in all (``seen``).
+
+    Only texts that may be among them are shuffled to meet the keys; the plan is the same at every size.
+    """
+    flags = learned.sparkSession.sparkContext.broadcast(key_flags(learned))
+    sifted = texts.select(key, text, slot_of(F.col(key)).alias("_slot"), F.lit(False).alias("_learned"))
+    maybe = F.arrow_udf(lambda slots: pa.array(flagged(flags.value, slots)), "boolean")("_slot")
+    keys = learned.select(F.col(learned.columns[0]).alias("_known")).hint("merge")
+    met = sifted.where(maybe).join(keys, F.col(key) == F.col("_known"), "left").withColumn("_learned", F.col("_known").isNotNull())
+    rows = task_counts(sifted, text, "_learned", "_slot", flags).union(task_counts(met, text, "_learned"))
     return rows.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
@@ -235,23 +275,6 @@ def perplexities(df: DataFrame, chances: DataFrame, key: str, text: str, mark: s
     return summed.select(key, mark, F.exp("loss").alias("perplexity"), "repetition")
 
 
-def maybe_among(column: Column, keys: DataFrame) -> Column:
-    """Whether a value may be among ``keys``, a table of one column: false only if it certainly is not."""
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS))
-    bits = F.bitmap_construct_agg(F.bitmap_bit_position(slot(keys.columns[0]) + 1)).alias("bits")
-    flags = np.zeros(SLOTS // 8, np.uint8)
-    for row in keys.groupBy(F.bitmap_bucket_number(slot(keys.columns[0]) + 1).alias("at")).agg(bits).collect():
-        part = np.frombuffer(row["bits"], np.uint8)
-        flags[(row["at"] - 1) * len(part) : row["at"] * len(part)] = part
-    shared = keys.sparkSession.sparkContext.broadcast(flags)
-
-    def look_up(slots: pa.Array) -> pa.Array:
-        at = slots.to_numpy()
-        return pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
-
-    return F.arrow_udf(look_up, "boolean")(slot(column))
-
-
 ADDED = ["perplexity", "most", "repetition", "most_repetition", "keep"]
 
 
@@ -276,13 +299,7 @@ def classify(
     texts = marked.select(F.col(key).alias("_key"), "_mark", F.col(language).alias("_language"), F.col(text).alias("_text"))
     aside = F.pmod(F.xxhash64("_known"), F.lit(1000)) < int(held_out * 1000)
     learned = known.where(~aside).checkpoint()
-    # Only texts that may be trusted are shuffled to meet the keys; the plan is the same at every size.
-    sifted = texts.select("_key", "_text", maybe_among(F.col("_key"), learned).alias("_maybe"))
-    met = sifted.where("_maybe").join(learned.hint("merge"), F.col("_key") == F.col("_known"), "left")
-    flagged = met.select("_text", F.col("_known").isNotNull().alias("_learned")).union(
-        sifted.where("NOT _maybe").select("_text", F.lit(False))
-    )
-    chances = gram_chances(gram_counts(flagged, "_text", "_learned"))
+    chances = gram_chances(gram_counts(texts, "_key", "_text", learned))
     scores = perplexities(texts, chances, "_key", "_text", "_mark").checkpoint()
     same = F.col("_key").eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_hash"))
     named = scores.select(F.col("_key").alias("_id"), F.col("_mark").alias("_hash"), "perplexity", "repetition")

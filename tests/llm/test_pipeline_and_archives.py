@@ -57,8 +57,9 @@ def test_vectors_too_long_for_exact_scores_are_refused(spark):
 
 def test_key_filter_misses_no_key(spark):
     keys = spark.range(0, 3000, 3).select(F.col("id").alias("k"))
-    found = spark.range(3000).select("id", quality.maybe_among(F.col("id"), keys).alias("maybe")).where("maybe").collect()
-    ids = {r["id"] for r in found}
+    slots = spark.range(3000).select("id", quality.slot_of(F.col("id")).alias("slot")).collect()
+    found = quality.flagged(quality.key_flags(keys), pa.array([r["slot"] for r in slots]))
+    ids = {r["id"] for r, hit in zip(slots, found) if hit}
     assert set(range(0, 3000, 3)) <= ids and len(ids) < 1010
 
 
