@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sylvan.functions.links import argmax, sigmoid, softmax, threshold_argmax
 from sylvan.operators.trees import EXPRESSION_SPLITS, TreeEnsemble, make_evaluator
+from sylvan.session import file_bytes
 
 
 def _arrow_margins(model: TreeEnsemble, n_values: int):
@@ -39,12 +40,20 @@ def use_expressions(model: TreeEnsemble, method: str = "auto") -> bool:
     return method == "expression" or (method == "auto" and model.num_splits <= EXPRESSION_SPLITS)
 
 
+# Bytes of input that make a scoring task worth its start.
+TASK_BYTES = 64 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Rows of a table with fewer partitions than the session's parallelism, spread
-    round-robin so Python-side scoring uses every core; larger tables are left as
-    they are."""
+    """Spread the rows of a small table, so that Python-side scoring uses every core.
+
+    A table counts as small by the number and size of the files it is read from; nothing is run to find
+    out.  Larger tables are left as they are, and so are those that do not come from files.
+    """
     want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    files = df.inputFiles()
+    small = 0 < len(files) < want and file_bytes(df.sparkSession, files) < want * TASK_BYTES
+    return df.repartition(want) if small else df
 
 
 def margin_array(model: TreeEnsemble, values: list[Column], method: str = "auto") -> Column:

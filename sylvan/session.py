@@ -74,6 +74,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def file_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """The size of some files together, as their names are given by ``DataFrame.inputFiles``."""
+    total = 0
+    for path in paths:
+        uri = spark.sparkContext._jvm.java.net.URI(path)
+        fs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+        total += fs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(fs).getLen()
+    return total
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)
