@@ -1,12 +1,14 @@
 """Removal of passages that stand elsewhere already, by level-wise doubling.
 
-A passage is a window of ``2 * n`` words.  First only runs of ``n`` words are counted, and of
-those only the anchors: the run with the smallest hash in each window.  Equal windows have
-equal anchors, so a window whose anchor occurs once cannot be repeated.  The other windows are
-extended to their full length and compared; every occurrence but the first goes.
+A passage is a window of words.  Runs of a quarter of its length are counted first.  Those that
+repeat are extended to twice the length and counted again, until they are as long as the window
+or none is left.  Not every run counts, only anchors: the run with the smallest hash among those
+in a run twice as long.  Equal runs have equal anchors, so a run whose anchor occurs once cannot
+be repeated.  Of the windows found, every occurrence but the first goes.
 
 A task tells the others about a run once per block of text, however often the block repeats
-it, so a passage found in a large share of all documents never gathers all its rows.
+it, so a passage found in a large share of all documents never gathers all its rows.  Windows meet
+by their anchor and the words next to it, so a common phrase is spread over tasks by its context.
 """
 
 from __future__ import annotations
@@ -22,6 +24,17 @@ from pyspark.sql import types as T
 
 from sylvan.llm.words import BLOCK_BYTES, WordBatch, blocks, double, hash_words, inside, mix, window_hashes
 
+# Runs are counted from this many words on, or from the next length that doubles to the window's.
+SHORTEST = 5
+
+
+def run_lengths(window: int) -> list[int]:
+    """The lengths at which runs are counted before whole windows are compared, in rising order."""
+    lengths = [window // 2]
+    while lengths[0] % 2 == 0 and lengths[0] >= 2 * SHORTEST:
+        lengths.insert(0, lengths[0] // 2)
+    return lengths
+
 
 def anchors(words: WordBatch, half: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of all windows of ``2 * half`` words, the place of each one's anchor, and run hashes.
@@ -53,14 +66,37 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
-def repeated_anchors(df: DataFrame, key: str, text: str, half: int) -> DataFrame:
-    """Places (``doc``, ``_places``) of the anchors whose run occurs more than once anywhere."""
+def anchors_of(words: WordBatch, at: np.ndarray, length: int) -> np.ndarray:
+    """The place of the anchor, half as long, of each run of ``length`` words that starts at ``at``."""
+    starts, place, _ = anchors(words, length // 2)
+    return place[np.searchsorted(starts, at)]
+
+
+def places_alive(words: WordBatch, lists: pa.Array) -> np.ndarray:
+    """For each word, whether it is among its text's places in ``lists``."""
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    alive = np.zeros(len(words.hashes), bool)
+    alive[words.starts[owner] + lists.flatten().to_numpy()] = True
+    return alive
+
+
+def repeated_runs(df: DataFrame, key: str, text: str, window: int, length: int) -> DataFrame:
+    """Places (``doc``, ``_places``) of the runs of ``length`` words that occur more than once anywhere.
+
+    Only runs that windows lead to, from anchor to anchor, are counted.  If ``df`` has the ``_places`` of repeated
+    runs half as long, only runs with their anchor among these are.
+    """
+    extends = "_places" in df.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
             words = hash_words(block.column(text))
-            at = np.unique(anchors(words, half)[1])
-            keys = window_hashes(words.hashes, half)[at]
+            at, size = np.flatnonzero(inside(words.starts, window)), window
+            while size > length:
+                at, size = np.unique(anchors_of(words, at, size)), size // 2
+            if extends:
+                at = at[places_alive(words, block.column("_places"))[anchors_of(words, at, length)]]
+            keys = window_hashes(words.hashes, length)[at]
             doc = words.text_of_word()[at]
             later, known = first_of_equals(keys)
             # Runs that this block is sure about travel under a key of their own.
@@ -72,7 +108,8 @@ def repeated_anchors(df: DataFrame, key: str, text: str, half: int) -> DataFrame
             )
 
     kind = df.schema[key].dataType.simpleString()
-    seen = df.select(key, text).mapInArrow(run, f"run bigint, doc {kind}, place bigint")
+    # Joined rows go on with all their columns, so that every level can read the same shuffle of the texts.
+    seen = (df if extends else df.select(key, text)).mapInArrow(run, f"run bigint, doc {kind}, place bigint")
     twice = seen.withColumn("n", F.count("*").over(Window.partitionBy("run"))).where("n > 1 OR place % 2 = 1")
     return twice.groupBy("doc").agg(F.collect_list(F.shiftright("place", 1)).alias("_places"))
 
@@ -80,8 +117,9 @@ def repeated_anchors(df: DataFrame, key: str, text: str, half: int) -> DataFrame
 def candidate_windows(df: DataFrame, key: str, text: str, half: int) -> DataFrame:
     """Windows at the anchors in ``_places``, doubled to full length.
 
-    One row per anchor and stretch of windows: ``run`` (the anchor's hash), ``doc``, ``start``
-    of the first window, the number of ``windows`` and their ``hashes``.  Stretches that the
+    One row per anchor and stretch of windows: ``run`` (a hash of the anchor and its context), ``doc``,
+    ``start`` of the first window, the number of ``windows`` and their ``hashes``.  The context is
+    the ``half // 2`` words before the anchor, or after it for windows that don't reach back so far.  Stretches that the
     block holds before already are known to be repeated: those next to each other share one
     row, without hashes.
     """
@@ -91,16 +129,14 @@ def candidate_windows(df: DataFrame, key: str, text: str, half: int) -> DataFram
             block = block.sort_by(key)  # "Before" means a smaller key.
             words = hash_words(block.column(text))
             starts, place, runs = anchors(words, half)
-            lists = block.column("_places")
-            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            alive = np.zeros(len(runs), bool)
-            alive[words.starts[owner] + lists.flatten().to_numpy()] = True
-            live = alive[place]
+            live = places_alive(words, block.column("_places"))[place]
             starts, place = starts[live], place[live]
             if not len(starts):
                 continue
             full = mix(double(runs, half))[starts]
-            heads = np.flatnonzero(np.concatenate(([True], (np.diff(place) != 0) | (np.diff(starts) != 1))))
+            back = place - starts >= half // 2
+            change = (np.diff(place) != 0) | (np.diff(starts) != 1) | (np.diff(back) != 0)
+            heads = np.flatnonzero(np.concatenate(([True], change)))
             ends = np.append(heads, len(starts))
             # Stretches are equal if their windows, in order, are.
             step = np.arange(len(starts)) - np.repeat(heads, np.diff(ends))
@@ -114,6 +150,9 @@ def candidate_windows(df: DataFrame, key: str, text: str, half: int) -> DataFram
             full = full[np.repeat(~later, size)]
             offsets = np.concatenate(([0], np.cumsum(np.where(later, 0, size))))
             anchor = runs[place[heads]]
+            if half > 1:
+                beside = np.where(back[heads], place[heads] - half // 2, place[heads] + half)
+                anchor = mix(anchor + mix(window_hashes(words.hashes, half // 2)[beside]))
             own = mix(anchor + starts[heads].astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -189,10 +228,12 @@ def remove_repeats(df: DataFrame, window: int = 20, key: str = "doc_id", text: s
         raise ValueError("window must be an even number of words")
     half = window // 2
     plain = df.drop("n_words", "n_removed", "_places", "_cuts")
-    # Both joins below read the same rows by the same key, so Spark shuffles the texts once.
+    # All joins below read the same rows by the same key, so Spark shuffles the texts once.
     keyed = plain.where(F.col(key).isNotNull())
-    places = repeated_anchors(keyed, key, text, half).withColumnRenamed("doc", key)
-    stretches = repeated_stretches(candidate_windows(keyed.join(places, key), key, text, half), half)
+    left = keyed
+    for length in run_lengths(window):
+        left = keyed.join(repeated_runs(left, key, text, window, length).withColumnRenamed("doc", key), key)
+    stretches = repeated_stretches(candidate_windows(left, key, text, half), half)
     cuts = stretches.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("_cuts"))
     rows = keyed.join(cuts.withColumnRenamed("doc", key), key, "left").select(*plain.columns, "_cuts")
     rows = rows.unionByName(plain.where(F.col(key).isNull()), allowMissingColumns=True)

@@ -188,22 +188,45 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(1, 51)}, 101: 100}
 
 
-def test_repeated_windows_equal_brute_force(docs):
+def words_left(docs, window):
+    """Number of words, number removed and the words left of each document, by trying every window."""
     seen, want = set(), {}
     for r in docs.sort("doc_id").collect():
         w = WORD.findall(r["text"] or "")
         gone = [False] * len(w)
-        for s in range(len(w) - 19):
-            window = tuple(w[s : s + 20])
-            if window in seen:
-                gone[s : s + 20] = [True] * 20
-            seen.add(window)
+        for s in range(len(w) - window + 1):
+            run = tuple(w[s : s + window])
+            if run in seen:
+                gone[s : s + window] = [True] * window
+            seen.add(run)
         want[r["doc_id"]] = (len(w), sum(gone), [x for x, g in zip(w, gone) if not g])
-    got = _by_key(repeats.remove_repeats(docs, 20), "n_words", "n_removed", "text")
-    assert {k: (n, m, WORD.findall(t or "")) for k, (n, m, t) in got.items()} == want
+    return want
+
+
+def words_kept(docs, window):
+    got = _by_key(repeats.remove_repeats(docs, window), "n_words", "n_removed", "text")
+    return {k: (n, m, WORD.findall(t or "")) for k, (n, m, t) in got.items()}
+
+
+def test_repeated_windows_equal_brute_force(docs):
+    want = words_left(docs, 20)
+    assert words_kept(docs, 20) == want
     assert sum(v[1] for v in want.values()) > 500
 
 
+@pytest.mark.parametrize("window", [2, 6, 20, 40])
+def test_common_phrases_in_many_contexts(spark, window):
+    rng = random.Random(window)
+    word = lambda: f"w{rng.randrange(300)}"
+    phrase = [word() for _ in range(window * 3 // 4)]
+    passages = [[word() for _ in range(window + 5)] for _ in range(3)]
+    texts = [" ".join([word() for _ in range(30)] + phrase + rng.choice(passages) + phrase + [word()]) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, None, "", "w1"])), "doc_id bigint, text string").repartition(5)
+    want = words_left(docs, window)
+    assert words_kept(docs, window) == want
+    assert 0 < sum(v[1] for v in want.values()) < sum(v[0] for v in want.values())
+
+
 def test_archives_are_salvaged_around_damage(spark, scratch):
     pages = [(i, f"http://x/{i}", ["same", None, f"<p>page {i}</p>" * 40][i % 3]) for i in range(30)]
     df = spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)
