@@ -51,6 +51,14 @@ def test_running_totals_match_brute_force(spark):
         assert got[(g, x)] == expect
 
 
+def test_running_totals_keep_columns_of_any_name(spark):
+    rows = [(0, x, x * 10, x + 1, x + 2) for x in range(40)]
+    df = spark.createDataFrame(rows, "_all int, x int, _p int, _g int, _pid int")
+    out = running_totals(df, "_all", ["x"], {"_sum": F.col("_p")}, partitions=4)
+    assert out.columns == [*df.columns, "_sum"]
+    assert sorted(map(tuple, out.collect())) == [(*r, sum(q[2] for q in rows[: r[1] + 1])) for r in rows]
+
+
 def test_exact_cuts_match_ranks(spark):
     rng = random.Random(5)
     xs = [float(rng.randint(0, 30)) for _ in range(500)] + [None, float("nan")]
