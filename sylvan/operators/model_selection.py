@@ -46,7 +46,7 @@ def cross_validate(
             trainer.grow_round()
         model = lambda i: F.lit(i * folds) + F.col("fold")
         own = [F.struct(model(i).alias("model"), sigmoid(F.get("margin", model(i))).alias("p")) for i in range(len(grid))]
-        auc = _auc_by_model(trainer.table.select("y", F.inline(F.array(*own))))
+        auc = _auc_by_model(trainer.scores().select("y", F.inline(F.array(*own))))
     finally:
         trainer.close()
     return [[auc.get(i * folds + k) for k in range(folds)] for i in range(len(grid))]
@@ -81,18 +81,14 @@ def train_with_early_stop(
     the held-out rows no round improves, and the first one counts as the best.
     """
     fold = F.coalesce(held_out, F.lit(False)).cast("int")
-    none, now = F.array().cast("array<double>"), F.array(F.get("margin", F.lit(0)))
-    # The margins of held-out rows since the last look; a full list starts afresh.
-    later = F.when(F.size("past") < patience, F.concat("past", now)).otherwise(now)
-    past = (F.when(F.col("fold") == 1, none), F.when(F.col("fold") == 1, later))
-    trainer = Trainer(df, features, label, [params], row_key=row_key, fold=fold, held_out=[1], carried={"past": past})
+    trainer = Trainer(df, features, label, [params], row_key=row_key, fold=fold, held_out=[1], remember=patience)
     aucs: list[float | None] = []
     best, stopped = 0, False
     try:
         while not stopped and trainer.round < params.num_round:
             while trainer.round < min(len(aucs) + patience, params.num_round):
                 trainer.grow_round()
-            scores = trainer.table.where("fold = 1").select("y", F.posexplode("past").alias("model", "m"))
+            scores = trainer.scores(past=True).select("y", F.posexplode("margin").alias("model", "m"))
             found = _auc_by_model(scores.select("y", "model", sigmoid(F.col("m")).alias("p")))
             for i in range(trainer.round - len(aucs)):
                 aucs.append(found.get(i))

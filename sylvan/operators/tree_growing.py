@@ -1,8 +1,12 @@
 """The numeric core of tree training: gradients, dense histograms and the split search.
 
-Rows arrive as Arrow batches with their binned features, label, weight and margins.  A task
-adds up the gradients of its rows per tree, node, feature and bin in dense arrays, so it sends
-on no more numbers than the histogram has cells, however many rows it read.
+Training rows are kept in blocks, one table row for some thousand of them, whose columns hold
+the binned features, labels, weights and margins as arrays.  A task adds up the gradients of its
+rows per tree, node, feature and bin in dense arrays, so it sends on no more numbers than the
+histogram has cells, however many rows it read.
+
+Features with few bins are bundled: a row has one code for all of them, which stands for their bins together.
+A bundle is added up at once, and the sums of its features are taken from it at the end.
 
 Sums are exact, so neither partitioning nor the order of partial sums changes a model.  A
 row's gradient is rounded to a whole number of small units, and a sum is kept as two integers,
@@ -27,8 +31,10 @@ from sylvan.operators.histogram import SplitParams
 # Code of a missing value among the bins.
 MISSING = 0xFFFF
 HALF = 32
-# Cells (rows by features) that are added up at a time.
-CELLS = 1 << 20
+# Training rows in a block.
+BLOCK_ROWS = 1 << 14
+# Codes that a bundle of several features may have.
+BUNDLE_CODES = 600
 HISTOGRAM = "tree int, node int, cells binary, sums binary"
 SPLITS = (
     "tree int, node int, G double, H double, f int, k int, default_left boolean, gain double, "
@@ -47,15 +53,29 @@ def whole_units(x: np.ndarray, weight: np.ndarray, unit: float, weight_unit: flo
 
 
 def add_exactly(cells: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of whole numbers per cell, as high and low halves."""
-    if np.abs(values).max(initial=0.0) * len(values) < 2.0**53:
+    """Sums per cell, as high and low halves, of whole numbers given as doubles or 64-bit integers."""
+    if values.dtype == np.int64:
+        high = values >> HALF
+    elif np.abs(values).max(initial=0.0) * len(values) < 2.0**53:
         total = np.bincount(cells, values, size).astype(np.int64)
         return total >> HALF, total & (2**HALF - 1)
-    high = np.floor(values / 2.0**HALF)
-    low = np.bincount(cells, values - high * 2.0**HALF, size).astype(np.int64)
+    else:
+        high = np.floor(values / 2.0**HALF)
+    low = np.bincount(cells, values - high * 2**HALF, size).astype(np.int64)
     return np.bincount(cells, high, size).astype(np.int64) + (low >> HALF), low & (2**HALF - 1)
 
 
+def draws(keys: np.ndarray, rnd: int) -> np.ndarray:
+    """A number below 2**32 for every row key and round: the low half of xxHash64 of the round, seeded with the key."""
+    one, two, three, five = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
+    with np.errstate(over="ignore"):
+        h = (keys.view(np.uint64) + (five + np.uint64(4))) ^ (np.uint64(rnd) * one)
+        h = (h << np.uint64(23) | h >> np.uint64(41)) * two + three
+        h = (h ^ h >> np.uint64(33)) * two
+        h = (h ^ h >> np.uint64(29)) * three
+        return (h ^ h >> np.uint64(32)) & np.uint64(2**32 - 1)
+
+
 def real(high: np.ndarray, low: np.ndarray, unit: float) -> np.ndarray:
     """Exact sums as the nearest doubles, in real units."""
     high, low = high + (low >> HALF), low & (2**HALF - 1)
@@ -97,16 +117,6 @@ class Shape:
             self.steps += 1
         self.feature[node], self.cut[node], self.default_left[node] = feature, cut, default_left
 
-    def route(self, codes: np.ndarray) -> np.ndarray:
-        """The node that each row reaches."""
-        rows, node = np.arange(len(codes)), np.zeros(len(codes), np.int64)
-        for _ in range(self.steps):
-            tested = self.feature[node]
-            code = codes[rows, np.maximum(tested, 0)]
-            left = np.where(code == MISSING, self.default_left[node], code <= self.cut[node])
-            node = np.where(tested < 0, node, 2 * node + 2 - left)
-        return node
-
 
 @dataclass
 class Growing:
@@ -122,74 +132,204 @@ class Growing:
 
 
 @dataclass
-class Batch:
-    """The columns of a record batch as arrays."""
+class Bundles:
+    """How features share codes: the bundle of each feature, its stride in the code and its number of bins."""
+
+    bundle: np.ndarray
+    stride: np.ndarray
+    width: np.ndarray
+    sizes: list[int]
+
+    @classmethod
+    def of(cls, cuts: list[list[float]], view: int) -> Bundles:
+        """Bundle neighbouring features; each ``view`` of them is apart.  Bin 0 is for missing values."""
+        width = np.array([len(c) + 2 for c in cuts], np.int64)
+        # With thousands of features the sums of bundles would take more room than they save time.
+        most = min(BUNDLE_CODES, (1 << 17) // max(view, 1))
+        bundle, stride, sizes = [], [], []
+        for start in range(0, len(cuts), max(view, 1)):
+            first = len(sizes)
+            for w in width[start : start + view].tolist():
+                own = next((b for b in range(max(first, len(sizes) - 8), len(sizes)) if sizes[b] * w <= most), None)
+                if own is None:
+                    own = len(sizes)
+                    sizes.append(1)
+                bundle.append(own)
+                stride.append(sizes[own])
+                sizes[own] *= w
+        return cls(np.array(bundle, np.int64), np.array(stride, np.int64), width, sizes)
+
+    def codes(self, bins: list[np.ndarray], rows: int) -> np.ndarray:
+        """One array of codes per bundle, from one array of bins per feature."""
+        out = np.zeros((len(self.sizes), rows), "<i4")
+        for own, stride, values in zip(self.bundle, self.stride, bins):
+            out[own] += np.where(values == MISSING, 0, values + 1) * stride
+        return out.astype("<u2") if max(self.sizes, default=0) <= 1 << 16 else out
+
+    def bins_of(self, feature: int) -> np.ndarray:
+        """The feature's bin, 0 if missing, for every code of its bundle."""
+        return np.arange(self.sizes[self.bundle[feature]]) // self.stride[feature] % self.width[feature]
+
+
+class Router:
+    """Finds the node that each row of a block reaches in a tree."""
+
+    def __init__(self, shape: Shape, bundles: Bundles, first_feature: int):
+        split = np.flatnonzero(shape.feature >= 0)
+        self.steps = shape.steps
+        if not self.steps:
+            return
+        self.bundle = bundles.bundle[np.where(shape.feature < 0, shape.feature[0], shape.feature) + first_feature]
+        self.codes = max(bundles.sizes[b] for b in set(self.bundle.tolist()))
+        # The next node by node and code; leaves and open nodes lead to themselves.
+        after = np.repeat(np.arange(len(shape.feature))[:, None], self.codes, axis=1)
+        for node in split:
+            bins = bundles.bins_of(shape.feature[node] + first_feature)
+            left = np.where(bins == 0, shape.default_left[node], bins <= shape.cut[node] + 1)
+            after[node, : len(bins)] = 2 * node + 2 - left
+        self.after = after.ravel()
+
+    def __call__(self, codes: np.ndarray) -> np.ndarray:
+        n = codes.shape[1]
+        if not self.steps:
+            return np.zeros(n, np.int64)
+        # All rows start at the root, so they read the same bundle.
+        node = self.after[codes[self.bundle[0]]]
+        flat, rows, start = codes.ravel(), np.arange(n), self.bundle * n
+        for _ in range(self.steps - 1):
+            node = self.after[node * self.codes + flat[start[node] + rows]]
+        return node
+
+
+def numbers(values: np.ndarray) -> bytes:
+    """Numbers as bytes: one byte each where all are small and whole, else doubles."""
+    small = values.astype("i1") if len(values) and np.abs(values).max() < 128 else None
+    return (small if small is not None and (small == values).all() else values.astype("<f8")).tobytes()
+
+
+def array_of(data: bytes, rows: int) -> np.ndarray:
+    return np.frombuffer(data, "i1" if len(data) == rows else "<f8").astype(np.float64, copy=False)
+
+
+def blocks(
+    batches: Iterator[pa.RecordBatch], bundles: Bundles, block: int, columns: list[str], base: float, margins: int
+) -> Iterator[pa.RecordBatch]:
+    """Pack rows with binned features ``x0, x1, ...`` into blocks of up to ``block`` rows with the given ``columns``.
+
+    Rows without a margin start with ``base`` in each of ``margins``.
+    """
+
+    def pack(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        for start in range(0, rows.num_rows, block):
+            part = rows.slice(start, block)
+            value = lambda name: part[name].to_numpy()
+            out = {}
+            for name in columns:
+                if name == "codes":
+                    out[name] = bundles.codes([value(f"x{i}") for i in range(len(bundles.width))], part.num_rows).tobytes()
+                elif name == "margin" and name in part.column_names:
+                    own = part[name].combine_chunks().flatten().to_numpy().reshape(part.num_rows, -1)
+                    out[name] = np.ascontiguousarray(own.T).tobytes()
+                elif name == "margin":
+                    out[name] = np.full(part.num_rows * margins, base).tobytes()
+                elif name == "past":
+                    out[name] = b""
+                else:
+                    out[name] = value(name).astype("<i8").tobytes() if name == "rk" else numbers(value(name))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part.num_rows], pa.int32()), *(pa.array([out[c]], pa.binary()) for c in columns)], ["size", *columns]
+            )
+
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= 4 * block:
+            yield from pack(held)
+            held, n = [], 0
+    if n:
+        yield from pack(held)
+
+
+@dataclass
+class Block:
+    """The columns of a block as arrays; codes have a row per bundle, margins one per model and class."""
 
     codes: np.ndarray
     y: np.ndarray
     w: np.ndarray
+    n: np.ndarray | None
     margin: np.ndarray
     fold: np.ndarray | None
-    draw: np.ndarray | None
+    rk: np.ndarray | None
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch) -> Batch:
-        n = rows.num_rows
-        optional = lambda name: rows.column(name).to_numpy() if name in rows.schema.names else None
-        return cls(
-            np.frombuffer(b"".join(rows.column("codes").to_pylist()), "<u2").reshape(n, -1),
-            rows.column("y").to_numpy(), rows.column("w").to_numpy(),
-            rows.column("margin").flatten().to_numpy().reshape(n, -1), optional("fold"), optional("draw"),
-        )
+    def all_of(cls, rows: pa.RecordBatch, bundles: Bundles) -> Iterator[Block]:
+        kind = "<u2" if max(bundles.sizes, default=0) <= 1 << 16 else "<i4"
+        for row in range(rows.num_rows):
+            size = rows.column("size")[row].as_py()
+            data = {name: rows.column(name)[row].as_buffer() for name in rows.schema.names if name != "size"}
+            number = lambda name: array_of(data[name], size) if name in data else None
+            yield cls(
+                np.frombuffer(data["codes"], kind).reshape(-1, size), number("y"), number("w"), number("n"),
+                np.frombuffer(data["margin"], "<f8").reshape(-1, size), number("fold"),
+                np.frombuffer(data["rk"], "<i8") if "rk" in data else None,
+            )
 
 
 def histograms(
     batches: Iterator[pa.RecordBatch], trees: list[Growing], objective: str, classes: int, features: int, bins: int,
-    units: tuple[float, float], weight_unit: float,
+    units: tuple[float, float], weight_unit: float, bundles: Bundles, rnd: int,
 ) -> Iterator[pa.RecordBatch]:
-    """The task's sums of gradients, hessians and rows for every open node; empty cells are left out.
+    """The task's sums of gradients and hessians for every open node; empty cells are left out.
 
     ``units`` are those of gradients and of hessians.
     """
-    per_node = features * bins
-    sums = {i: np.zeros((5, len(t.open) * per_node), np.int64) for i, t in enumerate(trees) if t.open}
-    block = max(1, CELLS // features)
+    growing = [(i, t) for i, t in enumerate(trees) if t.open]
+    routers = {i: Router(t.shape, bundles, t.first_feature) for i, t in growing}
+    own_bundles = {i: sorted(set(bundles.bundle[t.first_feature : t.first_feature + features].tolist())) for i, t in growing}
+    # Rows outside the open nodes are added to one more node, which is dropped.
+    sums = {i: {b: np.zeros((4, (len(t.open) + 1) * bundles.sizes[b]), np.int64) for b in own_bundles[i]} for i, t in growing}
+    places = {}
+    for i, t in growing:
+        places[i] = np.full(len(t.shape.feature), len(t.open))
+        places[i][t.open] = np.arange(len(t.open))
     for rows in batches:
-        for start in range(0, rows.num_rows, block):
-            part = Batch.of(rows.slice(start, block))
+        for part in Block.all_of(rows, bundles):
             known, derived = None, (None, None)
-            for i, tree in enumerate(trees):
-                if not tree.open:
-                    continue
+            draw = None if part.rk is None else draws(part.rk, rnd)
+            for i, tree in growing:
                 if tree.model != known:
                     known = tree.model
-                    derived = gradients(objective, part.margin[:, known * classes : (known + 1) * classes], part.y)
-                codes = part.codes[:, tree.first_feature : tree.first_feature + features]
-                place = np.full(len(tree.shape.feature), -1)
-                place[tree.open] = np.arange(len(tree.open))
-                at = place[tree.shape.route(codes)]
-                used = at >= 0
+                    derived = gradients(objective, part.margin[known * classes : (known + 1) * classes].T, part.y)
+                at = places[i][routers[i](part.codes)]
                 if tree.held_out is not None:
-                    used &= part.fold != tree.held_out
+                    at[part.fold == tree.held_out] = len(tree.open)
                 if tree.draw_below is not None:
-                    used &= part.draw < tree.draw_below
-                used = np.flatnonzero(used)
-                # Bin 0 of the histogram holds missing values.
-                column = np.where(codes[used] == MISSING, 0, codes[used] + 1)
-                cells = ((at[used, None] * features + np.arange(features)) * bins + column).ravel()
-                own = sums[i]
-                for row, x in enumerate(derived):
-                    whole = whole_units(x[used, tree.cls], part.w[used], units[row], weight_unit)
-                    high, low = add_exactly(cells, np.repeat(whole, features), own.shape[1])
-                    low += own[2 * row + 1]
-                    own[2 * row] += high + (low >> HALF)
-                    own[2 * row + 1] = low & (2**HALF - 1)
-                own[4] += np.bincount(cells, minlength=own.shape[1])
+                    at[draw >= tree.draw_below] = len(tree.open)
+                whole = [whole_units(x[:, tree.cls], part.w, unit, weight_unit) for x, unit in zip(derived, units)]
+                if part.n is not None:
+                    whole = [x.astype(np.int64) * part.n.astype(np.int64) for x in whole]
+                for b, own in sums[i].items():
+                    cells = at * bundles.sizes[b] + part.codes[b]
+                    for row, values in enumerate(whole):
+                        high, low = add_exactly(cells, values, own.shape[1])
+                        own[2 * row] += high
+                        own[2 * row + 1] += low
     out: list[tuple] = []
-    for i, own in sums.items():
-        for n, node in enumerate(trees[i].open):
-            one = own[:, n * per_node : (n + 1) * per_node]
-            filled = np.flatnonzero(one[4])
+    for i, tree in growing:
+        for n, node in enumerate(tree.open):
+            one = np.zeros((4, features, bins), np.int64)
+            for f in range(features):
+                g = tree.first_feature + f
+                size, stride, width = bundles.sizes[bundles.bundle[g]], bundles.stride[g], bundles.width[g]
+                cells = sums[i][bundles.bundle[g]][:, n * size : (n + 1) * size]
+                one[:, f, :width] = cells.reshape(4, -1, width, stride).sum(axis=(1, 3))
+            one[0::2] += one[1::2] >> HALF
+            one[1::2] &= 2**HALF - 1
+            one = one.reshape(4, -1)
+            filled = np.flatnonzero(one.any(axis=0))
             if len(filled):
                 out.append((i, node, filled.astype("<i4").tobytes(), one[:, filled].astype("<i8").tobytes()))
     if out:
@@ -211,9 +351,9 @@ def best_splits(
     """
     nodes: dict[tuple[int, int], np.ndarray] = {}
     for tree, node, cells, sums in zip(*(parts[c].to_pylist() for c in ("tree", "node", "cells", "sums"))):
-        total = nodes.setdefault((tree, node), np.zeros((5, features * bins), np.int64))
-        total[:, np.frombuffer(cells, "<i4")] += np.frombuffer(sums, "<i8").reshape(5, -1)
-    out = [(*key, *_search(total.reshape(5, features, bins), cuts[key[0]], allowed[key[0]], params[key[0]], units)) for key, total in nodes.items()]
+        total = nodes.setdefault((tree, node), np.zeros((4, features * bins), np.int64))
+        total[:, np.frombuffer(cells, "<i4")] += np.frombuffer(sums, "<i8").reshape(-1, len(cells) // 4)[:4]
+    out = [(*key, *_search(total.reshape(4, features, bins), cuts[key[0]], allowed[key[0]], params[key[0]], units)) for key, total in nodes.items()]
     names = [column.split()[0] for column in SPLITS.split(", ")]
     kinds = {"int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_()}
     columns = list(zip(*out)) if out else [()] * len(names)
@@ -227,11 +367,11 @@ def _search(total: np.ndarray, cuts: np.ndarray, allowed: np.ndarray, p: SplitPa
         return g * g / (h + p.reg_lambda)
 
     # Sums over all bins of any one feature are those of the node.
-    whole = total[:4, 0].sum(axis=1)
+    whole = total[:, 0].sum(axis=1)
     G, H = (float(real(whole[i], whole[i + 1], units[i // 2])) for i in (0, 2))
     # Left sums by feature, cut and whether missing values go left.
-    left = np.cumsum(total[:4, :, 1:], axis=2)[:, :, :-1, None]
-    left = np.concatenate((left + total[:4, :, :1, None], left), axis=3)
+    left = np.cumsum(total[:, :, 1:], axis=2)[:, :, :-1, None]
+    left = np.concatenate((left + total[:, :, :1, None], left), axis=3)
     right = whole[:, None, None, None] - left
     GL, HL, GR, HR = (real(side[i], side[i + 1], units[i // 2]) for side in (left, right) for i in (0, 2))
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -245,15 +385,43 @@ def _search(total: np.ndarray, cuts: np.ndarray, allowed: np.ndarray, p: SplitPa
     return (G, H, int(best[0]), int(best[1]), best[2] == 0, *(float(x[best]) for x in (gain, GL, HL, GR, HR)))
 
 
-def advance(batches: Iterator[pa.RecordBatch], trees: list[Growing], classes: int, features: int) -> Iterator[pa.RecordBatch]:
-    """Add the finished trees' leaf values to the margins."""
+def advance(
+    batches: Iterator[pa.RecordBatch], trees: list[Growing], classes: int, bundles: Bundles, remember: int
+) -> Iterator[pa.RecordBatch]:
+    """Add the finished trees' leaf values to the margins.
+
+    The column ``past``, if there is one, collects the margins of held-out rows over up to ``remember`` rounds; then it
+    starts afresh.
+    """
+    routers = [Router(t.shape, bundles, t.first_feature) for t in trees]
     for rows in batches:
-        part = Batch.of(rows)
-        margin = part.margin.copy()
-        for tree in trees:
-            codes = part.codes[:, tree.first_feature : tree.first_feature + features]
-            margin[:, tree.model * classes + tree.cls] += tree.shape.leaf[tree.shape.route(codes)]
-        offsets = pa.array(np.arange(rows.num_rows + 1, dtype=np.int32) * margin.shape[1])
-        updated = pa.ListArray.from_arrays(offsets, pa.array(margin.ravel()))
-        columns = [updated if name == "margin" else rows.column(name) for name in rows.schema.names]
+        margins, past = [], []
+        for i, part in enumerate(Block.all_of(rows, bundles)):
+            margin = part.margin.copy()
+            for tree, route in zip(trees, routers):
+                margin[tree.model * classes + tree.cls] += tree.shape.leaf[route(part.codes)]
+            margins.append(margin.tobytes())
+            if "past" in rows.schema.names:
+                now = margin[0, part.fold == trees[0].held_out].tobytes()
+                before = rows.column("past")[i].as_py()
+                past.append(before + now if len(before) < remember * len(now) else now)
+        new = {"margin": margins, "past": past}
+        columns = [pa.array(new[c], pa.binary()) if c in new else rows.column(c) for c in rows.schema.names]
         yield pa.RecordBatch.from_arrays(columns, rows.schema.names)
+
+
+def scored_rows(batches: Iterator[pa.RecordBatch], bundles: Bundles, held_out: int | None) -> Iterator[pa.RecordBatch]:
+    """Unpack blocks to rows: label, fold and margins, or for ``held_out`` rows alone their past margins."""
+    for rows in batches:
+        for i, part in enumerate(Block.all_of(rows, bundles)):
+            used = np.full(len(part.y), True) if held_out is None else part.fold == held_out
+            n, values = int(used.sum()), part.margin
+            if n == 0:
+                continue
+            if held_out is not None:
+                values = np.frombuffer(rows.column("past")[i].as_buffer(), "<f8").reshape(-1, n)
+            offsets = pa.array(np.arange(n + 1, dtype=np.int32) * len(values))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part.y[used]), pa.array(part.fold[used].astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(values.T.ravel()))],
+                ["y", "fold", "margin"],
+            )

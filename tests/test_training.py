@@ -181,3 +181,10 @@ def test_resume_with_approximate_cuts_and_other_parameters(spark, scratch):
     assert resumed.rounds == 4 and resumed.nodes[: len(part.nodes)] == part.nodes
     with pytest.raises(ValueError, match="eta"):
         train(df, feats, F.col("y"), replace(params, eta=0.5, num_round=6))
+
+
+def test_training_table_has_blocks_of_rows(spark):
+    rows = spark.range(40_000).select((F.col("id") % 977).cast("double").alias("x"), (F.col("id") % 7 > 3).cast("double").alias("y"))
+    trainer = boosting.Trainer(rows, [F.col("x")] * 6, F.col("y"), [BoostParams(num_round=1, max_depth=2)])
+    assert trainer.table.count() < 100 and trainer.table.agg(F.sum("size")).first()[0] == 40_000
+    trainer.close()
