@@ -52,17 +52,25 @@ def whole_units(x: np.ndarray, weight: np.ndarray, unit: float, weight_unit: flo
     return np.rint(np.floor(x * unit + 0.5) * (weight * weight_unit))
 
 
-def add_exactly(cells: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sums per cell, as high and low halves, of whole numbers given as doubles or 64-bit integers."""
+def add_exactly(cells: np.ndarray, values: np.ndarray, size: int, largest: float | None = None) -> tuple[np.ndarray | int, np.ndarray]:
+    """Sums per cell, as high and low halves, of whole numbers given as doubles or 64-bit integers.
+
+    Sums that doubles hold exactly are left whole in the low half.  ``largest`` is the largest absolute value, if known.
+    """
     if values.dtype == np.int64:
         high = values >> HALF
-    elif np.abs(values).max(initial=0.0) * len(values) < 2.0**53:
-        total = np.bincount(cells, values, size).astype(np.int64)
-        return total >> HALF, total & (2**HALF - 1)
+    elif (np.abs(values).max(initial=0.0) if largest is None else largest) * len(values) < 2.0**53:
+        return 0, np.bincount(cells, values, size).astype(np.int64)
     else:
         high = np.floor(values / 2.0**HALF)
     low = np.bincount(cells, values - high * 2**HALF, size).astype(np.int64)
-    return np.bincount(cells, high, size).astype(np.int64) + (low >> HALF), low & (2**HALF - 1)
+    return np.bincount(cells, high, size).astype(np.int64), low
+
+
+def carry(sums: np.ndarray) -> None:
+    """Move what exceeds the low halves, every second row, to the high halves above them."""
+    sums[0::2] += sums[1::2] >> HALF
+    sums[1::2] &= 2**HALF - 1
 
 
 def draws(keys: np.ndarray, rnd: int) -> np.ndarray:
@@ -291,7 +299,7 @@ def histograms(
     own_bundles = {i: sorted(set(bundles.bundle[t.first_feature : t.first_feature + features].tolist())) for i, t in growing}
     # Rows outside the open nodes are added to one more node, which is dropped.
     sums = {i: {b: np.zeros((4, (len(t.open) + 1) * bundles.sizes[b]), np.int64) for b in own_bundles[i]} for i, t in growing}
-    places = {}
+    places, added = {}, 0
     for i, t in growing:
         places[i] = np.full(len(t.shape.feature), len(t.open))
         places[i][t.open] = np.arange(len(t.open))
@@ -311,12 +319,21 @@ def histograms(
                 whole = [whole_units(x[:, tree.cls], part.w, unit, weight_unit) for x, unit in zip(derived, units)]
                 if part.n is not None:
                     whole = [x.astype(np.int64) * part.n.astype(np.int64) for x in whole]
+                largest = [float(np.abs(x).max()) for x in whole]
                 for b, own in sums[i].items():
                     cells = at * bundles.sizes[b] + part.codes[b]
                     for row, values in enumerate(whole):
-                        high, low = add_exactly(cells, values, own.shape[1])
-                        own[2 * row] += high
+                        high, low = add_exactly(cells, values, own.shape[1], largest[row])
+                        if isinstance(high, np.ndarray):
+                            own[2 * row] += high
                         own[2 * row + 1] += low
+            added += 1
+            if added % 512 == 0:
+                # Before the low halves can overflow.
+                for own in (own for of_tree in sums.values() for own in of_tree.values()):
+                    carry(own)
+    for own in (own for of_tree in sums.values() for own in of_tree.values()):
+        carry(own)
     out: list[tuple] = []
     for i, tree in growing:
         for n, node in enumerate(tree.open):
@@ -326,8 +343,7 @@ def histograms(
                 size, stride, width = bundles.sizes[bundles.bundle[g]], bundles.stride[g], bundles.width[g]
                 cells = sums[i][bundles.bundle[g]][:, n * size : (n + 1) * size]
                 one[:, f, :width] = cells.reshape(4, -1, width, stride).sum(axis=(1, 3))
-            one[0::2] += one[1::2] >> HALF
-            one[1::2] &= 2**HALF - 1
+            carry(one)
             one = one.reshape(4, -1)
             filled = np.flatnonzero(one.any(axis=0))
             if len(filled):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sylvan.operators.boosting import BoostParams, train
 from sylvan.operators import boosting
 from sylvan.operators.histogram import SplitParams, find_splits
-from sylvan.operators.tree_growing import add_exactly, best_splits
+from sylvan.operators.tree_growing import add_exactly, best_splits, draws
 from sylvan.operators.scoring import score
 
 
@@ -188,3 +188,19 @@ def test_training_table_has_blocks_of_rows(spark):
     trainer = boosting.Trainer(rows, [F.col("x")] * 6, F.col("y"), [BoostParams(num_round=1, max_depth=2)])
     assert trainer.table.count() < 100 and trainer.table.agg(F.sum("size")).first()[0] == 40_000
     trainer.close()
+
+
+def test_equal_rows_count_as_one(spark, monkeypatch):
+    rows = spark.range(6000).select((F.col("id") % 13).cast("double").alias("x"), (F.col("id") % 5 % 3).cast("double").alias("y"))
+    params = BoostParams(objective="multi:softprob", num_class=3, num_round=3, max_depth=3)
+    trainer = boosting.Trainer(rows, [F.col("x")], F.col("y"), [params])
+    assert trainer.table.agg(F.sum("size")).first()[0] == 39
+    trainer.close()
+    found = train(rows, [F.col("x")], F.col("y"), params)
+    monkeypatch.setattr(boosting, "MAX_KINDS", 0)
+    assert train(rows, [F.col("x")], F.col("y"), params).nodes == found.nodes
+
+
+def test_draws_equal_hashes_of_key_and_round(spark):
+    rows = spark.range(-50, 50).select(F.xxhash64("id").alias("k"), F.expr("pmod(xxhash64(id, 7), 4294967296)").alias("draw")).collect()
+    assert draws(np.array([r["k"] for r in rows]), 7).tolist() == [r["draw"] for r in rows]
