@@ -24,8 +24,8 @@ def fold_of(key: Column, folds: int, seed: int) -> Column:
 
 
 def _auc_by_model(scores: DataFrame) -> dict[int, float | None]:
-    """AUC per ``model`` of the scores ``p`` against ``y``; the number of models is small."""
-    found = auc_table(scores, F.col("p"), F.col("y"), F.col("model"))
+    """AUC per ``model`` of the scores ``p`` of ``n`` equal rows against ``y``; the number of models is small."""
+    found = auc_table(scores, F.col("p"), F.col("y"), F.col("model"), F.col("n"))
     return {r["_seg"]: r["auc"] for r in found.select("_seg", "auc").collect()}
 
 
@@ -46,7 +46,7 @@ def cross_validate(
             trainer.grow_round()
         model = lambda i: F.lit(i * folds) + F.col("fold")
         own = [F.struct(model(i).alias("model"), sigmoid(F.get("margin", model(i))).alias("p")) for i in range(len(grid))]
-        auc = _auc_by_model(trainer.scores().select("y", F.inline(F.array(*own))))
+        auc = _auc_by_model(trainer.scores().select("y", "n", F.inline(F.array(*own))))
     finally:
         trainer.close()
     return [[auc.get(i * folds + k) for k in range(folds)] for i in range(len(grid))]
@@ -88,8 +88,8 @@ def train_with_early_stop(
         while not stopped and trainer.round < params.num_round:
             while trainer.round < min(len(aucs) + patience, params.num_round):
                 trainer.grow_round()
-            scores = trainer.scores(past=True).select("y", F.posexplode("margin").alias("model", "m"))
-            found = _auc_by_model(scores.select("y", "model", sigmoid(F.col("m")).alias("p")))
+            scores = trainer.scores(past=True).select("y", "n", F.posexplode("margin").alias("model", "m"))
+            found = _auc_by_model(scores.select("y", "n", "model", sigmoid(F.col("m")).alias("p")))
             for i in range(trainer.round - len(aucs)):
                 aucs.append(found.get(i))
                 if aucs[-1] is not None and (aucs[best] is None or aucs[-1] > aucs[best]):

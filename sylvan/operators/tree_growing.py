@@ -52,17 +52,34 @@ def whole_units(x: np.ndarray, weight: np.ndarray, unit: float, weight_unit: flo
     return np.rint(np.floor(x * unit + 0.5) * (weight * weight_unit))
 
 
-def add_exactly(cells: np.ndarray, values: np.ndarray, size: int, largest: float | None = None) -> tuple[np.ndarray | int, np.ndarray]:
-    """Sums per cell, as high and low halves, of whole numbers given as doubles or 64-bit integers.
+def times(x: np.ndarray, n: np.ndarray, less: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray | tuple[np.ndarray, np.ndarray]:
+    """``x * n - less`` for whole numbers: as doubles where these are exact, else as high and low halves.
+
+    ``less`` is given in halves.
+    """
+    if less is None:
+        product = x * n
+        if np.abs(product).max(initial=0.0) < 2.0**53:
+            return product
+        less = (0, 0)
+    whole, n = x.astype(np.int64), n.astype(np.int64)
+    low = (whole & (2**HALF - 1)) * n - less[1]
+    return (whole >> HALF) * n - less[0] + (low >> HALF), low & (2**HALF - 1)
+
+
+def add_exactly(
+    cells: np.ndarray, values: np.ndarray | tuple[np.ndarray, np.ndarray], size: int, largest: float | None = None
+) -> tuple[np.ndarray | int, np.ndarray]:
+    """Sums per cell, as high and low halves, of whole numbers given as doubles or in halves.
 
     Sums that doubles hold exactly are left whole in the low half.  ``largest`` is the largest absolute value, if known.
     """
-    if values.dtype == np.int64:
-        high = values >> HALF
-    elif (np.abs(values).max(initial=0.0) if largest is None else largest) * len(values) < 2.0**53:
+    if isinstance(values, tuple):
+        high, low = (np.bincount(cells, half, size).astype(np.int64) for half in values)
+        return high, low
+    if (np.abs(values).max(initial=0.0) if largest is None else largest) * len(values) < 2.0**53:
         return 0, np.bincount(cells, values, size).astype(np.int64)
-    else:
-        high = np.floor(values / 2.0**HALF)
+    high = np.floor(values / 2.0**HALF)
     low = np.bincount(cells, values - high * 2**HALF, size).astype(np.int64)
     return np.bincount(cells, high, size).astype(np.int64), low
 
@@ -172,7 +189,12 @@ class Bundles:
         out = np.zeros((len(self.sizes), rows), "<i4")
         for own, stride, values in zip(self.bundle, self.stride, bins):
             out[own] += np.where(values == MISSING, 0, values + 1) * stride
-        return out.astype("<u2") if max(self.sizes, default=0) <= 1 << 16 else out
+        return out
+
+    @property
+    def kind(self) -> str:
+        """The type of the codes in a block."""
+        return "<u2" if max(self.sizes, default=0) <= 1 << 16 else "<i4"
 
     def bins_of(self, feature: int) -> np.ndarray:
         """The feature's bin, 0 if missing, for every code of its bundle."""
@@ -219,23 +241,40 @@ def array_of(data: bytes, rows: int) -> np.ndarray:
     return np.frombuffer(data, "i1" if len(data) == rows else "<f8").astype(np.float64, copy=False)
 
 
+def run_starts(rows: pa.Table) -> np.ndarray:
+    """The positions of rows that differ from the one before."""
+    new = np.zeros(rows.num_rows, bool)
+    new[:1] = True
+    for column in rows.columns:
+        column = column.combine_chunks()
+        values = (column.flatten() if pa.types.is_list(column.type) else column).to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+        new[1:] |= (values[1:] != values[:-1]).any(axis=1)
+    return np.flatnonzero(new)
+
+
 def blocks(
-    batches: Iterator[pa.RecordBatch], bundles: Bundles, block: int, columns: list[str], base: float, margins: int
+    batches: Iterator[pa.RecordBatch], bundles: Bundles, block: int, columns: list[str], base: float, margins: int, runs: bool = False
 ) -> Iterator[pa.RecordBatch]:
-    """Pack rows with binned features ``x0, x1, ...`` into blocks of up to ``block`` rows with the given ``columns``.
+    """Pack rows with bundle codes ``b0, b1, ...`` into blocks of up to ``block`` rows with the given ``columns``.
 
-    Rows without a margin start with ``base`` in each of ``margins``.
+    Rows without a margin start with ``base`` in each of ``margins``.  With ``runs``, neighbours that differ in nothing but
+    their row key become one row with their number ``n``; the block keeps all their keys.
     """
 
     def pack(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(parts).combine_chunks()
+        if runs:
+            keys, starts = rows["rk"].to_numpy(), run_starts(rows.drop_columns("rk"))
+            ends = np.append(starts[1:], rows.num_rows)
+            rows = rows.take(pa.array(starts)).append_column("n", pa.array(ends - starts)).combine_chunks()
         for start in range(0, rows.num_rows, block):
             part = rows.slice(start, block)
             value = lambda name: part[name].to_numpy()
             out = {}
             for name in columns:
                 if name == "codes":
-                    out[name] = bundles.codes([value(f"x{i}") for i in range(len(bundles.width))], part.num_rows).tobytes()
+                    codes = np.array([value(f"b{i}") for i in range(len(bundles.sizes))]).reshape(-1, part.num_rows)
+                    out[name] = codes.astype(bundles.kind).tobytes()
                 elif name == "margin" and name in part.column_names:
                     own = part[name].combine_chunks().flatten().to_numpy().reshape(part.num_rows, -1)
                     out[name] = np.ascontiguousarray(own.T).tobytes()
@@ -243,8 +282,10 @@ def blocks(
                     out[name] = np.full(part.num_rows * margins, base).tobytes()
                 elif name == "past":
                     out[name] = b""
+                elif name == "rk" and runs:
+                    out[name] = keys[starts[start] : ends[start + part.num_rows - 1]].astype("<i8").tobytes()
                 else:
-                    out[name] = value(name).astype("<i8").tobytes() if name == "rk" else numbers(value(name))
+                    out[name] = value(name).astype("<i8").tobytes() if name in ("rk", "y_high", "y_low") else numbers(value(name))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part.num_rows], pa.int32()), *(pa.array([out[c]], pa.binary()) for c in columns)], ["size", *columns]
             )
@@ -253,7 +294,7 @@ def blocks(
     for batch in batches:
         held.append(batch)
         n += batch.num_rows
-        if n >= 4 * block:
+        if n >= (16 if runs else 4) * block:
             yield from pack(held)
             held, n = [], 0
     if n:
@@ -262,29 +303,38 @@ def blocks(
 
 @dataclass
 class Block:
-    """The columns of a block as arrays; codes have a row per bundle, margins one per model and class."""
+    """The columns of a block as arrays; codes have a row per bundle, margins one per model and class.
+
+    A row may stand for ``n`` equal ones; ``rk`` then has the keys of all of them, in order.  ``labels`` are the sums of
+    their labels in halves, where these differ.
+    """
 
     codes: np.ndarray
-    y: np.ndarray
+    y: np.ndarray | None
     w: np.ndarray
     n: np.ndarray | None
     margin: np.ndarray
     fold: np.ndarray | None
     rk: np.ndarray | None
+    labels: tuple[np.ndarray, np.ndarray] | None
 
     @classmethod
     def all_of(cls, rows: pa.RecordBatch, bundles: Bundles) -> Iterator[Block]:
-        kind = "<u2" if max(bundles.sizes, default=0) <= 1 << 16 else "<i4"
         for row in range(rows.num_rows):
             size = rows.column("size")[row].as_py()
             data = {name: rows.column(name)[row].as_buffer() for name in rows.schema.names if name != "size"}
             number = lambda name: array_of(data[name], size) if name in data else None
             yield cls(
-                np.frombuffer(data["codes"], kind).reshape(-1, size), number("y"), number("w"), number("n"),
+                np.frombuffer(data["codes"], bundles.kind).reshape(-1, size), number("y"), number("w"), number("n"),
                 np.frombuffer(data["margin"], "<f8").reshape(-1, size), number("fold"),
                 np.frombuffer(data["rk"], "<i8") if "rk" in data else None,
+                tuple(np.frombuffer(data[c], "<i8") for c in ("y_high", "y_low")) if "y_high" in data else None,
             )
 
+    def counts(self, drawn: np.ndarray) -> np.ndarray:
+        """How many of the equal rows behind each row are ``drawn``, given by row key."""
+        return np.add.reduceat(drawn.astype(np.int64), (np.cumsum(self.n) - self.n).astype(np.int64))
+
 
 def histograms(
     batches: Iterator[pa.RecordBatch], trees: list[Growing], objective: str, classes: int, features: int, bins: int,
@@ -310,16 +360,21 @@ def histograms(
             for i, tree in growing:
                 if tree.model != known:
                     known = tree.model
-                    derived = gradients(objective, part.margin[known * classes : (known + 1) * classes].T, part.y)
+                    # Where labels were added up, they are taken from the sums below.
+                    y = np.zeros(part.codes.shape[1]) if part.labels else part.y
+                    derived = gradients(objective, part.margin[known * classes : (known + 1) * classes].T, y)
                 at = places[i][routers[i](part.codes)]
                 if tree.held_out is not None:
                     at[part.fold == tree.held_out] = len(tree.open)
-                if tree.draw_below is not None:
+                n = part.n
+                if tree.draw_below is not None and n is None:
                     at[draw >= tree.draw_below] = len(tree.open)
+                elif tree.draw_below is not None:
+                    n = part.counts(draw < tree.draw_below)
                 whole = [whole_units(x[:, tree.cls], part.w, unit, weight_unit) for x, unit in zip(derived, units)]
-                if part.n is not None:
-                    whole = [x.astype(np.int64) * part.n.astype(np.int64) for x in whole]
-                largest = [float(np.abs(x).max()) for x in whole]
+                if n is not None:
+                    whole = [times(whole[0], n, part.labels), times(whole[1], n)]
+                largest = [None if isinstance(x, tuple) else float(np.abs(x).max()) for x in whole]
                 for b, own in sums[i].items():
                     cells = at * bundles.sizes[b] + part.codes[b]
                     for row, values in enumerate(whole):
@@ -427,7 +482,7 @@ def advance(
 
 
 def scored_rows(batches: Iterator[pa.RecordBatch], bundles: Bundles, held_out: int | None) -> Iterator[pa.RecordBatch]:
-    """Unpack blocks to rows: label, fold and margins, or for ``held_out`` rows alone their past margins."""
+    """Unpack blocks to rows: label, fold, number of equal rows and margins, or for ``held_out`` rows alone their past margins."""
     for rows in batches:
         for i, part in enumerate(Block.all_of(rows, bundles)):
             used = np.full(len(part.y), True) if held_out is None else part.fold == held_out
@@ -436,8 +491,9 @@ def scored_rows(batches: Iterator[pa.RecordBatch], bundles: Bundles, held_out: i
                 continue
             if held_out is not None:
                 values = np.frombuffer(rows.column("past")[i].as_buffer(), "<f8").reshape(-1, n)
+            equal = np.ones(n) if part.n is None else part.n[used]
             offsets = pa.array(np.arange(n + 1, dtype=np.int32) * len(values))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part.y[used]), pa.array(part.fold[used].astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(values.T.ravel()))],
-                ["y", "fold", "margin"],
+                [pa.array(part.y[used]), pa.array(part.fold[used].astype(np.int32)), pa.array(equal.astype(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(values.T.ravel()))],
+                ["y", "fold", "n", "margin"],
             )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sylvan.operators.boosting import BoostParams, train
 from sylvan.operators import boosting
 from sylvan.operators.histogram import SplitParams, find_splits
-from sylvan.operators.tree_growing import add_exactly, best_splits, draws
+from sylvan.operators.tree_growing import add_exactly, best_splits, draws, times
 from sylvan.operators.scoring import score
 
 
@@ -204,3 +204,31 @@ def test_equal_rows_count_as_one(spark, monkeypatch):
 def test_draws_equal_hashes_of_key_and_round(spark):
     rows = spark.range(-50, 50).select(F.xxhash64("id").alias("k"), F.expr("pmod(xxhash64(id, 7), 4294967296)").alias("draw")).collect()
     assert draws(np.array([r["k"] for r in rows]), 7).tolist() == [r["draw"] for r in rows]
+
+
+def _repeating_frame(spark):
+    df = _random_frame(spark, 400, 17).withColumns({"a": F.floor("a").cast("double"), "b": F.round("b", 0), "id": F.monotonically_increasing_id()})
+    return df.union(df.withColumn("id", F.col("id") + 10**12)).union(df.withColumn("id", -F.col("id"))).checkpoint()
+
+
+def _trained_both_ways(spark, monkeypatch, label, params, **options):
+    """Models of the same rows, one by one and with equal rows as one, and how many rows the second table has."""
+    df, feats = _repeating_frame(spark), [F.col("a"), F.col("b"), F.col("c")]
+    plain = train(df, feats, F.col(label), params, **options)
+    monkeypatch.setattr(boosting, "MANY_ROWS", 0)
+    trainer = boosting.Trainer(df, feats, F.col(label), [params], **options)
+    rows = trainer.table.agg(F.sum("size")).first()[0]
+    trainer.close()
+    return plain, train(df, feats, F.col(label), params, **options), rows
+
+
+def test_equal_rows_of_many_kinds_count_as_one(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_KINDS", 0)
+    plain, counted, rows = _trained_both_ways(spark, monkeypatch, "y", BoostParams(num_round=3, max_depth=4))
+    assert counted.nodes == plain.nodes and rows < 400
+
+
+def test_sums_of_repeated_numbers_beyond_doubles():
+    x, n = np.array([-(2.0**52) - 3, 5.0]), np.array([2.0**20 + 1, 7.0])
+    high, low = times(x, n)
+    assert [int(h) * 2**32 + int(v) for h, v in zip(high, low)] == [int(a) * int(b) for a, b in zip(x, n)]
