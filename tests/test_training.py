@@ -228,6 +228,12 @@ def test_equal_rows_of_many_kinds_count_as_one(spark, monkeypatch):
     assert counted.nodes == plain.nodes and rows < 400
 
 
+def test_equal_rows_are_drawn_one_by_one(spark, monkeypatch):
+    params = BoostParams(num_round=4, max_depth=3, subsample=0.6, colsample_bylevel=0.67, scale_pos_weight=2.5, seed=3)
+    plain, counted, rows = _trained_both_ways(spark, monkeypatch, "y", params, row_key=F.col("id"))
+    assert counted.nodes == plain.nodes and rows < 400
+
+
 def test_sums_of_repeated_numbers_beyond_doubles():
     x, n = np.array([-(2.0**52) - 3, 5.0]), np.array([2.0**20 + 1, 7.0])
     high, low = times(x, n)
