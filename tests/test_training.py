@@ -234,6 +234,19 @@ def test_equal_rows_are_drawn_one_by_one(spark, monkeypatch):
     assert counted.nodes == plain.nodes and rows < 400
 
 
+def test_regression_adds_up_the_labels_of_equal_features(spark, monkeypatch):
+    params = BoostParams(objective="reg:squarederror", num_class=1, num_round=4, max_depth=3)
+    df, feats = _repeating_frame(spark).withColumn("t", F.col("a") * 3 - F.col("c") + F.rand(5)), [F.col("a"), F.col("b"), F.col("c")]
+    plain = train(df, feats, F.col("t"), params)
+    monkeypatch.setattr(boosting, "MANY_ROWS", 0)
+    trainer = boosting.Trainer(df, feats, F.col("t"), [params])
+    assert trainer.table.agg(F.sum("size")).first()[0] < 400
+    trainer.close()
+    counted = train(df, feats, F.col("t"), params)
+    assert [(n.node, n.feature, n.threshold) for n in counted.nodes] == [(n.node, n.feature, n.threshold) for n in plain.nodes]
+    assert [n.leaf for n in counted.nodes if n.leaf] == pytest.approx([n.leaf for n in plain.nodes if n.leaf], rel=1e-9)
+
+
 def test_sums_of_repeated_numbers_beyond_doubles():
     x, n = np.array([-(2.0**52) - 3, 5.0]), np.array([2.0**20 + 1, 7.0])
     high, low = times(x, n)
