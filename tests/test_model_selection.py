@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from sylvan.operators import boosting
 from sylvan.operators.boosting import BoostParams, train
 from sylvan.operators.evaluation import binary_auc
 from sylvan.operators.explaining import bias, contributions
@@ -52,6 +53,20 @@ def test_folds_trained_together_equal_models_trained_alone(rows):
             assert found[i][k] == pytest.approx(_auc(rows.where(fold == k), alone, features), abs=1e-12)
 
 
+def test_scores_of_equal_rows_count_for_each(rows, monkeypatch):
+    grid = [BoostParams(num_round=2, max_depth=2), BoostParams(num_round=2, max_depth=3, missing=0.0)]
+    held_out = fold_of(F.col("id"), 4, 2) == 0
+
+    def found():
+        stopped = train_with_early_stop(rows, _columns(), F.col("y"), BoostParams(num_round=6, max_depth=2), held_out, 2)
+        return cross_validate(rows, _columns(), F.col("y"), grid, F.col("id"), folds=3, seed=1), stopped.aucs, stopped.model.nodes
+
+    aucs, by_round, nodes = found()
+    # From here on, tables of any size hold equal rows as one.
+    monkeypatch.setattr(boosting, "MANY_ROWS", 0)
+    assert found() == (aucs, by_round, nodes)
+
+
 def test_best_setting_prefers_the_first_of_equals():
     assert best_setting([[0.5, 0.7], [0.6, 0.6], [0.9, None]]) == 0
     assert best_setting([[None], [0.1]]) == 1
