@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sylvan.operators.evaluation import binary_auc, binned_auc
@@ -71,3 +72,25 @@ def test_split_without_threshold_or_default_goes_right(spark):
     for method in ("expression", "arrow"):
         raw = [r["rawPrediction"][1] for r in score(df, m, feats, method=method).orderBy("a").collect()]
         assert raw == [1.5, 0.5]
+
+
+def test_array_scorer_takes_one_step_per_split_level():
+    inf = math.inf
+    nodes = [
+        Node(0, 0, 0, 0, 1.5, True), Node(0, 0, 1, leaf=-0.4), Node(0, 0, 2, 1, 0.5, False), Node(0, 0, 5, leaf=0.1), Node(0, 0, 6, leaf=0.7),
+        Node(1, 0, 0, 2, -inf, True), Node(1, 0, 1, leaf=0.3), Node(1, 0, 2, 0, inf, False), Node(1, 0, 5, leaf=-0.2), Node(1, 0, 6, leaf=0.9),
+        Node(2, 0, 0, leaf=0.25),
+    ]
+    packed = TreeEnsemble("binary:logistic", 2, 0.5, nodes).packed()
+    assert packed.depth == 2
+    some = [-inf, 0.0, 0.5, 1.5, inf, math.nan]
+    rows = [(a, b, c) for a in some for b in some for c in some]
+
+    def expected(a, b, c):
+        first = -0.4 if math.isnan(a) or a < 1.5 else 0.1 if b < 0.5 else 0.7
+        second = 0.3 if math.isnan(c) else -0.2 if a < inf else 0.9
+        return 0.5 + first + second + 0.25
+
+    assert packed.evaluate(np.array(rows)).ravel().tolist() == [expected(*r) for r in rows]
+    # Features beyond the row's width are missing.
+    assert packed.evaluate(np.array([[2.0]])).tolist() == [[0.5 + 0.7 + 0.3 + 0.25]]
