@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from sylvan.operators.evaluation import binary_auc, binned_auc
 from sylvan.operators.nested import attach_predictions, flatten_with_position, regroup_ordered, score_flat, score_vector_arrays
 from sylvan.operators.trees import Node, TreeEnsemble
+from sylvan.plans import flowers
+from sylvan.sources.tables import FLOWER_SCHEMA
 
 VEC = "array<struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
@@ -94,3 +96,11 @@ def test_array_scorer_takes_one_step_per_split_level():
     assert packed.evaluate(np.array(rows)).ravel().tolist() == [expected(*r) for r in rows]
     # Features beyond the row's width are missing.
     assert packed.evaluate(np.array([[2.0]])).tolist() == [[0.5 + 0.7 + 0.3 + 0.25]]
+
+
+def test_nested_scoring_of_a_single_file_uses_all_cores(spark, scratch, monkeypatch):
+    monkeypatch.setitem(flowers.SOFTMAX, "num_round", 1)
+    rows = [(i % 7 + 0.1, 3.0, i % 3 + 1.0, 0.2, f"class-{i % 3}") for i in range(200)]
+    spark.createDataFrame(rows, FLOWER_SCHEMA).coalesce(1).write.parquet(f"{scratch}/flowers.parquet")
+    scored = flowers.nested_scoring(spark, scratch)
+    assert scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
