@@ -37,7 +37,8 @@ def cross_validated_settings(
     The winning model is saved below ``target`` as ``model``.  ``scores`` beside it has all rows with that model's
     scores as vectors, which Spark's own evaluators take.
     """
-    rows = labelled_passengers(spark, folder)
+    # Kept, because the comparison, the winner's training and its scores all read the indexed rows.
+    rows = spread(labelled_passengers(spark, folder).select("id", "survived", *PASSENGER_FEATURES)).checkpoint()
     grid = [(depth, missing) for depth in (2, 6) for missing in ("NaN", "0.0")]
     params = [BoostParams(num_round=rounds, max_depth=depth, missing=float(missing)) for depth, missing in grid]
     aucs = cross_validate(rows, values(PASSENGER_FEATURES), F.col("survived"), params, F.col("id"), folds, seed)

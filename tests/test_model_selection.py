@@ -16,6 +16,8 @@ from sylvan.operators.model_selection import best_setting, cross_validate, fold_
 from sylvan.operators.quantiles import approx_cuts
 from sylvan.operators.scoring import margins_of, score
 from sylvan.operators.trees import Node, TreeEnsemble
+from sylvan.plans import survival
+from sylvan.sources.tables import PASSENGER_FEATURES
 from sylvan.stages import BoostedTreeClassificationModel, BoostedTreeClassifier
 
 FEATURES = ["a", "b", "c"]
@@ -161,3 +163,20 @@ def test_saved_stage_scores_for_the_stock_evaluator(rows, scratch):
     evaluator = BinaryClassificationEvaluator(labelCol="y", numBins=0)
     features = [F.when(c == 0.0, None).otherwise(c) for c in _columns()]
     assert evaluator.evaluate(scored) == pytest.approx(_auc(rows, stage.ensemble, features), abs=1e-12)
+
+
+def test_cross_validation_prepares_its_rows_once(spark, scratch, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, float(i % 2), *(float((i * k) % 5) for k in range(1, 10))) for i in range(90)]
+    schema = ", ".join(["id long", "survived double", *(f"{name} double" for name in PASSENGER_FEATURES)])
+    passengers = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    monkeypatch.setattr(survival, "labelled_passengers", lambda spark, folder: passengers)
+    assert survival.cross_validated_settings(spark, "", f"{scratch}/best", rounds=1).count() == 4
+    assert read.value == len(rows)
+    assert spark.read.parquet(f"{scratch}/best/scores").count() == len(rows)
