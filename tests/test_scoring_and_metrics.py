@@ -81,7 +81,8 @@ def test_array_scorer_takes_one_step_per_split_level():
     nodes = [
         Node(0, 0, 0, 0, 1.5, True), Node(0, 0, 1, leaf=-0.4), Node(0, 0, 2, 1, 0.5, False), Node(0, 0, 5, leaf=0.1), Node(0, 0, 6, leaf=0.7),
         Node(1, 0, 0, 2, -inf, True), Node(1, 0, 1, leaf=0.3), Node(1, 0, 2, 0, inf, False), Node(1, 0, 5, leaf=-0.2), Node(1, 0, 6, leaf=0.9),
-        Node(2, 0, 0, leaf=0.25),
+        # Nothing below a node without a feature counts.
+        Node(2, 0, 0, leaf=0.25), Node(2, 0, 1, leaf=3.0), Node(2, 0, 2, 1, 0.5, True), Node(2, 0, 5, leaf=4.0), Node(2, 0, 6, leaf=5.0),
     ]
     packed = TreeEnsemble("binary:logistic", 2, 0.5, nodes).packed()
     assert packed.depth == 2
