@@ -4,6 +4,7 @@ Exact cuts: with N non-missing values of a feature (repeats counted, or weighted
 sorted ascending, the values at ranks ceil(j*N/max_bin) for j = 1..max_bin-1,
 duplicates removed.  They are found from value counts and running totals in a
 global order (see ``ordering``), so no task ever sees all values of a feature.
+For 32-bit floats two counts give the same cuts at less cost (``float_cuts``).
 
 Approximate cuts use Spark's quantile sketch with a relative error bound.  With
 weights, every task condenses its values to a weighted summary, and the cuts are
@@ -87,6 +88,121 @@ def approx_cuts(df: DataFrame, features: dict[str, Column], max_bin: int = 16, e
 SUMMARY_ROWS = 1 << 18
 
 
+def float_cuts(df: DataFrame, names: list[str], max_bin: int = 16, weight: Column | None = None) -> dict[str, list[float]]:
+    """The exact cuts of 32-bit float columns, as those of ``exact_cuts``, from two counts instead of a global order.
+
+    Read as whole numbers, floats keep their order.  The first count goes by their upper 16 bits and finds the group of
+    neighbouring values that holds each cut; the second counts single values, in those groups alone.  So no more than a
+    bounded number of counts per feature is shuffled, however many different values there are.  ``weight`` is a whole
+    number of up to 2**40.
+    """
+    weighted = weight is not None
+    rows = df.select(*names, *([weight.cast("long").alias("w")] if weighted else []))
+
+    def counts(groups: dict[int, dict[int, list[int]]] | None) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in _chunks(batches):
+                w = part["w"].fill_null(0).to_numpy() if weighted else None
+                for f, name in enumerate(names):
+                    values = part[name].to_numpy()
+                    used = ~np.isnan(values)
+                    codes = _ordered_codes(values[used])
+                    yield _counted_codes(f, codes, w[used] if weighted else None, None if groups is None else sorted(groups[f]))
+
+        return rows.mapInArrow(run, CODE_COUNTS).groupBy("f", "code").agg(F.sum("high").alias("high"), F.sum("low").alias("low"))
+
+    def find_groups(part: pa.Table) -> pa.Table:
+        codes, running = _running(part)
+        wanted = [-(-j * running[-1] // max_bin) for j in range(1, max_bin)] if running[-1] > 0 else []
+        at = np.searchsorted(running, wanted).astype(int)
+        rest = [w - (running[i - 1] if i else 0) for w, i in zip(wanted, at)]
+        return _code_table(part, codes[at], rest)
+
+    groups: dict[int, dict[int, list[int]]] = {f: {} for f in range(len(names))}
+    for r in counts(None).groupBy("f").applyInArrow(find_groups, CODE_COUNTS).toArrow().to_pylist():
+        groups[r["f"]].setdefault(r["code"], []).append((r["high"] << HALF) + r["low"])
+
+    def find_values(part: pa.Table) -> pa.Table:
+        codes, running = _running(part)
+        cuts = set()
+        for group, wanted in groups[part["f"][0].as_py()].items():
+            start = np.searchsorted(codes, group << 16)
+            before = running[start - 1] if start else 0
+            cuts |= {int(codes[np.searchsorted(running, before + w)]) for w in wanted}
+        return _code_table(part, sorted(cuts), [0] * len(cuts))
+
+    cuts: dict[str, list[float]] = {n: [] for n in names}
+    for r in counts(groups).groupBy("f").applyInArrow(find_values, CODE_COUNTS).orderBy("f", "code").toArrow().to_pylist():
+        cuts[names[r["f"]]].append(_float_of(r["code"]))
+    return cuts
+
+
+# Counts or weights of codes, as ``high * 2**HALF + low``.
+CODE_COUNTS = "f int, code long, high long, low long"
+HALF = 20
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches of a task, some together."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= SUMMARY_ROWS:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.Table.from_batches(held)
+
+
+def _ordered_codes(values: np.ndarray) -> np.ndarray:
+    """Whole numbers below 2**32 in the order of the floats; both zeros have the same."""
+    bits = (values + np.float32(0)).view(np.uint32)
+    return np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31))
+
+
+def _float_of(code: int) -> float:
+    bits = code ^ (1 << 31) if code >> 31 else ~code & 0xFFFFFFFF
+    return float(np.array([bits], np.uint32).view(np.float32)[0])
+
+
+def _counted_codes(f: int, codes: np.ndarray, w: np.ndarray | None, groups: list[int] | None) -> pa.RecordBatch:
+    """Counts or weights by upper half of the codes, or by whole code in the given ``groups`` of upper halves."""
+    cells = (codes >> 16).astype(np.int64)
+    if groups is not None:
+        place = np.full(1 << 16, -1, np.int64)
+        place[groups] = np.arange(len(groups))
+        cells = place[cells]
+        within = cells >= 0
+        cells, w = (cells[within] << 16) + (codes[within] & 0xFFFF), w[within] if w is not None else None
+    if w is None:
+        low = np.bincount(cells)
+        high = np.zeros_like(low)
+    else:
+        high, low = (np.bincount(cells, half).astype(np.int64) for half in (w >> HALF, w & (2**HALF - 1)))
+    found = np.flatnonzero(high + low)
+    high, low = high[found], low[found]
+    if groups:
+        found = (np.array(groups)[found >> 16] << 16) + (found & 0xFFFF)
+    columns = [pa.array(np.full(len(found), f, np.int32)), *(pa.array(c.astype(np.int64)) for c in (found, high, low))]
+    return pa.RecordBatch.from_arrays(columns, ["f", "code", "high", "low"])
+
+
+def _running(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """One feature's codes in order, and the running totals of their counts as Python's unbounded integers."""
+    part = part.sort_by("code")
+    whole = part["high"].to_numpy().astype(object) * 2**HALF + part["low"].to_numpy().astype(object)
+    return part["code"].to_numpy(), np.cumsum(whole)
+
+
+def _code_table(part: pa.Table, codes, counts: list[int]) -> pa.Table:
+    f = part["f"][0].as_py()
+    rows = [(f, int(c), n >> HALF, n & (2**HALF - 1)) for c, n in zip(codes, counts)]
+    names = ["f", "code", "high", "low"]
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(zip(names, kinds))})
+
+
 def weighted_summary(values: DataFrame, eps: float) -> DataFrame:
     """Condense ``(feature, value, w)`` rows: sums of weight over runs of neighbouring values.
 

@@ -145,14 +145,17 @@ class Shape:
 
 @dataclass
 class Growing:
-    """One tree of a round: its place among all margins, its model's settings and its open nodes."""
+    """One tree of a round: its place among all margins, its model's settings and its open nodes.
+
+    ``drawn`` is the place of its model's row sample in the blocks, if it learns from a sample.
+    """
 
     shape: Shape
     model: int
     cls: int
     first_feature: int = 0
     held_out: int | None = None
-    draw_below: int | None = None
+    drawn: int | None = None
     open: list[int] = field(default_factory=lambda: [0])
 
 
@@ -306,7 +309,7 @@ class Block:
     """The columns of a block as arrays; codes have a row per bundle, margins one per model and class.
 
     A row may stand for ``n`` equal ones; ``rk`` then has the keys of all of them, in order.  ``labels`` are the sums of
-    their labels in halves, where these differ.
+    their labels in halves, where these differ.  ``drawn`` says, per sampling rate, how many of the equal rows the round draws.
     """
 
     codes: np.ndarray
@@ -317,6 +320,7 @@ class Block:
     fold: np.ndarray | None
     rk: np.ndarray | None
     labels: tuple[np.ndarray, np.ndarray] | None
+    drawn: np.ndarray | None
 
     @classmethod
     def all_of(cls, rows: pa.RecordBatch, bundles: Bundles) -> Iterator[Block]:
@@ -329,16 +333,28 @@ class Block:
                 np.frombuffer(data["margin"], "<f8").reshape(-1, size), number("fold"),
                 np.frombuffer(data["rk"], "<i8") if "rk" in data else None,
                 tuple(np.frombuffer(data[c], "<i8") for c in ("y_high", "y_low")) if "y_high" in data else None,
+                np.frombuffer(data["drawn"], "<i4").reshape(-1, size) if "drawn" in data else None,
             )
 
-    def counts(self, drawn: np.ndarray) -> np.ndarray:
-        """How many of the equal rows behind each row are ``drawn``, given by row key."""
-        return np.add.reduceat(drawn.astype(np.int64), (np.cumsum(self.n) - self.n).astype(np.int64))
+    def draw(self, below: list[int], rnd: int) -> bytes:
+        """The column ``drawn`` for a round, which draws the row keys whose number is ``below`` that of a sampling rate."""
+        numbers, counts = draws(self.rk, rnd), []
+        for bound in below:
+            drawn = (numbers < bound).astype("<i4")
+            counts.append(drawn if self.n is None else np.add.reduceat(drawn, (np.cumsum(self.n) - self.n).astype(np.int64)))
+        return np.array(counts, "<i4").tobytes()
+
+
+def first_draws(batches: Iterator[pa.RecordBatch], bundles: Bundles, below: list[int], rnd: int) -> Iterator[pa.RecordBatch]:
+    """Add the rows that round ``rnd`` draws."""
+    for rows in batches:
+        drawn = [part.draw(below, rnd) for part in Block.all_of(rows, bundles)]
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(drawn, pa.binary())], [*rows.schema.names, "drawn"])
 
 
 def histograms(
     batches: Iterator[pa.RecordBatch], trees: list[Growing], objective: str, classes: int, features: int, bins: int,
-    units: tuple[float, float], weight_unit: float, bundles: Bundles, rnd: int,
+    units: tuple[float, float], weight_unit: float, bundles: Bundles,
 ) -> Iterator[pa.RecordBatch]:
     """The task's sums of gradients and hessians for every open node; empty cells are left out.
 
@@ -356,7 +372,6 @@ def histograms(
     for rows in batches:
         for part in Block.all_of(rows, bundles):
             known, derived = None, (None, None)
-            draw = None if part.rk is None else draws(part.rk, rnd)
             for i, tree in growing:
                 if tree.model != known:
                     known = tree.model
@@ -367,10 +382,10 @@ def histograms(
                 if tree.held_out is not None:
                     at[part.fold == tree.held_out] = len(tree.open)
                 n = part.n
-                if tree.draw_below is not None and n is None:
-                    at[draw >= tree.draw_below] = len(tree.open)
-                elif tree.draw_below is not None:
-                    n = part.counts(draw < tree.draw_below)
+                if tree.drawn is not None and n is None:
+                    at[part.drawn[tree.drawn] == 0] = len(tree.open)
+                elif tree.drawn is not None:
+                    n = part.drawn[tree.drawn]
                 whole = [whole_units(x[:, tree.cls], part.w, unit, weight_unit) for x, unit in zip(derived, units)]
                 if n is not None:
                     whole = [times(whole[0], n, part.labels), times(whole[1], n)]
@@ -457,26 +472,28 @@ def _search(total: np.ndarray, cuts: np.ndarray, allowed: np.ndarray, p: SplitPa
 
 
 def advance(
-    batches: Iterator[pa.RecordBatch], trees: list[Growing], classes: int, bundles: Bundles, remember: int
+    batches: Iterator[pa.RecordBatch], trees: list[Growing], classes: int, bundles: Bundles, remember: int, below: list[int], rnd: int
 ) -> Iterator[pa.RecordBatch]:
-    """Add the finished trees' leaf values to the margins.
+    """Add the finished trees' leaf values to the margins, and draw the rows of the next round ``rnd``.
 
     The column ``past``, if there is one, collects the margins of held-out rows over up to ``remember`` rounds; then it
     starts afresh.
     """
     routers = [Router(t.shape, bundles, t.first_feature) for t in trees]
     for rows in batches:
-        margins, past = [], []
+        margins, past, drawn = [], [], []
         for i, part in enumerate(Block.all_of(rows, bundles)):
             margin = part.margin.copy()
             for tree, route in zip(trees, routers):
                 margin[tree.model * classes + tree.cls] += tree.shape.leaf[route(part.codes)]
             margins.append(margin.tobytes())
+            if below:
+                drawn.append(part.draw(below, rnd))
             if "past" in rows.schema.names:
                 now = margin[0, part.fold == trees[0].held_out].tobytes()
                 before = rows.column("past")[i].as_py()
                 past.append(before + now if len(before) < remember * len(now) else now)
-        new = {"margin": margins, "past": past}
+        new = {"margin": margins, "past": past, "drawn": drawn}
         columns = [pa.array(new[c], pa.binary()) if c in new else rows.column(c) for c in rows.schema.names]
         yield pa.RecordBatch.from_arrays(columns, rows.schema.names)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from sylvan.operators.cleaning import drop_incomplete_rows, missing_value_profile
 from sylvan.operators.dictionary import apply_dictionaries, fit_dictionaries
 from sylvan.operators.ordering import running_totals
-from sylvan.operators.quantiles import approx_cuts, exact_cuts
+from sylvan.operators.quantiles import approx_cuts, collect_cuts, exact_cuts, float_cuts
 from sylvan.operators.splitting import assign_split
 
 
@@ -106,3 +106,31 @@ def test_salted_join_matches_broadcast(spark, monkeypatch):
     salted = apply_dictionaries(apply_to, d, ["t"], ["i"], "keep")
     assert sorted((r["t"] or "", r["i"]) for r in salted.collect()) == expected
     assert salted.count() == apply_to.count()
+
+
+def test_cuts_from_two_counts_equal_those_of_a_global_order(spark):
+    rows = spark.range(5000).select(
+        (F.randn(1) * 100).cast("float").alias("a"),
+        F.expr("CAST(CASE id % 7 WHEN 0 THEN 'NaN' WHEN 1 THEN '-0.0' WHEN 2 THEN '0.0' WHEN 3 THEN '-Infinity' ELSE string(id % 3) END AS float)").alias("b"),
+        F.lit(float("nan")).cast("float").alias("c"),
+        F.floor(F.rand(2) * 2**40).cast("decimal(14,0)").alias("w"),
+    ).repartition(4, "a").checkpoint()
+    names = ["a", "b", "c"]
+    for weight in (None, F.col("w")):
+        for bins in (2, 16):
+            want = collect_cuts(exact_cuts(rows, {n: F.col(n).cast("double") for n in names}, bins, weight), names)
+            assert float_cuts(rows, names, bins, weight) == want
+    assert want["a"] and want["b"] and not want["c"]
+
+
+def test_a_dictionary_is_fitted_in_one_read(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(100).select((F.col("id") % 7).cast("string").alias("v")).mapInArrow(counted, "v string")
+    assert fit_dictionaries(df, ["v"]).count() == 7
+    assert read.value == 100

@@ -251,3 +251,16 @@ def test_sums_of_repeated_numbers_beyond_doubles():
     x, n = np.array([-(2.0**52) - 3, 5.0]), np.array([2.0**20 + 1, 7.0])
     high, low = times(x, n)
     assert [int(h) * 2**32 + int(v) for h, v in zip(high, low)] == [int(a) * int(b) for a, b in zip(x, n)]
+
+
+def test_rows_are_drawn_once_a_round(spark):
+    df, feats = _repeating_frame(spark), [F.col("a"), F.col("b"), F.col("c")]
+    trainer = boosting.Trainer(df, feats, F.col("y"), [BoostParams(num_round=2, max_depth=3, subsample=0.5)], row_key=F.col("id"))
+    for block in trainer.table.select("rk", "drawn").collect():
+        keys = np.frombuffer(block["rk"], "<i8")
+        assert np.array_equal(np.frombuffer(block["drawn"], "<i4"), draws(keys, 0) < 2**31)
+    trainer.grow_round()
+    for block in trainer.table.select("rk", "drawn").collect():
+        keys = np.frombuffer(block["rk"], "<i8")
+        assert np.array_equal(np.frombuffer(block["drawn"], "<i4"), draws(keys, 1) < 2**31)
+    trainer.close()
