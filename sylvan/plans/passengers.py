@@ -314,7 +314,9 @@ def _holdout(indexed: DataFrame, seed: int, rounds: int, preview: int) -> DataFr
     if preview:
         # A bounded look at the scored held-out rows, as the workflow reports them.
         scored.select("id", "survived", "raw", "probability", "prediction").show(preview, truncate=False)
-    auc = binary_auc(scored, element(F.col("probability"), 1), F.col("survived"))
+    # Ranking reads the scores several times; the rows are scored once.
+    scores = scored.select(element(F.col("probability"), 1).alias("p"), "survived").checkpoint()
+    auc = binary_auc(scores, F.col("p"), F.col("survived"))
     sizes = {r["split"]: int(r["n"]) for r in parts.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     return auc.select(
         F.lit(sizes.get("train", 0)).cast("bigint").alias("n_train"),

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from sylvan.operators.evaluation import binary_auc, binned_auc
 from sylvan.operators.nested import attach_predictions, flatten_with_position, regroup_ordered, score_flat, score_vector_arrays
+from sylvan.operators.scoring import score
 from sylvan.operators.trees import Node, TreeEnsemble
-from sylvan.plans import flowers
-from sylvan.sources.tables import FLOWER_SCHEMA
+from sylvan.plans import flowers, passengers
+from sylvan.sources.tables import FLOWER_SCHEMA, PASSENGER_COLUMNS, PASSENGER_FEATURES
 
 VEC = "array<struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
@@ -105,3 +106,26 @@ def test_nested_scoring_of_a_single_file_uses_all_cores(spark, scratch, monkeypa
     spark.createDataFrame(rows, FLOWER_SCHEMA).coalesce(1).write.parquet(f"{scratch}/flowers.parquet")
     scored = flowers.nested_scoring(spark, scratch)
     assert scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_held_out_passengers_are_scored_once(spark, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scored.add(batch.num_rows)
+            yield batch
+
+    def counting(*args, **options):
+        out = score(*args, **options)
+        return out.mapInArrow(counted, out.schema)
+
+    monkeypatch.setattr(passengers, "score", counting)
+    # Made-up passengers.
+    rows = spark.range(300).select(
+        "id", (F.col("id") % 3 % 2).cast("double").alias("survived"),
+        *[(F.col("id") % (i + 2)).cast("double").alias(c) for i, c in enumerate(dict.fromkeys(PASSENGER_COLUMNS[2:] + PASSENGER_FEATURES))],
+    )
+    result = passengers._holdout(rows, seed=1, rounds=2, preview=0).first()
+    assert result["n_train"] + result["n_test"] == 300
+    assert scored.value == result["n_test"]
